@@ -81,9 +81,10 @@ class Encoder:
         encoded = self.fills.apply(df).withColumns(numbers | texts).select(*map(column, keep), *numbers, *texts)
 
         codes, indicators = ([f"{name}_{suffix}" for name in texts] for suffix in ("code", "indicators"))
+        for text, code, values in zip(texts, codes, self.categories.values()):
+            labels = ["=" + value for value in values]
+            encoded = StringIndexerModel.from_labels(labels, text, code, handleInvalid="keep").transform(encoded)
         if texts:
-            labels = [["=" + value for value in values] for values in self.categories.values()]
-            encoded = StringIndexerModel.from_arrays_of_labels(labels, list(texts), codes, "keep").transform(encoded)
             # The last code stands for unseen values, and dropping it leaves them all zeros.
             one_hot = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True)
             encoded = one_hot.fit(encoded).transform(encoded)

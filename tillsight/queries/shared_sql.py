@@ -12,7 +12,7 @@ def stack(selects: Iterable[str]) -> str:
 
 
 def present(name: str) -> str:
-    return f"nullif({name}, 'NaN'::DOUBLE)"
+    return f"(CASE WHEN NOT isnan({name}) THEN {name} END)"
 
 
 def finite(name: str) -> str:
