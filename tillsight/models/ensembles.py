@@ -21,8 +21,8 @@ from tillsight.sources import files
 _MODEL_CLASSES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 
 # Every task builds statistics for every open tree node, so small tasks cost more than they save.
-_MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 15_000, 250_000
-_MAX_FOREST_SHARES = 8
+_MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 4_000, 250_000
+_FOREST_PARTS = 24
 
 
 @dataclass(frozen=True)
@@ -69,28 +69,31 @@ class Forest:
     trees: int = 200
     max_depth: int = 15
     min_lines_per_leaf: int = 2
-    max_bins: int = 128
+    max_bins: int = 256
     seed: int = 42
 
     def fit(self, train: DataFrame, line_count: int) -> Ensemble:
-        """Grow the forest. Cores that the lines cannot keep busy grow other shares of the trees."""
+        """Grow the forest in independent parts, side by side if one part cannot keep all cores busy.
+
+        MLlib ships all unfinished trees with every task, so deep trees grow much faster a few at a time.
+        """
         spark = train.sparkSession
-        tasks = math.ceil(line_count / _MAX_LINES_PER_TASK)
-        shares = max(1, min(self.trees, _MAX_FOREST_SHARES, spark.sparkContext.defaultParallelism // tasks))
-        seeds = np.random.SeedSequence(self.seed).generate_state(shares)
+        parts = min(self.trees, _FOREST_PARTS)
         estimators = [
             RandomForestRegressor(
-                numTrees=len(range(share, self.trees, shares)),
+                numTrees=len(range(part, self.trees, parts)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_lines_per_leaf,
                 maxBins=self.max_bins,
                 featureSubsetStrategy="all",
                 seed=int(seed),
             )
-            for share, seed in enumerate(seeds)
+            for part, seed in enumerate(np.random.SeedSequence(self.seed).generate_state(parts))
         ]
+        tasks = math.ceil(line_count / _MAX_LINES_PER_TASK)
         with cached(_fixed_partitions(train, tasks)) as lines:
-            return Ensemble(run_concurrently(spark, [partial(estimator.fit, lines) for estimator in estimators]))
+            fits = [partial(estimator.fit, lines) for estimator in estimators]
+            return Ensemble(run_concurrently(spark, fits, limit=spark.sparkContext.defaultParallelism // tasks))
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,7 @@ class Boosting:
     min_lines_per_leaf: int = 2
     line_fraction: float = 1.0
     feature_fraction: float = 1.0
-    max_bins: int = 128
+    max_bins: int = 256
     seed: int = 42
 
     def fit(self, train: DataFrame, line_count: int) -> Ensemble:
@@ -134,6 +137,11 @@ ALGORITHMS = (FOREST, BOOSTING, STOCHASTIC_BOOSTING)
 
 
 def _fixed_partitions(train: DataFrame, tasks: int) -> DataFrame:
-    """MLlib matches lines to their weights and errors by position, so a lost partition must come back
-    with the same lines in the same order. A checkpoint guarantees that; a shuffle does not."""
-    return checkpoint(train.repartition(tasks))
+    """The training lines in ``tasks`` even partitions that survive the loss of an executor unchanged.
+
+    MLlib matches lines to their weights and errors by position, so a lost partition must come back with
+    the same lines in the same order. A checkpoint guarantees that; a shuffle does not.
+    """
+    # An indicator splits the same way as a plain number, which MLlib handles faster than a category.
+    slots = train.schema["features"].metadata["ml_attr"]["num_attrs"]
+    return checkpoint(train.withMetadata("features", {"ml_attr": {"num_attrs": slots}}).repartition(tasks))

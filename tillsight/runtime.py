@@ -87,12 +87,14 @@ def partition_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int
     return max(1, worth_a_task, math.ceil(rows / max_rows))
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = _MAX_CONCURRENT_ACTIONS
+) -> list[T]:
+    """Run independent Spark actions, up to ``limit`` side by side, and return their results in order.
 
     They inherit the caller's job group and scheduler pool. If one fails, the others still finish
     before its error is raised.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(max(1, min(limit, _MAX_CONCURRENT_ACTIONS))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
