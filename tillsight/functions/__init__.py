@@ -1 +1,5 @@
-"""Column expressions. Nothing here starts a Spark job."""
+"""Column expressions. Nothing here starts a Spark job.
+
+Those that are applied to many columns are written as SQL text. Every ``Column`` operator is a round trip to
+the JVM, and for a wide table these add up to seconds before any job starts.
+"""

@@ -1,8 +1,6 @@
 """Naming and comparing columns."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,17 +15,17 @@ def quoted(name: str) -> str:
 
 def column(value: ColumnOrName) -> Column:
     """Return the column with exactly this name, or the given expression."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
-def all_present(values: Iterable[ColumnOrName]) -> Column:
-    """True where none of ``values`` is null."""
-    return reduce(and_, (column(value).isNotNull() for value in values), F.lit(True))
+def all_present(names: Iterable[str]) -> Column:
+    """True where none of the named columns is null."""
+    return F.expr(" and ".join(f"{quoted(name)} is not null" for name in names) or "true")
 
 
 def record(fields: Mapping[str, object]) -> Column:
     """Build a struct from expressions and plain Python values."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def fingerprint(names: Iterable[str]) -> list[Column]:
@@ -36,8 +34,8 @@ def fingerprint(names: Iterable[str]) -> list[Column]:
     Among a trillion different rows, the chance that any two share both is about 1e-15.
     """
     # Spark's hashes skip nulls; the flags keep (null, 'a') apart from ('a', null).
-    arguments = ", ".join(f"isnull({quoted(name)}), {quoted(name)}" for name in names)
-    return [F.expr(f"xxhash64({seed}, {arguments})").alias(f"_fingerprint{seed}") for seed in (1, 2)]
+    arguments = "".join(f", isnull({quoted(name)}), {quoted(name)}" for name in names)
+    return [F.expr(f"xxhash64({seed}{arguments})").alias(f"_fingerprint{seed}") for seed in (1, 2)]
 
 
 def uniform_draw(seed: int, *values: ColumnOrName) -> Column:

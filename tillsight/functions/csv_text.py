@@ -41,19 +41,18 @@ def header_names(record: Column) -> Column:
     return F.coalesce(names, F.array())
 
 
-def typed_field(field: Column, data_type: str) -> Column:
-    """A field as ``data_type``. Missing markers and unreadable numbers give null.
+def typed_field(field: str, data_type: str) -> Column:
+    """The field that the SQL expression ``field`` gives, as ``data_type``.
 
-    A whole number may be written ``3.0``, but ``3.5`` is not one. Text is never trimmed.
+    Missing markers and unreadable numbers give null. A whole number may be written ``3.0``, but ``3.5`` is
+    not one. Text is never trimmed.
     """
     if data_type == "double":
-        return F.when(field.rlike(_DECIMAL), field.try_cast("double"))
+        return F.expr(f"try_cast(if({field} rlike r'{_DECIMAL}', {field}, null) as double)")
     if data_type in ("long", "bigint", "int"):
-        exact = field.try_cast("decimal(38, 18)")
-        return F.when(field.rlike(_INTEGER), field.try_cast(data_type)).when(
-            field.rlike(_DECIMAL) & (exact % 1 == 0), exact.try_cast(data_type)
-        )
-    return F.when(~field.isin(*MISSING_MARKERS), field.try_cast(data_type))
+        exact = f"try_cast(if({field} rlike r'{_DECIMAL}', {field}, null) as decimal(38, 18))"
+        return F.expr(f"if({exact} % 1 = 0, try_cast({exact} as {data_type}), null)")
+    return F.expr(f"try_cast(if({field} in {MISSING_MARKERS}, null, {field}) as {data_type})")
 
 
 def type_rank(field: Column) -> Column:

@@ -30,12 +30,12 @@ def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence[object])
     return label
 
 
-def format_amount(amount: ColumnOrName, digits: int = 2) -> Column:
+def format_amount(name: str, digits: int = 2) -> Column:
     """Text with thousands separators, such as ``-12,345.60``. Halves go to the even digit.
 
     Rounding to the precision of amounts comes first, so noise in a sum cannot decide a half. Infinite
     and astronomically large amounts keep their plain spelling.
     """
-    number = nan_to_null(amount)
+    number = nan_to_null(name)
     exact = F.bround(number.try_cast("decimal(38, 12)"), max(DECIMALS, digits))
     return F.coalesce(F.format_number(F.bround(exact, digits), digits), number.cast("string"))

@@ -1,61 +1,61 @@
-"""Arithmetic on measures. Null and NaN both mean missing, and nothing here raises under ANSI mode."""
-
-import math
+"""Arithmetic on named measures. Null and NaN both mean missing, and nothing here raises under ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import ColumnOrName, column
+from tillsight.functions.columns import quoted
 
 # Amounts are recorded, and therefore compared, to this many decimals.
 DECIMALS = 4
 
-_TICKS_PER_UNIT = 10.0**DECIMALS
-_LARGEST_TICKED = 2**53 / _TICKS_PER_UNIT
+_TICKS_PER_UNIT = f"1e{DECIMALS}"
+_LARGEST_TICKED = 2**53 // 10**DECIMALS
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
-    """The value as a double, null in place of NaN."""
-    return F.nanvl(column(value).cast("double"), F.lit(None))
+def nan_to_null(name: str) -> Column:
+    """The column as a double, null in place of NaN."""
+    return F.expr(_present(name))
 
 
-def finite(value: ColumnOrName) -> Column:
-    """The value as a double, null in place of NaN and the infinities."""
-    number = column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def finite(name: str, within: tuple[float, float] | None = None) -> Column:
+    """The column as a double, null in place of NaN and the infinities, and clipped to ``within`` if given."""
+    number = kept = f"double({quoted(name)})"
+    if within:
+        kept = f"least(greatest({number}, {double_sql(within[0])}), {double_sql(within[1])})"
+    return F.expr(f"if(abs({number}) < double('inf'), {kept}, null)")
 
 
-def comparable(amount: ColumnOrName) -> Column:
+def comparable(name: str) -> Column:
     """The amount at the precision where two totals count as equal."""
-    return F.round(column(amount), DECIMALS)
+    return F.expr(f"round({_present(name)}, {DECIMALS})")
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """Divide two totals; null where the divisor is zero at the precision of amounts."""
-    divisor = column(denominator).cast("double")
-    return F.try_divide(column(numerator), F.when(F.abs(divisor) >= 0.5 / _TICKS_PER_UNIT, divisor))
+    divisor = f"double({quoted(denominator)})"
+    return F.expr(f"try_divide({quoted(numerator)}, if(abs({divisor}) >= 0.5 / {_TICKS_PER_UNIT}, {divisor}, null))")
 
 
-def clip(value: Column, lower: float, upper: float) -> Column:
-    """Move values outside the bounds onto them. Null stays null."""
-    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+def clip(value: Column, lower: Column | float, upper: Column | float) -> Column:
+    """Move values outside the bounds onto them. Null stays null, and a null bound is no bound."""
+    return F.when(F.isnotnull(value), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 
 
-def total(amount: ColumnOrName) -> Column:
+def total(name: str) -> Column:
     """Aggregate: the sum of the present values, 0 if there is none.
 
     Whole ten-thousandths are summed apart from what is left over. Whole numbers add up without
     rounding, so totals of money are exact up to 9e11 and do not depend on how rows are partitioned,
     at the speed of doubles. Beyond that they are as accurate as a plain sum.
     """
-    ticks, rest = _split_ticks(amount)
-    return F.coalesce(F.sum(ticks) / _TICKS_PER_UNIT + F.sum(rest), F.lit(0.0))
+    ticks, rest = _split_ticks(name)
+    return F.expr(f"coalesce(sum({ticks}) / {_TICKS_PER_UNIT} + sum({rest}), 0D)")
 
 
-def mean(amount: ColumnOrName) -> Column:
+def mean(name: str) -> Column:
     """Aggregate: the mean of the present values, summed as in ``total``; null if there is none."""
-    ticks, rest = _split_ticks(amount)
-    return F.try_divide(F.sum(ticks), F.count(rest) * _TICKS_PER_UNIT) + F.avg(rest)
+    ticks, rest = _split_ticks(name)
+    return F.expr(f"try_divide(sum({ticks}), count({rest}) * {_TICKS_PER_UNIT}) + avg({rest})")
 
 
 def varies(value: Column) -> Column:
@@ -63,7 +63,16 @@ def varies(value: Column) -> Column:
     return F.max(value) > F.min(value)
 
 
-def _split_ticks(amount: ColumnOrName) -> tuple[Column, Column]:
-    number = nan_to_null(amount)
-    ticks = F.when(F.abs(number) < _LARGEST_TICKED, F.rint(number * _TICKS_PER_UNIT)).otherwise(0.0)
-    return ticks, number - ticks / _TICKS_PER_UNIT
+def double_sql(number: float | None) -> str:
+    """SQL for exactly this double."""
+    return "double(null)" if number is None else f"double('{float(number)!r}')"
+
+
+def _present(name: str) -> str:
+    return f"nanvl(double({quoted(name)}), null)"
+
+
+def _split_ticks(name: str) -> tuple[str, str]:
+    number = _present(name)
+    ticks = f"if(abs({number}) < {_LARGEST_TICKED}, rint({number} * {_TICKS_PER_UNIT}), 0D)"
+    return ticks, f"{number} - {ticks} / {_TICKS_PER_UNIT}"

@@ -7,7 +7,7 @@ from tillsight.functions.numbers import finite, mean, nan_to_null
 from tillsight.models.evaluation import with_residual
 from tillsight.operators.joins import Lookup
 from tillsight.operators.splitting import TRAIN, rows_of, train_test_split
-from tillsight.runtime import materialize
+from tillsight.runtime import compute_once
 
 
 def discount_baseline(lines: DataFrame, target: str = "profit") -> DataFrame:
@@ -21,7 +21,7 @@ def discount_baseline(lines: DataFrame, target: str = "profit") -> DataFrame:
     means = rows_of(split, TRAIN).rollup("discount").agg(
         mean("actual").alias("predicted"), (F.grouping("discount") == 1).alias("is_overall")
     )
-    means = materialize(means, "baseline")
+    means = compute_once(means, "baseline")
     overall = means.where("is_overall").first()
 
     by_discount = Lookup(means.where(F.col("discount").isNotNull()).drop("is_overall"), ["discount"])

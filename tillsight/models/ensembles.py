@@ -15,6 +15,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import double_sql
 from tillsight.runtime import cached, checkpoint, partition_count, run_concurrently
 from tillsight.sources import files
 
@@ -31,12 +32,16 @@ class Ensemble:
 
     members: Sequence[GBTRegressionModel | RandomForestRegressionModel]
 
+    @property
+    def is_boosted(self) -> bool:
+        return isinstance(self.members[0], GBTRegressionModel)
+
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` by ``predicted``."""
         votes = [f"_vote{index}" for index in range(len(self.members))]
         for member, vote in zip(self.members, votes):
             encoded = member.transform(encoded).withColumnRenamed("prediction", vote)
-        predicted = sum(F.col(vote) * share for vote, share in zip(votes, self._shares()))
+        predicted = F.expr(" + ".join(f"{vote} * {double_sql(share)}" for vote, share in zip(votes, self._shares())))
         return encoded.withColumn("predicted", predicted).drop("features", *votes)
 
     def importances(self) -> list[float]:
@@ -101,7 +106,7 @@ class Boosting:
     """Gradient-boosted trees for squared error, optionally on a fraction of the lines and features."""
 
     name: str = "boosting"
-    rounds: int = 300
+    trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 3
     min_lines_per_leaf: int = 2
@@ -112,7 +117,7 @@ class Boosting:
 
     def fit(self, train: DataFrame, line_count: int) -> Ensemble:
         estimator = GBTRegressor(
-            maxIter=self.rounds,
+            maxIter=self.trees,
             # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,

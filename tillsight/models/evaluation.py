@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.numbers import varies
 from tillsight.operators.statistics import histogram, scatter_density
 
-METRICS = ("mae", "mse", "rmse", "r2")
 RESIDUAL_BINS = 30
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tillsight.functions.columns import column
-from tillsight.functions.numbers import finite
-from tillsight.operators.columns import require_columns, text_cells
+from tillsight.operators.columns import as_finite_doubles, require_columns, text_cells
 from tillsight.operators.dates import is_date_name, with_calendar
 from tillsight.operators.outliers import Fences
 from tillsight.operators.splitting import TRAIN, rows_of, train_test_split
@@ -53,24 +52,18 @@ class LineFeatures:
 
 
 def select_features(lines: DataFrame, target: str = "profit", exclude: Collection[str] = ()) -> LineFeatures:
-    """Derive the calendar columns and keep what a model of ``target`` may learn from.
-
-    Lines without a ``row_id`` column get a hash of their values as one.
-    """
-    require_columns(lines, [target])
-    if "row_id" not in lines.columns:
-        lines = lines.withColumn("row_id", F.xxhash64(*map(column, lines.columns)))
-    derived = with_calendar(lines)
+    """Derive the calendar columns and keep what a model of ``target`` may learn from."""
+    derived = with_calendar(with_row_id(require_columns(lines, [target])))
     roles = column_roles(derived, target, exclude)
     numeric = [name for name, role in roles.items() if role == "numeric"]
     categorical = [name for name, role in roles.items() if role == "categorical"]
-    table = derived.select(
-        "row_id",
-        *(finite(name).alias(name) for name in numeric),
-        *map(column, categorical),
-        finite(target).alias(target),
-    )
-    return LineFeatures(table, numeric, categorical, target)
+    chosen = derived.select(*map(column, ["row_id", *numeric, *categorical, target]))
+    return LineFeatures(as_finite_doubles(chosen, [*numeric, target]), numeric, categorical, target)
+
+
+def with_row_id(lines: DataFrame) -> DataFrame:
+    """Give lines that have no ``row_id`` column a hash of their values as one."""
+    return lines if "row_id" in lines.columns else lines.withColumn("row_id", F.xxhash64(*map(column, lines.columns)))
 
 
 def column_roles(derived: DataFrame, target: str = "profit", exclude: Collection[str] = ()) -> dict[str, str]:

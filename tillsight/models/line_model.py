@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +45,8 @@ class Preparation:
         require_columns(derived, self.encoder.inputs)
         optional = [name for name in (self.target, *self.fences.bounds) if name not in derived.columns]
         capped = self.fences.cap(derived.withColumns({name: F.lit(None) for name in optional}))
-        return self.encoder.assemble(capped.withColumn("_label", finite(self.target)), [*keep, "_label"]).withColumnRenamed("_label", "label")
+        encoded = self.encoder.assemble(capped.withColumn("_label", finite(self.target)), [*keep, "_label"])
+        return encoded.withColumnRenamed("_label", "label")
 
 
 @dataclass(frozen=True)
@@ -91,9 +91,9 @@ class LineModel:
         ``is_best`` marks the lowest test error, with ties to fewer trees. Each side is read once for all
         the cut-offs.
         """
-        boosted = self.ensemble.members[0]
-        if not isinstance(boosted, GBTRegressionModel):
+        if not self.ensemble.is_boosted:
             raise ValueError("Only a boosted model has a learning curve")
+        (boosted,) = self.ensemble.members
         counts, errors = {}, {}
         for side in (TRAIN, TEST):
             lines = rows_of(features.split(), side)

@@ -3,14 +3,17 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillsight.functions.columns import all_present, column, record
+from tillsight.functions.columns import all_present, column, quoted, record
 from tillsight.functions.labels import format_amount
-from tillsight.functions.numbers import finite, nan_to_null, ratio
+from tillsight.functions.numbers import double_sql, finite, nan_to_null, ratio
+
+_FLOATING = ("double", "float")
 
 
 def clean_column_names(df: DataFrame, snake_case: bool = False) -> DataFrame:
@@ -40,13 +43,19 @@ def numeric_columns(df: DataFrame, names: Iterable[str] | None = None) -> list[s
 
 def missing_as_null(df: DataFrame) -> DataFrame:
     """Replace NaN by null everywhere, so that there is a single missing value."""
-    return df.withColumns({name: nan_to_null(name) for name, kind in df.dtypes if kind in ("double", "float")})
+    return df.withColumns({name: nan_to_null(name) for name, kind in df.dtypes if kind in _FLOATING})
+
+
+def as_finite_doubles(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn the named numeric columns into doubles, with null in place of NaN and the infinities."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({n: finite(n) if kinds[n] in _FLOATING else column(n).cast("double") for n in names})
 
 
 def drop_non_finite(df: DataFrame) -> DataFrame:
     """Drop every row that holds a null, a NaN or an infinity."""
-    numeric = numeric_columns(df)
-    return df.where(all_present(finite(name) if name in numeric else name for name in df.columns))
+    numbers = [f"abs({quoted(name)}) < double('inf')" for name, kind in df.dtypes if kind in _FLOATING]
+    return df.where(all_present(df.columns)).where(" and ".join(numbers) or "true")
 
 
 def ratios(df: DataFrame, definitions: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -59,12 +68,27 @@ def format_measures(df: DataFrame, names: Iterable[str], digits: int = 2) -> Dat
     return df.withColumns({name: format_amount(name, digits) for name in names})
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, matched by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def text_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the named columns: ``keep``, ``column_name`` and ``value`` as text."""
     cells = F.array(*(record({"column_name": name, "value": column(name).cast("string")}) for name in names))
     return df.select(*map(column, keep), F.inline(cells.cast("array<struct<column_name string, value string>>")))
 
 
+def number_cells(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per cell of the named columns: its ``source``, an index into ``names``, and its finite ``value``."""
+    return df.select(F.posexplode(F.array(*map(finite, names))).alias("source", "value"))
+
+
+def per_source(numbers: Sequence[float | None]) -> Column:
+    """For each row of ``number_cells``, the one of ``numbers`` that belongs to its column."""
+    return F.expr(f"array({', '.join(map(double_sql, numbers))})[source]")
+
+
 def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """Compute several rows of whole-table aggregates in one scan, also when the table is empty.
 

@@ -13,13 +13,12 @@ from tillsight.operators.columns import text_cells
 from tillsight.operators.joins import Lookup
 from tillsight.operators.quantiles import quantiles
 from tillsight.operators.splitting import TEST, TRAIN
-from tillsight.runtime import materialize, run_concurrently
+from tillsight.runtime import compute_once, run_concurrently
 
 # A model holds its vocabulary in memory. More categories than this mean an identifier among the features.
 MAX_INDICATORS = 100_000
 
-_NUMBER_NAME = "num__{}"
-_INDICATOR_NAME = "cat__%s_%s"
+_NUMBER_PREFIX, _INDICATOR_PREFIX = "num__", "cat__"
 
 
 @dataclass(frozen=True)
@@ -70,8 +69,9 @@ class Encoder:
     @property
     def feature_names(self) -> list[str]:
         """The name of each slot of the vector: ``num__<column>`` or ``cat__<column>_<value>``."""
-        indicators = [_INDICATOR_NAME % (name, value) for name, values in self.categories.items() for value in values]
-        return [*map(_NUMBER_NAME.format, self.fills.medians), *indicators]
+        numbers = [_NUMBER_PREFIX + name for name in self.fills.medians]
+        pairs = ((name, value) for name, values in self.categories.items() for value in values)
+        return numbers + [f"{_INDICATOR_PREFIX}{name}_{value}" for name, value in pairs]
 
     def assemble(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Return ``keep`` and the vector ``features``. An unseen category sets no indicator."""
@@ -121,25 +121,20 @@ def feature_cells(df: DataFrame, train: DataFrame, fills: Fills, keep: Sequence[
 
     Unlike ``Encoder``, this works with any number of categories.
     """
-    numbers = [
-        record({"feature": _NUMBER_NAME.format(name), "value": column(name), "is_number": True})
-        for name in fills.medians
-    ]
-    indicators = [
-        record({"feature": _indicator_name(F.lit(name), column(name)), "value": 1.0, "is_number": False})
-        for name in fills.modes
-    ]
-    row_cells = F.array(*numbers, *indicators).cast("array<struct<feature string, value double, is_number boolean>>")
-    cells = fills.apply(df).select(*map(column, keep), F.inline(row_cells)).where(F.col("value") != 0)
-
-    known = _categories(train, list(fills.modes)).select(_indicator_name(), F.lit(True).alias("is_known"))
-    marked = Lookup(materialize(known.distinct(), "indicators"), ["feature"]).attach(cells)
-    return marked.where(F.col("is_number") | F.col("is_known")).select(*map(column, keep), "feature", "value")
-
-
-def _indicator_name(name: Column | str = "column_name", value: Column | str = "value") -> Column:
-    prefix, separator, _ = _INDICATOR_NAME.split("%s")
-    return F.concat(F.lit(prefix), name, F.lit(separator), value).alias("feature")
+    filled, kept = fills.apply(df), [column(name) for name in keep]
+    numbers = (record({"feature": _NUMBER_PREFIX + name, "value": column(name)}) for name in fills.medians)
+    number_cells = filled.select(*kept, F.inline(F.array(*numbers).cast("array<struct<feature string, value double>>")))
+
+    names = list(fills.modes)
+    known = Lookup(compute_once(_categories(train, names), "categories"), ["column_name", "value"])
+    indicator_cells = known.matching(text_cells(filled, names, keep))
+    return number_cells.where(F.col("value") != 0).unionByName(
+        indicator_cells.select(*kept, _indicator_name(), F.lit(1.0).alias("value"))
+    )
+
+
+def _indicator_name() -> Column:
+    return F.concat(F.lit(_INDICATOR_PREFIX), "column_name", F.lit("_"), "value").alias("feature")
 
 
 def _categories(df: DataFrame, names: Sequence[str]) -> DataFrame:

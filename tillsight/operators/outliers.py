@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column, record
 from tillsight.functions.numbers import clip, finite
-from tillsight.operators.columns import numeric_columns, summary_rows
+from tillsight.operators.columns import number_cells, numeric_columns, per_source, summary_rows
 from tillsight.operators.quantiles import QUARTILES, quantiles
 from tillsight.runtime import small_table
 
@@ -41,14 +41,13 @@ class Bounds(NamedTuple):
         iqr = q3 - q1
         return cls(q1, q3, iqr, q1 - factor * iqr, q3 + factor * iqr)
 
-    def clip(self, value: Column) -> Column:
-        return value if self.iqr is None else clip(value, self.lower_bound, self.upper_bound)
+    def clip(self, name: str) -> Column:
+        """The finite values of a column, with those beyond a fence moved onto it."""
+        return finite(name, within=None if self.iqr is None else (self.lower_bound, self.upper_bound))
 
-    def excludes(self, value: Column, tolerance: float = 0.0) -> Column:
-        """True where the value lies beyond a fence by more than ``tolerance``."""
-        if self.iqr is None:
-            return F.lit(False)
-        return (value < self.lower_bound - tolerance) | (value > self.upper_bound + tolerance)
+    def excludes(self, value: Column) -> Column:
+        """True where the value lies strictly beyond a fence."""
+        return F.lit(False) if self.iqr is None else ~value.between(self.lower_bound, self.upper_bound)
 
 
 @dataclass(frozen=True)
@@ -76,7 +75,7 @@ class Fences:
 
     def cap(self, df: DataFrame) -> DataFrame:
         """Clip each column to its fences, as doubles. No row is dropped; non-finite values become null."""
-        return df.withColumns({name: bounds.clip(finite(name)) for name, bounds in self.bounds.items()})
+        return df.withColumns({name: bounds.clip(name) for name, bounds in self.bounds.items()})
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The quartiles and fences, one row per column."""
@@ -87,14 +86,8 @@ class Fences:
 
         A value must cross a fence by more than ``tolerance``. ``count_values`` adds ``value_count``.
         """
-
-        def counts(name: str) -> Column:
-            bounds, value = self.bounds[name], finite(name)
-            before, after = (F.count_if(bounds.excludes(v, tolerance)) for v in (value, bounds.clip(value)))
-            return F.array(before, after, F.count(value))
-
-        counted = df.agg(*map(counts, self.bounds)).first() if self.bounds else ()
-        rows = ((name, *bounds, *figures) for (name, bounds), figures in zip(self.bounds.items(), counted))
+        counted = self._count_outliers(df, tolerance)
+        rows = ((name, *bounds, *counted.get(name, (0, 0, 0))) for name, bounds in self.bounds.items())
         schema = f"{_BOUNDS_SCHEMA}, outliers_before bigint, outliers_after bigint, value_count bigint"
         report = small_table(df.sparkSession, rows, schema)
         return report if count_values else report.drop("value_count")
@@ -102,7 +95,7 @@ class Fences:
     def violations(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per value outside its fences: ``keep``, ``column_name``, ``value``, ``capped_value``."""
         cells = (
-            record({"column_name": name, "value": finite(name), "capped_value": bounds.clip(finite(name))})
+            record({"column_name": name, "value": finite(name), "capped_value": bounds.clip(name)})
             for name, bounds in self.bounds.items()
         )
         checked = df.select(*map(column, keep), F.inline(F.array(*cells)))
@@ -115,6 +108,18 @@ class Fences:
     def from_document(cls, document: dict) -> "Fences":
         return cls({name: Bounds(**bounds) for name, bounds in document.items()})
 
+    def _count_outliers(self, df: DataFrame, tolerance: float) -> dict[str, list[int]]:
+        # One aggregate per column would generate a method too long for the JVM to compile, hence the cells.
+        names = list(self.bounds)
+        if not names:
+            return {}
+        value = F.col("value")
+        lower = per_source([bounds.lower_bound for bounds in self.bounds.values()])
+        upper = per_source([bounds.upper_bound for bounds in self.bounds.values()])
+        outside = ((v < lower - tolerance) | (v > upper + tolerance) for v in (value, clip(value, lower, upper)))
+        counted = number_cells(df, names).groupBy("source").agg(*map(F.count_if, outside), F.count(value))
+        return {names[source]: figures for source, *figures in counted.collect()}
+
 
 def iqr_bounds(df: DataFrame, names: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
     """Give the exact quartiles and the fences of each column."""
@@ -132,7 +137,7 @@ def box_stats(df: DataFrame, name: str) -> DataFrame:
     Whiskers reach the furthest values within the fences, but never end inside the box.
     """
     raw_figures, raw_bounds = _box(df, finite(name))
-    capped_figures, _ = _box(df, raw_bounds.clip(finite(name)))
+    capped_figures, _ = _box(df, raw_bounds.clip(name))
     cases = {outlier_case(False): raw_figures, outlier_case(True): capped_figures}
     return summary_rows(df, ({"outlier_case": case, **figures} for case, figures in cases.items()))
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import column, fingerprint, quoted
+from tillsight.functions.columns import ColumnOrName, column, fingerprint, quoted
 from tillsight.operators.columns import missing_as_null, summary_rows
 from tillsight.operators.dates import coerce_dates
 
@@ -36,7 +36,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def null_cells(names: Sequence[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return F.expr(" + ".join(f"int(isnull({quoted(name)}))" for name in names))
+    return F.expr(" + ".join(f"int(isnull({quoted(name)}))" for name in names) or "0")
 
 
 def duplicate_groups(df: DataFrame, show: Sequence[str] = ()) -> DataFrame:
@@ -60,28 +60,28 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 def quality_summary(df: DataFrame) -> DataFrame:
     """Give the numbers of rows, columns, missing cells and duplicate rows as ``metric`` and ``value``."""
-    distinct_rows = (
-        missing_as_null(df)
-        .groupBy(*fingerprint(df.columns))
-        .agg(F.count("*").alias("copies"), F.sum(null_cells(df.columns)).alias("missing"))
-    )
-    metrics = {
-        "rows": _sum_or_zero("copies"),
-        "columns": F.lit(len(df.columns)).cast("bigint"),
-        "missing_cells": _sum_or_zero("missing"),
-        "duplicate_rows": _sum_or_zero("copies") - F.count("*"),
-    }
-    return summary_rows(distinct_rows, ({"metric": name, "value": value} for name, value in metrics.items()))
+    rows = missing_as_null(df).select(*fingerprint(df.columns), null_cells(df.columns).alias("missing"))
+    return _quality(rows.withColumn("stage", F.lit(0)), ["raw"], len(df.columns)).drop("stage")
 
 
 def quality_by_stage(df: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """``quality_summary`` of the table as stored (``raw``) and with its dates read (``parsed``).
+    """``quality_summary`` of the table as stored (``raw``) and with its dates read (``parsed``), in one scan.
 
     Parsing makes unreadable dates missing and two spellings of one moment equal.
     """
-    raw = quality_summary(df).select(F.lit("raw").alias("stage"), "*")
-    parsed = quality_summary(coerce_dates(df, dates)).select(F.lit("parsed").alias("stage"), "*")
-    return raw.unionByName(parsed)
+    others = [name for name in df.columns if name not in dates]
+    stored = {f"_stored{number}": column(name) for number, name in enumerate(dates)}
+    narrow = missing_as_null(df).select(F.struct(*fingerprint(others)).alias("_others"), null_cells(others), *dates)
+    both = coerce_dates(narrow.toDF("_others", "_missing", *dates).withColumns(stored), dates)
+    stages = (
+        F.struct(
+            F.lit(stage).alias("stage"),
+            *fingerprint(["_others", *names]),
+            (F.col("_missing") + null_cells(names)).alias("missing"),
+        )
+        for stage, names in enumerate([list(stored), dates])
+    )
+    return _quality(both.select(F.inline(F.array(*stages))), ["raw", "parsed"], len(df.columns))
 
 
 def date_audit(df: DataFrame, dates: Sequence[str]) -> DataFrame:
@@ -118,5 +118,32 @@ def agreement_audit(df: DataFrame, derived_by_stored: Mapping[str, str]) -> Data
     return summary_rows(df, map(compare, derived_by_stored))
 
 
-def _sum_or_zero(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))
+def _quality(rows: DataFrame, stages: Sequence[str], column_count: int) -> DataFrame:
+    """Summarise rows that hold a fingerprint, their ``missing`` cells and an index into ``stages``."""
+    distinct_rows = rows.groupBy(*rows.drop("missing").columns).agg(
+        F.count("*").alias("copies"), F.sum("missing").alias("missing")
+    )
+
+    def metrics(stage: int) -> dict[str, Column]:
+        def summed(value: Column) -> Column:
+            return _sum_or_zero(F.when(F.col("stage") == stage, value))
+
+        return {
+            "rows": summed(F.col("copies")),
+            "columns": F.lit(column_count).cast("bigint"),
+            "missing_cells": summed(F.col("missing")),
+            "duplicate_rows": summed(F.col("copies") - 1),
+        }
+
+    return summary_rows(
+        distinct_rows,
+        (
+            {"stage": name, "metric": metric, "value": value}
+            for stage, name in enumerate(stages)
+            for metric, value in metrics(stage).items()
+        ),
+    )
+
+
+def _sum_or_zero(value: ColumnOrName) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))

@@ -14,12 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import finite
+from tillsight.functions.numbers import clip
+from tillsight.operators.columns import number_cells, per_source
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # The first pass knows no range, so it uses a logarithmic grid with this many buckets per factor of e.
 _LOG_BUCKETS = 256
+# The grid also keeps all whole numbers up to this size apart, so that counts, days and years need one pass.
+_LARGEST_SEPARATED = 3_000.0
 # Later passes cut a bucket into this many equal parts.
 _SUBDIVISIONS = 2048
 
@@ -94,8 +97,9 @@ def _first_pass(df: DataFrame, names: Sequence[str]) -> dict[str, list[_Bucket]]
     if not names:
         return {}
     value = F.col("value")
-    cells = _cells(df, names).where(value.isNotNull())
-    slots = _count_slots(cells, F.signum(value) * F.log1p(F.abs(value)) * _LOG_BUCKETS)
+    logarithmic = F.signum(value) * F.log1p(F.abs(value)) * _LOG_BUCKETS
+    linear = clip(value, -_LARGEST_SEPARATED, _LARGEST_SEPARATED)
+    slots = _count_slots(number_cells(df, names).where(value.isNotNull()), logarithmic + linear)
     return {name: _rank(name, 0, slots[index]) for index, name in enumerate(names) if index in slots}
 
 
@@ -103,17 +107,12 @@ def _subdivide(df: DataFrame, buckets: Sequence[_Bucket]) -> dict[_Bucket, list[
     if not buckets:
         return {}
     value = F.col("value")
-    low = F.lit([bucket.low for bucket in buckets])[F.col("source")]
-    high = F.lit([bucket.high for bucket in buckets])[F.col("source")]
-    cells = _cells(df, [bucket.name for bucket in buckets]).where(value.between(low, high))
+    low, high = per_source([bucket.low for bucket in buckets]), per_source([bucket.high for bucket in buckets])
+    cells = number_cells(df, [bucket.name for bucket in buckets]).where(value.between(low, high))
     slots = _count_slots(cells, (value - low) / (high - low) * _SUBDIVISIONS)
     return {bucket: _rank(bucket.name, bucket.first, slots[index]) for index, bucket in enumerate(buckets)}
 
 
-def _cells(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(F.posexplode(F.array(*map(finite, names))).alias("source", "value"))
-
-
 def _count_slots(cells: DataFrame, position: Column) -> dict[int, list[tuple[float, float, int]]]:
     """The extremes and the size of every occupied slot, per source. ``position`` rises with the value."""
     counted = cells.groupBy("source", F.floor(position)).agg(F.min("value"), F.max("value"), F.count("*"))

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column
-from tillsight.functions.numbers import comparable, nan_to_null
+from tillsight.functions.numbers import comparable
 
 
 def amount_order(by: str, tie_break: str, ascending: bool = False) -> list[Column]:
     """Sort keys: the amount at the precision of amounts, missing last, then the smaller ``tie_break``."""
-    amount = comparable(nan_to_null(by))
+    amount = comparable(by)
     return [amount.asc_nulls_last() if ascending else amount.desc_nulls_last(), column(tie_break).asc()]
 
 
@@ -23,7 +23,14 @@ def top_k(df: DataFrame, by: str, n: int, tie_break: str, ascending: bool = Fals
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows by ``order_by``, nulls last. The other shown columns settle ties."""
+    """The first ``n`` rows by ``order_by``, nulls last. The other shown columns settle ties.
+
+    The leading key is read alone first. A filter on it then lets Parquet skip most of the other columns.
+    """
+    leading = column(order_by[0])
+    first_keys = df.select(leading).where(leading.isNotNull()).orderBy(leading).take(n)
+    if n and len(first_keys) == n and isinstance(last_key := first_keys[-1][0], int | str):
+        df = df.where(leading <= last_key)
     shown = names or df.columns
     order = (column(name).asc_nulls_last() for name in dict.fromkeys([*order_by, *shown]))
     return df.orderBy(*order).limit(n).select(*map(column, shown))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillsight.functions.columns import all_present, column
+from tillsight.functions.columns import all_present, column, record
 from tillsight.functions.numbers import clip, finite, varies
 from tillsight.operators.columns import summary_rows
 from tillsight.operators.quantiles import QUARTILES, quantiles
@@ -49,11 +49,23 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     A pair uses the rows where both its values are finite. Its correlation is null if either column is
     constant on them.
     """
-    numbers = df.select(*(finite(name).alias(name) for name in names))
+    pairs = list(combinations_with_replacement(names, 2))
+    points = (record({"pair": number, "x": finite(x), "y": finite(y)}) for number, (x, y) in enumerate(pairs))
+    x, y = F.col("x"), F.col("y")
+    # Under ANSI mode, Spark's corr raises on a constant column.
+    pearson = F.nanvl(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)), F.lit(None))
+    measured = (
+        df.select(F.inline(F.array(*points)))
+        .where(all_present(["x", "y"]))
+        .groupBy("pair")
+        .agg(F.count("*"), F.when(varies(x) & varies(y), clip(pearson, -1.0, 1.0)))
+    )
     figures = {}
-    for first, second in combinations_with_replacement(names, 2):
-        figures[first, second] = figures[second, first] = _correlation(first, second)
-    return summary_rows(numbers, ({"column_x": x, "column_y": y, **figures[x, y]} for x, y in product(names, names)))
+    for number, count, corr in measured.collect():
+        first, second = pairs[number]
+        figures[first, second] = figures[second, first] = (count, 1.0 if corr and first == second else corr)
+    rows = ((*pair, *figures.get(pair, (0, None))) for pair in product(names, names))
+    return small_table(df.sparkSession, rows, "column_x string, column_y string, pair_count bigint, corr double")
 
 
 def histogram(df: DataFrame, name: str, bins: int) -> DataFrame:
@@ -99,16 +111,6 @@ def scatter_density(df: DataFrame, axes: Mapping[str, str], bins: int = 20, by:
     return points.groupBy(*map(column, by), *map(cell, axes)).agg(F.count("*").alias("row_count"))
 
 
-def _correlation(first: str, second: str) -> dict[str, Column]:
-    if first == second:
-        return {"pair_count": F.count(column(first)), "corr": F.when(varies(column(first)), 1.0)}
-    x = F.when(column(second).isNotNull(), column(first))
-    y = F.when(column(first).isNotNull(), column(second))
-    # Under ANSI mode, Spark's corr raises on a constant column.
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return {"pair_count": F.count(x), "corr": F.when(varies(x) & varies(y), clip(finite(pearson), -1.0, 1.0))}
-
-
 def _axis_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[Fraction, Fraction]]:
     """The extremes of each column that has values, moved apart by one if they are equal."""
     extremes = df.agg(*(F.array(F.min(column(name)), F.max(column(name))) for name in names)).first()

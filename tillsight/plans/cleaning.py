@@ -57,5 +57,6 @@ def clean_order_lines(spark: SparkSession, source: Source, output: str) -> Clean
         spark, [lambda: publish(kept, "lines", "year", "month"), lambda: publish(bad, "quarantine"), lines.count]
     )
     counts = (kept_count, bad_count, input_count - kept_count - bad_count)
-    write_csv(small_table(spark, [counts], "kept bigint, quarantined bigint, collapsed bigint"), files.join(output, "counts"))
+    counts_table = small_table(spark, [counts], "kept bigint, quarantined bigint, collapsed bigint")
+    write_csv(counts_table, files.join(output, "counts"))
     return Cleaned(cleaned, quarantine, *counts)

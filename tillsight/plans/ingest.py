@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.schema import LINE_COLUMNS, LINE_SCHEMA
+from tillsight.sources import files
+from tillsight.sources.csv_table import write_csv
 from tillsight.sources.export_files import PIECE_BYTES, read_pieces
-from tillsight.sources.export_records import ACCEPTED, QUARANTINED, checked_records
+from tillsight.sources.export_records import ACCEPTED, QUARANTINED, checked_records, file_audit, inferred_types
 
 _RECORD_SCHEMA = f"file_id bigint, source_file string, reason string, record string, {LINE_SCHEMA}, status string"
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """Ingested records, stored as Parquet under ``status=accepted`` and ``status=quarantined``.
+    """The records in the Parquet table ``<output>/records``, divided into accepted and quarantined ones.
 
     One write produces both, so every file is read and parsed once.
     """
 
     spark: SparkSession
-    folder: str
+    output: str
+
+    def exists(self) -> bool:
+        return files.is_folder(self.spark, self._path())
 
     def lines(self) -> DataFrame:
         """The accepted lines, each with its ``file_id``. Repeated records and resent files all count."""
@@ -30,16 +35,27 @@ class Ingested:
         """What was set aside and why: every record of a rejected file, and overlong records."""
         return self._records(QUARANTINED).select("file_id", "source_file", "reason", "record")
 
-    def write(self, pieces: DataFrame) -> "Ingested":
-        """Check and store the records of ``pieces`` in place of any earlier ones."""
+    def write(self, pieces: DataFrame, batch: int | None = None) -> "Ingested":
+        """Check and store the records of ``pieces`` in place of all earlier ones, or of those of one ``batch``."""
+        path = self._path() if batch is None else files.join(self._path(), f"batch={batch}")
         writer = checked_records(pieces).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("status").parquet(self.folder)
+        writer.partitionBy("status").parquet(path)
         return self
 
     def _records(self, status: str) -> DataFrame:
-        return self.spark.read.schema(_RECORD_SCHEMA).parquet(self.folder).where(F.col("status") == status)
+        return self.spark.read.schema(_RECORD_SCHEMA).parquet(self._path()).where(F.col("status") == status)
+
+    def _path(self) -> str:
+        return files.join(self.output, "records")
 
 
 def ingest_csv(spark: SparkSession, csv_folder: str, output: str, piece_bytes: int = PIECE_BYTES) -> Ingested:
     """Read every export in ``csv_folder``, each by its own encoding and header, into ``output``."""
     return Ingested(spark, output).write(read_pieces(spark, csv_folder, piece_bytes))
+
+
+def audit_csv(spark: SparkSession, csv_folder: str, output: str) -> None:
+    """Write ``file_audit`` and ``column_types`` as CSV, to see what the shops send before ingesting it."""
+    pieces = read_pieces(spark, csv_folder)
+    write_csv(file_audit(pieces), files.join(output, "file_audit"))
+    write_csv(inferred_types(pieces), files.join(output, "column_types"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.columns import clean_column_names
 from tillsight.operators.profiling import null_counts, quality_summary
-from tillsight.plans.ingest import ingest_csv
-from tillsight.runtime import materialize, run_concurrently
+from tillsight.plans.ingest import Ingested, ingest_csv
+from tillsight.runtime import materialize, run_concurrently, scratch_folder
 from tillsight.schema import LINE_HEADERS, LINE_TYPES
 from tillsight.sources import files
 from tillsight.sources.csv_table import read_csv_fallback, write_csv
@@ -21,13 +21,14 @@ Tables = Mapping[str, Callable[[], DataFrame]]
 _TYPES_BY_HEADER = LINE_TYPES | {LINE_HEADERS[name]: data_type for name, data_type in LINE_TYPES.items()}
 
 
-def load_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
+def load_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Return the order lines of ``source``, which is one of these:
 
     - a DataFrame, or the name of a table in the session's catalog;
     - a single CSV file, of which all columns are kept, with their names in snake case;
-    - a folder of CSV exports, which is ingested into ``<output>/ingested`` along with its quarantine;
-    - a ``StoredTable``, or a Parquet file or folder.
+    - a folder of CSV exports, which is ingested along with its quarantine into ``<output>/ingested``, or
+      without ``output`` into a scratch folder;
+    - the output folder of an earlier ingest, a ``StoredTable``, or a Parquet file or folder.
     """
     if isinstance(source, DataFrame):
         return source
@@ -39,9 +40,12 @@ def load_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
         return _read_csv_file(spark, source) if source.lower().endswith(".csv") else spark.read.parquet(source)
     if (stored := StoredTable(spark, source)).exists():
         return stored.read()
+    if (ingested := Ingested(spark, source)).exists():
+        return ingested.lines().drop("file_id")
     if list_files(spark, source).select("path").isEmpty():
         return spark.read.parquet(source)
-    return ingest_csv(spark, source, files.join(output, "ingested")).lines().drop("file_id")
+    destination = files.join(output, "ingested") if output else scratch_folder(spark, "ingested")
+    return ingest_csv(spark, source, destination).lines().drop("file_id")
 
 
 def write_tables(spark: SparkSession, output: str, tables: Tables) -> None:

@@ -2,21 +2,24 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column
 from tillsight.models import evaluation
+from tillsight.models.baseline import discount_baseline
 from tillsight.models.ensembles import ALGORITHMS, Algorithm
-from tillsight.models.features import LineFeatures, select_features
+from tillsight.models.features import LineFeatures, select_features, with_row_id
 from tillsight.models.line_model import LineModel, Preparation
-from tillsight.operators.outliers import Fences, box_stats
+from tillsight.operators.columns import require_columns, stack
+from tillsight.operators.outliers import box_stats
 from tillsight.operators.ranking import preview
 from tillsight.operators.splitting import TEST, rows_of
 from tillsight.plans.job_io import Source, Tables, input_quality, load_lines, write_tables
-from tillsight.runtime import materialize, run_concurrently
+from tillsight.runtime import compute_once, materialize, run_concurrently
+from tillsight.sources import files
 
 PREVIEW_LINES = 10
 
@@ -54,9 +57,8 @@ def run_regression(
         about_input |= _capping_tables(preparation.fences.report(features.table), target)
         if features.numeric:
             about_input["box_stats"] = partial(box_stats, features.table, features.numeric[0])
-    model, _ = run_concurrently(
-        spark, [partial(LineModel.fit, features, algorithm, preparation), partial(write_tables, spark, output, about_input)]
-    )
+    fit = partial(LineModel.fit, features, algorithm, preparation)
+    model, _ = run_concurrently(spark, [fit, partial(write_tables, spark, output, about_input)])
 
     scored = materialize(model.predict_features(features.split(), keep=["row_id", "dataset"]), "scored")
     predictions = rows_of(scored, TEST).drop("dataset")
@@ -93,21 +95,47 @@ def fit_models(
 
 def compare_models(features: LineFeatures, models: Sequence[LineModel]) -> DataFrame:
     """The Train and Test metrics of all the models in one table."""
-    tables = [
+    return stack(
         evaluation.metrics_table(
             model.predict_features(features.split(), keep=["dataset"]), model.name, model.preparation.outlier_case
         )
         for model in models
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    )
+
+
+def run_comparison(
+    spark: SparkSession, source: Source, output: str, algorithms: Sequence[Algorithm] = ALGORITHMS
+) -> DataFrame:
+    """Fit the profit models without and with capping, write what tells them apart, and return their metrics.
+
+    Besides ``metrics``, ``feature_importance`` and the boosted models' ``learning_curves``, it writes
+    ``baseline_metrics``: the error of predicting from the discount alone, which a model has to beat.
+    """
+    lines = require_columns(load_lines(spark, source, output), ["profit", "discount"])
+    features = select_features(lines).stored()
+    models = fit_models(features, algorithms)
+    metrics = compute_once(compare_models(features, models), "metrics")
+
+    def tagged(model: LineModel, table: DataFrame) -> DataFrame:
+        return table.withColumns({"model": F.lit(model.name), "outlier_case": F.lit(model.preparation.outlier_case)})
+
+    tables = {
+        "metrics": lambda: metrics,
+        "baseline_metrics": lambda: evaluation.regression_metrics(discount_baseline(features.table)),
+        "feature_importance": lambda: stack(tagged(model, model.feature_importance(spark)) for model in models),
+    }
+    if boosted := [model for model in models if model.ensemble.is_boosted]:
+        tables["learning_curves"] = lambda: stack(tagged(model, model.learning_curve(features)) for model in boosted)
+    write_tables(spark, output, tables)
+    return metrics
 
 
 def score_lines(lines: DataFrame, model_folder: str, output: str) -> DataFrame:
-    """Score ``lines`` with the saved model, write them to ``output`` as Parquet and return that table."""
-    spark = lines.sparkSession
-    scored = LineModel.load(spark, model_folder).predict(lines)
-    scored.write.mode("overwrite").parquet(output)
-    return spark.read.schema(scored.schema).parquet(output)
+    """Score ``lines`` with the saved model, write the Parquet table ``<output>/scores`` and return it."""
+    spark, path = lines.sparkSession, files.join(output, "scores")
+    scored = LineModel.load(spark, model_folder).predict(with_row_id(lines))
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)
 
 
 def _capping_tables(report: DataFrame, target: str) -> Tables:

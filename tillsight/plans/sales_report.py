@@ -5,21 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import profiling, statistics
-from tillsight.operators.columns import require_columns
+from tillsight.operators.columns import require_columns, stack
 from tillsight.operators.dates import coerce_dates
 from tillsight.operators.ranking import preview
 from tillsight.plans.job_io import Source, Tables, load_lines, write_tables
 from tillsight.reports import measures, summaries
-from tillsight.reports.digest import DIGEST_MEASURES, SECTIONS, digest
-from tillsight.reports.rankings import TOP_LISTS, headlines, top_list
-from tillsight.reports.totals import Rollup
-from tillsight.runtime import run_concurrently
+from tillsight.reports.digest import DIGEST_MEASURES, NAME_SECTIONS, SECTIONS, digest
+from tillsight.reports.rankings import TOP_LISTS, headlines, listed_members, top_list
+from tillsight.reports.totals import Rollup, add_distinct_counts, sums_by_groupings
+from tillsight.runtime import compute_once, run_concurrently
 from tillsight.schema import DATE_COLUMNS, LINE_COLUMNS
 
 REQUIRED_COLUMNS = tuple(name for name in LINE_COLUMNS if name not in ("row_id", "postal_code"))
 PREVIEW_LINES = 5
 
-# What the summaries and the digest need by groupings with few members. One rollup holds all of it.
+# What the summaries and the digest need by groupings with few members.
 _GROUPINGS = {
     **dict.fromkeys(SECTIONS.values(), (*DIGEST_MEASURES, "quantity")),
     (): summaries.OVERVIEW_MEASURES,
@@ -31,6 +31,7 @@ _GROUPINGS = {
 }
 _SUMMARIES = (
     summaries.overview_kpis,
+    summaries.overview_text,
     summaries.yearly_summary,
     summaries.monthly_summary,
     summaries.region_summary,
@@ -71,16 +72,22 @@ def _profile_tables(lines: DataFrame) -> Tables:
 
 
 def _write_totals(lines: DataFrame, output: str) -> DataFrame:
-    """Aggregate the lines into three rollups, and derive the 23 tables of totals from those."""
-    spark = lines.sparkSession
-    wanted = [_GROUPINGS, {("product_name",): DIGEST_MEASURES}, {("customer_name",): DIGEST_MEASURES}]
-    rollup, products, customers = run_concurrently(spark, [partial(Rollup, lines, each) for each in wanted])
-
-    result = digest(rollup, products, customers)
-    by_dimension = {"product_name": products, "customer_name": customers}
-    tables = {"digest": lambda: result}
-    tables |= {summary.__name__: partial(summary, rollup) for summary in _SUMMARIES}
-    for name, ranking in TOP_LISTS.items():
-        tables[name] = partial(top_list, by_dimension.get(ranking.dimension, rollup), ranking)
-    write_tables(spark, output, tables)
+    rollup = _rollup(lines)
+    result = digest(rollup)
+    tables = {
+        "digest": lambda: result,
+        **{summary.__name__: partial(summary, rollup) for summary in _SUMMARIES},
+        **{name: partial(top_list, rollup, ranking) for name, ranking in TOP_LISTS.items()},
+    }
+    write_tables(lines.sparkSession, output, tables)
     return result
+
+
+def _rollup(lines: DataFrame) -> Rollup:
+    """Everything that the tables of totals need, so that none of them reads the lines again.
+
+    Of the many product and customer names it holds only those on a top list.
+    """
+    sums = [sums_by_groupings(lines, _GROUPINGS), *(listed_members(lines, name) for name in NAME_SECTIONS)]
+    groupings = _GROUPINGS | {(name,): DIGEST_MEASURES for name in NAME_SECTIONS}
+    return add_distinct_counts(compute_once(stack(sums), "sums"), lines, groupings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import kmeans
 from tillsight.operators.ranking import preview
 from tillsight.plans.job_io import Source, input_quality, load_lines, write_tables
-from tillsight.runtime import materialize, run_concurrently
+from tillsight.runtime import compute_once, materialize, run_concurrently
 from tillsight.schema import CUSTOMER_KEYS
 from tillsight.segments import profiles
 from tillsight.segments.customers import CUSTOMER_FEATURES, customer_features
@@ -41,7 +41,7 @@ def segment_customers(
     """Choose k by silhouette and label the clusters. With capping, all results hold the clipped features."""
     sweep = k_sweep(customers, cap_outliers, settings)
     clustered = sweep.space.fences.cap(sweep.best.model.assign(customers)).drop("squared_distance")
-    clusters = materialize(profiles.label_clusters(profiles.cluster_summary(clustered)), "clusters")
+    clusters = compute_once(profiles.label_clusters(profiles.cluster_summary(clustered)), "clusters")
     return Segmentation(sweep, profiles.label_customers(clustered, clusters), clusters)
 
 
@@ -59,10 +59,8 @@ def run_segmentation(
     """
     lines = load_lines(spark, source, output)
     customers = stored_customers(lines)
-    result, _ = run_concurrently(
-        spark,
-        [partial(segment_customers, customers, cap_outliers, settings), partial(write_tables, spark, output, input_quality(lines))],
-    )
+    segment = partial(segment_customers, customers, cap_outliers, settings)
+    result, _ = run_concurrently(spark, [segment, partial(write_tables, spark, output, input_quality(lines))])
     tables = {
         "customer_clusters": lambda: result.customers,
         "customers_preview": partial(preview, result.customers, PREVIEW_CUSTOMERS, CUSTOMER_KEYS),
@@ -85,7 +83,8 @@ def run_segmentation_shift(
     Writes those rows and ``transitions``, the number of customers for each pair of labels.
     """
     customers = stored_customers(load_lines(spark, source, output))
-    raw, capped = run_concurrently(spark, [partial(segment_customers, customers, cap, settings) for cap in (False, True)])
+    cases = [partial(segment_customers, customers, cap_outliers, settings) for cap_outliers in (False, True)]
+    raw, capped = run_concurrently(spark, cases)
     shift = materialize(profiles.label_shift(raw.customers, capped.customers), "shift")
     transitions = shift.groupBy("raw_description", "capped_description").agg(F.count("*").alias("customer_count"))
     write_tables(spark, output, {"customers": lambda: shift, "transitions": lambda: transitions})

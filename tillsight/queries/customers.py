@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import kmeans, silhouette
 from tillsight.operators.changes import latest_versions
+from tillsight.operators.columns import stack
 from tillsight.operators.outliers import Fences, cap_outliers
 from tillsight.plans import segmentation
-from tillsight.runtime import materialize, run_concurrently, scratch_folder
+from tillsight.runtime import compute_once, run_concurrently, scratch_folder
 from tillsight.schema import CUSTOMER_KEYS
 from tillsight.segments import customers as rollup
 from tillsight.segments import profiles, search
@@ -41,8 +42,7 @@ def scaled_customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """The standardised customer features, without and with capping."""
     customers = _customers(spark, folder)
     spaces = run_concurrently(spark, [partial(CustomerSpace.fit, customers, capped) for capped in (False, True)])
-    raw, capped = (space.points(customers).select(F.lit(space.outlier_case).alias("outlier_case"), "*") for space in spaces)
-    return raw.unionByName(capped)
+    return stack(each.points(customers).select(F.lit(each.outlier_case).alias("outlier_case"), "*") for each in spaces)
 
 
 def segment_inertia(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_customer_label(spark: SparkSession, folder: str) -> DataFrame:
     """What the customers with each of those value labels buy, by category."""
     tiers = profiles.order_tiers(_customers(spark, folder), _FINE_TIERS)
-    labels = materialize(profiles.label_clusters(profiles.cluster_summary(tiers)), "clusters")
+    labels = compute_once(profiles.label_clusters(profiles.cluster_summary(tiers)), "clusters")
     return profiles.sales_by_label(order_lines(spark, folder), profiles.label_customers(tiers, labels))
 
 
@@ -83,7 +83,8 @@ def cluster_density(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_fixed_k(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's place in the best of ten k-means fits with four clusters."""
     customers = _customers(spark, folder)
-    return search.fit_segments(customers, k=4).describe_fit(customers).select(*CUSTOMER_KEYS, "cluster", "squared_distance")
+    placed = search.fit_segments(customers, k=4).describe_fit(customers)
+    return placed.select(*CUSTOMER_KEYS, "cluster", "squared_distance")
 
 
 def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,8 @@ def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
 def assign_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Save those refined segments, and place the feed's first-time customers in the loaded copy."""
     model_folder = scratch_folder(spark, "segments")
-    segmentation.refine_segments(profiles.order_tiers(_customers(spark, folder), _COARSE_TIERS), "cluster", model_folder)
+    tiers = profiles.order_tiers(_customers(spark, folder), _COARSE_TIERS)
+    segmentation.refine_segments(tiers, "cluster", model_folder)
     new_lines = latest_versions(order_feed(spark, folder))
     placed = segmentation.assign_new_customers(new_lines, order_lines(spark, folder), model_folder)
     return placed.select(*CUSTOMER_KEYS, "cluster", "squared_distance")

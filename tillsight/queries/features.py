@@ -7,6 +7,7 @@ from tillsight.models import features as model_features
 from tillsight.models.features import LineFeatures, select_features
 from tillsight.operators import encoding, outliers, splitting
 from tillsight.plans.regression import run_capping_report
+from tillsight.reports.measures import MAIN_MEASURES
 from tillsight.runtime import scratch_folder
 from tillsight.sources.tables import order_lines, outlet_lines
 
@@ -25,6 +26,11 @@ def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
     return orders.unionByName(outlets)
 
 
+def iqr_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The quartiles and fences of the outlets' main measures. They have no shipping days, so those are skipped."""
+    return outliers.iqr_bounds(outlet_lines(spark, folder), MAIN_MEASURES)
+
+
 def capping_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the exact quartiles, fences and outlier counts of the numeric features and profit."""
     return run_capping_report(spark, order_lines(spark, folder), scratch_folder(spark, "capping"))

@@ -46,6 +46,11 @@ def _roles(table: str, derived: list[str]) -> str:
 
 FEATURE_ROLES = sql.stack([_roles("order_lines", list(_NUMERIC[5:])), _roles("outlet_lines", list(_NUMERIC[5:8]))])
 
+_OUTLET_MEASURES = ("sales", "profit", "quantity", "discount")
+OUTLET_FENCES = f"""
+    WITH measures AS (SELECT {", ".join(f"{sql.finite(n)} AS {n}" for n in _OUTLET_MEASURES)} FROM outlet_lines)
+    SELECT * EXCLUDE (outliers_before, outliers_after) FROM ({sql.capping_report("measures", _OUTLET_MEASURES)})"""
+
 CAPPING_REPORT = f"{_WITH_FEATURES} {sql.capping_report('features', [*_NUMERIC, 'profit'])}"
 
 CAPPED_LINES = f"""{_WITH_FEATURES}

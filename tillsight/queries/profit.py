@@ -1,7 +1,5 @@
 """Predicting line profit: the model jobs, their comparison, and the error of a simple baseline."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.models import evaluation
@@ -10,6 +8,7 @@ from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING, Al
 from tillsight.models.features import LineFeatures, select_features
 from tillsight.models.line_model import LineModel
 from tillsight.operators.changes import latest_versions
+from tillsight.operators.columns import stack
 from tillsight.operators.splitting import TEST, rows_of
 from tillsight.plans import regression
 from tillsight.runtime import scratch_folder
@@ -59,7 +58,7 @@ def outlet_profit_job(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The encoded features, ranked by how much each of the three profit models relies on them."""
     models = regression.fit_models(_features(spark, folder), capping=[False])
-    return reduce(DataFrame.unionByName, (model.feature_importance(spark) for model in models))
+    return stack(model.feature_importance(spark) for model in models)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:

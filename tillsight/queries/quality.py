@@ -29,6 +29,16 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.column_profile(order_lines(spark, folder))
 
 
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing values in every column of the outlet lines."""
+    return profiling.null_counts(outlet_lines(spark, folder))
+
+
+def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many outlet lines repeat an earlier one."""
+    return profiling.duplicate_count(outlet_lines(spark, folder))
+
+
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that occur more than once, with their number of surplus copies."""
     shown = ["row_id", "order_id", "customer_id", "product_id"]

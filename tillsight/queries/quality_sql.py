@@ -26,6 +26,15 @@ COLUMN_PROFILE = sql.stack(
     for position, (name, data_type) in enumerate(LINE_TYPES.items(), start=1)
 )
 
+OUTLET_NULL_COUNTS = f"""
+    SELECT * FROM (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {sql.without_nan("outlet_lines", "weight_kg")})
+        ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
+
+OUTLET_DUPLICATE_COUNT = f"""
+    SELECT (SELECT count(*) FROM outlet_lines) - count(*) AS duplicate_rows
+    FROM (SELECT DISTINCT * FROM {sql.without_nan("outlet_lines", "weight_kg")})"""
+
 DUPLICATE_LINES = f"""
     SELECT row_id, order_id, customer_id, product_id, count(*) - 1 AS extra_copies
     FROM {_LINES} GROUP BY {sql.ALL_COLUMNS} HAVING count(*) > 1"""

@@ -18,6 +18,11 @@ def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.overview_kpis(order_lines(spark, folder))
 
 
+def overview_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The same totals as text for a printed report."""
+    return summaries.overview_text(order_lines(spark, folder))
+
+
 def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit, units and orders by year."""
     return summaries.yearly_summary(order_lines(spark, folder))

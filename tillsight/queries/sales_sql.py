@@ -59,6 +59,10 @@ OVERVIEW_KPIS = f"""
         {sql.LOSS_LINES}, {_LOSS_TOTAL}
     FROM order_lines"""
 
+_MONEY_TEXTS = (f"{sql.money_text(name)} AS {name}" for name in ("sales", "profit", "loss_total"))
+_COUNT_TEXTS = (f"format('{{:,}}', {n}) AS {n}" for n in ("quantity", "orders", "customers", "products", "loss_lines"))
+FORMATTED_KPIS = f"SELECT * REPLACE ({', '.join([*_MONEY_TEXTS, *_COUNT_TEXTS])}) FROM ({OVERVIEW_KPIS})"
+
 YEARLY_SUMMARY = _by("year", SALES, PROFIT, QUANTITY, ORDERS)
 REGION_SUMMARY = _by("region", SALES, PROFIT, QUANTITY, ORDERS, CUSTOMERS)
 STATE_SUMMARY = _by("state_province", SALES, PROFIT)
@@ -101,7 +105,7 @@ SALES_CUBE = f"""
     FROM (
         SELECT year, region, category, segment, {SALES}, {PROFIT}, {QUANTITY}, {ORDERS}, {CUSTOMERS}
         FROM order_lines GROUP BY CUBE (year, region, category, segment)
-        HAVING bit_count(grouping(year, region, category, segment))
+        HAVING count(*) > 0 AND bit_count(grouping(year, region, category, segment))
             = {sql.nulls_in(["year", "region", "category", "segment"])})"""
 
 STATE_RANKINGS = _rankings("state_province", ["top_sales", "top_profit", "bottom_profit"])
@@ -111,7 +115,7 @@ CUSTOMER_RANKINGS = _rankings("customer_name", ["top_sales", "top_profit"], ORDE
 
 HEADLINES = sql.stack(
     f"""SELECT '{verdict}_{key}_by_{measure}' AS finding, {key}::VARCHAR AS member, value,
-        format('{{:,.2f}}', round_even(round(value * 10000) / 100, 0) / 100 + 0) AS value_text
+        {sql.money_text("value")} AS value_text
     FROM ({_by(key, sql.total(measure) + " AS value")})
     ORDER BY round(value, 4) {"DESC" if verdict == "best" else "ASC"}, {key} LIMIT 1"""
     for verdict, key, measure in (

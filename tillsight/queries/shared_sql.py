@@ -23,6 +23,10 @@ def total(name: str) -> str:
     return f"coalesce(fsum({present(name)}), 0)"
 
 
+def money_text(name: str) -> str:
+    return f"format('{{:,.2f}}', round_even(round({name} * 10000) / 100, 0) / 100 + 0)"
+
+
 def timestamp(name: str) -> str:
     text = f"trim({name}, ' ')"
     parsed = rf"""CASE
@@ -90,9 +94,9 @@ def with_calendar(table: str) -> str:
         FROM (SELECT *, {timestamp("order_date")} AS order_ts, {timestamp("ship_date")} AS ship_ts FROM {table}))"""
 
 
-def without_nan(table: str) -> str:
-    doubles = ", ".join(f"{present(name)} AS {name}" for name, kind in LINE_TYPES.items() if kind == "double")
-    return f"(SELECT * REPLACE ({doubles}) FROM {table})"
+def without_nan(table: str, *more_doubles: str) -> str:
+    doubles = [*(name for name, kind in LINE_TYPES.items() if kind == "double"), *more_doubles]
+    return f"(SELECT * REPLACE ({', '.join(f'{present(name)} AS {name}' for name in doubles)}) FROM {table})"
 
 
 def customer_features(lines: str) -> str:

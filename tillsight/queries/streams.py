@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.plans.ingest import Ingested
 from tillsight.queries.loading import landed_exports
 from tillsight.queries.profit import saved_boosting_model
 from tillsight.runtime import scratch_folder
@@ -19,7 +20,7 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "stream")
     files_per_batch = order_files(spark, folder).count() // BATCHES + 1
     exports.start_csv_ingest(spark, landed_exports(spark, folder), output, files_per_batch).awaitTermination()
-    return exports.ingested(spark, output).lines()
+    return Ingested(spark, output).lines()
 
 
 def stream_upsert_lines(spark: SparkSession, folder: str) -> DataFrame:

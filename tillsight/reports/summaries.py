@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.labels import year_month_label
 from tillsight.functions.numbers import ratio
-from tillsight.operators.columns import ratios
+from tillsight.operators.columns import format_measures, ratios
 from tillsight.operators.ranking import amount_order
-from tillsight.reports.totals import DISCOUNT_BANDS, Lines, totals, totals_by_groupings
+from tillsight.reports.totals import AMOUNTS, DISCOUNT_BANDS, Lines, totals, totals_by_groupings
 from tillsight.runtime import small_table
 
 OVERVIEW_MEASURES = ("sales", "profit", "quantity", "orders", "customers", "products", "loss_lines", "loss_total")
@@ -25,6 +25,12 @@ def overview_kpis(lines: Lines) -> DataFrame:
     return totals(lines, [], OVERVIEW_MEASURES)
 
 
+def overview_text(lines: Lines) -> DataFrame:
+    """``overview_kpis`` ready to print: money with two decimals, counts with none, thousands separated."""
+    counts = [name for name in OVERVIEW_MEASURES if name not in AMOUNTS]
+    return format_measures(format_measures(overview_kpis(lines), AMOUNTS), counts, digits=0)
+
+
 def loss_lines(lines: DataFrame) -> DataFrame:
     """The lines with a profit below zero, unchanged. A missing profit is no loss."""
     return lines.where(F.col("profit") < 0)

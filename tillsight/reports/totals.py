@@ -4,53 +4,55 @@ Sums skip missing values and are 0 when nothing is left. Distinct counts are exa
 one of a grouping's keys stays out of that grouping only.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillsight.functions.columns import ColumnOrName, all_present
+from tillsight.functions.columns import all_present, quoted
 from tillsight.functions.labels import band
 from tillsight.functions.numbers import nan_to_null, total
-from tillsight.runtime import materialize
+from tillsight.operators.columns import stack
+from tillsight.operators.distinct import MAX_GROUPS, count_distinct_in_groups
+from tillsight.runtime import compute_once, run_concurrently, small_table
 
 # Discount bands, each with its upper edge and without its lower one.
 DISCOUNT_EDGES = (-0.001, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 DISCOUNT_BANDS = ("0-10%", "10-20%", "20-30%", "30-40%", "40-50%", "50-60%", "60-70%", "70-80%")
 
-# Measures that add up, each with what one line contributes.
-_AMOUNTS = {"sales": "sales", "profit": "profit", "loss_total": "if(profit < 0, profit, null)"}
-_COUNTS = {
-    "quantity": "quantity",
+# Measures that add up and are not columns of the lines, each with what one line contributes.
+_DERIVED = {
     "line_count": "1",
     "profit_lines": "int(profit is not null and not isnan(profit))",
     "loss_lines": "int(profit < 0)",
-    "shipping_days": "shipping_days",
+    "loss_total": "if(profit < 0, profit, null)",
     "shipping_lines": "int(shipping_days is not null)",
 }
+# Measures that are money. All others are whole numbers.
+AMOUNTS = ("sales", "profit", "loss_total")
 # Measures that count the distinct values of a column.
 DISTINCT_COUNTS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
 Groupings = Mapping[tuple[str, ...], Sequence[str]]
 
 
+@dataclass(frozen=True)
 class Rollup:
-    """Stored totals of many groupings, which every summary accepts in place of the lines."""
+    """A computed ``table`` of totals by many ``groupings``, which every summary accepts in place of the lines."""
 
-    def __init__(self, lines: DataFrame, groupings: Groupings):
-        self._groupings = dict(groupings)
-        self._table = materialize(totals_by_groupings(lines, groupings), "rollup")
+    table: DataFrame
+    groupings: Groupings
 
     def pick(self, groupings: Groupings) -> DataFrame:
-        """What ``totals_by_groupings`` gives for some of the stored groupings and measures."""
+        """What ``totals_by_groupings`` gives for some of the groupings and measures."""
         for keys, measures in groupings.items():
-            if not set(measures) <= set(self._groupings.get(keys, ())):
+            if not set(measures) <= set(self.groupings.get(keys, ())):
                 raise ValueError(f"The rollup does not hold {list(measures)} by {list(keys)}")
-        wanted = self._table.where(F.col("grouping").isin([grouping_name(keys) for keys in groupings]))
-        return wanted.select("grouping", *_unique(groupings), *_unique(groupings.values()))
+        return _members_of(self.table, groupings).select("grouping", *_unique(groupings), *_unique(groupings.values()))
 
 
 Lines = DataFrame | Rollup
@@ -61,16 +63,20 @@ def grouping_name(keys: Sequence[str]) -> str:
     return ",".join(keys)
 
 
-def measure(name: str) -> Column:
-    """The aggregate that computes a measure from order lines."""
-    if name in DISTINCT_COUNTS:
-        return F.count_distinct(DISTINCT_COUNTS[name]).alias(name)
-    return _sum(name, F.expr((_AMOUNTS | _COUNTS)[name]))
+def aggregate(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Compute the named measures of order lines by ``keys``. Here a null key makes a group of its own."""
+    prepared = lines.withColumns({name: F.expr(_DERIVED[name]) for name in measures if name in _DERIVED})
+    return prepared.groupBy(*keys).agg(
+        *(
+            F.count_distinct(DISTINCT_COUNTS[name]).alias(name) if name in DISTINCT_COUNTS else summed(name)
+            for name in measures
+        )
+    )
 
 
-def add_up_measure(name: str) -> Column:
-    """The aggregate that sums a measure over totals of separate sets of lines."""
-    return _sum(name, name)
+def summed(name: str) -> Column:
+    """Aggregate: the sum of a measure, under the measure's own name."""
+    return total(name).alias(name) if name in AMOUNTS else F.expr(f"coalesce(sum({name}), 0) as {name}")
 
 
 def totals(lines: Lines, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -78,60 +84,77 @@ def totals(lines: Lines, keys: Sequence[str], measures: Sequence[str]) -> DataFr
     if isinstance(lines, Rollup):
         stored = lines.pick({tuple(keys): measures}).drop("grouping")
         return stored if keys else add_up(stored, keys, measures)
-    keyed = _with_keys(lines, keys).where(all_present(keys))
-    return keyed.groupBy(*keys).agg(*map(measure, measures))
+    return aggregate(_with_keys(lines, keys).where(all_present(keys)), keys, measures)
 
 
 def add_up(partial_totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum totals of separate sets of lines by ``keys``."""
-    return partial_totals.groupBy(*keys).agg(*map(add_up_measure, measures))
+    return partial_totals.groupBy(*keys).agg(*map(summed, measures))
 
 
 def totals_by_groupings(lines: Lines, groupings: Groupings) -> DataFrame:
-    """Total each grouping's measures; ``grouping`` tells the rows apart and other keys are null.
-
-    SQL grouping sets would copy every line once per grouping and distinct count before the shuffle. Here
-    lines are reduced to the finest grouping first and are copied only after it.
-    """
+    """Total each grouping's measures. ``grouping`` tells the rows apart, and the keys of others are null."""
     if isinstance(lines, Rollup):
         return lines.pick(groupings)
-    keys, measures = _unique(groupings), _unique(groupings.values())
-    keyed = _with_keys(lines, keys)
+    sums = sums_by_groupings(lines, groupings)
+    if DISTINCT_COUNTS.keys().isdisjoint(_unique(groupings.values())):
+        return Rollup(sums, groupings).pick(groupings)
+    return add_distinct_counts(compute_once(sums, "sums"), lines, groupings).pick(groupings)
+
+
+def sums_by_groupings(lines: DataFrame, groupings: Groupings) -> DataFrame:
+    """``line_count`` and those of the groupings' measures that add up, from one scan.
+
+    SQL grouping sets would copy every line once per grouping. Here lines are first reduced to the finest
+    grouping, and only those totals are copied.
+    """
+    keys = _unique(groupings)
+    additive = [name for name in _unique([["line_count"], *groupings.values()]) if name not in DISTINCT_COUNTS]
+    finest = aggregate(_with_keys(lines, keys), keys, additive)
+    return add_up(_copy_per_grouping(finest, list(groupings), additive), ["grouping", *keys], additive)
 
-    parts = [
-        _distinct_members(keyed, name, [grouping for grouping, wanted in groupings.items() if name in wanted])
+
+def add_distinct_counts(sums: DataFrame, lines: DataFrame, groupings: Groupings) -> Rollup:
+    """Complete computed rows of ``sums_by_groupings`` with the distinct counts that their groupings ask for."""
+    keys, measures = _unique(groupings), _unique([["line_count"], *groupings.values()])
+    counting = [
+        partial(_distinct_count, sums, lines, name, [grouping for grouping in groupings if name in groupings[grouping]])
         for name in measures
         if name in DISTINCT_COUNTS
     ]
-    additive = [name for name in measures if name not in DISTINCT_COUNTS]
-    if additive:
-        cells = keyed.groupBy(*keys).agg(*map(measure, additive))
-        parts.append(copy_per_grouping(cells, list(groupings), additive))
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return add_up(stacked, ["grouping", *keys], measures)
+    combined = add_up(stack([sums, *run_concurrently(lines.sparkSession, counting)]), ["grouping", *keys], measures)
+    return Rollup(compute_once(combined.where(F.col("line_count") > 0), "rollup"), groupings)
 
 
-def copy_per_grouping(rows: DataFrame, groupings: Sequence[Sequence[str]], keep: Sequence[str]) -> DataFrame:
+def _copy_per_grouping(rows: DataFrame, groupings: Sequence[Sequence[str]], keep: Sequence[str]) -> DataFrame:
     """One copy of each row for every grouping whose keys it has, with the other keys set to null."""
     names = [grouping_name(grouping) for grouping in groupings]
     copies = rows.select("*", F.posexplode(F.lit(names)).alias("_number", "grouping"))
-    used = {
-        key: F.col("_number").isin([number for number, grouping in enumerate(groupings) if key in grouping])
+    is_used = {
+        key: f"_number in ({', '.join(str(n) for n, grouping in enumerate(groupings) if key in grouping)})"
         for key in _unique(groupings)
     }
-    complete = reduce(and_, (~is_used | F.col(key).isNotNull() for key, is_used in used.items()), F.lit(True))
-    masked = (F.when(is_used, F.col(key)).alias(key) for key, is_used in used.items())
-    return copies.where(complete).select("grouping", *masked, *keep)
+    lacks_a_key = " or ".join(f"{used} and {quoted(key)} is null" for key, used in is_used.items()) or "false"
+    masked = (f"if({used}, {quoted(key)}, null) as {quoted(key)}" for key, used in is_used.items())
+    return copies.where(f"not ({lacks_a_key})").selectExpr("grouping", *masked, *keep)
+
+
+def _distinct_count(sums: DataFrame, lines: DataFrame, name: str, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """One distinct count for the members of ``groupings``: with one bit each if they are few enough."""
+    identifier, keys = DISTINCT_COUNTS[name], _unique(groupings)
+    keyed = _with_keys(lines, keys)
+    members = _members_of(sums, groupings).select("grouping", *keys)
+    listed = members.take(MAX_GROUPS + 1)
+    if len(listed) > MAX_GROUPS:
+        return aggregate(_copy_per_grouping(keyed, groupings, [identifier]), ["grouping", *keys], [name])
 
+    groups = [{key: member[key] for key in keys if member[key] is not None} for member in listed]
+    rows = ((*member, count) for member, count in zip(listed, count_distinct_in_groups(keyed, identifier, groups)))
+    return small_table(lines.sparkSession, rows, StructType([*members.schema, StructField(name, LongType())]))
 
-def _distinct_members(lines: DataFrame, name: str, groupings: Sequence[Sequence[str]]) -> DataFrame:
-    """One row that counts 1 for every group and id in it."""
-    identifier = DISTINCT_COUNTS[name]
-    # Once an id has one row per combination of keys, even the busiest id is small. Bringing its rows
-    # together then lets all the copies be made distinct without another shuffle.
-    seen = lines.where(F.col(identifier).isNotNull()).select(identifier, *_unique(groupings)).distinct()
-    members = copy_per_grouping(seen.repartition(identifier), groupings, [identifier]).distinct()
-    return members.drop(identifier).withColumn(name, F.lit(1))
+
+def _members_of(table: DataFrame, groupings: Iterable[Sequence[str]]) -> DataFrame:
+    return table.where(F.col("grouping").isin([grouping_name(keys) for keys in groupings]))
 
 
 def _with_keys(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,9 +165,5 @@ def _with_keys(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines
 
 
-def _sum(name: str, value: ColumnOrName) -> Column:
-    return (total(value) if name in _AMOUNTS else F.coalesce(F.sum(value), F.lit(0))).alias(name)
-
-
-def _unique(groups) -> list[str]:
+def _unique(groups: Iterable[Iterable[str]]) -> list[str]:
     return list(dict.fromkeys(chain.from_iterable(groups)))

@@ -25,6 +25,7 @@ T = TypeVar("T")
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 12
+_SMALL_ROWS, _SMALL_BYTES = 5_000, 4 * 2**20
 _setup_lock = Lock()
 
 
@@ -59,6 +60,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def compute_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for a result that is usually small. If it is, it becomes a ``small_table``."""
+    head = df.limit(_SMALL_ROWS + 1).toArrow()
+    if head.num_rows > _SMALL_ROWS or head.nbytes > _SMALL_BYTES:
+        return materialize(df, purpose)
+    return df.sparkSession.createDataFrame(head, df.schema).coalesce(1)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` in the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
@@ -75,10 +84,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Turn a few Python rows into a table whose size the optimizer knows."""
+    """Turn a few Python rows into a table of one partition, which sorts and aggregates without a shuffle."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = list(zip(*rows)) or [()] * len(fields)
-    return spark.createDataFrame(pa.table([pa.array(values) for values in columns], fields.names), fields)
+    columns = [pa.array(values) for values in list(zip(*rows)) or [()] * len(fields)]
+    return spark.createDataFrame(pa.table(columns, fields.names), fields).coalesce(1)
 
 
 def partition_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:

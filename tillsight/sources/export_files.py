@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.runtime import scratch_folder, small_table
+from tillsight.runtime import partition_count, scratch_folder, small_table
 from tillsight.sources import files
 
 PIECE_BYTES = 32 * 2**20
@@ -26,6 +26,7 @@ FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 _DELIVERY_NAME = "delivery-%d.csv"
 DELIVERY_ID_PATTERN = r"/delivery-(-?\d+)\.csv\z"
 
+_MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 256 * 2**10, 256 * 2**20
 _SCAN_BYTES = 64 * 2**10
 _LONGEST_UTF8_TAIL = 3
 
@@ -53,7 +54,7 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
 def read_pieces(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The pieces of all ``.csv`` files in and below ``folder``, empty files included."""
     listing = list_files(spark, folder)
-    return to_pieces(load_small_files(listing, piece_bytes), piece_bytes).unionByName(empty_pieces(listing))
+    return to_pieces(*split_by_size(listing, piece_bytes), piece_bytes).unionByName(empty_pieces(listing))
 
 
 def delivery_pieces(deliveries: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -73,22 +74,23 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's binary file table for the ``.csv`` files in and below ``folder``."""
     if not files.exists(spark, folder):
         raise ValueError(f"There is no CSV folder at {folder}")
-    return spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder)
+    return spark.read.format("binaryFile").options(**FILE_OPTIONS).load(files.escape_glob(folder))
 
 
-def load_small_files(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``source_file``, ``length`` and ``content`` of a table or stream of files; large ones stay unread."""
+def split_by_size(listing: DataFrame, piece_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The small and the large files of a table or stream. Only the small ones come with their ``content``."""
     is_small = F.col("length") <= piece_bytes
     source_file = F.input_file_name().alias("source_file")
     small = listing.where(is_small).select(source_file, "length", "content")
-    return small.unionByName(listing.where(~is_small).select(source_file, "length"), allowMissingColumns=True)
+    return small, listing.where(~is_small).select(source_file, "length")
 
 
-def to_pieces(loaded: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of the files in a result of ``load_small_files``."""
-    is_small = F.col("length") <= piece_bytes
-    whole = _whole_files(loaded.where(is_small))
-    large = loaded.where(~is_small).select("source_file", "length")
+def to_pieces(small: DataFrame, large: DataFrame, piece_bytes: int) -> DataFrame:
+    """The pieces of the files that ``split_by_size`` gives."""
+    spark = small.sparkSession
+    # Spark gives a task only a few dozen tiny files, and each task would write a tiny file in turn.
+    small_bytes = small.agg(F.sum("length")).first()[0] or 0
+    whole = _whole_files(small).coalesce(partition_count(spark, small_bytes, _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK))
     return whole if large.isEmpty() else whole.unionByName(_cut_files(large, piece_bytes))
 
 

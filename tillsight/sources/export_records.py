@@ -41,7 +41,7 @@ def checked_records(pieces: DataFrame) -> DataFrame:
         "source_file",
         "record",
         reason.alias("reason"),
-        *(F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(LINE_HEADERS)),
+        F.transform("positions", lambda position: F.get("fields", position)).alias("texts"),
     )
 
     is_accepted = F.col("reason").isNull()
@@ -51,7 +51,7 @@ def checked_records(pieces: DataFrame) -> DataFrame:
         "source_file",
         "reason",
         F.when(~is_accepted, F.col("record")).alias("record"),
-        *(typed_field(F.col(name), data_type).alias(name) for name, data_type in LINE_TYPES.items()),
+        *(typed_field(f"get(texts, {n})", kind).alias(name) for n, (name, kind) in enumerate(LINE_TYPES.items())),
     )
 
 

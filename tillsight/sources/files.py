@@ -12,6 +12,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
@@ -30,8 +35,7 @@ def as_uri(spark: SparkSession, path: str) -> str:
 
 def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in ``folder`` that match a glob pattern, from the last in sort order to the first."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    filesystem, location = _resolve(spark, join(literal_folder, pattern))
+    filesystem, location = _resolve(spark, join(escape_glob(folder), pattern))
     found = filesystem.globStatus(location) or []
     return (found[index].getPath().getName() for index in reversed(range(len(found))))
 

@@ -1,12 +1,16 @@
 """Watching a folder for CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.operators.columns import stack
 from tillsight.plans.ingest import Ingested
 from tillsight.sources import export_files, files
 from tillsight.streaming.running import start_batches
 
+_EMPTY_FILES_BATCH = -1
+
 
 def start_csv_ingest(
     spark: SparkSession,
@@ -16,26 +20,25 @@ def start_csv_ingest(
     interval: str | None = None,
     piece_bytes: int = export_files.PIECE_BYTES,
 ) -> StreamingQuery:
-    """Ingest every export that appears in ``csv_folder`` exactly once; ``ingested`` reads the result.
+    """Ingest every export that appears in ``csv_folder`` exactly once; ``Ingested`` reads the result.
 
     Files must appear complete, by a rename. Each batch owns a subfolder, so one that is repeated after a
     stop replaces its own rows.
     """
     reader = spark.readStream.format("binaryFile").schema(export_files.FILE_SCHEMA)
-    listing = reader.options(**export_files.FILE_OPTIONS, maxFilesPerTrigger=files_per_batch).load(csv_folder)
-
-    def store(pieces: DataFrame, batch: object) -> None:
-        Ingested(spark, files.join(ingested(spark, output).folder, f"batch={batch}")).write(pieces)
-
-    def handle(loaded: DataFrame, batch_id: int) -> None:
-        store(export_files.to_pieces(loaded, piece_bytes), batch_id)
-        # A file of zero bytes is never part of a batch, so those are looked up in the folder.
-        empty_files = export_files.empty_pieces(export_files.list_files(spark, csv_folder))
-        store(empty_files, -1)
-
-    return start_batches(export_files.load_small_files(listing, piece_bytes), output, handle, interval)
-
-
-def ingested(spark: SparkSession, output: str) -> Ingested:
-    """The lines and the quarantine that ``start_csv_ingest`` has written so far."""
-    return Ingested(spark, files.join(output, "records"))
+    reader = reader.options(**export_files.FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    arrivals = stack(export_files.split_by_size(reader.load(files.escape_glob(csv_folder)), piece_bytes))
+    ingested = Ingested(spark, output)
+
+    def reject_empty_files() -> None:
+        """A file of zero bytes is never part of a batch, so those are looked up in the folder."""
+        ingested.write(export_files.empty_pieces(export_files.list_files(spark, csv_folder)), _EMPTY_FILES_BATCH)
+
+    def handle(arrived: DataFrame, batch: int) -> None:
+        is_loaded = F.col("content").isNotNull()
+        ingested.write(export_files.to_pieces(arrived.where(is_loaded), arrived.where(~is_loaded), piece_bytes), batch)
+        if interval:
+            reject_empty_files()
+
+    reject_empty_files()
+    return start_batches(arrivals, output, handle, interval)

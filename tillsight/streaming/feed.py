@@ -86,7 +86,11 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
     )
     table = StoredTable(feed.sparkSession, files.join(output, DAILY_QUALITY))
     table.create_if_absent(days.schema, UNPARTITIONED)
-    return start_batches(days, output, lambda rows, _: table.update(rows.select("change_day"), lambda _: rows), interval)
+
+    def handle(changed: DataFrame, _: int) -> None:
+        table.update(changed.select("change_day"), lambda _: changed)
+
+    return start_batches(days, output, handle, interval)
 
 
 def _line_table(messages: DataFrame, output: str, partitions: int | None) -> StoredTable:
@@ -97,4 +101,5 @@ def _line_table(messages: DataFrame, output: str, partitions: int | None) -> Sto
 
 def _upsert(lines: StoredTable, messages: DataFrame) -> set[int]:
     """Stored versions compete with the arriving ones, so a late or repeated message changes nothing."""
-    return lines.update(messages.select("row_id").distinct(), lambda stored: latest_versions(stored.unionByName(messages)))
+    ids = messages.select("row_id").distinct()
+    return lines.update(ids, lambda stored: latest_versions(stored.unionByName(messages)))
