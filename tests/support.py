@@ -1,11 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +68,23 @@ def rows(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(row) for row in table]
 
 
+def numbers(spark: SparkSession, values: Iterable[float | None]) -> DataFrame:
+    """A table with the single double column ``x``."""
+    return small_table(spark, ((None if value is None else float(value),) for value in values), "x double")
+
+
+def read_output(folder: str | Path, name: str) -> pd.DataFrame:
+    """A CSV table that a job wrote, read without Spark."""
+    parts = [pd.read_csv(path, keep_default_na=False, na_values=[""]) for path in Path(folder, name).glob("*.csv")]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL in this process, over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -91,6 +111,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
+    # The odd offset keeps round amounts away from the points where noise would decide the rounding.
     rounded = [f"{index}:{value + 1.23456e-7:.5e}" for index, value in enumerate(row) if isinstance(value, float)]
     return exact, rounded
 
