@@ -42,6 +42,11 @@ def medium_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

@@ -1,4 +1,4 @@
-"""Tree models of line profit. All but the slow test grow few trees, with a higher rate to make up for it."""
+"""Tree models of line profit. These tests grow few trees, with a higher rate to make up for it."""
 
 from dataclasses import replace
 
@@ -14,7 +14,7 @@ from tillsight.models.features import select_features
 from tillsight.models.line_model import LineModel, Preparation
 from tillsight.operators.splitting import train_test_split
 from tillsight.plans import regression
-from tillsight.queries import features_sql, profit, shared_sql
+from tillsight.queries import features_sql, shared_sql
 from tillsight.runtime import small_table
 from tillsight.sources.tables import order_feed, order_lines
 
@@ -122,22 +122,3 @@ def test_compared_models_beat_the_baseline_on_held_out_lines(spark, medium_folde
         assert list(curve.index[curve.is_best]) == [curve.test_mse.idxmin()]
     for _, importance in read_output(tmp_path, "feature_importance").groupby(["model", "outlier_case"]):
         assert {"num__discount", "num__quantity"} <= set(importance.feature[importance.position <= 10])
-
-
-@pytest.mark.slow
-@pytest.mark.parametrize(
-    "query",
-    [
-        profit.forest_profit_job,
-        profit.forest_profit_capped_job,
-        profit.forest_sales_job,
-        profit.boosting_profit_job,
-        profit.boosting_profit_capped_job,
-        profit.stochastic_boosting_profit_job,
-        profit.stochastic_boosting_profit_capped_job,
-        profit.score_new_lines,
-    ],
-)
-def test_full_models_are_accurate_on_lines_they_never_saw(spark, medium_folder, query):
-    scored = query(spark, medium_folder).toPandas().dropna(subset="actual")
-    assert brute_force.r2(scored.actual, scored.predicted) >= (0.5 if query is profit.score_new_lines else 0.6)

@@ -8,6 +8,7 @@ from tillsight.functions.columns import quoted
 # Amounts are recorded, and therefore compared, to this many decimals.
 DECIMALS = 4
 
+_NOISE = 1e-13
 _TICKS_PER_UNIT = f"1e{DECIMALS}"
 _LARGEST_TICKED = 2**53 // 10**DECIMALS
 
@@ -63,6 +64,12 @@ def varies(value: Column) -> Column:
     return F.max(value) > F.min(value)
 
 
+def deviation(value: Column) -> Column:
+    """Aggregate: the population deviation, or 0 where it is only the rounding noise of a constant."""
+    spread = F.stddev_pop(value)
+    return F.when(spread > F.abs(F.min(value)) * _NOISE, spread).otherwise(0.0)
+
+
 def double_sql(number: float | None) -> str:
     """SQL for exactly this double."""
     return "double(null)" if number is None else f"double('{float(number)!r}')"

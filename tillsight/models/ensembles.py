@@ -68,13 +68,16 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest of bootstrapped trees in which every feature is eligible at every split."""
+    """A random forest of bootstrapped trees in which every feature is eligible at every split.
+
+    MLlib takes up to ``max_bins`` candidate thresholds per feature from a sample, and judges them on all lines.
+    """
 
     name: str = "forest"
     trees: int = 200
     max_depth: int = 15
     min_lines_per_leaf: int = 2
-    max_bins: int = 256
+    max_bins: int = 128
     seed: int = 42
 
     def fit(self, train: DataFrame, line_count: int) -> Ensemble:

@@ -75,8 +75,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def text_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the named columns: ``keep``, ``column_name`` and ``value`` as text."""
-    cells = F.array(*(record({"column_name": name, "value": column(name).cast("string")}) for name in names))
-    return df.select(*map(column, keep), F.inline(cells.cast("array<struct<column_name string, value string>>")))
+    kept = [column(name) for name in keep]
+    if not names:
+        return df.select(*kept, F.lit("").alias("column_name"), F.lit("").alias("value")).limit(0)
+    return df.unpivot(kept, [column(name).cast("string").alias(name) for name in names], "column_name", "value")
 
 
 def number_cells(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -70,18 +70,20 @@ def quality_by_stage(df: DataFrame, dates: Sequence[str]) -> DataFrame:
     Parsing makes unreadable dates missing and two spellings of one moment equal.
     """
     others = [name for name in df.columns if name not in dates]
-    stored = {f"_stored{number}": column(name) for number, name in enumerate(dates)}
-    narrow = missing_as_null(df).select(F.struct(*fingerprint(others)).alias("_others"), null_cells(others), *dates)
-    both = coerce_dates(narrow.toDF("_others", "_missing", *dates).withColumns(stored), dates)
-    stages = (
-        F.struct(
-            F.lit(stage).alias("stage"),
-            *fingerprint(["_others", *names]),
-            (F.col("_missing") + null_cells(names)).alias("missing"),
-        )
-        for stage, names in enumerate([list(stored), dates])
+    unparsed = [f"_unparsed_{name}" for name in dates]
+    narrow = missing_as_null(df).select(
+        F.struct(*fingerprint(others)).alias("_others"),
+        null_cells(others).alias("_others_missing"),
+        *map(column, dates),
+        *(column(name).alias(copy) for name, copy in zip(dates, unparsed)),
     )
-    return _quality(both.select(F.inline(F.array(*stages))), ["raw", "parsed"], len(df.columns))
+
+    def at_stage(stage: int, date_columns: Sequence[str]) -> Column:
+        missing = F.col("_others_missing") + null_cells(date_columns)
+        return F.struct(F.lit(stage).alias("stage"), *fingerprint(["_others", *date_columns]), missing.alias("missing"))
+
+    rows = coerce_dates(narrow, dates).select(F.inline(F.array(at_stage(0, unparsed), at_stage(1, dates))))
+    return _quality(rows, ["raw", "parsed"], len(df.columns))
 
 
 def date_audit(df: DataFrame, dates: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillsight.functions.columns import all_present, column, record
-from tillsight.functions.numbers import clip, finite, varies
+from tillsight.functions.columns import all_present, column
+from tillsight.functions.numbers import clip, deviation, finite, varies
 from tillsight.operators.columns import summary_rows
 from tillsight.operators.quantiles import QUARTILES, quantiles
 from tillsight.runtime import small_table
@@ -50,21 +50,9 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     constant on them.
     """
     pairs = list(combinations_with_replacement(names, 2))
-    points = (record({"pair": number, "x": finite(x), "y": finite(y)}) for number, (x, y) in enumerate(pairs))
-    x, y = F.col("x"), F.col("y")
-    # Under ANSI mode, Spark's corr raises on a constant column.
-    pearson = F.nanvl(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)), F.lit(None))
-    measured = (
-        df.select(F.inline(F.array(*points)))
-        .where(all_present(["x", "y"]))
-        .groupBy("pair")
-        .agg(F.count("*"), F.when(varies(x) & varies(y), clip(pearson, -1.0, 1.0)))
-    )
-    figures = {}
-    for number, count, corr in measured.collect():
-        first, second = pairs[number]
-        figures[first, second] = figures[second, first] = (count, 1.0 if corr and first == second else corr)
-    rows = ((*pair, *figures.get(pair, (0, None))) for pair in product(names, names))
+    numbers = df.select(*(finite(name).alias(name) for name in names))
+    figures = dict(zip(pairs, numbers.agg(*(_correlation(*pair) for pair in pairs)).first()))
+    rows = ((x, y, *(figures.get((x, y)) or figures[y, x])) for x, y in product(names, names))
     return small_table(df.sparkSession, rows, "column_x string, column_y string, pair_count bigint, corr double")
 
 
@@ -111,6 +99,17 @@ def scatter_density(df: DataFrame, axes: Mapping[str, str], bins: int = 20, by:
     return points.groupBy(*map(column, by), *map(cell, axes)).agg(F.count("*").alias("row_count"))
 
 
+def _correlation(first: str, second: str) -> Column:
+    """Aggregate: the number of rows with both values, and their correlation."""
+    x, y = column(first), column(second)
+    if first == second:
+        return F.struct(F.count(x), F.when(varies(x), 1.0))
+    x, y = F.when(F.isnotnull(y), x), F.when(F.isnotnull(x), y)
+    # Under ANSI mode, Spark's corr raises on a constant column.
+    pearson = F.nanvl(F.try_divide(F.covar_pop(x, y), deviation(x) * deviation(y)), F.lit(None))
+    return F.struct(F.count(x), clip(pearson, -1.0, 1.0))
+
+
 def _axis_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[Fraction, Fraction]]:
     """The extremes of each column that has values, moved apart by one if they are equal."""
     extremes = df.agg(*(F.array(F.min(column(name)), F.max(column(name))) for name in names)).first()

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.runtime import partition_count, scratch_folder, small_table
+from tillsight.runtime import partition_count, run_concurrently, scratch_folder, small_table
 from tillsight.sources import files
 
-PIECE_BYTES = 32 * 2**20
+PIECE_BYTES = 16 * 2**20
 BOM = b"\xef\xbb\xbf"
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -88,10 +88,11 @@ def split_by_size(listing: DataFrame, piece_bytes: int) -> tuple[DataFrame, Data
 def to_pieces(small: DataFrame, large: DataFrame, piece_bytes: int) -> DataFrame:
     """The pieces of the files that ``split_by_size`` gives."""
     spark = small.sparkSession
+    (small_bytes,), large_count = run_concurrently(spark, [small.agg(F.sum("length")).first, large.count])
     # Spark gives a task only a few dozen tiny files, and each task would write a tiny file in turn.
-    small_bytes = small.agg(F.sum("length")).first()[0] or 0
-    whole = _whole_files(small).coalesce(partition_count(spark, small_bytes, _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK))
-    return whole if large.isEmpty() else whole.unionByName(_cut_files(large, piece_bytes))
+    tasks = partition_count(spark, small_bytes or 0, _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK)
+    whole = _whole_files(small).coalesce(tasks)
+    return whole.unionByName(_cut_files(large, piece_bytes)) if large_count else whole
 
 
 def empty_pieces(listing: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ lives. Untouched partitions are neither read nor written. One process may write
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.functions.columns import column, quoted
 from tillsight.operators.joins import Lookup
-from tillsight.runtime import small_table
+from tillsight.runtime import run_concurrently, small_table
 from tillsight.sources import files
 from tillsight.sources.journal import Journal
 
@@ -86,8 +87,10 @@ class StoredTable:
 
         ``keys`` is distinct, cheap to read, and determines the partition. Returns the partitions touched.
         """
-        touched = {number for (number,) in keys.select(self.partition()).distinct().collect()}
-        changed, stored = Lookup(keys, keys.columns), self.read(touched)
+        partitions = keys.select(self.partition()).distinct()
+        numbers, changed = run_concurrently(self.spark, [partitions.collect, partial(Lookup, keys, keys.columns)])
+        touched = {number for (number,) in numbers}
+        stored = self.read(touched)
         self.replace_partitions(touched, changed.others(stored).unionByName(new_rows(changed.matching(stored))))
         return touched
 

@@ -8,7 +8,7 @@ from tillsight.schema import CUSTOMER_KEYS
 from tillsight.segments.customers import customer_lines, customer_totals, finish_features
 from tillsight.sources import files
 from tillsight.sources.stored_table import StoredTable, by_hash
-from tillsight.streaming.running import start_batches
+from tillsight.streaming.running import drop_repeats, start_batches
 
 CUSTOMER_FEATURES_TABLE = "customer_features"
 
@@ -23,7 +23,8 @@ def start_customer_features(
     their state, and return with their whole history.
     """
     usable = customer_lines(lines)
-    new_orders = usable.select(*CUSTOMER_KEYS, "order_id").dropna().dropDuplicates()
+    order_keys = [*CUSTOMER_KEYS, "order_id"]
+    new_orders = drop_repeats(usable.select(*order_keys).dropna(), order_keys)
     events = usable.drop("order_id").unionByName(new_orders, allowMissingColumns=True)
     totals = customer_totals(events, order_count=F.count("order_id"))
 

@@ -14,7 +14,7 @@ from tillsight.reports.totals import add_up, totals
 from tillsight.schema import DATE_COLUMNS, LINE_COLUMNS
 from tillsight.sources import files
 from tillsight.sources.stored_table import UNPARTITIONED, StoredTable, by_id_block
-from tillsight.streaming.running import start_batches
+from tillsight.streaming.running import drop_repeats, start_batches
 
 LINES, MONTHLY_SUMMARY, DAILY_QUALITY = "lines", "monthly_summary", "daily_quality"
 
@@ -74,7 +74,7 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
     day = F.col("changed_at").cast("date").alias("change_day")
     deliveries = feed.select(day, F.lit(1).alias("deliveries"))
     checked = missing_as_null(feed).select("feed_id", day, *(count.alias(name) for name, count in faults.items()))
-    messages = checked.dropDuplicates(["feed_id"]).withColumn("messages", F.lit(1))
+    messages = drop_repeats(checked, ["feed_id"]).withColumn("messages", F.lit(1))
 
     counts = ["deliveries", "messages", *faults]
     days = (

@@ -5,9 +5,11 @@ where it stopped. No job sets a watermark: corrections may arrive any time later
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -36,6 +38,22 @@ def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
     return watch_parquet(spark, folder, table.schema, max(1, file_count // batches))
 
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row for each value of ``keys``, across all batches.
+
+    On a stream, ``dropDuplicates`` shuffles every row. Dropping the repeats within each task first keeps a
+    key that is sent over and over from overloading one task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def start_appending(stream: DataFrame, output: str, table: str, interval: str | None) -> StreamingQuery:
     """Append the stream's rows exactly once to the Parquet table ``<output>/<table>``."""
     writer = stream.writeStream.format("parquet").option("path", files.join(output, table))

@@ -12,7 +12,7 @@ from tillsight.models.line_model import LineModel
 from tillsight.operators.outliers import Fences
 from tillsight.sources import files
 from tillsight.sources.journal import Journal
-from tillsight.streaming.running import start_appending
+from tillsight.streaming.running import drop_repeats, start_appending
 
 ALERTS, SCORES = "alerts", "scores"
 WATCHED_MEASURES = ("profit", "quantity", "discount", "shipping_days")
@@ -25,7 +25,7 @@ def start_outlier_alerts(
     saved = Journal(feed.sparkSession, files.join(output, "fences"))
     fences = Fences.from_document(saved.latest_or_append(lambda: Fences.fit(history, WATCHED_MEASURES).to_document()))
     # Dropping repeats after the filter keeps state only for the few messages that raise an alert.
-    alerts = fences.violations(feed, keep=["feed_id", "row_id"]).dropDuplicates(["feed_id", "column_name"])
+    alerts = drop_repeats(fences.violations(feed, keep=["feed_id", "row_id"]), ["feed_id", "column_name"])
     return start_appending(
         alerts.select("feed_id", "column_name", "row_id", "value", "capped_value"), output, ALERTS, interval
     )
@@ -39,4 +39,4 @@ def start_profit_scoring(
     in_use = Journal(spark, files.join(output, "model")).latest_or_append(Journal(spark, model_folder).require_latest)
     scored = LineModel.load(spark, model_folder, in_use).predict(feed, keep=["feed_id", "row_id"])
     scores = scored.drop("residual").withColumn("likely_loss", F.col("predicted") < 0)
-    return start_appending(scores.dropDuplicates(["feed_id"]), output, SCORES, interval)
+    return start_appending(drop_repeats(scores, ["feed_id"]), output, SCORES, interval)
