@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import numbers, rows
 from tillsight.functions.columns import fingerprint
+from tillsight.functions.csv_text import typed_field
 from tillsight.functions.dates import elapsed_days, parse_timestamp
 from tillsight.functions.labels import band, format_amount, year_month_label
 from tillsight.functions.numbers import finite, mean, ratio, total
@@ -111,6 +112,12 @@ def test_amounts_round_halves_to_even(spark):
     assert evaluate(spark, amounts, "x double", format_amount("x")) == expected
 
 
+def test_whole_numbers_in_csv_fields(spark):
+    expected = {"3": 3, " -3.0 ": -3, "+007.": 7, "25e1": 250, "9007199254740993": 2**53 + 1}
+    expected |= dict.fromkeys(["3.5", "25e-1", "1e-999999999", "9" * 20, "1,000", "NA", "", "0x1F"])
+    assert evaluate(spark, zip(expected), "text string", typed_field("text", "bigint")) == list(expected.values())
+
+
 def test_fingerprints_tell_where_nulls_and_field_ends_lie(spark):
     pairs = [(None, "a"), ("a", None), ("a", ""), ("ab", "c"), ("a", "bc"), (None, None)]
     found = evaluate(spark, pairs, "a string, b string", F.array(*fingerprint(["a", "b"])))

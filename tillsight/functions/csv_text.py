@@ -22,7 +22,8 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"({_QUOTED}(?=,)|[^,]*+),"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _WHOLE = r"\A *+([+-]?\d++)(?:\.0*+)? *+\z"
-_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
+_EXPONENT = r"[eE][+-]?0*\d{1,3}"
+_DECIMAL = rf"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:{_EXPONENT})? *+\z"
 
 
 def split_records(text: Column) -> Column:
@@ -48,14 +49,12 @@ def typed_field(field: str, data_type: str) -> Column:
     Missing markers and unreadable numbers give null. A whole number may be written ``3.0``, but ``3.5`` is
     not one. Text is never trimmed.
     """
-    number = f"if({field} rlike r'{_DECIMAL}', {field}, null)"
     if data_type == "double":
-        return F.expr(f"try_cast({number} as double)")
+        return F.expr(f"try_cast(if({field} rlike r'{_DECIMAL}', {field}, null) as double)")
     if data_type in ("long", "bigint", "int"):
-        # The usual spellings skip the double, which cannot hold every large id.
-        digits = f"try_cast(regexp_extract({field}, r'{_WHOLE}') as {data_type})"
-        other = f"try_cast({number} as double)"
-        return F.expr(f"coalesce({digits}, if({other} % 1 = 0, try_cast({other} as {data_type}), null))")
+        # Never by way of a double, which cannot hold every large id.
+        plain = f"if({field} rlike r'{_EXPONENT} *\\z', string(try_cast({field} as decimal(38, 18))), {field})"
+        return F.expr(f"try_cast(regexp_extract({plain}, r'{_WHOLE}') as {data_type})")
     return F.expr(f"try_cast(if({field} in {MISSING_MARKERS}, null, {field}) as {data_type})")
 
 
