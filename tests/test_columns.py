@@ -3,12 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import make_lines, rows
 from tillsight.operators.columns import clean_column_names, require_columns
 from tillsight.operators.dates import coerce_dates, shipping_days, with_calendar
 from tillsight.operators.profiling import column_profile, duplicate_count
-from tillsight.operators.ranking import preview, top_k
+from tillsight.operators.ranking import number_rows, preview, top_k
 from tillsight.operators.statistics import describe
 from tillsight.runtime import small_table
 
@@ -54,6 +55,14 @@ def test_top_k_treats_amounts_within_four_decimals_as_tied(spark):
     assert [row.name for row in top_k(table, "x", 9, "name", ascending=True).collect()] == ["d", "a", "b", "c"]
 
 
+def test_a_table_too_large_for_one_task_is_numbered_by_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = number_rows(session.range(150_000), [F.desc("id")], "position")
+    assert numbered.where("position = 150000 - id").count() == 150_000
+    assert numbered.rdd.getNumPartitions() > 1
+
+
 def test_preview_falls_back_on_rows_without_a_key(spark):
     lines = make_lines(spark, {"row_id": None}, {"row_id": 7, "sales": 2.0}, {"row_id": 7, "sales": 1.0})
     assert rows(preview(lines, 1, ["row_id"], ["row_id", "sales"])) == [(7, 1.0)]

@@ -1,4 +1,4 @@
-"""The model queries with all their trees, judged on lines that they never saw."""
+"""The model queries with all their trees, measured on lines that they never saw."""
 
 import pytest
 

@@ -41,7 +41,7 @@ def test_whiskers_never_end_inside_the_box(spark):
     assert found[1] == ("capped", 1.75, 2.5, 4.5625, 1.0, 4.5625, 1)
 
 
-def test_saved_fences_judge_later_values(spark):
+def test_saved_fences_flag_later_values(spark):
     saved = json.dumps(Fences.fit(numbers(spark, [1, 2, 3, 10]), ["x"]).to_document())
     later = numbers(spark, [-3, 9.25, 50, None, math.inf])
     assert rows(Fences.from_document(json.loads(saved)).violations(later, [])) == [("x", -3, -2.75), ("x", 50, 9.25)]

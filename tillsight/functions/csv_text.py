@@ -7,6 +7,8 @@ quotes. Backslashes, and quotes anywhere else, are ordinary characters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import quoted
+
 # Whole fields that spreadsheets and data tools write for a missing value.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -43,12 +45,13 @@ def header_names(record: Column) -> Column:
     return F.coalesce(names, F.array())
 
 
-def typed_field(field: str, data_type: str) -> Column:
-    """The field that the SQL expression ``field`` gives, as ``data_type``.
+def typed_field(name: str, data_type: str) -> Column:
+    """The fields in the text column ``name``, as ``data_type``.
 
     Missing markers and unreadable numbers give null. A whole number may be written ``3.0``, but ``3.5`` is
     not one. Text is never trimmed.
     """
+    field = quoted(name)
     if data_type == "double":
         return F.expr(f"try_cast(if({field} rlike r'{_DECIMAL}', {field}, null) as double)")
     if data_type in ("long", "bigint", "int"):

@@ -70,7 +70,7 @@ class Ensemble:
 class Forest:
     """A random forest of bootstrapped trees in which every feature is eligible at every split.
 
-    MLlib takes up to ``max_bins`` candidate thresholds per feature from a sample, and judges them on all lines.
+    MLlib takes up to ``max_bins`` candidate thresholds per feature from a sample, and compares them on all lines.
     """
 
     name: str = "forest"

@@ -1,4 +1,4 @@
-"""Judging predictions. Every function takes scored lines with ``actual`` and ``predicted``."""
+"""Evaluating predictions. Every function takes scored lines with ``actual`` and ``predicted``."""
 
 from collections.abc import Sequence
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column, record
@@ -12,6 +12,7 @@ from tillsight.functions.numbers import finite
 from tillsight.operators.columns import text_cells
 from tillsight.operators.joins import Lookup
 from tillsight.operators.quantiles import quantiles
+from tillsight.operators.ranking import number_rows
 from tillsight.operators.splitting import TEST, TRAIN
 from tillsight.runtime import compute_once, run_concurrently
 
@@ -108,12 +109,9 @@ def vocabulary(split: DataFrame, fills: Fills) -> DataFrame:
         .agg(*(F.count_if(F.col("dataset") == side).alias(f"{side.lower()}_lines") for side in (TRAIN, TEST)))
         .where(F.col("train_lines") > 0)
     )
-    # The window sees one row per category, however many rows the table has.
     column_order = F.array_position(F.lit(names).cast("array<string>"), F.col("column_name"))
-    position = F.row_number().over(Window.orderBy(column_order, "value")) - 1
-    return counts.select(
-        "column_name", "value", _indicator_name(), position.alias("position"), "train_lines", "test_lines"
-    )
+    numbered = number_rows(counts, [column_order, "value"], "position", first=0)
+    return numbered.select("column_name", "value", _indicator_name(), "position", "train_lines", "test_lines")
 
 
 def feature_cells(df: DataFrame, train: DataFrame, fills: Fills, keep: Sequence[str]) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Top lists and previews. Each task keeps only its own best rows, so no table is sorted whole."""
+"""Positions, top lists and previews. No large table is ever sorted in a single task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column
 from tillsight.functions.numbers import comparable
+from tillsight.runtime import checkpoint, compute_once
+
+_MAX_ROWS_IN_ONE_TASK = 100_000
 
 
 def amount_order(by: str, tie_break: str, ascending: bool = False) -> list[Column]:
@@ -15,8 +19,28 @@ def amount_order(by: str, tie_break: str, ascending: bool = False) -> list[Colum
     return [amount.asc_nulls_last() if ascending else amount.desc_nulls_last(), column(tie_break).asc()]
 
 
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+    """Add ``name``, the position of each row in ``order``, counted from ``first``.
+
+    A large table is cut into ranges that are numbered on their own and then shifted by the rows before them.
+    """
+    rows = compute_once(df, "positions")
+    if rows.count() <= _MAX_ROWS_IN_ONE_TASK:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)) + (first - 1))
+
+    # The ranges come from a sample; the checkpoint keeps them the same for counting and for numbering.
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first - 1))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn(name, F.lit(before)[F.col("_range")] + within).drop("_range")
+
+
 def top_k(df: DataFrame, by: str, n: int, tie_break: str, ascending: bool = False) -> DataFrame:
-    """The ``n`` rows with the highest ``by``, or the lowest, numbered from 1 in ``position``."""
+    """The ``n`` rows with the highest ``by``, or the lowest, numbered from 1 in ``position``.
+
+    Each task keeps only its own best rows, and only the final ``n`` are numbered.
+    """
     order = amount_order(by, tie_break, ascending)
     position = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(n).select(position.alias("position"), "*")

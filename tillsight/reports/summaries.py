@@ -6,13 +6,13 @@ Repeated lines all count, and text is compared exactly. Time means the stored ``
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.labels import year_month_label
 from tillsight.functions.numbers import ratio
 from tillsight.operators.columns import format_measures, ratios
-from tillsight.operators.ranking import amount_order
+from tillsight.operators.ranking import amount_order, number_rows
 from tillsight.reports.totals import AMOUNTS, DISCOUNT_BANDS, Lines, totals, totals_by_groupings
 from tillsight.runtime import small_table
 
@@ -61,12 +61,9 @@ def state_summary(lines: Lines) -> DataFrame:
 def category_summary(lines: Lines, order_by: str = "sales") -> DataFrame:
     """Totals of each product category with its position by sales and by profit, sorted by one of them."""
     categories = totals(lines, ["category"], ["sales", "profit", "quantity", "orders"])
-    # The windows see one row per category, however many lines there are.
-    positions = {
-        f"{measure}_position": F.row_number().over(Window.orderBy(*amount_order(measure, "category")))
-        for measure in ("sales", "profit")
-    }
-    return categories.withColumns(positions).orderBy(f"{order_by}_position")
+    for measure in ("sales", "profit"):
+        categories = number_rows(categories, amount_order(measure, "category"), f"{measure}_position")
+    return categories.orderBy(f"{order_by}_position")
 
 
 def subcategory_summary(lines: Lines) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.functions.columns import column, quoted
+from tillsight.functions.columns import column
 from tillsight.functions.csv_text import INFERRED_TYPES, type_rank, typed_field
 from tillsight.operators.columns import missing_as_null
 from tillsight.sources import files
@@ -36,7 +36,7 @@ def read_csv(
     text = spark.read.options(**_DIALECT, encoding=encoding, multiLine=multi_line).csv(path)
     chosen = {name: (types or {}).get(name.strip()) for name in text.columns}
     chosen |= _infer_types(text, [name for name, data_type in chosen.items() if data_type is None])
-    return text.select(*(typed_field(quoted(name), data_type).alias(name) for name, data_type in chosen.items()))
+    return text.select(*(typed_field(name, data_type).alias(name) for name, data_type in chosen.items()))
 
 
 def read_csv_fallback(

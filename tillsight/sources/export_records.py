@@ -34,14 +34,14 @@ def checked_records(pieces: DataFrame) -> DataFrame:
     records = _records(_parse(pieces).withColumn("positions", positions.cast("array<int>")))
 
     is_rejected = F.col("missing_columns") != ""
-    too_long = F.format_string("%d fields under a header of %d", F.size("fields"), F.size("header"))
+    too_long = F.format_string("%d fields under a header of %d", F.size("fields"), "column_count")
     reason = F.when(is_rejected, F.concat(F.lit("file lacks "), "missing_columns")).when(_surplus() > 0, too_long)
     fields = records.where(is_rejected | F.col("record").isNotNull()).select(
         "file_id",
         "source_file",
         "record",
         reason.alias("reason"),
-        F.transform("positions", lambda position: F.get("fields", position)).alias("texts"),
+        *(F.expr(f"get(fields, get(positions, {index})) as {name}") for index, name in enumerate(LINE_HEADERS)),
     )
 
     is_accepted = F.col("reason").isNull()
@@ -51,13 +51,13 @@ def checked_records(pieces: DataFrame) -> DataFrame:
         "source_file",
         "reason",
         F.when(~is_accepted, F.col("record")).alias("record"),
-        *(typed_field(f"get(texts, {n})", kind).alias(name) for n, (name, kind) in enumerate(LINE_TYPES.items())),
+        *(typed_field(name, data_type).alias(name) for name, data_type in LINE_TYPES.items()),
     )
 
 
 def file_audit(pieces: DataFrame) -> DataFrame:
     """One row per file: its encoding, shape, malformed records and absent essential columns."""
-    file_facts = ["file_id", "source_file", "encoding", "has_bom", F.size("header").alias("column_count")]
+    file_facts = ["file_id", "source_file", "encoding", "has_bom", "column_count"]
     return (
         _records(_parse(pieces))
         .groupBy(*file_facts, "missing_columns")
@@ -107,6 +107,7 @@ def _parse(pieces: DataFrame) -> DataFrame:
             split_records(text).alias("records"),
         )
         .withColumns({"header": header_names(F.get("records", 0)), "records": F.slice("records", 2, F.size("records"))})
+        .withColumn("column_count", F.size("header"))
         .withColumn("missing_columns", F.array_join(F.array_except(essential, "header"), ","))
     )
 
@@ -119,4 +120,4 @@ def _records(parsed: DataFrame) -> DataFrame:
 
 def _surplus() -> Column:
     """How many more fields a record has than its header."""
-    return F.array_size("fields") - F.size("header")
+    return F.array_size("fields") - F.col("column_count")

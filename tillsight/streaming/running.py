@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from tillsight.runtime import cached
 from tillsight.sources import files
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _start_lock = Lock()
 
@@ -77,13 +76,25 @@ def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
     """Start a job that looks for input every ``interval``, or without one stops when it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.join(output, "_checkpoint")).trigger(**trigger)
-    # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session has chosen a
-    # store. A query copies the settings when it starts.
+    # A query copies the session's settings when it starts, so they need to hold only until then.
     with _start_lock:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = {name: value for name, value in _state_settings(spark).items() if not spark.conf.get(name, None)}
         try:
+            for name, value in unset.items():
+                spark.conf.set(name, value)
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a job uses where the session has made no choice.
+
+    State that is never evicted outgrows the heap, so it goes to RocksDB, with one store per core.
+    """
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }

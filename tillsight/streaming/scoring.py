@@ -1,7 +1,7 @@
-"""Judging each message of a change feed by what was learned from history.
+"""Checking each message of a change feed against what was learned from history.
 
-Every version of a line is judged, a redelivery only once. A job records what it judges by when it first
-starts, and keeps to that after a restart.
+Every version of a line is checked, a redelivery only once. A job records its fences or model when it first
+starts, and keeps to them after a restart.
 """
 
 from pyspark.sql import DataFrame
