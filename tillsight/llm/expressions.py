@@ -13,9 +13,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def constant(numbers: list, schema: str) -> Column:
-    """A list of numbers, or of such lists, as an array literal. ``lit`` would call the JVM for every element."""
-    return F.expr(json.dumps(numbers).replace("[", "array(").replace("]", ")")).cast(schema)
+def constant(numbers: Sequence[float], schema: str) -> Column:
+    """One or more numbers as an array that Spark folds into a literal. ``lit`` would plan one node per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(schema)
 
 
 def constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:

@@ -42,13 +42,15 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of random to ordinary, in nats. Steps with other characters count for nothing."""
-        table = constant(self.log_ratios, "array<array<double>>")
+        # Code 0 stands for other characters and for the start of the token.
+        width = len(ALPHABET) + 1
+        table = constant([0] * width + [ratio for row in self.log_ratios for ratio in (0, *row)], "array<double>")
 
         def total(codes: Column) -> Column:
-            steps = F.transform(codes, lambda code, i: F.get(F.get(table, F.get(codes, i - 1)), code))
-            return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + F.coalesce(step, F.lit(0.0)))
+            steps = F.transform(codes, lambda code, i: table[F.coalesce(F.get(codes, i - 1), F.lit(0)) * width + code])
+            return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + step)
 
-        return let(F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET)) - 1), total)
+        return let(F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET))), total)
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
