@@ -13,7 +13,7 @@ import numpy as np
 from tillsight.llm.batches import run_starts
 from tillsight.llm.vectors import directions, random_rotation
 
-_FIRST_BLOCK = 32
+_FIRST_BLOCK, _LATER_BLOCKS = 32, 16
 _CANDIDATES_AT_ONCE = 128
 _COMPONENTS_AT_ONCE = 2**21
 _ROUNDING = 1e-5
@@ -31,7 +31,7 @@ class DimensionTests:
     def design(cls, width: int, significance: float, random: np.random.Generator) -> "DimensionTests":
         """Tests that together abandon a true neighbour with a chance of ``significance`` at most."""
         first = min(_FIRST_BLOCK, width // 2)
-        ends = tuple(range(first, width, max(1, min(_FIRST_BLOCK, width // 4))))
+        ends = tuple(range(first, width, max(1, min(_LATER_BLOCKS, width // 4))))
         shares = (_beta_quantile(end / 2, (width - end) / 2, 1 - significance / len(ends)) for end in ends)
         return cls(random_rotation(width, random), ends, tuple(shares))
 
