@@ -52,7 +52,7 @@ def test_every_token_is_packed_once_and_tightly(spark, awkward_corpus):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     draw = np.random.default_rng(0)
-    scrambled = ("".join(draw.choice(list("   \n\u00a0\u2003\x1c's1.aé日"), 60)) for _ in range(200))
+    scrambled = ("".join(draw.choice(list("   ..\n\n\u00a0\u2003\x1c's1.aé日"), 60)) for _ in range(200))
     texts = [*enumerate([*AWKWARD_TEXTS[:7], *scrambled]), (None, "no key"), (3, "one")]
     assert_same_rows(token_pieces(documents(spark, texts), tokenizer_file(name), 16, 2), plain_pieces(texts, 16, name))
 
@@ -86,11 +86,11 @@ def test_groups_have_equal_cardinality_and_round_up():
 
 
 def test_configurations_beat_best_fit_where_it_is_at_its_worst():
-    histogram = {52: 600, 27: 600, 26: 600, 23: 1200}
-    assert best_fit_decreasing(Counter(histogram).elements(), 101) == 1100
-    chosen = best_configurations(np.array(list(histogram)), np.array(list(histogram.values()), float), 101)
+    histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
+    assert best_fit_decreasing(Counter(histogram).elements(), 100) == 1100
+    chosen = best_configurations(np.array(list(histogram)), np.array(list(histogram.values()), float), 100)
     assert sum(count for _, count in chosen) == 900
-    assert sum(pattern.count for pattern in plan_sequences(histogram, 101, groups=5, small_share=0.2)) == 900
+    assert sum(pattern.count for pattern in plan_sequences(histogram, 100, groups=5, small_share=0.2)) == 900
 
 
 @settings(max_examples=150)

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that each fit into one training sequence."""
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,10 +14,12 @@ from tillsight.llm.batches import binary_array, bounded, offsets, ranges, utf8
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 64
-# The first bytes of the white-space characters beyond ASCII.
-_MAY_START_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
+# The four exceptions are the first bytes of the white-space characters beyond ASCII.
+_STARTS_VISIBLE = np.array([byte > ord(" ") and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 def token_pieces(
@@ -31,10 +34,11 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # Each Python worker gets its own copy of the empty memory of words, and keeps it from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        encoder = _Encoder(*shared.value)
         for batch in bounded(batches, "text", 4 * 2**20):
             ids, bounds = encoder.encode(batch["text"].to_pylist())
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -59,17 +63,17 @@ def token_pieces(
 class _Encoder:
     """Tokenizes each distinct word once where the tokenizer never merges across words, and whole texts otherwise."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
         tokenizer.encode_special_tokens = True
         splitter = tokenizer.pre_tokenizer
         self._by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
+            and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer, self._known = tokenizer, known
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
@@ -77,9 +81,7 @@ class _Encoder:
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[text_bounds] = True
         if self._by_word:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            following = content[spaces + 1]
-            is_bound[spaces[(following > ord(" ")) & ~np.isin(following, _MAY_START_WHITE_SPACE)]] = True
+            is_bound[_safe_cuts(content)] = True
         word_bounds = np.flatnonzero(is_bound)
 
         words = binary_array(content, word_bounds).dictionary_encode()
@@ -100,3 +102,20 @@ class _Encoder:
             if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
                 self._known[words[index]] = ids
         return encoded
+
+
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer starts a new word whatever the context.
+
+    They are before a space that leads a word, between a letter or digit and punctuation, and after a lone line
+    break that follows punctuation.
+    """
+    inner = content[1:-1]
+    spaces, signs, breaks = (np.flatnonzero(kind) + 1 for kind in (inner == 32, _IS_PUNCTUATION[inner], inner == 10))
+    return np.concatenate(
+        [
+            spaces[_STARTS_VISIBLE[content[spaces + 1]]],
+            signs[_IS_ALPHANUMERIC[content[signs - 1]]],
+            breaks[_IS_PUNCTUATION[content[breaks - 1]] & _STARTS_VISIBLE[content[breaks + 1]]] + 1,
+        ]
+    )
