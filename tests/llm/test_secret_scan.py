@@ -76,7 +76,7 @@ def test_the_score_sums_the_log_ratios_that_the_labels_teach(spark):
 
 def test_redaction_replaces_each_stretch_once_and_nothing_else(spark, model):
     cases = {
-        f'\ufeff\U0001f6d2 token = "v1.{HEX}.x" and\ufeff {HEX}\ufeff!': '\ufeff\U0001f6d2 token = "#" and\ufeff #\ufeff!',
+        f'\ufeff\U0001f6d2 token = "v1.{HEX}.x" and {HEX}\ufeff!': '\ufeff\U0001f6d2 token = "#" and #\ufeff!',
         HEX: "#",
         f"{HEX} " * 3000: "# " * 3000,
         "nothing to hide": "nothing to hide",

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -28,6 +28,15 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+    | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}\b|\Z") for tag in ("script", "style", "textarea", "title")}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number this long; browsers show a replacement character for it.
@@ -69,8 +78,7 @@ class _Element:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Unclosed, stray and cut-off tags are tolerated."""
     parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    parser.close()
+    parser.read(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     _mark_furniture(parser.elements)
 
     def is_furniture(element: _Element) -> bool:
@@ -83,9 +91,10 @@ def page_blocks(html: str) -> list[Block]:
     ]
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
+    """Python's own HTML parser is not used, as some of its versions raise on broken markup or pass it on as text."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self._current = _Element("")
         self._current.block = self._current
         self._open: Counter[str] = Counter()
@@ -94,18 +103,33 @@ class _BlockParser(HTMLParser):
         self.elements = [self._current]
         self.blocks: list[tuple[list[str], _Element, bool]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["slash"]:
+                self._close(tag)
+            elif tag in _RAW_TEXT_ENDS and not markup["attributes"].endswith("/"):
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+            elif tag:
+                self._start(tag, markup["attributes"])
+        self._add_text(html[position:])
+        self._end_block()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
         if tag in _BLOCKS and not (self._current.unseen and not self._current.block.unseen):
             while self._current.block.tag == "p" or self._current.block.tag in _ENDS.get(tag, ()):
-                self.handle_endtag(self._current.block.tag)
-        if tag not in _VOID and tag not in _IGNORED:
-            self._current = _child(self._current, tag, {name: value or "" for name, value in attrs})
+                self._close(self._current.block.tag)
+        if tag not in _VOID and tag not in _IGNORED and not _SELF_CLOSING.search(attributes):
+            values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+            self._current = _child(self._current, tag, values)
             self._open[tag] += 1
             self.elements.append(self._current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         still_open = self._open[tag]
@@ -115,14 +139,10 @@ class _BlockParser(HTMLParser):
             self._open[self._current.tag] -= 1
             self._current = self._current.parent
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.unseen:
-            self._parts.append(data)
-            self._has_plain_text |= not self._current.in_link and any(map(str.isalnum, data))
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _add_text(self, text: str) -> None:
+        if text and not self._current.unseen:
+            self._parts.append(unescape(text))
+            self._has_plain_text |= not self._current.in_link and any(map(str.isalnum, self._parts[-1]))
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
