@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import binary_array, binary_values, bounded, offsets, ranges, run_starts
 from tillsight.llm.factoring import window_hashes, word_hashes
+from tillsight.runtime import checkpoint
 
 TEXT_BYTES_PER_BUCKET = 12 * 2**20
 
@@ -40,7 +41,11 @@ def source_blocks(texts: DataFrame, width: int, block_windows: int, bucket_bytes
                 yield _postings(hashes, doc_ids, blocks, buckets)
 
     postings = texts.mapInArrow(post, "bucket long, hashes binary, doc_ids binary, blocks binary, settled binary")
-    return postings.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, source_id long, block int").distinct()
+    found = postings.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, source_id long, block int").distinct()
+    sources = checkpoint(found)
+    # The postings are the largest shuffle of the job, and Spark would keep them until a garbage collection.
+    found._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return sources
 
 
 def _windows(batch: pa.RecordBatch, width: int, block_windows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from tillsight.operators.joins import Lookup
 from tillsight.runtime import materialize
 
 _SALTS_PER_CORE = 64
+_BITMAP_WORDS = 2**19
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -23,6 +24,18 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sprea
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted`` and few others, without shuffling them.
+
+    The keys are hashed into a bitmap of 4 MiB at most, which is broadcast. The fuller it is, the more others pass.
+    """
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+
+
 def with_part_count(rows: DataFrame, large: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, the number of parts of each row's group: what ``large`` lists for its keys, or else 1."""
     sized = Lookup(materialize(large.hint("rebalance"), "large-groups"), keys).attach(rows)

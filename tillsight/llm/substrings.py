@@ -14,8 +14,7 @@ from tillsight.functions.columns import column
 from tillsight.llm.batches import utf8
 from tillsight.llm.block_index import TEXT_BYTES_PER_BUCKET, source_blocks
 from tillsight.llm.factoring import Span, duplicate_spans
-from tillsight.llm.skew import salted_lookup
-from tillsight.runtime import materialize
+from tillsight.llm.skew import possibly_in, salted_lookup
 
 MIN_WORDS = 50
 BLOCK_WINDOWS = 128
@@ -47,7 +46,7 @@ def remove_repeated_passages(
     rows = carried.select(column(key).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     texts = docs.select(column(key).cast("long").alias("doc_id"), utf8(text).alias("text")).dropna()
 
-    sources = materialize(source_blocks(texts, min_words, block_windows, bucket_bytes), "source-blocks")
+    sources = source_blocks(texts, min_words, block_windows, bucket_bytes)
     blocks = _cut_blocks(texts, sources, min_words, block_windows)
     delivered = salted_lookup(sources, blocks, ["source_id", "block"], "doc_id")
     references = delivered.groupBy("doc_id").agg(F.collect_list("words").alias("blocks"))
@@ -82,7 +81,8 @@ def _cut_blocks(texts: DataFrame, sources: DataFrame, min_words: int, block_wind
         return pa.array([blocks(c.as_py(), n.as_py()) for c, n in zip(contents, numbers)], pa.list_(pa.binary()))
 
     wanted = sources.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("block"))
-    cut = texts.join(wanted, "doc_id").withColumn("words", cut_blocks("text", "block"))
+    likely = possibly_in(texts, sources.select(F.col("source_id").alias("doc_id")), "doc_id")
+    cut = likely.join(wanted, "doc_id").withColumn("words", cut_blocks("text", "block"))
     return cut.select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("block", "words")))
 
 
