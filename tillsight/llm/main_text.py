@@ -21,11 +21,10 @@ from tillsight.llm.skew import with_part_count
 from tillsight.llm.suffix_array import stream_support
 
 MIN_TOKENS = 8
-SHARD_BYTES = 2 * 2**20
+SHARD_PAGES, SHARD_BYTES = 128, 8 * 2**20
 
 _SCHEMA = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_BYTES_PER_PAGE = 256
 # A slot of the layout is template if repeats cover this share of its words, and this share of the pages has it.
 _COVERED_SHARE, _SLOT_PAGE_SHARE = 0.6, 0.3
 # In other slots, a block is template if so many pages, and such a share of all, repeat it.
@@ -39,13 +38,14 @@ def extract_main_text(
     url: str = "url",
     html: str = "html",
     min_tokens: int = MIN_TOKENS,
+    shard_pages: int = SHARD_PAGES,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """``(page_id, url, text)`` per row, and how many blocks went as repeats and how many more for their markup.
 
     The text is the article's blocks, one per line, with character references decoded and white space collapsed.
-    An article that other pages copy or quote is kept. A host above ``shard_bytes`` is dealt at random into shards
-    with a suffix array each; template is judged by shares of pages, which every shard reflects.
+    An article that other pages copy or quote is kept. A host above ``shard_pages`` or ``shard_bytes`` is dealt at
+    random into shards with a suffix array each; template is judged by shares of pages, which every shard reflects.
 
     Null or empty HTML gives an empty text. Pages without an address count as one host, and copies of a page count
     once. Every row comes back, whether its key is null or repeated. Other columns are ignored.
@@ -56,8 +56,8 @@ def extract_main_text(
         utf8(html).alias("html"),
         host_of(column(url)).alias("host"),
     )
-    shard_count = F.ceil(F.sum(F.length("html") + _BYTES_PER_PAGE) / shard_bytes).alias("shards")
-    large = rows.groupBy("host").agg(shard_count).where(F.col("shards") > 1)
+    shard_count = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.length("html")) / shard_bytes))
+    large = rows.groupBy("host").agg(shard_count.alias("shards")).where(F.col("shards") > 1)
     shard = F.pmod(F.xxhash64("page_id", "url"), "shards")
     sharded = with_part_count(rows, large, ["host"], "shards").withColumn("shard", shard).drop("shards")
 
