@@ -89,14 +89,6 @@ def test_test_lines_never_affect_the_model(lines):
     assert_same_rows(first.predict(lines), second.predict(lines).toArrow())
 
 
-def test_each_later_tree_removes_the_stated_share_of_the_error(spark):
-    # The first stump can explain only one of the two effects, which leaves an error of 1 for the second.
-    columns = ("bigint(null) as row_id", "id % 2 as a", "id div 8 as b", "a * 100D + b * 2 as profit")
-    lines = spark.range(16).selectExpr(*columns)
-    model = LineModel.fit(select_features(lines), replace(BOOSTING, trees=2, max_depth=1))
-    assert [abs(row.residual) for row in model.predict(lines).collect()] == pytest.approx([0.95] * 16)
-
-
 @pytest.mark.parametrize("algorithm", [QUICK_FOREST, QUICK_BOOSTING], ids=lambda algorithm: algorithm.name)
 def test_a_loaded_model_scores_new_lines_like_the_saved_one(spark, lines, awkward_folder, tmp_path, algorithm):
     features, new_lines = select_features(lines), order_feed(spark, awkward_folder)

@@ -1,155 +1,18 @@
-"""The three tree ensembles, grown by MLlib from a table of ``features`` and ``label``."""
-
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillsight.functions.numbers import double_sql
-from tillsight.runtime import cached, checkpoint, partition_count, run_concurrently
-from tillsight.sources import files
-
-_MODEL_CLASSES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
-
-# Every task builds statistics for every open tree node, so small tasks cost more than they save.
-_MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 4_000, 250_000
-_FOREST_PARTS = 24
-
-
-@dataclass(frozen=True)
-class Ensemble:
-    """Fitted MLlib models whose predictions are averaged, each weighted by its number of trees."""
-
-    members: Sequence[GBTRegressionModel | RandomForestRegressionModel]
-
-    @property
-    def is_boosted(self) -> bool:
-        return isinstance(self.members[0], GBTRegressionModel)
-
-    def predict(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``predicted``."""
-        votes = [f"_vote{index}" for index in range(len(self.members))]
-        for member, vote in zip(self.members, votes):
-            encoded = member.transform(encoded).withColumnRenamed("prediction", vote)
-        predicted = F.expr(" + ".join(f"{vote} * {double_sql(share)}" for vote, share in zip(votes, self._shares())))
-        return encoded.withColumn("predicted", predicted).drop("features", *votes)
-
-    def importances(self) -> list[float]:
-        """Each feature's share of the error reduction that the splits achieve."""
-        per_member = [member.featureImportances.toArray() for member in self.members]
-        importances = np.average(per_member, axis=0, weights=self._shares())
-        return (importances / (importances.sum() or 1.0)).tolist()
-
-    def save(self, spark: SparkSession, folder: str) -> list[str]:
-        """Write the members into a new folder, and return their kinds for ``load``."""
-        writes = [partial(member.save, files.join(folder, str(n))) for n, member in enumerate(self.members)]
-        run_concurrently(spark, writes)
-        return [type(member).__name__ for member in self.members]
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, kinds: Sequence[str]) -> "Ensemble":
-        reads = [partial(_MODEL_CLASSES[kind].load, files.join(folder, str(n))) for n, kind in enumerate(kinds)]
-        return cls(run_concurrently(spark, reads))
-
-    def _shares(self) -> list[float]:
-        trees = [member.getNumTrees for member in self.members]
-        return [count / sum(trees) for count in trees]
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A random forest of bootstrapped trees in which every feature is eligible at every split.
-
-    MLlib takes up to ``max_bins`` candidate thresholds per feature from a sample, and compares them on all lines.
-    """
-
-    name: str = "forest"
-    trees: int = 200
-    max_depth: int = 15
-    min_lines_per_leaf: int = 2
-    max_bins: int = 128
-    seed: int = 42
-
-    def fit(self, train: DataFrame, line_count: int) -> Ensemble:
-        """Grow the forest in independent parts, side by side if one part cannot keep all cores busy.
-
-        MLlib ships all unfinished trees with every task, so deep trees grow much faster a few at a time.
-        """
-        spark = train.sparkSession
-        parts = min(self.trees, _FOREST_PARTS)
-        estimators = [
-            RandomForestRegressor(
-                numTrees=len(range(part, self.trees, parts)),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_lines_per_leaf,
-                maxBins=self.max_bins,
-                featureSubsetStrategy="all",
-                seed=int(seed),
-            )
-            for part, seed in enumerate(np.random.SeedSequence(self.seed).generate_state(parts))
-        ]
-        tasks = math.ceil(line_count / _MAX_LINES_PER_TASK)
-        with cached(_fixed_partitions(train, tasks)) as lines:
-            fits = [partial(estimator.fit, lines) for estimator in estimators]
-            return Ensemble(run_concurrently(spark, fits, limit=spark.sparkContext.defaultParallelism // tasks))
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees for squared error, optionally on a fraction of the lines and features."""
-
-    name: str = "boosting"
-    trees: int = 300
-    learning_rate: float = 0.05
-    max_depth: int = 3
-    min_lines_per_leaf: int = 2
-    line_fraction: float = 1.0
-    feature_fraction: float = 1.0
-    max_bins: int = 256
-    seed: int = 42
-
-    def fit(self, train: DataFrame, line_count: int) -> Ensemble:
-        estimator = GBTRegressor(
-            maxIter=self.trees,
-            # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_lines_per_leaf,
-            subsamplingRate=self.line_fraction,
-            featureSubsetStrategy=str(float(self.feature_fraction)),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-        tasks = partition_count(train.sparkSession, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
-        return Ensemble([estimator.fit(_fixed_partitions(train, tasks))])
+"""The three tree ensembles that the jobs fit, with their settings."""
 
+from tillsight.models.boosting import Boosting
+from tillsight.models.forest import Forest
 
 Algorithm = Forest | Boosting
 
 FOREST = Forest()
 BOOSTING = Boosting()
 STOCHASTIC_BOOSTING = Boosting(
-    "stochastic_boosting", max_depth=4, min_lines_per_leaf=1, line_fraction=0.9, feature_fraction=0.9
+    "stochastic_boosting",
+    max_depth=4,
+    min_lines_to_split=2,
+    min_lines_per_leaf=1,
+    line_fraction=0.9,
+    feature_fraction=0.9,
 )
 ALGORITHMS = (FOREST, BOOSTING, STOCHASTIC_BOOSTING)
-
-
-def _fixed_partitions(train: DataFrame, tasks: int) -> DataFrame:
-    """The training lines in ``tasks`` even partitions that survive the loss of an executor unchanged.
-
-    MLlib matches lines to their weights and errors by position, so a lost partition must come back with
-    the same lines in the same order. A checkpoint guarantees that; a shuffle does not.
-    """
-    # An indicator splits the same way as a plain number, which MLlib handles faster than a category.
-    slots = train.schema["features"].metadata["ml_attr"]["num_attrs"]
-    return checkpoint(train.withMetadata("features", {"ml_attr": {"num_attrs": slots}}).repartition(tasks))

@@ -38,6 +38,10 @@ class LineFeatures:
         """The same features computed once, so that the many passes of a fit parse no date again."""
         return replace(self, table=materialize(self.table, "features"))
 
+    def numbers(self) -> "LineFeatures":
+        """The features without the categorical ones."""
+        return replace(self, table=self.table.drop(*self.categorical), categorical=[])
+
     def fit_fences(self, rank_error: float = 0.0) -> Fences:
         """The outlier fences of the numeric features and the target, over all lines."""
         return Fences.fit(self.table, [*self.numeric, self.target], rank_error=rank_error)

@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import finite
-from tillsight.models.ensembles import Algorithm, Ensemble
+from tillsight.models.ensembles import Algorithm
 from tillsight.models.evaluation import with_residual
 from tillsight.models.features import LineFeatures
+from tillsight.models.trees import Ensemble
 from tillsight.operators.columns import require_columns
 from tillsight.operators.dates import with_calendar
-from tillsight.operators.encoding import Encoder
+from tillsight.operators.encoding import MAX_CATEGORIES, Encoder
 from tillsight.operators.outliers import Fences, outlier_case
-from tillsight.operators.splitting import TEST, TRAIN, rows_of
+from tillsight.operators.splitting import TEST, TRAIN
 from tillsight.runtime import small_table
 from tillsight.sources import files
 from tillsight.sources.journal import Journal
 
+_LABEL = "_label"
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -30,23 +33,24 @@ class Preparation:
     encoder: Encoder
 
     @classmethod
-    def fit(cls, features: LineFeatures, cap_outliers: bool = False) -> "Preparation":
+    def fit(
+        cls, features: LineFeatures, cap_outliers: bool = False, max_categories: int = MAX_CATEGORIES
+    ) -> "Preparation":
         """Learn fences from all lines, and fill values and categories from the Train lines alone."""
         fences = features.fit_fences() if cap_outliers else Fences({})
         train = fences.cap(features.train())
-        return cls(features.target, fences, Encoder.fit(train, features.numeric, features.categorical))
+        return cls(features.target, fences, Encoder.fit(train, features.numeric, features.categorical, max_categories))
 
     @property
     def outlier_case(self) -> str:
         return outlier_case(bool(self.fences.bounds))
 
-    def encode(self, derived: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Return ``keep``, the target as ``label`` and the vector ``features``. The target may be absent."""
+    def apply(self, derived: DataFrame) -> DataFrame:
+        """Clip and fill the features, and add the clipped target as ``_label``. The target may be absent."""
         require_columns(derived, self.encoder.inputs)
         optional = [name for name in (self.target, *self.fences.bounds) if name not in derived.columns]
         capped = self.fences.cap(derived.withColumns({name: F.lit(None) for name in optional}))
-        encoded = self.encoder.assemble(capped.withColumn("_label", finite(self.target)), [*keep, "_label"])
-        return encoded.withColumnRenamed("_label", "label")
+        return self.encoder.fills.apply(capped).withColumn(_LABEL, finite(self.target))
 
 
 @dataclass(frozen=True)
@@ -60,14 +64,18 @@ class LineModel:
     @classmethod
     def fit(cls, features: LineFeatures, algorithm: Algorithm, preparation: Preparation | None = None) -> "LineModel":
         """Fit on the Train lines. Several models may share one ``preparation``; the default clips nothing."""
-        train = features.train()
+        return cls.fit_on(features.train(), algorithm, preparation or Preparation.fit(features))
+
+    @classmethod
+    def fit_on(cls, train: DataFrame, algorithm: Algorithm, preparation: Preparation) -> "LineModel":
+        """Fit on any rows of a feature table that have a target."""
         line_count = train.count()
         if not line_count:
-            raise ValueError(f"No training line has a finite {features.target}")
-        preparation = preparation or Preparation.fit(features)
+            raise ValueError(f"No training line has a finite {preparation.target}")
         if not preparation.encoder.inputs:
             raise ValueError("The training lines have no feature with a value")
-        return cls(algorithm.name, preparation, algorithm.fit(preparation.encode(train), line_count))
+        ensemble = algorithm.fit(preparation.apply(train), _LABEL, preparation.encoder, line_count)
+        return cls(algorithm.name, preparation, ensemble)
 
     def predict(self, lines: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
         """Score a table or stream of raw lines: ``keep``, ``actual``, ``predicted`` and ``residual``."""
@@ -75,12 +83,13 @@ class LineModel:
 
     def predict_features(self, derived: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like ``predict``, for lines that already have their calendar columns."""
-        scored = self.ensemble.predict(self.preparation.encode(derived, keep))
-        return with_residual(scored.withColumnRenamed("label", "actual"))
+        staged = self._staged_predictions(derived, keep, [self.ensemble.tree_count])
+        return with_residual(staged.withColumn("predicted", F.col("predicted")[0]))
 
     def feature_importance(self, spark: SparkSession, n: int | None = None) -> DataFrame:
         """The encoded features, or the first ``n``, by descending share of the error reduction."""
-        shares = zip(self.preparation.encoder.feature_names, self.ensemble.importances())
+        names = self.preparation.encoder.feature_names
+        shares = zip(names, self.ensemble.importances(len(names)))
         ranked = sorted(shares, key=lambda item: (-item[1], item[0]))[:n]
         rows = ((self.name, feature, share, position) for position, (feature, share) in enumerate(ranked, 1))
         return small_table(spark, rows, "model string, feature string, importance double, position int")
@@ -88,21 +97,20 @@ class LineModel:
     def learning_curve(self, features: LineFeatures, every: int = 10) -> DataFrame:
         """The Train and Test error of a boosted model cut off after ``every``, ``2 * every``, ... trees.
 
-        ``is_best`` marks the lowest test error, with ties to fewer trees. Each side is read once for all
+        ``is_best`` marks the lowest test error, with ties to fewer trees. The lines are read once for all
         the cut-offs.
         """
         if not self.ensemble.is_boosted:
             raise ValueError("Only a boosted model has a learning curve")
-        (boosted,) = self.ensemble.members
-        counts, errors = {}, {}
-        for side in (TRAIN, TEST):
-            lines = rows_of(features.split(), side)
-            counts[side] = lines.count()
-            measured = boosted.evaluateEachIteration(self.preparation.encode(lines), "squared") if counts[side] else ()
-            errors[side] = dict(enumerate(measured, start=1))
-
-        cuts = range(every, boosted.getNumTrees + 1, every)
-        best = min(cuts, key=lambda cut: errors[TEST].get(cut, 0.0), default=None)
+        cuts = [*range(every, self.ensemble.tree_count, every), self.ensemble.tree_count]
+        staged = self._staged_predictions(features.split(), ["dataset"], cuts)
+        cells = staged.select("dataset", "actual", F.posexplode("predicted").alias("cut", "predicted"))
+        measured = cells.groupBy("dataset", "cut").agg(F.count("*"), F.avg((F.col("actual") - F.col("predicted")) ** 2))
+        counts, errors = {TRAIN: 0, TEST: 0}, {TRAIN: {}, TEST: {}}
+        for side, cut, count, error in measured.collect():
+            counts[side], errors[side][cuts[cut]] = count, error
+
+        best = min(cuts, key=lambda cut: errors[TEST].get(cut, 0.0))
         rows = ((n, counts[TRAIN], counts[TEST], errors[TRAIN].get(n), errors[TEST].get(n), n == best) for n in cuts)
         schema = "rounds int, train_lines bigint, test_lines bigint, train_mse double, test_mse double, is_best boolean"
         return small_table(features.table.sparkSession, rows, schema)
@@ -110,13 +118,14 @@ class LineModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model. An earlier one in the same folder stays loadable until this one is complete."""
         trees = f"trees-{uuid.uuid4().hex}"
+        self.ensemble.save(spark, files.join(folder, trees))
         document = {
             "name": self.name,
             "target": self.preparation.target,
             "fences": self.preparation.fences.to_document(),
             "encoder": self.preparation.encoder.to_document(),
             "trees": trees,
-            "members": self.ensemble.save(spark, files.join(folder, trees)),
+            "start": self.ensemble.start,
         }
         Journal(spark, folder).append(document)
 
@@ -125,5 +134,11 @@ class LineModel:
         """Load the model last saved in ``folder``, or the one that an earlier ``document`` describes."""
         document = document or Journal(spark, folder).require_latest()
         fences, encoder = Fences.from_document(document["fences"]), Encoder.from_document(document["encoder"])
-        ensemble = Ensemble.load(spark, files.join(folder, document["trees"]), document["members"])
+        ensemble = Ensemble.load(spark, files.join(folder, document["trees"]), document["start"])
         return cls(document["name"], Preparation(document["target"], fences, encoder), ensemble)
+
+    def _staged_predictions(self, derived: DataFrame, keep: Sequence[str], cuts: Sequence[int]) -> DataFrame:
+        encoder = self.preparation.encoder
+        encoded = encoder.compact(self.preparation.apply(derived), [*keep, _LABEL])
+        predicted = self.ensemble.predictions(derived.sparkSession, encoder, cuts)
+        return encoded.withColumn("predicted", predicted).drop("features").withColumnRenamed(_LABEL, "actual")

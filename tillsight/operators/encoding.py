@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column, record
@@ -14,10 +15,10 @@ from tillsight.operators.joins import Lookup
 from tillsight.operators.quantiles import quantiles
 from tillsight.operators.ranking import number_rows
 from tillsight.operators.splitting import TEST, TRAIN
-from tillsight.runtime import compute_once, run_concurrently
+from tillsight.runtime import compute_once, run_concurrently, small_table
 
-# A model holds its vocabulary in memory. More categories than this mean an identifier among the features.
-MAX_INDICATORS = 100_000
+# A model holds its vocabulary in memory. More categories than this suggest an identifier among the features.
+MAX_CATEGORIES = 100_000
 
 _NUMBER_PREFIX, _INDICATOR_PREFIX = "num__", "cat__"
 
@@ -52,11 +53,15 @@ class Encoder:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "Encoder":
+    def fit(
+        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_categories: int = MAX_CATEGORIES
+    ) -> "Encoder":
+        """Learn the fills and all categories. They are held in memory, so over ``max_categories`` is an error."""
         fills = Fills.fit(train, numeric, categorical)
-        seen = _categories(train, list(fills.modes)).take(MAX_INDICATORS + 1)
-        if len(seen) > MAX_INDICATORS:
-            raise ValueError(f"Over {MAX_INDICATORS} categories; exclude identifiers from {list(categorical)}")
+        seen = _categories(train, list(fills.modes)).take(max_categories + 1)
+        if len(seen) > max_categories:
+            advice = f"exclude identifiers from {list(categorical)} or raise max_categories"
+            raise ValueError(f"Over {max_categories} categories; {advice}")
         categories = {name: [] for name in fills.modes}
         for name, value in sorted(seen):
             categories[name].append(value)
@@ -74,23 +79,60 @@ class Encoder:
         pairs = ((name, value) for name, values in self.categories.items() for value in values)
         return numbers + [f"{_INDICATOR_PREFIX}{name}_{value}" for name, value in pairs]
 
+    @property
+    def feature_inputs(self) -> list[int]:
+        """For each slot of the vector, the position in ``inputs`` of the column that it comes from."""
+        widths = [1] * len(self.fills.medians) + [len(values) for values in self.categories.values()]
+        return [position for position, width in enumerate(widths) for _ in range(width)]
+
     def assemble(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Return ``keep`` and the vector ``features``. An unseen category sets no indicator."""
+        encoded, numbers, codes = self._coded(df, keep)
+        indicators = [f"{code}_indicators" for code in codes]
+        if codes:
+            # The last code stands for unseen values, and dropping it leaves them all zeros.
+            one_hot = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True)
+            encoded = one_hot.fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+        return assembler.transform(encoded).select(*map(column, keep), "features")
+
+    def compact(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like ``assemble``, with one array element per input: a number, or the slot that a category sets, or -1."""
+        encoded, numbers, codes = self._coded(df, keep)
+        widths = [len(values) for values in self.categories.values()]
+        slots = (
+            F.expr(f"if({code} < {width}, {code} + {first}, -1)")
+            for code, width, first in zip(codes, widths, accumulate(widths, initial=len(numbers)))
+        )
+        return encoded.select(*map(column, keep), F.array(*numbers, *slots).alias("features"))
+
+    def means(self, df: DataFrame) -> list[float | None]:
+        """The mean of every slot over the rows of ``df``; all ``None`` if there are none."""
+        cells = self.compact(df).select(F.posexplode("features").alias("input", "value"))
+        is_number = F.col("input") < len(self.fills.medians)
+        slot = F.when(is_number, F.col("input")).otherwise(F.col("value").cast("int"))
+        sums = dict(cells.groupBy(slot).agg(F.sum(F.when(is_number, F.col("value")).otherwise(1))).collect())
+        count = df.count()
+        return [sums.get(number, 0) / count if count else None for number in range(len(self.feature_names))]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Per slot: its name, its column, the category that sets it, and what fills the column's gaps."""
+        numbers = [(name, None, str(median)) for name, median in self.fills.medians.items()]
+        texts = [(name, value, self.fills.modes[name]) for name, values in self.categories.items() for value in values]
+        rows = ((feature, *source) for feature, source in zip(self.feature_names, numbers + texts))
+        return small_table(spark, rows, "feature string, column_name string, category string, fill_value string")
+
+    def _coded(self, df: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+        """The filled rows with the names of their numbers and of their category codes. The last code is for unseen."""
         numbers = {f"_number{index}": column(name) for index, name in enumerate(self.fills.medians)}
         # MLlib names slots after their categories and rejects an empty name, hence the prefix.
         texts = {f"_text{index}": F.concat(F.lit("="), column(name)) for index, name in enumerate(self.categories)}
         encoded = self.fills.apply(df).withColumns(numbers | texts).select(*map(column, keep), *numbers, *texts)
-
-        codes, indicators = ([f"{name}_{suffix}" for name in texts] for suffix in ("code", "indicators"))
+        codes = [f"{name}_code" for name in texts]
         for text, code, values in zip(texts, codes, self.categories.values()):
             labels = ["=" + value for value in values]
             encoded = StringIndexerModel.from_labels(labels, text, code, handleInvalid="keep").transform(encoded)
-        if texts:
-            # The last code stands for unseen values, and dropping it leaves them all zeros.
-            one_hot = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True)
-            encoded = one_hot.fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-        return assembler.transform(encoded).select(*map(column, keep), "features")
+        return encoded, list(numbers), codes
 
     def to_document(self) -> dict:
         return {"medians": self.fills.medians, "modes": self.fills.modes, "categories": self.categories}
