@@ -50,6 +50,7 @@ EXPORTS = (
     f'\n{_QUOTED_HEADER}\nO6,C6, ロム ,null, 7 ,+4,nan,1.\n \n""\n'.encode(),
     b"Order ID,sales,Profit\nO7,1,2\nO8,1,2,3\nO9\n",
     b"Row ID\n99999999999999999999\n-007\n",
+    b"Year\n12E3456\n",
 )
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ import pytest
 
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, rows
+from tillsight.functions.csv_text import BOM
 from tillsight.plans.ingest import ingest_csv
 from tillsight.queries import loading, streams
 from tillsight.runtime import small_table
-from tillsight.sources.export_files import BOM, delivery_pieces, land_deliveries, read_pieces
-from tillsight.sources.export_records import file_audit
+from tillsight.sources.export_files import delivery_pieces, land_deliveries, read_pieces
+from tillsight.sources.export_records import checked_records, file_audit
 from tillsight.sources.tables import order_files
 
 
@@ -94,6 +96,39 @@ def test_a_large_file_is_shared_between_tasks(spark, tmp_path, encoding, line_en
     assert_same_rows(ingested.lines().drop("file_id"), brute_force.read_export(content).lines(), tolerance=0)
 
 
+def test_stray_and_unclosed_quotes_give_the_same_records_at_every_piece_size(spark, tmp_path):
+    # Deliberately broken files, made up for the test.
+    draw = random.Random(0)
+    scraps = ('"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "é", '5" pipe')
+    bodies = ["".join(draw.choices(scraps, k=60)) for _ in range(30)]
+    bodies += ['O1,C1,5" pipe\n' + 'O2,C2,"two\nlines"\n' * 500, 'O1,"never closed\n' + "O2,C2\n" * 50]
+    for number, body in enumerate(bodies):
+        header = ("", "\n\r\n", '"Broken\nnote",')[number % 3] + awkward.HEADER
+        content = f"{header}\n{body}".encode("utf-8" if number % 5 else "latin-1")
+        (tmp_path / f"{number}.csv").write_bytes(BOM * (number % 2) + content)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    whole, *cuts = (read_pieces(session, str(tmp_path), size) for size in (10**6, 9000, 1))
+    for cut in cuts:
+        assert cut.count() > 10 * whole.count()
+        assert_same_rows(checked_records(cut), checked_records(whole).toArrow())
+    assert_same_rows(file_audit(cuts[-1]), file_audit(whole).toArrow())
+    assert cuts[-1].selectExpr("max(length(content))").first()[0] < 300
+
+
+def test_all_exports_as_one_table_with_their_own_encodings(spark, medium_folder):
+    exports = [brute_force.read_export(content) for _, content in contents(medium_folder)]
+    assert {export.encoding for export in exports} == {"UTF-8", "ISO-8859-1"}
+    records = [dict(zip(export.header, record)) for export in exports for record in export.records]
+    names = [[record.get(name, "") for name in ("Customer Name", "Product Name")] for record in records]
+    expected = [[None if name in brute_force.MISSING_MARKERS else name for name in pair] for pair in names]
+    table = loading.read_csv_fallback(spark, medium_folder)
+    assert len(table.columns) == len({name.lower() for export in exports for name in export.header})
+    assert_same_rows(table.select("customer_name", "product_name"), expected)
+
+
 def test_one_bad_byte_at_the_end_decides_the_encoding_of_all_pieces(spark):
     deliveries = small_table(spark, [(5, long_export("utf-8", "\n") + b"\n\xff")], "file_id bigint, content binary")
     audit = file_audit(delivery_pieces(deliveries, piece_bytes=1000))

@@ -80,7 +80,7 @@ def test_each_export_is_ingested_once(spark, tmp_path, monkeypatch):
     ingested = Ingested(spark, str(tmp_path))
     expected = [line for content in awkward.EXPORTS for line in brute_force.read_export(content).lines()]
     assert_same_rows(ingested.lines().drop("file_id"), expected)
-    assert ingested.quarantine().count() == 9
+    assert ingested.quarantine().count() == 10
 
 
 def test_alerts_keep_their_fences_across_a_restart(spark, awkward_folder, tmp_path):

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import quoted
 
+UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
+BOM = b"\xef\xbb\xbf"
+
 # Whole fields that spreadsheets and data tools write for a missing value.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -21,10 +24,13 @@ INFERRED_TYPES = ("long", "double", "string")
 # The quantifiers are possessive, so long fields cost neither backtracking nor stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+# A closed quoted field, or a quote in the middle of a field.
+_SETTLED_QUOTE = rf'(?<![^,\n]){_QUOTED}|(?<=[^,\n])"'
 _FIELD = rf"({_QUOTED}(?=,)|[^,]*+),"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _WHOLE = r"\A *+([+-]?\d++)(?:\.0*+)? *+\z"
-_EXPONENT = r"[eE][+-]?0*\d{1,3}"
+_EXPONENT = r"[eE][+-]?\d++"
+_SMALL_EXPONENT = r"[eE][+-]?0*\d{1,3} *\z"
 _DECIMAL = rf"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:{_EXPONENT})? *+\z"
 
 
@@ -33,6 +39,21 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The start of a text up to and including its first line end outside quotes; empty if there is none."""
+    return F.regexp_extract(text, rf'\A(?:[^"\n]++|{_SETTLED_QUOTE})*+\n', 0)
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text that starts between records opens a quoted field and does not close it."""
+    return ~text.rlike(rf'\A(?:[^"]++|{_SETTLED_QUOTE})*+\z')
+
+
+def closes_quotes(text: Column) -> Column:
+    """Whether a text that starts inside a quoted field closes that field."""
+    return F.concat(F.lit('"'), text).rlike(rf"\A{_QUOTED}")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, with their quoting removed."""
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
@@ -45,6 +66,11 @@ def header_names(record: Column) -> Column:
     return F.coalesce(names, F.array())
 
 
+def snake_case_name(name: Column) -> Column:
+    """``State/Province`` as ``state_province``."""
+    return F.lower(F.btrim(F.regexp_replace(name, r"(?U)[\W_]+", "_"), F.lit("_")))
+
+
 def typed_field(name: str, data_type: str) -> Column:
     """The fields in the text column ``name``, as ``data_type``.
 
@@ -56,7 +82,7 @@ def typed_field(name: str, data_type: str) -> Column:
         return F.expr(f"try_cast(if({field} rlike r'{_DECIMAL}', {field}, null) as double)")
     if data_type in ("long", "bigint", "int"):
         # Never by way of a double, which cannot hold every large id.
-        plain = f"if({field} rlike r'{_EXPONENT} *\\z', string(try_cast({field} as decimal(38, 18))), {field})"
+        plain = f"if({field} rlike r'{_SMALL_EXPONENT}', string(try_cast({field} as decimal(38, 18))), {field})"
         return F.expr(f"try_cast(regexp_extract({plain}, r'{_WHOLE}') as {data_type})")
     return F.expr(f"try_cast(if({field} in {MISSING_MARKERS}, null, {field}) as {data_type})")
 

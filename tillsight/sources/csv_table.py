@@ -1,4 +1,4 @@
-"""CSV tables with one layout and one encoding, in the dialect that spreadsheets and pandas use."""
+"""CSV tables of any layout, in the dialect that spreadsheets and pandas use."""
 
 from collections.abc import Mapping
 
@@ -7,48 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.functions.columns import column
-from tillsight.functions.csv_text import INFERRED_TYPES, type_rank, typed_field
+from tillsight.functions.csv_text import (
+    INFERRED_TYPES,
+    LATIN1,
+    UTF8,
+    snake_case_name,
+    split_fields,
+    type_rank,
+    typed_field,
+)
 from tillsight.operators.columns import missing_as_null
-from tillsight.sources import files
-
-UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
+from tillsight.sources.export_files import PIECE_BYTES, read_pieces
+from tillsight.sources.export_records import MAX_COLUMNS, split_pieces
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITTEN = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
-# One task reads each file that may hold quoted line breaks, so written files are kept moderate.
+# Spark's own reader gives one task each file that may hold quoted line breaks, so written files are kept moderate.
 _RECORDS_PER_FILE = 1_000_000
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    encoding: str = UTF8,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, encoding: str = UTF8, **options
 ) -> DataFrame:
-    """Read CSV with a header and an optional byte order mark. Missing markers become null.
-
-    ``types`` gives column types by trimmed header name; the others are inferred from all their values.
-    Turn ``multi_line`` off if no field holds a line break, so that many tasks can share a large file.
-    """
-    _require_path(spark, path)
-    text = spark.read.options(**_DIALECT, encoding=encoding, multiLine=multi_line).csv(path)
-    chosen = {name: (types or {}).get(name.strip()) for name in text.columns}
-    chosen |= _infer_types(text, [name for name, data_type in chosen.items() if data_type is None])
-    return text.select(*(typed_field(name, data_type).alias(name) for name, data_type in chosen.items()))
+    """Like ``read_csv_fallback``, for files that are known to be in UTF-8 or in ISO-8859-1."""
+    if encoding not in (UTF8, LATIN1):
+        raise ValueError(f"The encoding must be {UTF8} or {LATIN1}")
+    return _read(spark, path, types, encoding, **options)[0]
 
 
 def read_csv_fallback(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options
 ) -> tuple[DataFrame, str]:
-    """Read CSV as UTF-8 if all of it is valid, otherwise as ISO-8859-1; also return the choice.
+    """Read a CSV file, or the ``.csv`` files of a folder, as one table. Many tasks share a large file.
 
-    The bytes are checked first because Spark replaces invalid ones silently.
+    A file is read as UTF-8 if all of it is valid, otherwise as ISO-8859-1; the latter is returned with the table
+    if any file needed it. Columns are matched by their trimmed header names, or with ``snake_case`` by names like
+    ``state_province``. ``types`` gives their types; the others are inferred from all their values. Missing markers
+    and the fields that a record lacks become null, and fields beyond the header are ignored.
     """
-    _require_path(spark, path)
-    encoding = UTF8 if spark.read.text(path).where(~F.is_valid_utf8("value")).isEmpty() else LATIN1
-    return read_csv(spark, path, types, encoding, multi_line), encoding
+    return _read(spark, path, types, None, **options)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -65,13 +63,40 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.schema(schema).options(**_WRITTEN, multiLine=True, mode="FAILFAST").csv(path)
 
 
+def _read(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None,
+    encoding: str | None,
+    snake_case: bool = False,
+    piece_bytes: int = PIECE_BYTES,
+    max_columns: int = MAX_COLUMNS,
+) -> tuple[DataFrame, str]:
+    pieces = read_pieces(spark, path, piece_bytes)
+    split = split_pieces(pieces.withColumn("is_utf8", F.lit(encoding == UTF8)) if encoding else pieces)
+    cleaned = F.transform("header", snake_case_name) if snake_case else F.col("header")
+    named = F.transform(cleaned, lambda name, i: F.when(name == "", F.format_string("_c%d", i)).otherwise(name))
+    split = split.withColumn("header", named)
+
+    headers = split.select("encoding", F.posexplode("header").alias("position", "name")).groupBy("name")
+    listed = headers.agg(F.min("position"), F.bool_or(F.col("encoding") == LATIN1)).take(max_columns + 1)
+    if not 0 < len(listed) <= max_columns:
+        raise ValueError(f"{path} must have between 1 and {max_columns} columns")
+    names = [name for name, *_ in sorted(listed, key=lambda row: (row[1], row[0]))]
+
+    positions = F.transform(F.lit(names), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    records = split.withColumn("positions", positions).select("positions", F.explode("records").alias("record"))
+    fields = (F.expr(f"get(fields, positions[{index}])").alias(name) for index, name in enumerate(names))
+    text = records.withColumn("fields", split_fields(F.col("record"))).select(*fields)
+
+    chosen = {name: (types or {}).get(name) for name in names}
+    chosen |= _infer_types(text, [name for name, data_type in chosen.items() if data_type is None])
+    table = text.select(*(typed_field(name, data_type).alias(name) for name, data_type in chosen.items()))
+    return table, LATIN1 if any(fell_back for *_, fell_back in listed) else UTF8
+
+
 def _infer_types(text: DataFrame, names: list[str]) -> dict[str, str]:
     if not names:
         return {}
     ranks = text.agg(*(F.max(type_rank(column(name))) for name in names)).first()
     return {name: "string" if rank is None else INFERRED_TYPES[rank] for name, rank in zip(names, ranks)}
-
-
-def _require_path(spark: SparkSession, path: str) -> None:
-    if not files.exists(spark, path):
-        raise ValueError(f"There is no CSV file or folder at {path}")

@@ -1,34 +1,51 @@
-"""Folders of CSV exports, read as pieces that one task can hold.
+"""CSV files, read as pieces that one task can hold.
 
 A piece is a row of ``source_file``, ``is_utf8`` and ``content``, where the content is a header followed
 by whole records and ``is_utf8`` speaks of the entire file. Most files are one piece. A file above the
-piece size is cut between records, so one very large export is shared by many tasks.
+piece size is cut between records, so one very large export is shared by many tasks. Its records are the same.
 """
 
-import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillsight.runtime import partition_count, run_concurrently, scratch_folder, small_table
+from tillsight.operators.columns import stack
+from tillsight.runtime import partition_count, scratch_folder
 from tillsight.sources import files
+from tillsight.sources.large_files import cut_into_pieces, line_columns
 
 PIECE_BYTES = 16 * 2**20
-BOM = b"\xef\xbb\xbf"
-
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
 # Landed deliveries carry their id in their name.
 _DELIVERY_NAME = "delivery-%d.csv"
 DELIVERY_ID_PATTERN = r"/delivery-(-?\d+)\.csv\z"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 256 * 2**10, 256 * 2**20
-_SCAN_BYTES = 64 * 2**10
-_LONGEST_UTF8_TAIL = 3
+# Pieces are cut by lines, and stay within the piece size even if lines are this long.
+_LONG_LINE_BYTES = 4 * 2**10
+
+
+class ExportFiles(NamedTuple):
+    """Tables or streams over the same files: the small ones whole, and the lines of the large ones."""
+
+    small: DataFrame
+    lines: DataFrame
+    piece_bytes: int
+
+    @classmethod
+    def open(cls, reader: DataFrameReader | DataStreamReader, path: str, piece_bytes: int) -> "ExportFiles":
+        small = _small_files(_listing(reader, path), piece_bytes)
+        return cls(small, _large_lines(reader, path, piece_bytes), piece_bytes)
+
+    def pieces(self) -> DataFrame:
+        whole = _whole_files(self.small, self.small.agg(F.sum("length")).first()[0])
+        return whole if self.lines.isEmpty() else whole.unionByName(_cut_files(self.lines, self.piece_bytes))
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -51,10 +68,18 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     deliveries.select("file_id", "content").foreachPartition(write)
 
 
-def read_pieces(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The pieces of all ``.csv`` files in and below ``folder``, empty files included."""
-    listing = list_files(spark, folder)
-    return to_pieces(*split_by_size(listing, piece_bytes), piece_bytes).unionByName(empty_pieces(listing))
+def read_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pieces of one file, or of all ``.csv`` files in and below a folder, empty files included."""
+    listing = list_files(spark, path)
+    is_small = F.col("length") <= piece_bytes
+    figures = listing.agg(F.count("*"), F.sum(F.when(is_small, F.col("length"))), F.count_if(~is_small))
+    scanned_count, small_bytes, large_count = figures.first()
+    pieces = [_whole_files(_small_files(listing, piece_bytes), small_bytes)]
+    if large_count:
+        pieces.append(_cut_files(_large_lines(_reader(spark, path), path, piece_bytes), piece_bytes))
+    if scanned_count < files.input_file_count(listing):
+        pieces.append(empty_pieces(listing))
+    return stack(pieces)
 
 
 def delivery_pieces(deliveries: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -70,120 +95,45 @@ def delivery_pieces(deliveries: DataFrame, piece_bytes: int = PIECE_BYTES) -> Da
     return whole.unionByName(read_pieces(deliveries.sparkSession, folder, piece_bytes))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's binary file table for the ``.csv`` files in and below ``folder``."""
-    if not files.exists(spark, folder):
-        raise ValueError(f"There is no CSV folder at {folder}")
-    return spark.read.format("binaryFile").options(**FILE_OPTIONS).load(files.escape_glob(folder))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's binary file table for one file, or for the ``.csv`` files in and below a folder."""
+    if not files.exists(spark, path):
+        raise ValueError(f"There is no CSV file or folder at {path}")
+    return _listing(_reader(spark, path), path)
 
 
-def split_by_size(listing: DataFrame, piece_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The small and the large files of a table or stream. Only the small ones come with their ``content``."""
-    is_small = F.col("length") <= piece_bytes
-    source_file = F.input_file_name().alias("source_file")
-    small = listing.where(is_small).select(source_file, "length", "content")
-    return small, listing.where(~is_small).select(source_file, "length")
+def empty_pieces(listing: DataFrame) -> DataFrame:
+    """One piece for each file of zero bytes, which Spark lists but does not scan."""
+    scanned = listing.select(F.col("_metadata.file_path").alias("source_file"))
+    empty = files.input_file_names(listing).toDF("source_file").join(scanned, "source_file", "left_anti")
+    return empty.select("source_file", F.lit(True).alias("is_utf8"), F.lit(b"").alias("content"))
 
 
-def to_pieces(small: DataFrame, large: DataFrame, piece_bytes: int) -> DataFrame:
-    """The pieces of the files that ``split_by_size`` gives."""
-    spark = small.sparkSession
-    (small_bytes,), large_count = run_concurrently(spark, [small.agg(F.sum("length")).first, large.count])
-    # Spark gives a task only a few dozen tiny files, and each task would write a tiny file in turn.
-    tasks = partition_count(spark, small_bytes or 0, _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK)
-    whole = _whole_files(small).coalesce(tasks)
-    return whole.unionByName(_cut_files(large, piece_bytes)) if large_count else whole
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    return spark.read.options(**CSV_FILES) if files.is_folder(spark, path) else spark.read
 
 
-def empty_pieces(listing: DataFrame) -> DataFrame:
-    """One piece for each file of zero bytes, which Spark lists but does not scan."""
-    listed = small_table(listing.sparkSession, ((uri,) for uri in listing.inputFiles()), "source_file string")
-    scanned = listing.select(F.input_file_name().alias("source_file"))
-    empty = listed.join(scanned, "source_file", "left_anti")
-    return empty.select("source_file", F.lit(True).alias("is_utf8"), F.lit(b"").alias("content"))
+def _listing(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(files.escape_glob(path))
 
 
-def _whole_files(small: DataFrame) -> DataFrame:
-    return small.select("source_file", F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"), "content")
+def _small_files(listing: DataFrame, piece_bytes: int) -> DataFrame:
+    small = listing.where(F.col("length") <= piece_bytes)
+    return small.select(F.col("_metadata.file_path").alias("source_file"), "length", "content")
 
 
-def _cut_files(large: DataFrame, piece_bytes: int) -> DataFrame:
-    """Cut files at record ends, reading each byte range twice.
+def _large_lines(reader: DataFrameReader | DataStreamReader, path: str, piece_bytes: int) -> DataFrame:
+    text = reader.format("text").schema("value string").option("lineSep", "\n").load(files.escape_glob(path))
+    return line_columns(text.where(F.col("_metadata.file_size") > piece_bytes))
 
-    A line break ends a record if an even number of quotes comes before it. The first read counts the
-    quotes of every range, and a running sum tells the second read how each range starts. This relies on
-    quotes appearing only in properly quoted fields.
-    """
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
-    ranges = large.withColumn("start", starts).select(
-        "source_file", "start", F.least(F.col("start") + piece_bytes, "length").alias("end")
-    )
-    tasks = 4 * large.sparkSession.sparkContext.defaultParallelism
-    inspected = ranges.repartition(tasks).mapInArrow(
-        _inspect_ranges, "source_file string, start bigint, end bigint, quotes bigint, is_utf8 boolean"
-    )
-    in_file = Window.partitionBy("source_file")
-    placed = inspected.withColumns(
-        {"quotes_to_end": F.sum("quotes").over(in_file.orderBy("start")), "is_utf8": F.every("is_utf8").over(in_file)}
-    )
-    return placed.repartition(tasks).mapInArrow(_read_ranges, "source_file string, is_utf8 boolean, content binary")
-
-
-def _inspect_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for span, file in _open_each(batches):
-        start, end = (_character_start(file, span[side]) for side in ("start", "end"))
-        content = file.read_at(end - start, start)
-        yield pa.RecordBatch.from_pylist([{**span, "quotes": content.count(b'"'), "is_utf8": _is_utf8(content)}])
-
-
-def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for span, file in _open_each(batches):
-        header = _header(file)
-        start = max(len(header), _record_end(file, span["start"], span["quotes_to_end"] - span["quotes"]))
-        end = max(len(header), _record_end(file, span["end"], span["quotes_to_end"]))
-        content = header + file.read_at(end - start, start)
-        yield pa.RecordBatch.from_pylist(
-            [{"source_file": span["source_file"], "is_utf8": span["is_utf8"], "content": content}]
-        )
-
-
-def _open_each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
-    for batch in batches:
-        for span in batch.to_pylist():
-            filesystem, path = files.arrow_location(span["source_file"])
-            with filesystem.open_input_file(path) as file:
-                yield span, file
-
-
-def _character_start(file: pa.NativeFile, offset: int) -> int:
-    """Move an offset that falls inside a UTF-8 character to the start of the next one."""
-    tail = re.match(rb"[\x80-\xbf]*", file.read_at(_LONGEST_UTF8_TAIL, offset))
-    return offset + tail.end() if offset else 0
-
-
-def _is_utf8(content: bytes) -> bool:
-    try:
-        content.decode()
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def _record_end(file: pa.NativeFile, offset: int, quotes_before: int) -> int:
-    """The offset just past the first line break outside quotes, or the end of the file."""
-    while block := file.read_at(_SCAN_BYTES, offset):
-        for mark in re.finditer(rb'["\n]', block):
-            if mark[0] == b'"':
-                quotes_before += 1
-            elif quotes_before % 2 == 0:
-                return offset + mark.end()
-        offset += len(block)
-    return offset
-
-
-def _header(file: pa.NativeFile) -> bytes:
-    """The start of a file, up to the end of its first record that is not empty."""
-    head = b""
-    while len(head) < file.size() and not head.removeprefix(BOM).strip(b"\r\n"):
-        head = file.read_at(_record_end(file, len(head), 0), 0)
-    return head
+
+def _whole_files(small: DataFrame, total_bytes: int | None = None) -> DataFrame:
+    whole = small.select("source_file", F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"), "content")
+    if total_bytes is None:
+        return whole
+    # Spark gives a task only a few dozen tiny files, and each task would write a tiny file in turn.
+    return whole.coalesce(partition_count(small.sparkSession, total_bytes, _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK))
+
+
+def _cut_files(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    return cut_into_pieces(lines, max(1, piece_bytes // _LONG_LINE_BYTES))

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.csv_text import (
+    BOM,
     INFERRED_TYPES,
+    LATIN1,
+    UTF8,
     header_names,
     split_fields,
     split_records,
@@ -17,21 +20,27 @@ from tillsight.functions.csv_text import (
     typed_field,
 )
 from tillsight.schema import ESSENTIAL_COLUMNS, LINE_HEADERS, LINE_TYPES
-from tillsight.sources.csv_table import LATIN1, UTF8
-from tillsight.sources.export_files import BOM, DELIVERY_ID_PATTERN
+from tillsight.sources.export_files import DELIVERY_ID_PATTERN
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
+MAX_COLUMNS = 2_000
 
 
-def checked_records(pieces: DataFrame) -> DataFrame:
+def checked_records(pieces: DataFrame, all_columns: bool = False) -> DataFrame:
     """One row per record with its ``status``, ``file_id``, ``source_file`` and the typed line columns.
 
     Unknown columns are ignored, absent ones are null and short records are padded. A record is
     quarantined, with a ``reason`` and its text in ``record``, if it is longer than the header or if its
     file lacks an essential column. A rejected file without records still gives one quarantined row.
+
+    With ``all_columns``, a header may also call a line column by its own name, as this library's exports do, and
+    the map ``extras`` holds the fields of unknown columns by their name in lower case, with ``_`` for spaces.
     """
     positions = F.transform(F.lit(list(LINE_HEADERS.values())), lambda name: F.array_position("header", name) - 1)
-    records = _records(_parse(pieces).withColumn("positions", positions.cast("array<int>")))
+    parsed = _parse(pieces, all_columns).withColumn("positions", positions.cast("array<int>"))
+    records = _records(parsed.withColumn("extras", _unknown_columns()))
+    records = records.withColumn("extras", F.transform_values("extras", lambda _, place: F.get("fields", place)))
+    extras = ["extras"] if all_columns else []
 
     is_rejected = F.col("missing_columns") != ""
     too_long = F.format_string("%d fields under a header of %d", F.size("fields"), "column_count")
@@ -42,6 +51,7 @@ def checked_records(pieces: DataFrame) -> DataFrame:
         "record",
         reason.alias("reason"),
         *(F.expr(f"get(fields, get(positions, {index})) as {name}") for index, name in enumerate(LINE_HEADERS)),
+        *extras,
     )
 
     is_accepted = F.col("reason").isNull()
@@ -52,9 +62,18 @@ def checked_records(pieces: DataFrame) -> DataFrame:
         "reason",
         F.when(~is_accepted, F.col("record")).alias("record"),
         *(typed_field(name, data_type).alias(name) for name, data_type in LINE_TYPES.items()),
+        *extras,
     )
 
 
+def line_columns_present(pieces: DataFrame) -> dict[str, bool]:
+    """The line columns that any file has, by header or by their own name, each with whether an accepted file does."""
+    known = F.array_intersect("header", F.lit(list(LINE_HEADERS.values())))
+    headers = _parse(pieces, own_names=True).select(F.explode(known).alias("name"), "missing_columns")
+    found = dict(headers.groupBy("name").agg(F.bool_or(F.col("missing_columns") == "")).collect())
+    return {name: found[header] for name, header in LINE_HEADERS.items() if header in found}
+
+
 def file_audit(pieces: DataFrame) -> DataFrame:
     """One row per file: its encoding, shape, malformed records and absent essential columns."""
     file_facts = ["file_id", "source_file", "encoding", "has_bom", "column_count"]
@@ -88,30 +107,48 @@ def inferred_types(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _parse(pieces: DataFrame) -> DataFrame:
-    """Decode each piece and split it into its ``header`` names and its ``records``."""
+def split_pieces(pieces: DataFrame) -> DataFrame:
+    """Decode each piece: ``source_file``, ``encoding``, ``has_bom``, the ``header`` names and the ``records``."""
     content = F.col("content")
     has_bom = F.substring(content, 1, len(BOM)) == F.lit(BOM)
     without_bom = F.when(has_bom, F.substring(content, len(BOM) + 1, F.length(content))).otherwise(content)
     text = F.when(F.col("is_utf8"), without_bom.cast("string")).otherwise(F.decode(content, LATIN1))
+    return pieces.select(
+        "source_file",
+        F.when(F.col("is_utf8"), UTF8).otherwise(LATIN1).alias("encoding"),
+        has_bom.alias("has_bom"),
+        split_records(text).alias("records"),
+    ).withColumns({"header": header_names(F.get("records", 0)), "records": F.slice("records", 2, F.size("records"))})
+
+
+def _parse(pieces: DataFrame, own_names: bool = False) -> DataFrame:
+    """``split_pieces`` with each file's id, its number of columns and the essential ones that it lacks."""
+    split = split_pieces(pieces)
+    if own_names:
+        headers = F.create_map(*(F.lit(part) for pair in LINE_HEADERS.items() for part in pair))
+        # A file that uses the usual headers may have a column like "sales" that means something else.
+        translated = F.transform("header", lambda name: F.coalesce(F.try_element_at(headers, name), name))
+        is_usual = F.arrays_overlap("header", F.map_values(headers))
+        split = split.withColumn("header", F.when(is_usual, F.col("header")).otherwise(translated))
 
     # A file that was not landed under a delivery id is identified by a hash of its path.
     delivery_id = F.regexp_extract("source_file", DELIVERY_ID_PATTERN, 1).try_cast("bigint")
     essential = F.lit([LINE_HEADERS[name] for name in ESSENTIAL_COLUMNS])
     return (
-        pieces.select(
-            F.coalesce(delivery_id, F.xxhash64("source_file")).alias("file_id"),
-            "source_file",
-            F.when(F.col("is_utf8"), UTF8).otherwise(LATIN1).alias("encoding"),
-            has_bom.alias("has_bom"),
-            split_records(text).alias("records"),
-        )
-        .withColumns({"header": header_names(F.get("records", 0)), "records": F.slice("records", 2, F.size("records"))})
+        split.withColumn("file_id", F.coalesce(delivery_id, F.xxhash64("source_file")))
         .withColumn("column_count", F.size("header"))
         .withColumn("missing_columns", F.array_join(F.array_except(essential, "header"), ","))
     )
 
 
+def _unknown_columns() -> Column:
+    """The position in the header of each column that is not a line column, by its name as a feature."""
+    known = ", ".join(f"'{name}'" for pair in LINE_HEADERS.items() for name in pair)
+    names = f"transform(header, name -> if(name in ({known}), '', replace(lower(name), ' ', '_')))"
+    entries = f"transform(array_except({names}, array('', {known})), n -> (n, int(array_position({names}, n)) - 1))"
+    return F.expr(f"map_from_entries({entries})")
+
+
 def _records(parsed: DataFrame) -> DataFrame:
     """One row per ``record`` with its ``fields``, and a row of nulls for a piece without records."""
     records = parsed.withColumn("record", F.explode_outer("records")).drop("records")

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -27,6 +27,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in and below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which means the same on every machine."""
     filesystem, location = _resolve(spark, path)
@@ -72,6 +84,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def input_file_count(df: DataFrame) -> int:
+    """How many files Spark has listed for a table, empty ones included."""
+    return len(df._jdf.inputFiles())
+
+
+def input_file_names(df: DataFrame) -> DataFrame:
+    """Those files as a table of one column. The names stay in the JVM, where Spark's listing has them anyway."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    names = jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    dataset = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    # File metadata spells a URI without a host with a single slash.
+    return DataFrame(dataset.toDF(), spark).selectExpr("regexp_replace(value, '^([^:/]+):///', '$1:/') as value")
+
+
 def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path of a URI, for Python tasks, which have no Spark session."""
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

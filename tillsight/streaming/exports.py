@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.columns import stack
 from tillsight.plans.ingest import Ingested
-from tillsight.sources import export_files, files
+from tillsight.sources.export_files import CSV_FILES, PIECE_BYTES, ExportFiles, empty_pieces, list_files
 from tillsight.streaming.running import start_batches
 
 _EMPTY_FILES_BATCH = -1
+_BATCHES_PER_LISTING = 100
 
 
 def start_csv_ingest(
@@ -18,27 +19,26 @@ def start_csv_ingest(
     output: str,
     files_per_batch: int = 10_000,
     interval: str | None = None,
-    piece_bytes: int = export_files.PIECE_BYTES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> StreamingQuery:
     """Ingest every export that appears in ``csv_folder`` exactly once; ``Ingested`` reads the result.
 
     Files must appear complete, by a rename. Each batch owns a subfolder, so one that is repeated after a
-    stop replaces its own rows.
+    stop replaces its own rows. A file of zero bytes is never part of a batch. Those are looked up in the folder
+    and quarantined at the start and after every hundred batches.
     """
-    reader = spark.readStream.format("binaryFile").schema(export_files.FILE_SCHEMA)
-    reader = reader.options(**export_files.FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    arrivals = stack(export_files.split_by_size(reader.load(files.escape_glob(csv_folder)), piece_bytes))
+    reader = spark.readStream.options(**CSV_FILES, maxFilesPerTrigger=files_per_batch)
+    watched = ExportFiles.open(reader, csv_folder, piece_bytes)
     ingested = Ingested(spark, output)
 
     def reject_empty_files() -> None:
-        """A file of zero bytes is never part of a batch, so those are looked up in the folder."""
-        ingested.write(export_files.empty_pieces(export_files.list_files(spark, csv_folder)), _EMPTY_FILES_BATCH)
+        ingested.write(empty_pieces(list_files(spark, csv_folder)), _EMPTY_FILES_BATCH)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        is_loaded = F.col("content").isNotNull()
-        ingested.write(export_files.to_pieces(arrived.where(is_loaded), arrived.where(~is_loaded), piece_bytes), batch)
-        if interval:
+        is_whole = F.col("content").isNotNull()
+        ingested.write(ExportFiles(arrived.where(is_whole), arrived.where(~is_whole), piece_bytes).pieces(), batch)
+        if (batch + 1) % _BATCHES_PER_LISTING == 0:
             reject_empty_files()
 
     reject_empty_files()
-    return start_batches(arrivals, output, handle, interval)
+    return start_batches(stack([watched.small, watched.lines]), output, handle, interval)
