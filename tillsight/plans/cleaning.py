@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import all_present, column
 from tillsight.functions.dates import elapsed_days, parse_timestamp
-from tillsight.operators.columns import missing_as_null, require_columns
+from tillsight.operators.columns import missing_as_null
 from tillsight.operators.dates import coerce_dates
 from tillsight.plans.job_io import Source, load_lines
 from tillsight.runtime import run_concurrently, small_table
@@ -33,7 +33,7 @@ def clean_order_lines(spark: SparkSession, source: Source, output: str) -> Clean
     Rows that are equal in every column collapse into one; rows that share only a ``row_id`` all stay. A row
     with an unreadable date is quarantined as it was, with the columns at fault in ``unreadable_columns``.
     """
-    lines = require_columns(load_lines(spark, source, output), DATE_COLUMNS)
+    lines = load_lines(spark, source, output, DATE_COLUMNS)
     distinct = missing_as_null(lines).distinct()
 
     calendar = {

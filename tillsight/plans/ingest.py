@@ -1,17 +1,28 @@
 """Turning a folder of CSV exports into one typed table of order lines."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.schema import LINE_COLUMNS, LINE_SCHEMA
+from tillsight.functions.csv_text import INFERRED_TYPES, type_rank, typed_field
+from tillsight.schema import ESSENTIAL_COLUMNS, LINE_COLUMNS, LINE_SCHEMA
 from tillsight.sources import files
 from tillsight.sources.csv_table import write_csv
 from tillsight.sources.export_files import PIECE_BYTES, read_pieces
-from tillsight.sources.export_records import ACCEPTED, QUARANTINED, checked_records, file_audit, inferred_types
+from tillsight.sources.export_records import (
+    ACCEPTED,
+    MAX_COLUMNS,
+    QUARANTINED,
+    checked_records,
+    file_audit,
+    inferred_types,
+    line_columns_present,
+)
 
-_RECORD_SCHEMA = f"file_id bigint, source_file string, reason string, record string, {LINE_SCHEMA}, status string"
+_RECORD_SCHEMA = f"""file_id bigint, source_file string, reason string, record string, {LINE_SCHEMA},
+    extras map<string, string>, status string"""
 
 
 @dataclass(frozen=True)
@@ -31,15 +42,28 @@ class Ingested:
         """The accepted lines, each with its ``file_id``. Repeated records and resent files all count."""
         return self._records(ACCEPTED).select("file_id", *LINE_COLUMNS)
 
+    def lines_with_extras(self, names: Collection[str], max_columns: int = MAX_COLUMNS) -> DataFrame:
+        """Some line columns of the accepted lines, then all the columns that were kept besides.
+
+        Those are doubles if all their present values are decimal numbers, and otherwise text.
+        """
+        accepted = self._records(ACCEPTED)
+        cells = accepted.select(F.explode("extras"))
+        ranks = dict(sorted(cells.groupBy("key").agg(F.max(type_rank(F.col("value")))).take(max_columns + 1)))
+        if len(ranks) > max_columns:
+            raise ValueError(f"The files have over {max_columns} different extra columns")
+        text = accepted.select(*names, *(F.try_element_at("extras", F.lit(name)).alias(name) for name in ranks))
+        return text.withColumns({name: typed_field(name, INFERRED_TYPES[max(rank, 1)]) for name, rank in ranks.items()})
+
     def quarantine(self) -> DataFrame:
         """What was set aside and why: every record of a rejected file, and overlong records."""
         return self._records(QUARANTINED).select("file_id", "source_file", "reason", "record")
 
-    def write(self, pieces: DataFrame, batch: int | None = None) -> "Ingested":
+    def write(self, pieces: DataFrame, batch: int | None = None, all_columns: bool = False) -> "Ingested":
         """Check and store the records of ``pieces`` in place of all earlier ones, or of those of one ``batch``."""
         path = self._path() if batch is None else files.join(self._path(), f"batch={batch}")
-        writer = checked_records(pieces).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("status").parquet(path)
+        writer = checked_records(pieces, all_columns).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
         return self
 
     def _records(self, status: str) -> DataFrame:
@@ -49,9 +73,25 @@ class Ingested:
         return files.join(self.output, "records")
 
 
-def ingest_csv(spark: SparkSession, csv_folder: str, output: str, piece_bytes: int = PIECE_BYTES) -> Ingested:
-    """Read every export in ``csv_folder``, each by its own encoding and header, into ``output``."""
-    return Ingested(spark, output).write(read_pieces(spark, csv_folder, piece_bytes))
+def ingest_csv(spark: SparkSession, path: str, output: str, piece_bytes: int = PIECE_BYTES) -> Ingested:
+    """Read one export of any size, or all in a folder, each by its own encoding and header, into ``output``."""
+    return Ingested(spark, output).write(read_pieces(spark, path, piece_bytes))
+
+
+def ingest_for_job(spark: SparkSession, csv_folder: str, output: str, required: Collection[str] = ()) -> DataFrame:
+    """Ingest a folder, and return its accepted lines with just the columns that the files have, unknown ones too.
+
+    Raises ``ValueError`` naming every essential or ``required`` column that no file has, and if all files are rejected.
+    """
+    pieces = read_pieces(spark, csv_folder)
+    present = line_columns_present(pieces)
+    wanted = {*required, *ESSENTIAL_COLUMNS}
+    if absent := [name for name in LINE_COLUMNS if name in wanted and name not in present]:
+        raise ValueError(f"Required columns are absent: {', '.join(absent)}")
+    if not any(present.values()):
+        raise ValueError(f"No file in {csv_folder} has all of {', '.join(ESSENTIAL_COLUMNS)}")
+    ingested = Ingested(spark, output).write(pieces, all_columns=True)
+    return ingested.lines_with_extras([name for name, is_accepted in present.items() if is_accepted])
 
 
 def audit_csv(spark: SparkSession, csv_folder: str, output: str) -> None:

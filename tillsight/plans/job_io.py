@@ -1,15 +1,15 @@
 """How jobs take their input and write their tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.columns import clean_column_names
+from tillsight.operators.columns import require_columns
 from tillsight.operators.profiling import null_counts, quality_summary
-from tillsight.plans.ingest import Ingested, ingest_csv
+from tillsight.plans.ingest import Ingested, ingest_for_job
 from tillsight.runtime import materialize, run_concurrently, scratch_folder
-from tillsight.schema import LINE_HEADERS, LINE_TYPES
+from tillsight.schema import LINE_TYPES, VERSION_COLUMNS
 from tillsight.sources import files
 from tillsight.sources.csv_table import read_csv_fallback, write_csv
 from tillsight.sources.export_files import list_files
@@ -18,18 +18,24 @@ from tillsight.sources.stored_table import StoredTable
 Source = DataFrame | str
 Tables = Mapping[str, Callable[[], DataFrame]]
 
-_TYPES_BY_HEADER = LINE_TYPES | {LINE_HEADERS[name]: data_type for name, data_type in LINE_TYPES.items()}
 
-
-def load_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def load_lines(
+    spark: SparkSession, source: Source, output: str | None = None, required: Collection[str] = ()
+) -> DataFrame:
     """Return the order lines of ``source``, which is one of these:
 
     - a DataFrame, or the name of a table in the session's catalog;
     - a single CSV file, of which all columns are kept, with their names in snake case;
-    - a folder of CSV exports, which is ingested along with its quarantine into ``<output>/ingested``, or
-      without ``output`` into a scratch folder;
+    - a folder of CSV exports, of which all columns are kept too. It is ingested along with its quarantine into
+      ``<output>/ingested``, or without ``output`` into a scratch folder;
     - the output folder of an earlier ingest, a ``StoredTable``, or a Parquet file or folder.
+
+    Raises ``ValueError`` naming every ``required`` column that is absent.
     """
+    return require_columns(_load(spark, source, output, required), required)
+
+
+def _load(spark: SparkSession, source: Source, output: str | None, required: Collection[str]) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if not files.exists(spark, source):
@@ -39,13 +45,13 @@ def load_lines(spark: SparkSession, source: Source, output: str | None = None) -
     if not files.is_folder(spark, source):
         return _read_csv_file(spark, source) if source.lower().endswith(".csv") else spark.read.parquet(source)
     if (stored := StoredTable(spark, source)).exists():
-        return stored.read()
+        return stored.read().drop(*VERSION_COLUMNS)
     if (ingested := Ingested(spark, source)).exists():
         return ingested.lines().drop("file_id")
     if list_files(spark, source).select("path").isEmpty():
         return spark.read.parquet(source)
     destination = files.join(output, "ingested") if output else scratch_folder(spark, "ingested")
-    return ingest_csv(spark, source, destination).lines().drop("file_id")
+    return ingest_for_job(spark, source, destination, required)
 
 
 def write_tables(spark: SparkSession, output: str, tables: Tables) -> None:
@@ -63,5 +69,5 @@ def input_quality(lines: DataFrame) -> Tables:
 
 
 def _read_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    table, _ = read_csv_fallback(spark, path, _TYPES_BY_HEADER)
-    return materialize(clean_column_names(table, snake_case=True), "lines")
+    table, _ = read_csv_fallback(spark, path, LINE_TYPES, snake_case=True)
+    return materialize(table, "lines")

@@ -13,7 +13,8 @@ from tillsight.models.baseline import discount_baseline
 from tillsight.models.ensembles import ALGORITHMS, Algorithm
 from tillsight.models.features import LineFeatures, select_features, with_row_id
 from tillsight.models.line_model import LineModel, Preparation
-from tillsight.operators.columns import require_columns, stack
+from tillsight.operators.columns import stack
+from tillsight.operators.encoding import MAX_CATEGORIES
 from tillsight.operators.outliers import box_stats
 from tillsight.operators.ranking import preview
 from tillsight.operators.splitting import TEST, rows_of
@@ -26,8 +27,9 @@ PREVIEW_LINES = 10
 
 @dataclass(frozen=True)
 class RegressionRun:
-    """The fitted model, its predictions for the Test lines, and its Train and Test metrics."""
+    """The stored features, the fitted model, its predictions for the Test lines, and its Train and Test metrics."""
 
+    features: LineFeatures
     model: LineModel
     predictions: DataFrame
     metrics: DataFrame
@@ -41,16 +43,18 @@ def run_regression(
     cap_outliers: bool = False,
     target: str = "profit",
     exclude: Collection[str] = (),
+    max_categories: int = MAX_CATEGORIES,
 ) -> RegressionRun:
     """Fit a model of ``target`` on raw lines, and write its tables to ``output`` as CSV.
 
     Features follow from the schema, less ``exclude``. With ``cap_outliers``, the numeric features and the
     target are clipped to fences taken over all lines, so the metrics measure the clipped target. Raises
-    ``ValueError`` if the target is absent. See ``load_lines`` for ``source``.
+    ``ValueError`` if the target is absent, or if the features have over ``max_categories`` categories.
+    See ``load_lines`` for ``source``.
     """
-    lines = load_lines(spark, source, output)
+    lines = load_lines(spark, source, output, [target])
     features = select_features(lines, target, exclude).stored()
-    preparation = Preparation.fit(features, cap_outliers)
+    preparation = Preparation.fit(features, cap_outliers, max_categories)
 
     about_input = {**input_quality(lines), "lines_left_out": partial(_lines_left_out, features)}
     if cap_outliers:
@@ -72,12 +76,12 @@ def run_regression(
         "actual_predicted_density": partial(evaluation.actual_predicted_density, predictions),
     }
     write_tables(spark, output, about_model)
-    return RegressionRun(model, predictions, metrics)
+    return RegressionRun(features, model, predictions, metrics)
 
 
 def run_capping_report(spark: SparkSession, source: Source, output: str, target: str = "profit") -> DataFrame:
     """Write the capping reports of the numeric features and of the target as CSV; return both together."""
-    features = select_features(load_lines(spark, source, output), target)
+    features = select_features(load_lines(spark, source, output, [target]), target).numbers().stored()
     report = features.fit_fences().report(features.table)
     write_tables(spark, output, _capping_tables(report, target))
     return report
@@ -111,7 +115,7 @@ def run_comparison(
     Besides ``metrics``, ``feature_importance`` and the boosted models' ``learning_curves``, it writes
     ``baseline_metrics``: the error of predicting from the discount alone, which a model has to beat.
     """
-    lines = require_columns(load_lines(spark, source, output), ["profit", "discount"])
+    lines = load_lines(spark, source, output, ["profit", "discount"])
     features = select_features(lines).stored()
     models = fit_models(features, algorithms)
     metrics = compute_once(compare_models(features, models), "metrics")

@@ -32,6 +32,8 @@ LINE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in LINE_TYPES.
 
 # A change feed delivers whole new versions of lines.
 FEED_SCHEMA = f"feed_id bigint, changed_at timestamp_ntz, {LINE_SCHEMA}"
+# Of two versions of a line, the later is the greater in these columns.
+VERSION_COLUMNS = ("changed_at", "feed_id")
 
 DATE_COLUMNS = ("order_date", "ship_date")
 CUSTOMER_KEYS = ("customer_id", "customer_name", "segment")
