@@ -11,6 +11,7 @@ from tillsight.plans.cleaning import clean_order_lines
 from tillsight.segments.customers import customer_features
 from tillsight.sources.journal import Journal
 from tillsight.sources.stored_table import StoredTable
+from tillsight.sources.tables import order_feed
 
 
 def test_cleaning_accounts_for_every_row(spark, tmp_path):
@@ -41,22 +42,64 @@ def test_a_half_written_document_is_never_read(spark, tmp_path):
     assert journal.latest_or_append(dict) == {"step": 2}
 
 
-def test_an_update_rewrites_only_its_partitions_and_spares_readers(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path)).create(spark.range(6).withColumn("x", F.lit(0)), "id % 3")
+def test_an_update_writes_only_its_rows_and_spares_readers(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).create(spark.range(6).withColumn("x", F.lit(0)), ["id"])
     before, earlier_read = table.locations(), table.read()
-    assert table.update(spark.range(4, 5), lambda stored: stored.withColumn("x", F.lit(9))) == {1}
-    assert [number for number, place in table.locations().items() if place != before[number]] == [1]
+    table.update(spark.range(4, 5).withColumn("x", F.lit(9)))
+    *kept, delta = table.locations()
+    assert (kept, spark.read.parquet(delta).count()) == (before, 1)
     assert dict(rows(table.read())) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 9, 5: 0}
     assert dict(rows(earlier_read)) == dict.fromkeys(range(6), 0)
 
 
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path)).create(spark.range(3))
+    table = StoredTable(spark, str(tmp_path)).create(spark.range(3), ["id"])
     with pytest.raises(Exception, match="lost"):
-        table.update(spark.range(2), lambda stored: stored.where(F.raise_error(F.lit("lost")).isNull()))
+        table.update(spark.range(2).where(F.raise_error(F.lit("lost")).isNull()))
     assert table.read().count() == 3
 
 
+def test_deltas_are_merged_by_size_and_only_own_layers_expire(spark, tmp_path):
+    def numbered(start: int, end: int, value: int):
+        return spark.range(start, end, 1, 1).withColumn("x", F.lit(value))
+
+    (base,) = StoredTable(spark, str(tmp_path)).create(numbered(0, 5000, 0), ["id"]).locations()
+    table = StoredTable(spark, str(tmp_path), max_deltas=2, retention_seconds=0)
+    for step in (1, 2, 3, 4):
+        table.update(numbered(step, step + 2, step), touched=spark.range(step - 1, step + 2, 1, 1))
+    assert (table.locations()[0], table.superseded()) == (base, [])
+    assert len(table.locations()) <= 3
+    assert dict(rows(table.read().where("id < 7"))) == {4: 4, 5: 4, 6: 0}
+
+    for _ in range(2):
+        table.update(numbered(5, 9000, 7))
+    assert table.superseded() == [base]
+    assert_same_rows(table.read().groupBy("x").count(), [(4, 1), (7, 8995)])
+
+
+def test_a_hundred_messages_write_no_more_rows_than_they_change(spark, lines, small_folder, tmp_path):
+    refresh.build_store(lines, str(tmp_path))
+    refresh.apply_feed(order_feed(spark, small_folder).orderBy("feed_id").limit(100), str(tmp_path))
+    for name, most in (("lines", 100), ("customer_features", 100), ("monthly_totals", 40)):
+        _, delta = StoredTable(spark, str(tmp_path / name)).locations()
+        assert 0 < spark.read.parquet(delta).count() <= most
+
+
+def test_two_feeds_give_the_same_tables_in_either_order(spark, tmp_path):
+    early = make_feed(spark, (1, 1, {"sales": 111.0, "month": 1, "customer_id": "C7"}), (2, 1, {"row_id": 3}))
+    late = make_feed(spark, (3, 48, {"sales": 222.0, "month": 2, "customer_id": "C8"}))
+    for number, feeds in enumerate([(early, late), (late, early)]):
+        refresh.build_store(make_lines(spark, {}, {}), folder := str(tmp_path / str(number)))
+        for feed in feeds:
+            refresh.apply_feed(feed, folder)
+        merged, months, customers = (
+            StoredTable(spark, f"{folder}/{name}").read() for name in ("lines", "monthly_totals", "customer_features")
+        )
+        assert_same_rows(merged.select("row_id", "sales"), [(1, 222.0), (2, 100.0), (3, 100.0)])
+        assert_same_rows(months.select("month", "sales"), [(2, 222.0), (4, 200.0)])
+        assert_same_rows(customers.select("customer_id", "total_sales"), [("C8", 222.0), ("C1", 200.0)])
+
+
 def test_a_merge_counts_its_lines_and_can_be_repeated(spark, tmp_path):
     table = refresh.store_lines(make_lines(spark, {}, {"row_id": 1}, {"row_id": None}), str(tmp_path))
     feed = make_feed(spark, (1, 5, {"profit": 1.0}), (2, 5, {"profit": None}), (3, 4, {}), (4, 0, {"row_id": 9}))
@@ -67,12 +110,11 @@ def test_a_merge_counts_its_lines_and_can_be_repeated(spark, tmp_path):
 def test_a_refresh_leaves_other_months_alone_and_drops_emptied_ones(spark, tmp_path):
     lines = make_lines(spark, {"month": 1}, {"month": 2}, {"year": 2021})
     table = refresh.MONTHLY_TOTALS.store(lines, str(tmp_path))
-    before = table.locations()
     # If untouched months were recomputed, they would pick up these other sales.
     refresh.MONTHLY_TOTALS.refresh(table, lines.withColumn("sales", F.lit(0.0)), make_feed(spark, (1, 0, {"month": 3})))
     expected = [(2021, 4, 100.0), (2023, 2, 100.0), (2023, 3, 100.0)]
     assert_same_rows(table.read().select("year", "month", "sales"), expected)
-    assert table.locations()[2021] == before[2021]
+    assert sorted(rows(spark.read.parquet(table.locations()[-1]).select("month"))) == [(1,), (3,)]
 
 
 def test_a_stopped_refresh_can_be_run_again(spark, tmp_path, monkeypatch):

@@ -3,11 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.schema import VERSION_COLUMNS
+
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """One message per ``row_id``: that with the greatest ``changed_at``, then the greatest ``feed_id``.
 
     This is an aggregation, so a line with very many versions is reduced before the shuffle.
     """
-    latest = F.max_by(F.struct(*feed.columns), F.struct("changed_at", "feed_id"))
+    latest = F.max_by(F.struct(*feed.columns), F.struct(*VERSION_COLUMNS))
     return feed.groupBy("row_id").agg(latest.alias("message")).select("message.*")
+
+
+def winning_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The feed's latest versions, without those that arrive after a later one was stored.
+
+    Stored rows without a ``changed_at`` are older than any message.
+    """
+    latest = latest_versions(feed)
+    if not set(VERSION_COLUMNS) <= set(stored.columns):
+        return latest
+    version = F.struct(*VERSION_COLUMNS)
+    known = stored.where(F.col("changed_at").isNotNull()).select("row_id", version.alias("_stored"))
+    is_late = F.coalesce(version < F.col("_stored"), F.lit(False))
+    return latest.join(known, "row_id", "left").where(~is_late).select(*feed.columns)

@@ -1,16 +1,19 @@
 """Keeping stored lines, and the tables derived from them, up to date with a change feed.
 
 Every step is one atomic update of a ``StoredTable`` and changes nothing when repeated, so a stopped run is
-simply started again.
+simply started again. Stored lines remember their version, so feeds may be applied in any order.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillsight.operators.changes import latest_versions
+from tillsight.operators.changes import winning_versions
+from tillsight.operators.columns import stack
 from tillsight.operators.joins import Lookup
 from tillsight.reports.totals import totals
 from tillsight.runtime import materialize, run_concurrently
@@ -18,34 +21,32 @@ from tillsight.schema import CUSTOMER_KEYS
 from tillsight.segments.customers import customer_features
 from tillsight.sources import files
 from tillsight.sources.journal import Journal
-from tillsight.sources.stored_table import StoredTable, by_hash, by_id_block
+from tillsight.sources.stored_table import StoredTable
 
 
 class MergeCounts(NamedTuple):
-    """How many of the feed's lines were new, and how many took the place of stored rows."""
+    """How many of the feed's lines were new, and how many took the place of stored rows. Late ones do neither."""
 
     inserted: int
     replaced: int
 
 
-def store_lines(lines: DataFrame, folder: str, partitions: int | None = None) -> StoredTable:
-    """Store order lines so that a feed can be merged into them."""
-    spark = lines.sparkSession
-    return StoredTable(spark, folder).create(lines, by_id_block(spark, "row_id", partitions))
+def store_lines(lines: DataFrame, folder: str) -> StoredTable:
+    """Store order lines so that a feed can be merged into them, with room for ``feed_id`` and ``changed_at``."""
+    no_version = {"feed_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
+    return StoredTable(lines.sparkSession, folder).create(lines.withColumns(no_version), ["row_id"])
 
 
 def merge_feed(table: StoredTable, feed: DataFrame) -> MergeCounts:
-    """Upsert the latest version of each line. It replaces every stored row with its ``row_id``, whole.
+    """Upsert the latest version of each line, unless a later one is stored. It replaces all rows with its ``row_id``.
 
     The counts are returned and also recorded in the table's ``_merges`` folder.
     """
     stored = table.read()
-    versions = materialize(latest_versions(feed).select(*stored.columns), "versions")
+    versions = _stored_versions(stored, feed)
     ids = versions.select("row_id")
     known_ids = Lookup(ids, ["row_id"]).matching(stored.select("row_id")).distinct()
-    total, replaced, _ = run_concurrently(
-        table.spark, [ids.count, known_ids.count, lambda: table.update(ids, lambda _: versions)]
-    )
+    total, replaced, _ = run_concurrently(table.spark, [ids.count, known_ids.count, partial(table.update, versions)])
     counts = MergeCounts(total - replaced, replaced)
     Journal(table.spark, files.join(table.folder, "_merges")).append(counts._asdict())
     return counts
@@ -57,26 +58,33 @@ class DerivedTable:
 
     keys: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
-    partitioning: Callable[[SparkSession], str]
 
     def store(self, lines: DataFrame, folder: str) -> StoredTable:
-        spark = lines.sparkSession
-        return StoredTable(spark, folder).create(self.compute(lines), self.partitioning(spark))
+        return StoredTable(lines.sparkSession, folder).create(self.compute(lines), self.keys)
 
     def refresh(self, table: StoredTable, lines: DataFrame, feed: DataFrame) -> None:
-        """Recompute only the groups that ``feed`` takes lines from or brings lines to.
+        """See ``refresh_tables``."""
+        refresh_tables({self: table}, lines, feed)
 
-        ``lines`` are those that the table was last computed from, without this feed. Groups are recomputed
-        and not adjusted, because a distinct count cannot be corrected from the change alone.
-        """
-        versions = materialize(latest_versions(feed).select(*lines.columns), "versions")
-        corrected = Lookup(versions.select("row_id"), ["row_id"])
-        old_and_new = corrected.matching(lines).unionByName(versions)
-        touched = materialize(old_and_new.select(*self.keys).dropna().distinct(), "groups")
 
-        merged = corrected.others(lines).unionByName(versions)
-        recomputed = self.compute(Lookup(touched, self.keys).matching(merged))
-        table.update(touched, lambda _: recomputed)
+def refresh_tables(tables: Mapping[DerivedTable, StoredTable], lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Recompute and write only the groups that ``feed`` takes lines from or brings lines to.
+
+    ``lines`` are those that the tables were last computed from, without this feed. Groups are recomputed and not
+    adjusted, because a distinct count cannot be corrected from the change alone. Returns the versions that counted.
+    """
+    versions = _stored_versions(lines, feed)
+    corrected = Lookup(versions.select("row_id"), ["row_id"])
+    keys = dict.fromkeys(key for derived in tables for key in derived.keys)
+    moves = materialize(stack([corrected.matching(lines), versions]).select(*keys).distinct(), "groups")
+    merged = stack([corrected.others(lines), versions])
+
+    def refresh(derived: DerivedTable) -> None:
+        touched = moves.select(*derived.keys).dropna().distinct()
+        tables[derived].update(derived.compute(Lookup(touched, derived.keys).matching(merged)), touched)
+
+    run_concurrently(lines.sparkSession, [partial(refresh, derived) for derived in tables])
+    return versions
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -84,8 +92,8 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     return totals(lines, ["year", "month"], ["line_count", "sales", "profit"])
 
 
-MONTHLY_TOTALS = DerivedTable(("year", "month"), monthly_totals, lambda _: "year")
-CUSTOMER_TABLE = DerivedTable(CUSTOMER_KEYS, customer_features, lambda spark: by_hash(spark, CUSTOMER_KEYS))
+MONTHLY_TOTALS = DerivedTable(("year", "month"), monthly_totals)
+CUSTOMER_TABLE = DerivedTable(CUSTOMER_KEYS, customer_features)
 
 _DERIVED_TABLES = {"monthly_totals": MONTHLY_TOTALS, "customer_features": CUSTOMER_TABLE}
 
@@ -98,12 +106,16 @@ def build_store(lines: DataFrame, folder: str) -> None:
 
 
 def apply_feed(feed: DataFrame, folder: str) -> MergeCounts:
-    """Bring all tables of a ``build_store`` folder up to date. Feeds must be applied oldest first.
+    """Bring all tables of a ``build_store`` folder up to date.
 
     The lines are merged last: until then, a repeated run still finds which groups they are leaving.
     """
     spark = feed.sparkSession
     lines = StoredTable(spark, files.join(folder, "lines"))
-    for name, derived in _DERIVED_TABLES.items():
-        derived.refresh(StoredTable(spark, files.join(folder, name)), lines.read(), feed)
-    return merge_feed(lines, feed)
+    tables = {derived: StoredTable(spark, files.join(folder, name)) for name, derived in _DERIVED_TABLES.items()}
+    return merge_feed(lines, refresh_tables(tables, lines.read(), feed))
+
+
+def _stored_versions(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """The versions that win, in the columns of ``lines``. Those that the feed lacks are null."""
+    return materialize(stack([lines.limit(0), winning_versions(lines, feed)]).to(lines.schema.toNullable()), "versions")

@@ -1,118 +1,138 @@
-"""A Parquet table in which some rows can be replaced without ever exposing a half-written state.
+"""A Parquet table whose rows can be replaced by key, at a cost that follows the change and not the table.
 
-Overwriting partitions in place loses data if the job stops between the delete and the rename. Here an
-update writes the partitions it touches to a new folder and then records in a journal where each partition
-lives. Untouched partitions are neither read nor written. One process may write at a time.
+An update writes only its own rows, as a delta, and then records that in a journal, so a half-written state is
+never seen. Reading lets later deltas override earlier ones and the base. When deltas pile up, the latest layers
+of similar size are merged, which rewrites a row a logarithmic number of times. One process may write at a time.
 """
 
+import time
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.functions.columns import column, quoted
+from tillsight.functions.columns import column
+from tillsight.operators.columns import stack
 from tillsight.operators.joins import Lookup
-from tillsight.runtime import run_concurrently, small_table
+from tillsight.runtime import small_table
 from tillsight.sources import files
 from tillsight.sources.journal import Journal
 
-UNPARTITIONED = "0"
-
-_IDS_PER_BLOCK = 2**16
-
-
-def by_hash(spark: SparkSession, keys: Sequence[str], partitions: int | None = None) -> str:
-    """A partitioning that spreads keys evenly, by default over one partition per core."""
-    return f"pmod(xxhash64({', '.join(map(quoted, keys))}), {partitions or spark.sparkContext.defaultParallelism})"
-
-
-def by_id_block(spark: SparkSession, key: str, partitions: int | None = None) -> str:
-    """A partitioning that keeps neighbouring ids together, so that new rows touch few partitions."""
-    count = partitions or spark.sparkContext.defaultParallelism
-    return f"coalesce(pmod({quoted(key)} div {_IDS_PER_BLOCK}, {count}), -1)"
+MAX_DELTAS = 8
+RETENTION_SECONDS = 3600
 
 
 class StoredTable:
-    """The table in ``folder``. Its partitioning is a SQL expression that gives each row a whole number."""
+    """The table in ``folder``. Layers that it merges away stay for ``retention_seconds``, for running readers."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_deltas: int = MAX_DELTAS, retention_seconds: int = RETENTION_SECONDS
+    ):
         self.spark = spark
         self.folder = folder
         self._journal = Journal(spark, files.join(folder, "_versions"))
+        self._max_deltas, self._retention_seconds = max_deltas, retention_seconds
+        self._written: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._journal.latest() is not None
 
-    def create(self, rows: DataFrame, partitioning: str = UNPARTITIONED) -> "StoredTable":
-        """Make ``rows`` the whole content of the table, whatever it held before."""
-        self._commit(_empty_version(rows.schema, partitioning), rows, replaced=())
+    def create(self, rows: DataFrame, keys: Sequence[str]) -> "StoredTable":
+        """Make ``rows`` the whole content of the table, whatever it held before. Here keys may repeat or be null."""
+        self._commit({**_empty_version(rows.schema, keys), "base": self._write(rows)})
         return self
 
-    def create_if_absent(self, schema: StructType, partitioning: str = UNPARTITIONED) -> "StoredTable":
+    def create_if_absent(self, schema: StructType, keys: Sequence[str]) -> "StoredTable":
         """Make an empty table unless there is one."""
         if not self.exists():
-            self._journal.append(_empty_version(schema, partitioning))
+            self._commit(_empty_version(schema, keys))
         return self
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions by default. Later updates do not affect the result."""
-        version = self._journal.require_latest()
-        schema = StructType.fromJson(version["schema"])
-        paths = [
-            files.join(self.folder, location)
-            for number, location in version["partitions"].items()
-            if partitions is None or int(number) in partitions
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
-
-    def partition(self) -> Column:
-        """The number of the partition that a row belongs in."""
-        return _partition_number(self._journal.require_latest())
-
-    def locations(self) -> dict[int, str]:
-        """The folder of each current partition. Any other data folder holds a superseded version."""
-        partitions = self._journal.require_latest()["partitions"]
-        return {int(number): files.join(self.folder, location) for number, location in partitions.items()}
-
-    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows``, which must all belong there, the whole content of ``partitions``."""
-        if partitions:
-            self._commit(self._journal.require_latest(), rows, partitions)
-
-    def update(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame]) -> set[int]:
-        """Replace the stored rows that have one of ``keys`` by ``new_rows(those rows)``.
-
-        ``keys`` is distinct, cheap to read, and determines the partition. Returns the partitions touched.
+    def read(self) -> DataFrame:
+        """The current rows. Later updates do not affect the result."""
+        return self._rows(self._journal.require_latest())
+
+    def update(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        """Put each of ``rows`` in place of all stored rows with its key. Keys are distinct and not null.
+
+        ``touched`` may list their keys together with others, whose stored rows are then removed.
         """
-        partitions = keys.select(self.partition()).distinct()
-        numbers, changed = run_concurrently(self.spark, [partitions.collect, partial(Lookup, keys, keys.columns)])
-        touched = {number for (number,) in numbers}
-        stored = self.read(touched)
-        self.replace_partitions(touched, changed.others(stored).unionByName(new_rows(changed.matching(stored))))
-        return touched
-
-    def _commit(self, version: dict, rows: DataFrame, replaced: Collection[int]) -> None:
+        version = self._journal.require_latest()
+        delta = rows.withColumn("_present", F.lit(True))
+        if touched is not None:
+            delta = touched.join(delta, version["keys"], "left")
+        layer = self._write(delta.select(*map(column, _schema(version).names), "_present"))
+        version = {**version, "deltas": [*version["deltas"], layer]}
+        self._commit(self._compacted(version) if len(version["deltas"]) > self._max_deltas else version)
+
+    def locations(self) -> list[str]:
+        """The folders of the current layers, oldest first."""
+        return [files.join(self.folder, layer["name"]) for layer in _layers(self._journal.require_latest())]
+
+    def superseded(self) -> list[str]:
+        """The data folders that are no longer in use. Those of earlier runs are left for the owner to remove."""
+        present = (files.join(self.folder, name) for name in files.matches(self.spark, self.folder, "data-*"))
+        return sorted(set(present) - set(self.locations()))
+
+    def _rows(self, version: dict) -> DataFrame:
+        schema, keys, deltas = _schema(version), version["keys"], version["deltas"]
+        parts = [self._latest(version, deltas).where("_present").drop("_present")] if deltas else []
+        if version["base"]:
+            base = self._scan(version["base"], schema)
+            parts.append(Lookup(self._changes(version, deltas).select(*keys), keys).others(base) if deltas else base)
+        return stack(parts) if parts else small_table(self.spark, [], schema)
+
+    def _changes(self, version: dict, deltas: Sequence[dict]) -> DataFrame:
+        schema = _schema(version).add("_present", "boolean")
+        return stack(self._scan(layer, schema).withColumn("_layer", F.lit(n)) for n, layer in enumerate(deltas))
+
+    def _latest(self, version: dict, deltas: Sequence[dict]) -> DataFrame:
+        changes = self._changes(version, deltas)
+        if len(deltas) > 1:
+            age = F.row_number().over(Window.partitionBy(*version["keys"]).orderBy(F.desc("_layer")))
+            changes = changes.withColumn("_layer", age).where(F.col("_layer") == 1)
+        return changes.drop("_layer")
+
+    def _compacted(self, version: dict) -> dict:
+        """Merge the oldest layer that is no larger than all later ones with those, or else the last two."""
+        layers = _layers(version)
+        sizes = [layer["bytes"] for layer in layers]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        if first <= 0:
+            return {**version, "base": self._write(self._rows(version)), "deltas": []}
+        untouched = [layer for layer in layers[:first] if layer in version["deltas"]]
+        return {**version, "deltas": [*untouched, self._write(self._latest(version, layers[first:]))]}
+
+    def _scan(self, layer: dict, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(files.escape_glob(files.join(self.folder, layer["name"])))
+
+    def _write(self, rows: DataFrame) -> dict:
         name = f"data-{uuid.uuid4().hex}"
-        names = StructType.fromJson(version["schema"]).names
-        numbered = rows.select(*map(column, names), _partition_number(version).alias("part"))
-        # Rebalancing gives each partition few files, yet splits a large one between tasks.
-        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(files.join(self.folder, name))
+        rows.write.parquet(files.join(self.folder, name))
+        self._written.add(name)
+        return {"name": name, "bytes": files.size(self.spark, files.join(self.folder, name))}
+
+    def _commit(self, version: dict) -> None:
+        """Publish a version, and remove those layers of this object's own making whose retention is over."""
+        self._journal.append(version)
+        now = time.monotonic()
+        for name in self._written - {layer["name"] for layer in _layers(version)}:
+            if now - self._superseded_at.setdefault(name, now) >= self._retention_seconds:
+                files.remove(self.spark, files.join(self.folder, name))
+                self._written.remove(name)
+                del self._superseded_at[name]
+
 
-        partitions = {number: place for number, place in version["partitions"].items() if int(number) not in replaced}
-        for child in files.matches(self.spark, files.join(self.folder, name), "part=*"):
-            number = child.removeprefix("part=")
-            if number in partitions:
-                raise ValueError(f"Rows fall in partition {number}, which is not being replaced")
-            partitions[number] = files.join(name, child)
-        self._journal.append({**version, "partitions": partitions})
+def _empty_version(schema: StructType, keys: Sequence[str]) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "keys": list(keys), "base": None, "deltas": []}
 
 
-def _empty_version(schema: StructType, partitioning: str) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "partitioning": partitioning, "partitions": {}}
+def _schema(version: dict) -> StructType:
+    return StructType.fromJson(version["schema"])
 
 
-def _partition_number(version: dict) -> Column:
-    return F.expr(version["partitioning"]).cast("bigint")
+def _layers(version: dict) -> list[dict]:
+    return [version["base"], *version["deltas"]] if version["base"] else version["deltas"]

@@ -7,15 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.schema import CUSTOMER_KEYS
 from tillsight.segments.customers import customer_lines, customer_totals, finish_features
 from tillsight.sources import files
-from tillsight.sources.stored_table import StoredTable, by_hash
+from tillsight.sources.stored_table import StoredTable
 from tillsight.streaming.running import drop_repeats, start_batches
 
 CUSTOMER_FEATURES_TABLE = "customer_features"
 
 
-def start_customer_features(
-    lines: DataFrame, output: str, interval: str | None = None, partitions: int | None = None
-) -> StreamingQuery:
+def start_customer_features(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the ``StoredTable`` ``<output>/customer_features`` equal to the features of all lines so far.
 
     The state holds a few sums per customer and one key per order, never a customer's set of orders, so a
@@ -30,9 +28,9 @@ def start_customer_features(
 
     spark = lines.sparkSession
     table = StoredTable(spark, files.join(output, CUSTOMER_FEATURES_TABLE))
-    table.create_if_absent(finish_features(totals).schema, by_hash(spark, CUSTOMER_KEYS, partitions))
+    table.create_if_absent(finish_features(totals).schema, CUSTOMER_KEYS)
 
     def handle(changed: DataFrame, _: int) -> None:
-        table.update(changed.select(*CUSTOMER_KEYS), lambda _: finish_features(changed))
+        table.update(finish_features(changed), touched=changed.select(*CUSTOMER_KEYS))
 
     return start_batches(totals, output, handle, interval)

@@ -1,63 +1,46 @@
 """Tables that follow a change feed. Arrival order, batch boundaries and restarts do not affect them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.dates import parse_timestamp
-from tillsight.operators.changes import latest_versions
+from tillsight.operators.changes import winning_versions
 from tillsight.operators.columns import missing_as_null
 from tillsight.operators.profiling import null_cells
-from tillsight.reports.totals import add_up, totals
+from tillsight.plans.refresh import DerivedTable, refresh_tables
+from tillsight.reports.totals import totals
 from tillsight.schema import DATE_COLUMNS, LINE_COLUMNS
 from tillsight.sources import files
-from tillsight.sources.stored_table import UNPARTITIONED, StoredTable, by_id_block
+from tillsight.sources.stored_table import StoredTable
 from tillsight.streaming.running import drop_repeats, start_batches
 
 LINES, MONTHLY_SUMMARY, DAILY_QUALITY = "lines", "monthly_summary", "daily_quality"
 
 _MONTH_KEYS = ("year", "month", "region")
 _MONTH_MEASURES = ("line_count", "loss_lines", "sales", "profit")
+_MONTHS = DerivedTable(_MONTH_KEYS, lambda lines: totals(lines, _MONTH_KEYS, _MONTH_MEASURES))
 
 
-def start_line_upserts(
-    feed: DataFrame, output: str, interval: str | None = None, partitions: int | None = None
-) -> StreamingQuery:
+def start_line_upserts(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the latest message of every line in the ``StoredTable`` ``<output>/lines``."""
-    lines = _line_table(feed, output, partitions)
-    return start_batches(feed, output, lambda messages, _: _upsert(lines, messages), interval)
+    lines = _line_table(feed, output)
+    return start_batches(feed, output, lambda batch, _: lines.update(winning_versions(lines.read(), batch)), interval)
 
 
-def start_monthly_summary(
-    feed: DataFrame, output: str, interval: str | None = None, partitions: int | None = None
-) -> StreamingQuery:
+def start_monthly_summary(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep sales and profit by month and region in the ``StoredTable`` ``<output>/monthly_summary``.
 
-    Each line counts once, in its latest version. Subtotals are kept per partition of the lines and are
-    recomputed where a batch changes lines. That takes back whatever a correction replaces, and unlike
-    subtracting it is safe to repeat.
+    Each line counts once, in its latest version. The groups that a batch touches are recomputed. That takes back
+    whatever a correction replaces, and unlike subtracting it is safe to repeat.
     """
-    spark = feed.sparkSession
     messages = feed.select("feed_id", "changed_at", "row_id", *_MONTH_KEYS, "sales", "profit")
-    lines = _line_table(messages, output, partitions)
-
-    def subtotals_of(touched: Sequence[int]) -> DataFrame:
-        numbered = lines.read(touched).withColumn("line_partition", lines.partition())
-        return totals(numbered, ["line_partition", *_MONTH_KEYS], _MONTH_MEASURES)
-
-    def grand_totals() -> DataFrame:
-        return add_up(subtotals.read(), _MONTH_KEYS, _MONTH_MEASURES)
-
-    subtotals = StoredTable(spark, files.join(output, "subtotals"))
-    subtotals.create_if_absent(subtotals_of([]).schema, "line_partition")
-    summary = StoredTable(spark, files.join(output, MONTHLY_SUMMARY)).create_if_absent(grand_totals().schema)
+    lines = _line_table(messages, output)
+    summary = StoredTable(feed.sparkSession, files.join(output, MONTHLY_SUMMARY))
+    summary.create_if_absent(_MONTHS.compute(messages).schema, _MONTHS.keys)
 
     def handle(batch: DataFrame, _: int) -> None:
-        touched = _upsert(lines, batch)
-        subtotals.replace_partitions(touched, subtotals_of(touched))
-        summary.create(grand_totals())
+        lines.update(refresh_tables({_MONTHS: summary}, lines.read(), batch))
 
     return start_batches(messages, output, handle, interval)
 
@@ -85,21 +68,9 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
         .select("change_day", "deliveries", "messages", "redeliveries", *faults)
     )
     table = StoredTable(feed.sparkSession, files.join(output, DAILY_QUALITY))
-    table.create_if_absent(days.schema, UNPARTITIONED)
-
-    def handle(changed: DataFrame, _: int) -> None:
-        table.update(changed.select("change_day"), lambda _: changed)
-
-    return start_batches(days, output, handle, interval)
-
-
-def _line_table(messages: DataFrame, output: str, partitions: int | None) -> StoredTable:
-    spark = messages.sparkSession
-    table = StoredTable(spark, files.join(output, LINES))
-    return table.create_if_absent(messages.schema, by_id_block(spark, "row_id", partitions))
+    table.create_if_absent(days.schema, ["change_day"])
+    return start_batches(days, output, lambda changed, _: table.update(changed), interval)
 
 
-def _upsert(lines: StoredTable, messages: DataFrame) -> set[int]:
-    """Stored versions compete with the arriving ones, so a late or repeated message changes nothing."""
-    ids = messages.select("row_id").distinct()
-    return lines.update(ids, lambda stored: latest_versions(stored.unionByName(messages)))
+def _line_table(messages: DataFrame, output: str) -> StoredTable:
+    return StoredTable(messages.sparkSession, files.join(output, LINES)).create_if_absent(messages.schema, ["row_id"])

@@ -33,15 +33,15 @@ def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
     """Stream a stored table in about ``batches`` batches, to backfill a job. ``folder`` must be new."""
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
     spark = table.sparkSession
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    file_count = files.input_file_count(spark.read.schema(table.schema).parquet(folder))
     return watch_parquet(spark, folder, table.schema, max(1, file_count // batches))
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the first row for each value of ``keys``, across all batches.
 
-    On a stream, ``dropDuplicates`` shuffles every row. Dropping the repeats within each task first keeps a
-    key that is sent over and over from overloading one task.
+    On a stream, ``dropDuplicates`` shuffles every row. Dropping the repeats within each Arrow batch first
+    leaves one copy in some ten thousand of a key that is sent over and over, so it overloads no task.
     """
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
