@@ -61,6 +61,20 @@ def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scores
 
 
+def mean_silhouettes(points: np.ndarray, groupings: list[np.ndarray]) -> list[float]:
+    """The mean score of each of some groupings by number, for more points than fit into one distance matrix."""
+    members = [labels[:, None] == np.unique(labels) for labels in groupings]
+    lengths, every_group = (points**2).sum(axis=1), np.hstack(members).astype(float)
+    parts = np.array_split(np.arange(len(points)), 50)
+    distances = (np.sqrt(np.abs(lengths[part, None] - 2 * points[part] @ points.T + lengths)) for part in parts)
+    sums, means = np.vstack([part @ every_group for part in distances]), []
+    for own in members:
+        sizes, totals, sums = own.sum(axis=0), *np.hsplit(sums, [own.shape[1]])
+        a, b = totals[own] / np.maximum(own @ sizes - 1, 1), np.where(own, np.inf, totals / sizes).min(axis=1)
+        means.append(np.mean((b - a) / np.maximum(a, b) * (own @ sizes > 1)))
+    return means
+
+
 def settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Run k-means until no point moves; return each point's centre number, and the centres."""
     centres, nearest = centres.copy(), None

@@ -12,7 +12,8 @@ from tillsight.schema import CUSTOMER_KEYS
 from tillsight.segments.customers import CUSTOMER_FEATURES, customer_features
 from tillsight.segments.model import SegmentModel
 from tillsight.segments.profiles import label_clusters, order_tiers
-from tillsight.segments.search import SearchSettings
+from tillsight.segments.search import SearchSettings, k_sweep
+from tillsight.sources.tables import order_lines
 
 KEYS, FEATURES = list(CUSTOMER_KEYS), list(CUSTOMER_FEATURES)
 
@@ -61,13 +62,37 @@ def test_the_first_fitting_rule_names_a_cluster(spark):
     assert [row.cluster_description for row in sorted(labelled.collect())] == expected
 
 
-@pytest.mark.parametrize("query", [customers.segment_silhouette, customers.approx_segment_silhouette])
-def test_silhouette_of_the_declared_segments(spark, awkward_folder, query):
+@pytest.mark.parametrize(
+    ("query", "tolerance"), [(customers.segment_silhouette, 1e-8), (customers.approx_segment_silhouette, 0.005)]
+)
+def test_silhouette_of_the_declared_segments(spark, awkward_folder, query, tolerance):
     points = scaled_points(awkward_folder)
     segments = points.index.get_level_values("segment").to_numpy()
     scores = pd.Series(brute_force.silhouettes(points.to_numpy(), segments))
     expected = [(segment, len(own), own.mean(), scores.mean()) for segment, own in scores.groupby(segments)]
-    assert_same_rows(query(spark, awkward_folder), expected)
+    assert_same_rows(query(spark, awkward_folder), expected, tolerance)
+
+
+def test_scores_of_over_ten_thousand_customers_are_close_to_exact_for_every_k(spark, large_folder):
+    stored = segmentation.stored_customers(order_lines(spark, large_folder))
+    sweep = k_sweep(stored, cap_outliers=False, settings=SearchSettings(starts=1, max_iterations=5))
+    points = sweep.space.points(stored).select(*FEATURES).toArrow().to_pandas().to_numpy()
+    assert (len(points) > 10_000, len(sweep.candidates)) == (True, 9)
+    centres = (np.array(list(candidate.model.centres.values())) for candidate in sweep.candidates)
+    groupings = [brute_force.squared_distances(points, own).argmin(axis=1) for own in centres]
+    exact = brute_force.mean_silhouettes(points, groupings)
+    assert [candidate.silhouette for candidate in sweep.candidates] == pytest.approx(exact, abs=0.005)
+
+
+@pytest.mark.parametrize(
+    ("query", "case"),
+    [(customers.customer_segmentation_job, "raw"), (customers.customer_segmentation_capped_job, "capped")],
+)
+def test_customers_lie_nearest_their_own_cluster(spark, small_folder, query, case):
+    labelled, points = by_customer(query(spark, small_folder)), scaled_points(small_folder, case)
+    distances = brute_force.squared_distances(points.to_numpy(), points.groupby(labelled.cluster).mean().to_numpy())
+    assert (distances.argmin(axis=1) == labelled.cluster).mean() >= 0.99
+    assert labelled.total_sales.corr(points.total_sales) == pytest.approx(1)
 
 
 def test_four_clusters_are_as_tight_as_an_independent_fit(spark, medium_folder):
@@ -129,7 +154,9 @@ def test_new_customers_are_placed_with_what_was_learned_from_the_old(spark, medi
 @pytest.mark.parametrize("case", ["raw", "capped"])
 def test_the_job_writes_tables_that_agree_with_its_clusters(spark, awkward_folder, tmp_path, case):
     source = f"{awkward_folder}/order_lines.parquet"
-    labelled = by_customer(segmentation.run_segmentation(spark, source, str(tmp_path), case == "capped").customers)
+    settings = SearchSettings(exact_silhouette=True)
+    result = segmentation.run_segmentation(spark, source, str(tmp_path), case == "capped", settings)
+    labelled = by_customer(result.customers)
     points = scaled_points(awkward_folder, case)
     returned = labelled[FEATURES]
     standardised = ((returned - returned.mean()) / returned.std(ddof=0)).fillna(0)
@@ -138,7 +165,7 @@ def test_the_job_writes_tables_that_agree_with_its_clusters(spark, awkward_folde
     (metrics,) = read_output(tmp_path, "metrics").itertuples()
     exact = brute_force.silhouettes(points.to_numpy(), labelled.cluster.to_numpy()).mean()
     assert set(labelled.cluster) == set(range(metrics.best_k))
-    assert metrics.best_k_silhouette_score == pytest.approx(exact)
+    assert (metrics.best_k_silhouette_score, metrics.silhouette_method) == (pytest.approx(exact), "all_pairs")
     assert read_output(tmp_path, "evaluation_k").silhouette_score.max() == pytest.approx(exact)
 
     summary = read_output(tmp_path, "cluster_summary").set_index("cluster")

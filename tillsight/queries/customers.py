@@ -53,12 +53,12 @@ def segment_inertia(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly how well the declared segments separate customers. The work is quadratic in their number."""
-    return _segment_silhouette(spark, folder, sample_size=None)
+    return _segment_silhouette(spark, folder, exact=True)
 
 
 def approx_segment_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the same whose work is linear in the number of customers."""
-    return _segment_silhouette(spark, folder, silhouette.SAMPLE_SIZE)
+    return _segment_silhouette(spark, folder, exact=False)
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +135,8 @@ def _capped_points(spark: SparkSession, folder: str) -> DataFrame:
     return CustomerSpace.fit(customers, cap_outliers=True).points(customers)
 
 
-def _segment_silhouette(spark: SparkSession, folder: str, sample_size: int | None) -> DataFrame:
-    scores = silhouette.silhouette_by_group(_capped_points(spark, folder), CUSTOMER_FEATURES, "segment", sample_size)
+def _segment_silhouette(spark: SparkSession, folder: str, exact: bool) -> DataFrame:
+    scores = silhouette.silhouette_by_group(_capped_points(spark, folder), CUSTOMER_FEATURES, "segment", exact)
     return scores.withColumnRenamed("point_count", "customer_count")
 
 
