@@ -29,6 +29,17 @@ def test_only_small_results_stay_in_the_plan(session, row_count, is_written):
     assert (result.count(), bool(result.inputFiles())) == (row_count, is_written)
 
 
+def test_a_large_result_is_computed_only_once(session):
+    computed = session.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    assert compute_once(session.range(20_000).mapInArrow(count, "id long"), "numbers").count() == computed.value
+
+
 def test_a_failing_action_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

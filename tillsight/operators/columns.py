@@ -91,13 +91,15 @@ def per_source(numbers: Sequence[float | None]) -> Column:
     return F.expr(f"array({', '.join(map(double_sql, numbers))})[source]")
 
 
-def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
-    """Compute several rows of whole-table aggregates in one scan, also when the table is empty.
-
-    Each mapping gives one row: the same names, each with an aggregate or a plain value.
-    """
+def summary(rows: Iterable[Mapping[str, object]]) -> Column:
+    """Aggregate: an array of rows. Each mapping gives one: the same names, each with an aggregate or a plain value."""
     records = [record(row) for row in rows]
     if not records:
         raise ValueError("There is no column to summarise")
+    return F.array(*records)
+
+
+def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """Compute the rows of a ``summary`` of the whole table in one scan, also when the table is empty."""
     # The count makes this an aggregation even if all the values are plain.
-    return df.agg(F.array(*records).alias("rows"), F.count("*")).select(F.inline("rows"))
+    return df.agg(summary(rows).alias("rows"), F.count("*")).select(F.inline("rows"))

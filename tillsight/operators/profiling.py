@@ -1,6 +1,6 @@
 """Data quality: missing values, repeated rows and bad dates. Nothing is removed, only counted."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,20 @@ from tillsight.operators.dates import coerce_dates
 
 def column_profile(df: DataFrame) -> DataFrame:
     """List every column with its position, its type and its counts of present and missing values."""
-    row_count = F.count("*")
-    counts = summary_rows(
-        missing_as_null(df),
-        (
-            {
-                "position": position,
-                "column_name": name,
-                "data_type": data_type,
-                "row_count": row_count,
-                "non_null": F.count(column(name)),
-            }
-            for position, (name, data_type) in enumerate(df.dtypes, start=1)
-        ),
-    )
-    return counts.withColumn("null_count", F.col("row_count") - F.col("non_null"))
+    return summary_rows(missing_as_null(df), column_figures(df))
+
+
+def column_figures(df: DataFrame) -> Iterator[dict[str, object]]:
+    """The rows of ``column_profile`` for a ``summary`` of a table without NaN."""
+    for position, (name, data_type) in enumerate(df.dtypes, start=1):
+        yield {
+            "position": position,
+            "column_name": name,
+            "data_type": data_type,
+            "row_count": F.count("*"),
+            "non_null": F.count(column(name)),
+            "null_count": F.count("*") - F.count(column(name)),
+        }
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -88,19 +87,19 @@ def quality_by_stage(df: DataFrame, dates: Sequence[str]) -> DataFrame:
 
 def date_audit(df: DataFrame, dates: Sequence[str]) -> DataFrame:
     """Count the readable and the other values of each date column, and give the period it covers."""
-    return summary_rows(
-        coerce_dates(df, dates),
-        (
-            {
-                "column_name": name,
-                "valid_count": F.count(column(name)),
-                "invalid_count": F.count("*") - F.count(column(name)),
-                "earliest": F.min(column(name)),
-                "latest": F.max(column(name)),
-            }
-            for name in dates
-        ),
-    )
+    return summary_rows(coerce_dates(df, dates), date_figures({name: column(name) for name in dates}))
+
+
+def date_figures(dates: Mapping[str, Column]) -> Iterator[dict[str, object]]:
+    """The rows of ``date_audit`` for a ``summary``, from the parsed dates by name."""
+    for name, date in dates.items():
+        yield {
+            "column_name": name,
+            "valid_count": F.count(date),
+            "invalid_count": F.count("*") - F.count(date),
+            "earliest": F.min(date),
+            "latest": F.max(date),
+        }
 
 
 def agreement_audit(df: DataFrame, derived_by_stored: Mapping[str, str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """Descriptive statistics and the data behind distribution charts. Only finite values take part."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, pairwise, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -15,6 +16,8 @@ from tillsight.operators.columns import summary_rows
 from tillsight.operators.quantiles import QUARTILES, quantiles
 from tillsight.runtime import small_table
 
+GRID_BINS = 20
+
 _HISTOGRAM_SCHEMA = "bin int, lower_edge double, upper_edge double, row_count bigint"
 
 
@@ -23,12 +26,16 @@ def describe(df: DataFrame, names: Sequence[str], rank_error: float = 0.0) -> Da
 
     Quartiles are exact unless ``rank_error`` allows them to be off by that share of the values.
     """
-    quartiles = quantiles(df, names, QUARTILES, rank_error)
+    return summary_rows(df, measure_figures(df, names, rank_error))
 
-    def figures(name: str) -> dict[str, object]:
+
+def measure_figures(df: DataFrame, names: Sequence[str], rank_error: float = 0.0) -> Iterator[dict[str, object]]:
+    """The rows of ``describe`` for a ``summary``. The quartiles take passes of their own, which are made here."""
+    quartiles = quantiles(df, names, QUARTILES, rank_error)
+    for name in names:
         value = finite(name)
         q1, median, q3 = (F.lit(q).cast("double") for q in quartiles.get(name, [None] * 3))
-        return {
+        yield {
             "column_name": name,
             "value_count": F.count(value),
             "mean": F.avg(value),
@@ -40,8 +47,6 @@ def describe(df: DataFrame, names: Sequence[str], rank_error: float = 0.0) -> Da
             "max_value": F.max(value),
         }
 
-    return summary_rows(df, map(figures, names))
-
 
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give the Pearson correlation of every ordered pair of columns, in one scan.
@@ -49,39 +54,79 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     A pair uses the rows where both its values are finite. Its correlation is null if either column is
     constant on them.
     """
-    pairs = list(combinations_with_replacement(names, 2))
     numbers = df.select(*(finite(name).alias(name) for name in names))
-    figures = dict(zip(pairs, numbers.agg(*(_correlation(*pair) for pair in pairs)).first()))
-    rows = ((x, y, *(figures.get((x, y)) or figures[y, x])) for x, y in product(names, names))
-    return small_table(df.sparkSession, rows, "column_x string, column_y string, pair_count bigint, corr double")
+    (figures,) = numbers.agg(correlations([column(name) for name in names])).first()
+    return correlation_table(df.sparkSession, names, figures)
 
 
-def histogram(df: DataFrame, name: str, bins: int) -> DataFrame:
-    """Count values in ``bins`` equal-width bins, empty ones included; no rows without values.
+def correlations(values: Sequence[Column]) -> Column:
+    """Aggregate: for each unordered pair of finite values, the number of rows with both and their correlation."""
+    return F.array(*(_correlation(x, y) for x, y in combinations_with_replacement(values, 2)))
 
-    A bin includes its lower edge, and the last one its upper edge too. Edges are worked out as fractions,
-    so rounding never moves a value that lies exactly on one.
-    """
+
+def correlation_table(spark: SparkSession, names: Sequence[str], figures: Sequence[Sequence]) -> DataFrame:
+    """``correlation_matrix`` from the result of ``correlations``."""
+    by_pair = dict(zip(combinations_with_replacement(names, 2), figures))
+    rows = ((x, y, *(by_pair.get((x, y)) or by_pair[y, x])) for x, y in product(names, names))
+    return small_table(spark, rows, "column_x string, column_y string, pair_count bigint, corr double")
+
+
+@dataclass(frozen=True)
+class Axis:
+    """Equal-width bins, counted from 1, between the extremes of a column. Without values there are no edges."""
+
+    edges: Sequence[Fraction]
+
+    @classmethod
+    def between(cls, low: float | None, high: float | None, bins: int) -> "Axis":
+        """Equal extremes are moved apart by one."""
+        if low is None:
+            return cls([])
+        margin = Fraction(1, 2) if low == high else 0
+        low, high = Fraction(low) - margin, Fraction(high) + margin
+        return cls([low + (high - low) * step / bins for step in range(bins + 1)])
+
+    def exact_bin(self, value: Column, whole: bool) -> Column:
+        """The bin by comparison with the edges as fractions, so rounding never moves a value that lies on one."""
+        starts = [math.ceil(edge) if whole else _double_at_least(edge) for edge in self.edges[:-1]]
+        numbers = (F.when(value >= start, number) for number, start in reversed(list(enumerate(starts, start=1))))
+        return F.coalesce(*numbers, F.lit(None).cast("int"))
+
+    def grid_bin(self, value: Column) -> Column:
+        """The bin by arithmetic in doubles."""
+        low, *inner, high = map(float, self.edges or (0, 1))
+        return clip(F.floor((value - low) / (high - low) * (len(inner) + 1)) + 1, 1, len(inner) + 1).cast("int")
+
+    def histogram(self, spark: SparkSession, counts: Mapping[int, int]) -> DataFrame:
+        """Every bin with its edges and its count."""
+        spans = enumerate(pairwise(map(float, self.edges)), start=1)
+        return small_table(spark, ((n, *span, counts.get(n, 0)) for n, span in spans), _HISTOGRAM_SCHEMA)
+
+
+def extremes(value: Column) -> Column:
+    """Aggregate: the least and the greatest value."""
+    return F.array(F.min(value), F.max(value))
+
+
+def countable(df: DataFrame, name: str) -> tuple[Column, bool]:
+    """The values of a column for a histogram, and whether they are whole numbers."""
     whole = isinstance(df.schema[name].dataType, IntegralType)
-    values = df.select((column(name) if whole else finite(name)).alias("value")).dropna()
-    ranges = _axis_ranges(values, ["value"])
-    if not ranges:
-        return small_table(df.sparkSession, [], _HISTOGRAM_SCHEMA)
-    low, high = ranges["value"]
-    edges = [low + (high - low) * step / bins for step in range(bins + 1)]
+    return column(name) if whole else finite(name), whole
+
 
-    value = F.col("value")
-    starts = [math.ceil(edge) if whole else _double_at_least(edge) for edge in edges[:-1]]
-    number = F.when(value >= starts[-1], bins)
-    for index in reversed(range(bins - 1)):
-        number = number.when(value >= starts[index], index + 1)
-    counts = dict(values.groupBy(number).count().collect())
+def histogram(df: DataFrame, name: str, bins: int) -> DataFrame:
+    """Count values in ``bins`` equal-width bins, empty ones included; no rows without values.
 
-    rows = [(n, float(edges[n - 1]), float(edges[n]), counts.get(n, 0)) for n in range(1, bins + 1)]
-    return small_table(df.sparkSession, rows, _HISTOGRAM_SCHEMA)
+    A bin includes its lower edge, and the last one its upper edge too.
+    """
+    value, whole = countable(df, name)
+    values = df.select(value.alias("value")).dropna()
+    axis = Axis.between(*values.agg(extremes(F.col("value"))).first()[0], bins)
+    counts = values.groupBy(axis.exact_bin(F.col("value"), whole)).count()
+    return axis.histogram(df.sparkSession, dict(counts.collect()))
 
 
-def scatter_density(df: DataFrame, axes: Mapping[str, str], bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
+def scatter_density(df: DataFrame, axes: Mapping[str, str], bins: int = GRID_BINS, by: Sequence[str] = ()) -> DataFrame:
     """Count rows on a grid, which stays small where one point per row would not.
 
     ``axes`` maps each output column to the column it bins, from 1 to ``bins``. Groups in ``by`` share one
@@ -89,20 +134,13 @@ def scatter_density(df: DataFrame, axes: Mapping[str, str], bins: int = 20, by:
     """
     points = df.select(*map(column, by), *(finite(name).alias(axis) for axis, name in axes.items()))
     points = points.where(all_present(axes))
-    ranges = _axis_ranges(points, list(axes))
-
-    def cell(axis: str) -> Column:
-        low, high = map(float, ranges.get(axis, (0, 1)))
-        number = F.floor((column(axis) - low) / (high - low) * bins) + 1
-        return F.least(number, F.lit(bins)).cast("int").alias(axis)
+    ranges = points.agg(*(extremes(column(axis)) for axis in axes)).first()
+    cells = (Axis.between(*ends, bins).grid_bin(column(axis)).alias(axis) for axis, ends in zip(axes, ranges))
+    return points.groupBy(*map(column, by), *cells).agg(F.count("*").alias("row_count"))
 
-    return points.groupBy(*map(column, by), *map(cell, axes)).agg(F.count("*").alias("row_count"))
 
-
-def _correlation(first: str, second: str) -> Column:
-    """Aggregate: the number of rows with both values, and their correlation."""
-    x, y = column(first), column(second)
-    if first == second:
+def _correlation(x: Column, y: Column) -> Column:
+    if x is y:
         return F.struct(F.count(x), F.when(varies(x), 1.0))
     x, y = F.when(F.isnotnull(y), x), F.when(F.isnotnull(x), y)
     # Under ANSI mode, Spark's corr raises on a constant column.
@@ -110,17 +148,6 @@ def _correlation(first: str, second: str) -> Column:
     return F.struct(F.count(x), clip(pearson, -1.0, 1.0))
 
 
-def _axis_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[Fraction, Fraction]]:
-    """The extremes of each column that has values, moved apart by one if they are equal."""
-    extremes = df.agg(*(F.array(F.min(column(name)), F.max(column(name))) for name in names)).first()
-    ranges = {}
-    for name, (low, high) in zip(names, extremes):
-        if low is not None:
-            margin = Fraction(1, 2) if low == high else 0
-            ranges[name] = (Fraction(low) - margin, Fraction(high) + margin)
-    return ranges
-
-
 def _double_at_least(edge: Fraction) -> float:
     nearest = float(edge)
     return nearest if nearest >= edge else math.nextafter(nearest, math.inf)

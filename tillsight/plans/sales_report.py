@@ -4,17 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import profiling, statistics
-from tillsight.operators.columns import require_columns, stack
+from tillsight.operators import profiling
+from tillsight.operators.columns import stack
 from tillsight.operators.dates import coerce_dates
 from tillsight.operators.ranking import preview
-from tillsight.plans.job_io import Source, Tables, load_lines, write_tables
-from tillsight.reports import measures, summaries
+from tillsight.plans.ingest import ingest_csv
+from tillsight.plans.job_io import Source, load_lines, write_tables
+from tillsight.reports import summaries
 from tillsight.reports.digest import DIGEST_MEASURES, NAME_SECTIONS, SECTIONS, digest
+from tillsight.reports.profile import profile_tables
 from tillsight.reports.rankings import TOP_LISTS, headlines, listed_members, top_list
-from tillsight.reports.totals import Rollup, add_distinct_counts, sums_by_groupings
-from tillsight.runtime import compute_once, run_concurrently
+from tillsight.reports.totals import Rollup, add_distinct_counts, customer_and_product_totals, sums_by_groupings
+from tillsight.runtime import compute_once, materialize, run_concurrently
 from tillsight.schema import DATE_COLUMNS, LINE_COLUMNS
+from tillsight.sources import files
 
 REQUIRED_COLUMNS = tuple(name for name in LINE_COLUMNS if name not in ("row_id", "postal_code"))
 PREVIEW_LINES = 5
@@ -51,24 +54,29 @@ def run_sales_report(spark: SparkSession, source: Source, output: str) -> DataFr
 
     Raises ``ValueError`` naming all required columns that are absent. See ``load_lines`` for ``source``.
     """
-    lines = require_columns(load_lines(spark, source, output), REQUIRED_COLUMNS)
-    result, _ = run_concurrently(
-        spark, [partial(_write_totals, lines, output), partial(write_tables, spark, output, _profile_tables(lines))]
-    )
+    lines = load_lines(spark, source, output, REQUIRED_COLUMNS)
+    sections = (_write_totals, _write_profile, _write_quality)
+    result, *_ = run_concurrently(spark, [partial(write, lines, output) for write in sections])
     return result
 
 
-def _profile_tables(lines: DataFrame) -> Tables:
-    return {
+def run_export_report(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
+    """The report of whatever ``ingest_csv`` accepts. Columns that the exports lack are null instead of an error."""
+    lines = ingest_csv(spark, csv_folder, files.join(output, "ingested")).lines().drop("file_id")
+    return run_sales_report(spark, lines, output)
+
+
+def _write_quality(lines: DataFrame, output: str) -> None:
+    tables = {
         "quality_summary": partial(profiling.quality_by_stage, lines, DATE_COLUMNS),
-        "describe_measures": partial(measures.describe_measures, lines),
         "preview": lambda: coerce_dates(preview(lines, PREVIEW_LINES, lines.columns[:1]), DATE_COLUMNS),
-        "column_profile": partial(profiling.column_profile, lines),
-        "date_audit": partial(profiling.date_audit, lines, DATE_COLUMNS),
-        "correlation_matrix": partial(statistics.correlation_matrix, lines, measures.CORRELATED_MEASURES),
-        "shipping_days_histogram": partial(measures.shipping_days_histogram, lines),
-        "discount_profit_density": partial(measures.discount_profit_density, lines),
     }
+    write_tables(lines.sparkSession, output, tables)
+
+
+def _write_profile(lines: DataFrame, output: str) -> None:
+    tables = profile_tables(lines)
+    write_tables(lines.sparkSession, output, {name: partial(tables.get, name) for name in tables})
 
 
 def _write_totals(lines: DataFrame, output: str) -> DataFrame:
@@ -88,6 +96,8 @@ def _rollup(lines: DataFrame) -> Rollup:
 
     Of the many product and customer names it holds only those on a top list.
     """
-    sums = [sums_by_groupings(lines, _GROUPINGS), *(listed_members(lines, name) for name in NAME_SECTIONS)]
+    named = materialize(customer_and_product_totals(lines), "named")
+    sums = [sums_by_groupings(lines, _GROUPINGS), *(listed_members(named, name) for name in NAME_SECTIONS)]
     groupings = _GROUPINGS | {(name,): DIGEST_MEASURES for name in NAME_SECTIONS}
-    return add_distinct_counts(compute_once(stack(sums), "sums"), lines, groupings)
+    sources = {"customers": named, "products": named}
+    return add_distinct_counts(compute_once(stack(sums), "sums"), lines, groupings, sources)

@@ -38,7 +38,7 @@ def capping_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_capping_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fences from quartiles that may be off by a thousandth of the values, with exact outlier counts."""
-    features = _features(spark, folder)
+    features = _features(spark, folder).numbers().stored()
     report = features.fit_fences(rank_error=0.0009).report(features.table, count_values=True)
     outlier_count = F.col("outliers_before").alias("outliers")
     return report.select("column_name", "value_count", "q1", "q3", "lower_bound", "upper_bound", outlier_count)
@@ -46,8 +46,8 @@ def approx_capping_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_line_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its numeric features and profit clipped to their fences."""
-    features = _features(spark, folder)
-    return features.fit_fences().cap(features.table.drop(*features.categorical))
+    features = _features(spark, folder).numbers().stored()
+    return features.fit_fences().cap(features.table)
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def exact_size_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The features of the lines that have a profit, with gaps filled from the Train lines."""
-    features = _features(spark, folder)
+    features = _features(spark, folder).stored()
     filled = _fills(features).apply(features.split())
     return filled.select("row_id", "dataset", *features.numeric, *features.categorical)
 
@@ -80,7 +80,7 @@ def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The non-zero cells of the filled and one-hot encoded matrix that the models learn from."""
-    features = _features(spark, folder)
+    features = _features(spark, folder).stored()
     return encoding.feature_cells(features.split(), features.train(), _fills(features), keep=["row_id", "dataset"])
 
 

@@ -114,11 +114,24 @@ def sums_by_groupings(lines: DataFrame, groupings: Groupings) -> DataFrame:
     return add_up(_copy_per_grouping(finest, list(groupings), additive), ["grouping", *keys], additive)
 
 
-def add_distinct_counts(sums: DataFrame, lines: DataFrame, groupings: Groupings) -> Rollup:
-    """Complete computed rows of ``sums_by_groupings`` with the distinct counts that their groupings ask for."""
+def customer_and_product_totals(lines: DataFrame) -> DataFrame:
+    """Lines, sales and profit per product, and per customer in each region, from one scan. Other keys are null."""
+    products, customers = ["product_id", "product_name"], ["customer_id", "customer_name", "segment", "region"]
+    grouped = lines.groupingSets([products, customers], *products, *customers)
+    return grouped.agg(F.count("*").alias("line_count"), summed("sales"), summed("profit"))
+
+
+def add_distinct_counts(
+    sums: DataFrame, lines: DataFrame, groupings: Groupings, sources: Mapping[str, DataFrame] | None = None
+) -> Rollup:
+    """Complete computed rows of ``sums_by_groupings`` with the distinct counts that their groupings ask for.
+
+    ``sources`` may name, for a count, a smaller table than the lines that has the same combinations of keys.
+    """
+    sources = dict.fromkeys(DISTINCT_COUNTS, lines) | dict(sources or {})
     keys, measures = _unique(groupings), _unique([["line_count"], *groupings.values()])
     counting = [
-        partial(_distinct_count, sums, lines, name, [grouping for grouping in groupings if name in groupings[grouping]])
+        partial(_distinct_count, sums, sources[name], name, [each for each in groupings if name in groupings[each]])
         for name in measures
         if name in DISTINCT_COUNTS
     ]

@@ -62,9 +62,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 def compute_once(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, for a result that is usually small. If it is, it becomes a ``small_table``."""
-    head = df.limit(_SMALL_ROWS + 1).toArrow()
+    stored = materialize(df, purpose)
+    head = stored.limit(_SMALL_ROWS + 1).toArrow()
     if head.num_rows > _SMALL_ROWS or head.nbytes > _SMALL_BYTES:
-        return materialize(df, purpose)
+        return stored
     return df.sparkSession.createDataFrame(head, df.schema).coalesce(1)
 
 
