@@ -12,8 +12,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.models.ensembles import ALGORITHMS
-from tillsight.plans import cleaning, ingest, refresh, regression, sales_report, segmentation, study
+from tillsight.models.ensembles import ALGORITHMS, BOOSTING, Algorithm
+from tillsight.operators.encoding import MAX_CATEGORIES
+from tillsight.plans import cleaning, ingest, model_studies, refresh, regression, sales_report, segmentation, study
 from tillsight.plans.job_io import load_lines, write_tables
 from tillsight.schema import FEED_SCHEMA, LINE_SCHEMA
 from tillsight.segments.profiles import order_tiers
@@ -33,8 +34,9 @@ _OPTIONS = {
     "--target": {"default": "profit", "help": "the column to predict (default: profit)"},
     "--exclude": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns that are not features"},
     "--cap-outliers": {"action": "store_true", "help": "clip values to 1.5 interquartile ranges first"},
+    "--max-categories": {"type": int, "default": MAX_CATEGORIES, "help": "fail above this many (default: %(default)s)"},
     "--clusters": {"nargs": "+", "type": int, "metavar": "K", "help": "the numbers to try (default: 2 to 10)"},
-    "--exact-silhouette": {"action": "store_true", "help": "score all customers; the work is quadratic"},
+    "--exact-silhouette": {"action": "store_true", "help": "compare all pairs of customers; the work is quadratic"},
     "--tiers": {"type": int, "default": 4, "help": "start from customers with 1, 2, ... TIERS or more orders"},
     "--save-model": {"metavar": "FOLDER", "help": "also save the fitted model here"},
     "--model": {"required": True, "metavar": "FOLDER", "help": "a saved model"},
@@ -43,6 +45,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "the most input files in a batch (default: 1000)"},
 }
+_FEATURE_OPTIONS = ("--target", "--exclude", "--cap-outliers", "--max-categories")
 _SEARCH_OPTIONS = ("--clusters", "--exact-silhouette")
 _STREAM_OPTIONS = ("--interval", "--files-per-batch")
 
@@ -96,12 +99,11 @@ def _outliers(spark: SparkSession, args: Arguments) -> None:
     regression.run_capping_report(spark, args.input, args.output, args.target)
 
 
-@_command("model", "--algorithm", "--trees", "--target", "--exclude", "--cap-outliers", "--save-model")
+@_command("model", "--algorithm", "--trees", *_FEATURE_OPTIONS, "--save-model")
 def _model(spark: SparkSession, args: Arguments) -> None:
     """Fit a model of line profit or sales, and write its predictions, importances and metrics."""
-    algorithm = _ALGORITHMS[args.algorithm]
-    algorithm = replace(algorithm, trees=args.trees or algorithm.trees)
-    options = {"cap_outliers": args.cap_outliers, "target": args.target, "exclude": args.exclude}
+    algorithm = _sized(_ALGORITHMS[args.algorithm], args)
+    options = {name: getattr(args, name) for name in ("cap_outliers", "target", "exclude", "max_categories")}
     run = regression.run_regression(spark, args.input, args.output, algorithm, **options)
     if args.save_model:
         run.model.save(spark, args.save_model)
@@ -110,8 +112,31 @@ def _model(spark: SparkSession, args: Arguments) -> None:
 @_command("compare", "--trees")
 def _compare(spark: SparkSession, args: Arguments) -> None:
     """Compare the three profit models, without and with capping, with each other and with a baseline."""
-    algorithms = [replace(algorithm, trees=args.trees or algorithm.trees) for algorithm in ALGORITHMS]
-    regression.run_comparison(spark, args.input, args.output, algorithms)
+    regression.run_comparison(spark, args.input, args.output, [_sized(algorithm, args) for algorithm in ALGORITHMS])
+
+
+@_command("cross-validate", "--trees")
+def _cross_validate(spark: SparkSession, args: Arguments) -> None:
+    """Measure the boosted profit model's error in five folds, without and with capping."""
+    model_studies.run_cross_validation(spark, args.input, args.output, _sized(BOOSTING, args))
+
+
+@_command("scenarios", "--trees")
+def _scenarios(spark: SparkSession, args: Arguments) -> None:
+    """Estimate what each sub-category would earn if its lines were sold at other discounts."""
+    model_studies.run_discount_scenarios(spark, args.input, args.output, _sized(BOOSTING, args))
+
+
+@_command("features", "--trees")
+def _features(spark: SparkSession, args: Arguments) -> None:
+    """Fit the boosted profit model, and list each feature's training and test mean beside its importance."""
+    model_studies.run_feature_report(spark, args.input, args.output, _sized(BOOSTING, args))
+
+
+@_command("trees", "--trees")
+def _trees(spark: SparkSession, args: Arguments) -> None:
+    """Export every tree of the three profit models as a table of rules."""
+    model_studies.export_trees(spark, args.input, args.output, [_sized(algorithm, args) for algorithm in ALGORITHMS])
 
 
 @_command("score", "--model")
@@ -241,6 +266,9 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     return watch_parquet(spark, args.input, FEED_SCHEMA, args.files_per_batch)
 
 
+def _sized(algorithm: Algorithm, args: Arguments) -> Algorithm:
+    return replace(algorithm, trees=args.trees or algorithm.trees)
+
+
 def _search(args: Arguments) -> SearchSettings:
-    settings = replace(DEFAULT_SEARCH, ks=args.clusters or DEFAULT_SEARCH.ks)
-    return replace(settings, silhouette_sample=None) if args.exact_silhouette else settings
+    return replace(DEFAULT_SEARCH, ks=args.clusters or DEFAULT_SEARCH.ks, exact_silhouette=args.exact_silhouette)

@@ -12,6 +12,7 @@ from tillsight.runtime import materialize
 
 TRAIN, TEST = "Train", "Test"
 TEST_FRACTION = 0.2
+FOLDS = 5
 SEED = 42
 
 _COPIES_PER_CHUNK = 100_000
@@ -26,8 +27,13 @@ def train_test_split(
     never move old ones, and any SQL engine can repeat the split. A null key is ``Train``.
     """
     _check_fraction(test_fraction)
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))
-    return df.withColumn("dataset", _side(digest < f"{int(test_fraction * 16**8):08x}"))
+    return df.withColumn("dataset", _side(_draws_below(test_fraction, key, seed)))
+
+
+def fold_number(folds: int = FOLDS, key: str = "row_id", seed: int = SEED) -> Column:
+    """A row's fold, counted from 1, by the same draw as its side. A null key is in the last fold."""
+    earlier = (F.when(_draws_below(fold / folds, key, seed), fold) for fold in range(1, folds))
+    return F.coalesce(*earlier, F.lit(folds))
 
 
 def rows_of(split: DataFrame, dataset: str) -> DataFrame:
@@ -72,6 +78,10 @@ def _number_copies(df: DataFrame) -> DataFrame:
     return spread.withColumn("_copy", F.explode(numbers)).drop("_copies", "_first")
 
 
+def _draws_below(share: float, key: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string"))) < f"{int(share * 16**8):08x}"
+
+
 def _side(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.models import evaluation
 from tillsight.models.baseline import discount_baseline
-from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING, Algorithm
+from tillsight.models.ensembles import ALGORITHMS, BOOSTING, FOREST, STOCHASTIC_BOOSTING, Algorithm
 from tillsight.models.features import LineFeatures, select_features
 from tillsight.models.line_model import LineModel
 from tillsight.operators.changes import latest_versions
 from tillsight.operators.columns import stack
 from tillsight.operators.splitting import TEST, rows_of
-from tillsight.plans import regression
+from tillsight.plans import model_studies, regression
+from tillsight.queries.loading import landed_exports
 from tillsight.runtime import scratch_folder
 from tillsight.sources.tables import order_feed, order_lines, outlet_lines
 
@@ -57,14 +58,14 @@ def outlet_profit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The encoded features, ranked by how much each of the three profit models relies on them."""
-    models = regression.fit_models(_features(spark, folder), capping=[False])
+    models = regression.fit_models(_features(spark, folder), ALGORITHMS, capping=[False])
     return stack(model.feature_importance(spark) for model in models)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Train and Test metrics of the three profit models, without and with capping."""
     features = _features(spark, folder)
-    return regression.compare_models(features, regression.fit_models(features))
+    return regression.compare_models(features, regression.fit_models(features, ALGORITHMS))
 
 
 def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +74,29 @@ def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     return LineModel.fit(features, BOOSTING).learning_curve(features)
 
 
+def profit_job_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosting job on the delivered exports, extra columns included: each feature's means and importance."""
+    exports = landed_exports(spark, folder)
+    return model_studies.run_feature_report(spark, exports, scratch_folder(spark, "model"), BOOSTING)
+
+
+def profit_cross_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted model's error in each of five folds, without and with capping, against the true profit."""
+    lines = order_lines(spark, folder)
+    return model_studies.run_cross_validation(spark, lines, scratch_folder(spark, "folds"), BOOSTING)
+
+
+def discount_scenarios_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the boosted model expects each sub-category to earn at discounts from 0% to 80%."""
+    lines = order_lines(spark, folder)
+    return model_studies.run_discount_scenarios(spark, lines, scratch_folder(spark, "scenarios"), BOOSTING)
+
+
+def profit_model_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of every tree of the three profit models."""
+    return model_studies.export_trees(spark, order_lines(spark, folder), scratch_folder(spark, "trees"), ALGORITHMS)
+
+
 def saved_boosting_model(spark: SparkSession, folder: str) -> str:
     """Fit the boosted profit model, save it to a scratch folder and return that folder."""
     model_folder = scratch_folder(spark, "model")
