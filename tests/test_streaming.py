@@ -35,8 +35,8 @@ def stop_after(patch, owner: type, method: str, calls: int = 1) -> None:
     """Let the job die once ``method`` has done its work, before Spark records the batch as finished."""
     original, remaining = getattr(owner, method), iter(range(calls - 1))
 
-    def work_then_stop(*arguments):
-        original(*arguments)
+    def work_then_stop(*arguments, **options):
+        original(*arguments, **options)
         if next(remaining, None) is None:
             raise InterruptedError
 
