@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import WORD, kept_words, sha256
 from tests.llm.support import documents, prose, read_texts
 from tests.support import assert_same_rows, rows
-from tillsight.llm import factoring, queries
+from tillsight.llm import block_index, factoring, queries
 from tillsight.llm.substrings import remove_repeated_passages
 
 texts_of_few_words = st.lists(st.sampled_from("ab"), max_size=25).map(" ".join)
@@ -24,7 +24,9 @@ def test_counts_and_digests_of_the_kept_words(spark, awkward_corpus):
     assert_same_rows(queries.repeated_passages(spark, awkward_corpus), expected)
 
 
-def test_repeats_across_many_blocks_buckets_and_sources(spark):
+def test_repeats_across_many_blocks_buckets_and_sources(spark, monkeypatch):
+    monkeypatch.setattr(block_index, "_SAMPLE", 0.5)
+    monkeypatch.setattr(block_index, "_MAX_CROWDED", 5)
     draw = random.Random(0)
     keys = draw.sample(range(-(2**40), 2**40), 90)
     texts = {key: " ".join(draw.choices("abc", k=draw.randrange(60))) for key in keys}

@@ -1,8 +1,11 @@
 """The index that tells each document which earlier reference blocks it shares a run of words with.
 
 A window is a run of words, and a block holds the windows that start in one stretch of a document. Every window of
-the corpus is indexed by its hash. A repeated window is settled inside its batch where possible, so a passage that
-most documents hold is shuffled once per batch and overloads no bucket.
+the corpus is indexed by its hash, in the bucket of its anchor: the smallest hash among its runs of half the length.
+Equal windows have equal anchors and neighbouring ones often do, so a repeated passage is reported by few buckets.
+
+Two things keep buckets even. A repeated window is settled inside its batch where possible, so a passage that most
+documents hold is shuffled once per batch. And windows around a very common phrase go by their own hash instead.
 """
 
 import math
@@ -20,7 +23,9 @@ from tillsight.runtime import checkpoint
 TEXT_BYTES_PER_BUCKET = 12 * 2**20
 
 _TEXT_BYTES_AT_ONCE = 6 * 2**20
-# The top bits of a hash choose its bucket, so only the lower ones travel.
+# An anchor is crowded if its windows would fill about a tenth of a bucket.
+_BYTES_PER_CROWDED_WINDOW, _SAMPLE, _MAX_CROWDED = 64, 0.002, 100_000
+# Only the windows of one bucket need telling apart, and 48 bits do that however large the corpus is.
 _LOWER_BITS = np.dtype([("low", "<u4"), ("middle", "<u2")])
 _SOURCE = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("block", "<i4")])
 
@@ -33,12 +38,15 @@ def source_blocks(texts: DataFrame, width: int, block_windows: int, bucket_bytes
     """
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / bucket_bytes))
+    crowded = _crowded_anchors(texts, width, bucket_bytes // _BYTES_PER_CROWDED_WINDOW)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            hashes, doc_ids, blocks = _windows(batch, width, block_windows)
+            hashes, anchors, doc_ids, positions = _windows(batch, width)
             if len(hashes):
-                yield _postings(hashes, doc_ids, blocks, buckets)
+                routes = np.where(np.isin(anchors, crowded), hashes >> 32, anchors.astype(np.uint32))
+                bucket = (routes * buckets >> 32).astype(np.min_scalar_type(buckets))
+                yield _postings(hashes, doc_ids, (positions // block_windows).astype(np.int32), bucket)
 
     postings = texts.mapInArrow(post, "bucket long, hashes binary, doc_ids binary, blocks binary, settled binary")
     found = postings.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, source_id long, block int").distinct()
@@ -48,22 +56,38 @@ def source_blocks(texts: DataFrame, width: int, block_windows: int, bucket_bytes
     return sources
 
 
-def _windows(batch: pa.RecordBatch, width: int, block_windows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """The hash, anchor, document and position of every window."""
     words = [word_hashes(content.split()) for content in batch["text"].to_pylist()]
-    word_counts = np.array([len(own) for own in words])
+    word_counts, joined, half = np.array([len(own) for own in words]), np.concatenate(words), (width + 1) // 2
     counts = np.maximum(word_counts - width + 1, 0)
-    hashes = window_hashes(np.concatenate(words), width)[ranges(offsets(word_counts)[:-1], counts)]
-    blocks = ranges(np.zeros_like(counts), counts) // block_windows
-    return hashes, np.repeat(batch["doc_id"].to_numpy(), counts), blocks.astype(np.int32)
+    starts = ranges(offsets(word_counts)[:-1], counts)
+    anchors = over_windows(window_hashes(joined, half), width - half + 1, np.minimum)
+    doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+    return window_hashes(joined, width)[starts], anchors[starts], doc_ids, ranges(np.zeros_like(counts), counts)
+
+
+def _crowded_anchors(texts: DataFrame, width: int, min_windows: int) -> np.ndarray:
+    """The anchors that seem to have ``min_windows`` different windows. The sample affects balance, never results."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+            hashes, anchors, *_ = _windows(batch, width)
+            distinct, windows = np.unique(anchors[np.unique(hashes, return_index=True)[1]], return_counts=True)
+            yield pa.record_batch({"anchor": distinct.view(np.int64), "windows": windows})
+
+    counted = texts.sample(_SAMPLE, seed=0).mapInArrow(count, "anchor long, windows long")
+    totals = counted.groupBy("anchor").agg(F.sum("windows").alias("windows"))
+    most = totals.where(F.col("windows") >= _SAMPLE * min_windows).orderBy(F.desc("windows")).limit(_MAX_CROWDED)
+    return most.toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
-def _postings(hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _postings(hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with the earliest copy of each window. The sources found so far ride along."""
     earliest, settled = _settle(hashes, doc_ids, blocks)
     earliest.sort()
-    bucket = ((hashes[earliest] >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    order = bucket.argsort(kind="stable")
-    earliest, bucket = earliest[order], bucket[order]
+    earliest = earliest[bucket[earliest].argsort(kind="stable")]
+    bucket = bucket[earliest]
     starts = run_starts(bucket)
     bounds = np.append(starts, len(bucket))
 

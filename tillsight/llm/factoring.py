@@ -1,7 +1,7 @@
 """Relative Lempel-Ziv parsing of one document against reference blocks, word by word."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -19,14 +19,23 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``width`` words, built by doubling shorter runs."""
+    """A 64-bit hash of every run of ``width`` words."""
+
+    def chain_up(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = left * _MIXER
+        return (mixed ^ (mixed >> 29)) * _MIXER + right
+
+    return over_windows(hashes, width, chain_up)
+
+
+def over_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One value per run of ``width`` values, by combining those of two shorter runs, which may overlap."""
     covered = 1
     while covered < width:
         shift = min(covered, width - covered)
-        left = hashes[:-shift] * _MIXER
-        hashes = (left ^ (left >> np.uint64(29))) * _MIXER + hashes[shift:]
+        values = combine(values[:-shift], values[shift:])
         covered += shift
-    return hashes
+    return values
 
 
 def long_factors(words: list[bytes], blocks: Sequence[bytes], min_words: int) -> Iterator[Span]:
