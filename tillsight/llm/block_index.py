@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import binary_array, binary_values, bounded, offsets, ranges, run_starts
-from tillsight.llm.factoring import window_hashes, word_hashes
+from tillsight.llm.factoring import over_windows, window_hashes, word_hashes
 from tillsight.runtime import checkpoint
 
 TEXT_BYTES_PER_BUCKET = 12 * 2**20
