@@ -2,9 +2,11 @@
 
 The log-odds of a row are an intercept plus one table entry per feature and per chosen pair of features.
 The tables are learned by cyclic boosting: each in turn gets a small step from a shallow tree on its own bins.
+Single features are boosted in random halves whose tables are averaged. Otherwise one feature that happens to go
+with all poor examples would take the credit, and rare but decisive signs would stay unlearned.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -12,16 +14,19 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """``min_gain`` is the chi-square-like gain that a split needs; it keeps the tables from learning label noise."""
+    """The chi-square-like gains that a tree needs keep the tables from learning label noise."""
 
     rounds: int = 150
     pair_rounds: int = 40
     pairs: int = 6
+    halvings: int = 3
     learning_rate: float = 0.05
     bins: int = 64
     pair_bins: int = 16
-    l2: float = 1.0
-    min_gain: float = 6.0
+    l2: float = 0.2
+    min_gain: float = 4.0
+    min_pair_gain: float = 20.0
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -44,10 +49,10 @@ class AdditiveModel:
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of features."""
-        log_odds = np.full(len(rows), self.intercept)
-        for term in self.terms:
-            log_odds += term.table.ravel()[term.cells(rows)]
-        return _sigmoid(log_odds)
+        return _sigmoid(self.log_odds(rows))
+
+    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+        return sum((term.table.ravel()[term.cells(rows)] for term in self.terms), np.full(len(rows), self.intercept))
 
 
 def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -> AdditiveModel:
@@ -55,16 +60,21 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting
     intercept = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     if not len(rows):
         return AdditiveModel(intercept)
-    log_odds = np.full(len(rows), intercept)
 
-    singles = _empty_terms(rows, 1, settings.bins)
-    _boost(singles, rows, labels, log_odds, settings.rounds, settings)
+    singles, random = _empty_terms(rows, 1, settings.bins), np.random.default_rng(settings.seed)
+    for _ in range(settings.halvings):
+        for half in np.array_split(random.permutation(len(singles)), 2):
+            fresh = [replace(singles[index], table=np.zeros_like(singles[index].table)) for index in half]
+            _boost(fresh, rows, labels, np.full(len(rows), intercept), settings.rounds, settings)
+            for index, term in zip(half, fresh):
+                singles[index].table[...] += term.table / (2 * settings.halvings)
 
+    log_odds = AdditiveModel(intercept, tuple(singles)).log_odds(rows)
     slopes = _slopes(labels, log_odds)
     pairs = _empty_terms(rows, 2, settings.pair_bins)
     pairs.sort(key=lambda term: -_quadrants(_sums(term, term.cells(rows), slopes), settings)[0])
     pairs = pairs[: settings.pairs]
-    _boost(pairs, rows, labels, log_odds, settings.pair_rounds, settings)
+    _boost(pairs, rows, labels, log_odds, settings.pair_rounds, replace(settings, min_gain=settings.min_pair_gain))
     return AdditiveModel(intercept, (*singles, *pairs))
 
 
