@@ -11,6 +11,7 @@ from tillsight.llm.license_scan import find_licenses
 from tillsight.llm.main_text import extract_main_text
 from tillsight.llm.markov import fit_randomness_model, labelled_samples
 from tillsight.llm.neighbours import VectorIndex
+from tillsight.llm.packing import pack_pieces
 from tillsight.llm.quality import THRESHOLD, is_held_out
 from tillsight.llm.secret_scan import RANDOM_KIND, RULES, scan_secrets
 from tillsight.llm.simhash import simhash_groups
@@ -28,8 +29,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1,024 tokens."""
-    return stages.pack_documents(spark, tables.documents(spark, folder), folder)
+    """The place of every piece of every document in sequences of 1,024 tokens, with a checksum of its ids."""
+    return pack_pieces(stages.document_pieces(tables.documents(spark, folder)).drop("ids"), stages.SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,13 +59,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return _recounted(redact_secrets(docs, fit_randomness_model(labelled_samples(docs))))
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every row in sequences of 1,024 tokens, with a checksum of its ids.
-
-    A null or empty text is one end-of-document token.
-    """
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token pieces of every row, each with a checksum of its ids. A null or empty text is one end token."""
     pieces = token_pieces(docs, tables.tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every piece of every row with its place in sequences of 1,024 tokens, ready for ``assemble_sequences``."""
+    packed = pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
