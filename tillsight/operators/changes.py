@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import Lookup
 from tillsight.schema import VERSION_COLUMNS
 
 
@@ -25,5 +26,6 @@ def winning_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
         return latest
     version = F.struct(*VERSION_COLUMNS)
     known = stored.where(F.col("changed_at").isNotNull()).select("row_id", version.alias("_stored"))
+    rivals = Lookup(feed.select("row_id").distinct(), ["row_id"]).matching(known)
     is_late = F.coalesce(version < F.col("_stored"), F.lit(False))
-    return latest.join(known, "row_id", "left").where(~is_late).select(*feed.columns)
+    return latest.join(rivals, "row_id", "left").where(~is_late).select(*feed.columns)
