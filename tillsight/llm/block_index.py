@@ -20,9 +20,9 @@ from tillsight.llm.batches import binary_array, binary_values, bounded, offsets,
 from tillsight.llm.factoring import over_windows, window_hashes, word_hashes
 from tillsight.runtime import checkpoint
 
-TEXT_BYTES_PER_BUCKET = 12 * 2**20
+TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 # An anchor is crowded if its windows would fill about a tenth of a bucket.
 _BYTES_PER_CROWDED_WINDOW, _SAMPLE, _MAX_CROWDED = 64, 0.002, 100_000
 # Only the windows of one bucket need telling apart, and 48 bits do that however large the corpus is.
