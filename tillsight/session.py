@@ -1,5 +1,6 @@
 """The Spark session of the command line. Library functions work with any session."""
 
+import socket
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,9 +14,13 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Over loopback TCP, every Python task waits for delayed acknowledgements, which triples the time of a small pass.
+# Clusters are left alone, as their temporary folders can be too long for a socket path.
+_ONE_MACHINE = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("tillsight").config(map={**_SETTINGS, **(settings or {})})
+    local = _ONE_MACHINE if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tillsight").config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
