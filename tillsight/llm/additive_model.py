@@ -11,6 +11,8 @@ from itertools import combinations
 
 import numpy as np
 
+_SETTLED_GAIN = 0.5
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -74,7 +76,7 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting
     pairs = _empty_terms(rows, 2, settings.pair_bins)
     pairs.sort(key=lambda term: -_quadrants(_sums(term, term.cells(rows), slopes), settings)[0])
     pairs = pairs[: settings.pairs]
-    _boost(pairs, rows, labels, log_odds, settings.pair_rounds, replace(settings, min_gain=settings.min_pair_gain))
+    _boost(pairs, rows, labels, log_odds, settings.pair_rounds, settings)
     return AdditiveModel(intercept, (*singles, *pairs))
 
 
@@ -103,9 +105,12 @@ def _boost(
     for _ in range(rounds):
         settled = True
         for term, own in zip(terms, cells):
-            grow = _intervals if len(term.features) == 1 else _quadrants
-            gain, tree = grow(_sums(term, own, slopes), settings)
-            if gain >= settings.min_gain:
+            if len(term.features) == 1:
+                splits, tree = _intervals(_sums(term, own, slopes), term.table, settings)
+            else:
+                gain, tree = _quadrants(_sums(term, own, slopes), settings)
+                splits = gain >= settings.min_pair_gain
+            if splits:
                 term.table[...] += settings.learning_rate * tree
                 log_odds += settings.learning_rate * tree.ravel()[own]
                 slopes, settled = _slopes(labels, log_odds), False
@@ -123,16 +128,20 @@ def _sums(term: Term, cells: np.ndarray, slopes: tuple[np.ndarray, np.ndarray])
     return np.stack([np.bincount(cells, slope, term.table.size).reshape(term.table.shape) for slope in slopes])
 
 
-def _intervals(sums: np.ndarray, settings: Boosting, depth: int = 2) -> tuple[float, np.ndarray]:
-    """The gain of the first split of a tree over one feature, and the tree's value in each bin."""
+def _intervals(sums: np.ndarray, table: np.ndarray, settings: Boosting, depth: int = 2) -> tuple[bool, np.ndarray]:
+    """Whether a tree over one feature splits at all, and its value in each bin.
+
+    Only a new step in ``table`` must prove itself by ``min_gain``. One that is there already may go on growing.
+    """
     total = sums.sum(axis=1, keepdims=True)
     if depth and sums.shape[1] > 1:
         left = sums.cumsum(axis=1)[:, :-1]
         gains = _merit(left, settings) + _merit(total - left, settings) - _merit(total, settings)
-        if gains.max() >= settings.min_gain:
-            sides = np.split(sums, [gains.argmax() + 1], axis=1)
-            return gains.max(), np.concatenate([_intervals(side, settings, depth - 1)[1] for side in sides])
-    return 0.0, np.full(sums.shape[1], total[0] / (total[1] + settings.l2))
+        gains *= gains >= np.where(table[1:] == table[:-1], settings.min_gain, _SETTLED_GAIN)
+        if gains.any():
+            sides = slice(gains.argmax() + 1), slice(gains.argmax() + 1, None)
+            return True, np.concatenate([_intervals(sums[:, at], table[at], settings, depth - 1)[1] for at in sides])
+    return False, np.full(sums.shape[1], total[0] / (total[1] + settings.l2))
 
 
 def _quadrants(sums: np.ndarray, settings: Boosting) -> tuple[float, np.ndarray]:

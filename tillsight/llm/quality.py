@@ -37,10 +37,10 @@ FEATURES = (
     "mean_word_length",
     "short_words",
     "long_words",
-    "distinct_words",
+    "repeated_words",
     "commonest_word",
     "stuttered_words",
-    "distinct_word_pairs",
+    "repeated_word_pairs",
     "log_words_per_line",
     "repeated_lines",
     "finished_lines",
@@ -125,10 +125,10 @@ def text_features(content: bytes) -> list[float]:
         lengths.sum() / word_count,
         np.count_nonzero(lengths <= _SHORT_WORD) / word_count,
         np.count_nonzero(lengths >= _LONG_WORD) / word_count,
-        len(counts) / word_count,
+        (len(words) - len(counts)) / word_count,
         max(counts.values(), default=0) / word_count,
         sum(map(eq, words, words[1:])) / word_count,
-        len(set(zip(words, words[1:]))) / max(len(words) - 1, 1),
+        (word_count - 1 - len(set(zip(words, words[1:])))) / word_count,
         math.log1p(len(words) / line_count),
         (len(lines) - len(set(lines))) / line_count,
         sum(line.endswith((b".", b"?", b'"')) for line in lines) / line_count,
