@@ -39,6 +39,7 @@ class ByteBpe:
 
         Every row is encoded on its own. Null and empty texts give no ids, and special-token strings are
         ordinary text. Long texts are encoded in chunks, with the same ids as if they were encoded at once.
+        An empty table stays empty.
         """
         splitting, unsplit, chunk_chars = self._splitting, self._unsplit, self._chunk_chars
 

@@ -45,7 +45,8 @@ def embedding_groups(
     double precision. A pair right at the threshold is missed at ``miss_rate``; equal vectors never are.
 
     A row links with nothing if its key or ``within`` is null, or its vector is null or zero or has a null or
-    non-finite component. Repeated rows link with each other and all come back. Other columns are ignored.
+    non-finite component. Repeated rows link with each other and all come back. Other columns are ignored, and no
+    rows give no rows.
     """
     label = (column(within) if within else F.lit(0)).alias("label")
     given = embeddings.select(column(key).cast("long").alias("id"), label, column(vector).alias("vector"))

@@ -54,7 +54,8 @@ def find_licenses(
     ``first_word`` counts runs of letters and digits from 0.
 
     Null, empty and unlicensed texts give no row. Each row is searched on its own, and the findings of rows with
-    the same key, null included, are reported together. Other columns are ignored.
+    the same key, null included, are reported together. Texts of any length are searched whole, a tie between
+    templates goes to the later license name, other columns are ignored, and no rows give no rows.
     """
     catalogue = _Catalogue(docs, notices, settings)
     texts = docs.select(column(key).alias("doc_id"), text_or_empty(text).alias("text"))

@@ -48,7 +48,8 @@ def extract_main_text(
     random into shards with a suffix array each; template is judged by shares of pages, which every shard reflects.
 
     Null or empty HTML gives an empty text. Pages without an address count as one host, and copies of a page count
-    once. Every row comes back, whether its key is null or repeated. Other columns are ignored.
+    once. Every row comes back, whether its key is null or repeated, and no rows give no rows. Pages of any
+    length and depth are read whole. Other columns are ignored.
     """
     rows = pages.select(
         column(key).cast("long").alias("page_id"),

@@ -45,7 +45,7 @@ class VectorIndex:
     """An index of every row of a table that has a key and a usable vector.
 
     Vectors that are null or zero or hold a null or non-finite component take no part, as rows or as queries.
-    Shorter vectors count as padded with zeros. Other columns are ignored.
+    Shorter vectors count as padded with zeros. Other columns are ignored. An empty index finds nothing.
     """
 
     def __init__(

@@ -40,7 +40,7 @@ def pack_pieces(
 
     ``keys`` order the pieces of equal length, so the result does not depend on partitioning. Repeated rows each get
     a place of their own. A length that is null, below 1 or above the capacity gets a null place. Other columns
-    are carried along, but for those named like the two results.
+    are carried along, but for those named like the two results. An empty table stays empty.
     """
     carried = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")

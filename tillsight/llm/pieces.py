@@ -30,6 +30,7 @@ def token_pieces(
     ``ids`` holds little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before them. Only
     the first piece of a document can be shorter than ``capacity``. A null or empty text is just ``end_id``, and
     special-token strings are ordinary text. Every row is cut on its own, whether its key is null or repeated.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()

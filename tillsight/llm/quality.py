@@ -62,7 +62,10 @@ class QualityModel:
         return any(term.table.any() for term in self.additive.terms)
 
     def score(self, text: str = "text") -> Column:
-        """The chance, from 0 to 1, that a text is good. It depends on the text alone; null counts as empty."""
+        """The chance, from 0 to 1, that a text is good.
+
+        It depends on the whole text, however long, and on nothing else, so copies score alike. Null counts as empty.
+        """
         additive = self.additive
 
         @F.arrow_udf("double")

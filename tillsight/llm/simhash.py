@@ -46,7 +46,7 @@ def simhash_groups(
 
     Equal fingerprints enter the tree once, however many copies there are. Null and blank texts have fingerprint 0
     and link like any other. A repeated row comes back as often as it went in. A row with a null key joins its
-    group but never names it. Other columns are ignored.
+    group but never names it. Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     prints = materialize(fingerprints(docs, key, text, shingle_words), "fingerprints")
     distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("id"))

@@ -41,6 +41,7 @@ def remove_repeated_passages(
 
     A null text has no words and stays null. Rows with the same key are cleaned one by one and never against each
     other. A row with a null key has no place in the order: it loses nothing and is nobody's source.
+    Texts of any length are searched whole, and an empty table stays empty.
     """
     carried = docs.drop(*_RESULTS)
     rows = carried.select(column(key).cast("long").alias("doc_id"), F.struct("*").alias("row"))
