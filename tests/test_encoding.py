@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, make_lines, rows, run_sql
 from tillsight.models.features import select_features
-from tillsight.operators.encoding import MAX_INDICATORS, Encoder, Fills
+from tillsight.operators.encoding import MAX_CATEGORIES, Encoder, Fills
 from tillsight.queries import features_sql
 from tillsight.runtime import small_table
 from tillsight.sources.tables import order_lines
@@ -35,7 +35,7 @@ def test_features_without_training_values_are_left_out(spark):
 
 
 def test_an_identifier_among_the_features_is_refused(spark):
-    tickets = spark.range(MAX_INDICATORS + 1).select(F.col("id").cast("string").alias("ticket"))
+    tickets = spark.range(MAX_CATEGORIES + 1).select(F.col("id").cast("string").alias("ticket"))
     with pytest.raises(ValueError, match="ticket"):
         Encoder.fit(tickets, [], ["ticket"])
 

@@ -68,6 +68,18 @@ def test_preview_and_date_audit_hold_parsed_dates(report, lines):
     assert read_output(report, "preview").order_date.str.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d").sum() == 5
 
 
+def test_the_report_reads_the_lines_ten_times_at_most(spark, lines, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    run_sales_report(spark, lines.mapInArrow(count, lines.schema), str(tmp_path))
+    assert read.value <= 10 * lines.count()
+
+
 def test_the_digest_can_be_had_without_writing_a_report(lines, small_folder):
     assert_same_rows(digest(lines), run_sql(sales_sql.REPORT_DIGEST, small_folder))
 
