@@ -14,7 +14,8 @@ from tillsight.llm.batches import binary_array, bounded, offsets, ranges, utf8
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_WORDS_AT_ONCE = 2_048
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 64
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
@@ -95,15 +96,20 @@ class _Encoder:
     def _encode_distinct(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
-        new_words = [words[index].decode(errors="replace") for index in missing]
-        result = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(result.word_ids, np.arange(len(missing) + 1))
-        for index, ids in zip(missing, binary_array(np.array(result.ids, TOKEN), bounds).to_pylist()):
-            encoded[index] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                self._known[words[index]] = ids
+        for start in range(0, len(missing), _WORDS_AT_ONCE):
+            some = missing[start : start + _WORDS_AT_ONCE]
+            for index, ids in zip(some, self._tokenize([words[index] for index in some])):
+                encoded[index] = ids
+                if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_WORD_BYTES:
+                    self._known[words[index]] = ids
         return encoded
 
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode(errors="replace") for word in words]
+        result = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(result.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(result.ids, TOKEN), bounds).to_pylist()
+
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
     """Places where a byte-level tokenizer starts a new word whatever the context.
