@@ -9,6 +9,7 @@ never changes the tree.
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.models.binning import split_thresholds
-from tillsight.models.residuals import Bins, Path, Residuals, Split
+from tillsight.models.residuals import Bins, Path, Residuals, Split, children
 from tillsight.models.trees import LEAF, NODES, Ensemble
 from tillsight.operators.encoding import Encoder
 
@@ -69,40 +70,49 @@ class _Grower:
 
     def grow(self, withheld: np.ndarray, salt: int) -> list[dict]:
         """The nodes of the next tree, root first. Its leaf values are taken off the residuals."""
-        settings, is_allowed = self._settings, ~np.isin(self._bins.features, withheld)
-        sums, gains, chosen, leaves, nodes = {}, {}, [], {}, []
-        level: dict[Path, tuple[int, np.ndarray | None]] = {(): (1, None)}
-        for depth in range(settings.max_depth + 1):
-            if (depth < settings.max_depth or not depth) and not level.keys() <= sums.keys():
-                sums = self._residuals.measure(chosen + self._guesses(level, is_allowed), settings.line_fraction, salt)
-                gains = self._gains(sums)
-            below = {}
-            for path, (number, totals) in level.items():
-                count, total = self._bins.totals(sums[path]) if totals is None else totals
-                node = {"node": number, "feature": LEAF, "threshold": 0.0, "line_count": int(count), "gain": 0.0}
-                node["value"] = settings.learning_rate * total / max(count, 1)
-                offered = gains[path] * is_allowed if depth < settings.max_depth else np.zeros(1)
-                if offered.max() > 0:
+        totals, splits = self._choose_splits(~np.isin(self._bins.features, withheld), salt)
+        values = {path: self._settings.learning_rate * total / max(count, 1) for path, (count, total) in totals.items()}
+        self._residuals.subtract({path: value for path, value in values.items() if path not in splits})
+
+        def node(path: Path) -> dict:
+            cell, gain = splits.get(path, (0, 0.0))
+            return {
+                "node": reduce(lambda number, step: 2 * number + step[1], path, 1),
+                "feature": self._bins.features[cell] if path in splits else LEAF,
+                "threshold": self._bins.thresholds[cell],
+                "line_count": int(totals[path][0]),
+                "value": values[path],
+                "gain": gain,
+            }
+
+        return list(map(node, totals))
+
+    def _choose_splits(self, is_allowed: np.ndarray, salt: int) -> tuple[dict[Path, np.ndarray], dict[Path, tuple]]:
+        """The lines and summed residual of every node, and the cell and gain of those that split, level by level."""
+        totals, splits, sums, gains, level = {}, {}, {}, {}, [()]
+        while level and len(level[0]) < self._settings.max_depth:
+            if not sums.keys() >= set(level):
+                wanted = [(path, cell) for path, (cell, _) in splits.items()] + self._guesses(level, is_allowed)
+                sums = self._residuals.measure(wanted, self._settings.line_fraction, salt)
+                gains, totals[()] = self._gains(sums), self._bins.totals(sums[()])
+            parents, level = level, []
+            for path in parents:
+                if (offered := gains[path] * is_allowed).any():
                     cell = int((offered >= offered.max() * (1 - _TIE)).argmax())
-                    node.update(feature=self._bins.features[cell], threshold=self._bins.thresholds[cell])
-                    node["gain"], right = offered[cell], self._bins.sums_to_the_right(sums[path])[:, cell]
-                    below[(*path, (cell, False))] = 2 * number, (count, total) - right
-                    below[(*path, (cell, True))] = 2 * number + 1, right
-                    chosen.append((path, cell))
-                else:
-                    leaves[path] = node["value"]
-                nodes.append(node)
-            level = below
-        self._residuals.subtract(leaves)
-        return nodes
-
-    def _guesses(self, level: dict[Path, tuple], is_allowed: np.ndarray) -> list[Split]:
+                    splits[path] = cell, offered[cell]
+                    left, right = children(path, cell)
+                    totals[right] = self._bins.sums_to_the_right(sums[path])[:, cell]
+                    totals[left] = totals[path] - totals[right]
+                    level += [left, right]
+        return totals, splits
+
+    def _guesses(self, paths: list[Path], is_allowed: np.ndarray) -> list[Split]:
         """Likely splits at and below some nodes. Those of the last level are not needed to finish a tree."""
-        paths, guesses = list(level), []
+        guesses = []
         for width in _GUESSES[: max(0, self._settings.max_depth - 1 - len(paths[0]))]:
             liked = ((path, [cell for cell in self._favourites.get(path, ()) if is_allowed[cell]]) for path in paths)
             splits = [(path, cell) for path, cells in liked for cell in cells[:width]]
-            paths = [(*path, (cell, side)) for path, cell in splits for side in (False, True)]
+            paths = [child for split in splits for child in children(*split)]
             guesses += splits
         return guesses[: _MAX_GUESSED_SUMS // len(is_allowed)]
 

@@ -26,6 +26,11 @@ _DIRECT_MERGE_TASKS = 64
 _TREES_PER_UPDATE, _UPDATES_PER_CHECKPOINT = 10, 5
 
 
+def children(path: Path, cell: int) -> tuple[Path, Path]:
+    """The left and the right child of a node that splits at ``cell``."""
+    return (*path, (cell, False)), (*path, (cell, True))
+
+
 class Bins:
     """Gives each bin of a number and each category a cell. A split there sends later bins, or the category, right."""
 
@@ -101,7 +106,7 @@ class Residuals:
         self.release(keep=1)
         measured = {(): root}
         for (path, cell), right in zip(splits, rights):
-            measured[(*path, (cell, False))], measured[(*path, (cell, True))] = measured[path] - right, right
+            measured.update(zip(children(path, cell), (measured[path] - right, right)))
         return measured
 
     def release(self, keep: int = 0) -> None:
@@ -141,15 +146,14 @@ class _Block(NamedTuple):
         members = {(): np.flatnonzero((self.hashes * np.uint64(2 * salt + 1) >> 11) < fraction * 2**53)}
         known = {(): add_up(members[()])}
         for path, cell in splits:
-            sides = ((*path, (cell, side)) for side in (False, True))
-            smaller, larger = sorted(sides, key=lambda side: len(self._members(side, members, bins)))
+            smaller, larger = sorted(children(path, cell), key=lambda side: len(self._members(side, members, bins)))
             known[smaller] = add_up(members[smaller])
             known[larger] = known[path] - known[smaller]
-        return np.stack([known[()], *(known[(*path, (cell, True))] for path, cell in splits)])
+        return np.stack([known[()], *(known[children(*split)[1]] for split in splits)])
 
     def _members(self, path: Path, members: dict[Path, np.ndarray], bins: Bins) -> np.ndarray:
         if path not in members:
             rows, (cell, _) = self._members(path[:-1], members, bins), path[-1]
             right = bins.goes_right(self.cells, rows, cell)
-            members[(*path[:-1], (cell, False))], members[(*path[:-1], (cell, True))] = rows[~right], rows[right]
+            members.update(zip(children(path[:-1], cell), (rows[~right], rows[right])))
         return members[path]
