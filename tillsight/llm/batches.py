@@ -23,6 +23,9 @@ def utf8(name: str) -> Column:
 def bounded(batches: Iterable[pa.RecordBatch], name: str, limit: int = 2 * 2**20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that column ``name`` holds at most ``limit`` bytes or list items, or a single row."""
     for batch in batches:
+        # Workers are reused, and their allocators would otherwise keep the peak of every earlier task.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         values = batch[name]
         is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
         sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)

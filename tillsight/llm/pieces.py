@@ -14,7 +14,7 @@ from tillsight.llm.batches import binary_array, bounded, offsets, ranges, utf8
 
 TOKEN = np.dtype("<u4")
 
-_WORDS_AT_ONCE = 2_048
+_TEXT_BYTES_AT_ONCE, _WORDS_AT_ONCE = 2**20, 2_048
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 64
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -41,7 +41,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*shared.value)
-        for batch in bounded(batches, "text", 4 * 2**20):
+        for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
             ids, bounds = encoder.encode(batch["text"].to_pylist())
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
