@@ -62,10 +62,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 def compute_once(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, for a result that is usually small. If it is, it becomes a ``small_table``."""
-    stored = materialize(df, purpose)
-    head = stored.limit(_SMALL_ROWS + 1).toArrow()
+    # For a few rows, a checkpoint is much cheaper to write than Parquet.
+    computed = checkpoint(df)
+    head = computed.limit(_SMALL_ROWS + 1).toArrow()
     if head.num_rows > _SMALL_ROWS or head.nbytes > _SMALL_BYTES:
-        return stored
+        return materialize(computed, purpose)
     return df.sparkSession.createDataFrame(head, df.schema).coalesce(1)
 
 
