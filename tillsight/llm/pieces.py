@@ -14,8 +14,8 @@ from tillsight.llm.batches import binary_array, bounded, offsets, ranges, utf8
 
 TOKEN = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE, _WORDS_AT_ONCE = 2**20, 2_048
-_REMEMBERED_WORDS = 500_000
+_TEXT_BYTES_AT_ONCE, _WORDS_AT_ONCE = 2 * 2**20, 2_048
+_REMEMBERED_WORDS = 650_000
 _REMEMBERED_WORD_BYTES = 64
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
