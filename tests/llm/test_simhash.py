@@ -1,7 +1,10 @@
 """SimHash groups against a comparison of all fingerprints."""
 
+from functools import reduce
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, read_texts
@@ -44,6 +47,24 @@ def test_overlapping_shards_and_tiles_lose_no_link(spark, prints, monkeypatch):
     assert dict(rows(groups)) == brute_force.hamming_components(dict(enumerate(prints)))
 
 
+def test_fingerprints_that_share_a_half_are_told_apart_by_the_other(prints):
+    alike = prints << np.uint64(32)
+    expected = brute_force.hamming_components(dict(enumerate(alike)))
+    assert simhash.close_groups(alike, simhash.MAX_DISTANCE).tolist() == list(expected.values())
+
+
+def test_deep_trees_make_few_copies_and_even_shards_and_part_no_close_pair(spark):
+    flips = (F.expr(f"shiftleft(1L, int(pmod(xxhash64(id, {n}), 64)))") for n in range(3))
+    partner = reduce(lambda value, flip: value.bitwiseXOR(flip), flips, F.xxhash64("id"))
+    pairs = spark.range(25_000).select(F.xxhash64("id").alias("node"), partner.alias("other"))
+    shards = simhash.overlapping_shards(pairs.select(F.explode(F.array("node", "other")).alias("node")), 3, 200)
+
+    copies, largest = shards.groupBy("half", "shard").count().agg(F.sum("count") / 50_000, F.max("count")).first()
+    assert copies < 8 and largest < 2 * 200
+    met = pairs.join(shards, "node").join(shards.withColumnRenamed("node", "other"), ["other", "half", "shard"])
+    assert met.select("node").distinct().count() == 25_000
+
+
 def test_many_copies_repeated_rows_and_null_keys(spark):
     copies = [(key, prose(1, 20)) for key in range(10, 2000)]
     texts = [*copies, *[(5, prose(2, 20))] * 2, (None, prose(2, 20).upper()), (None, prose(3, 20))]

@@ -1,33 +1,38 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
-A node of the tree measures the Hamming distance of its fingerprints to a vantage point. By the triangle
-inequality, two fingerprints within ``max_distance`` of each other differ by at most that much in this distance.
-So the inner branch takes everything up to ``radius + max_distance``, the outer branch everything beyond
-``radius``, and every close pair meets in a branch. Spark applies the upper levels, whose leaves are overlapping
-shards; one task continues the tree inside each shard. No link is lost.
+Two fingerprints within ``max_distance`` of each other are within half of that, the slack, in their low or in their
+high 32 bits. So there is a tree for each half. A node measures the Hamming distance of its fingerprints to a vantage
+point, in which, by the triangle inequality, such a pair differs by the slack at most. The inner branch takes
+everything up to ``radius + slack``, the outer branch everything beyond ``radius``, and every close pair meets in a
+branch of one tree. Spark applies the upper levels, whose leaves are overlapping shards; one task continues the tree
+inside each shard and compares whole fingerprints at its leaves. No link is lost.
+
+At 3 bits, a level of these trees copies a seventh of its fingerprints. One tree over all 64 bits would copy three
+tenths, and need more levels.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import column
 from tillsight.llm.batches import bounded, utf8
 from tillsight.llm.components import merge, smallest_reachable
 from tillsight.llm.skew import salted_lookup, tiles
+from tillsight.operators.columns import stack
 from tillsight.runtime import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHARD_ROWS = 32_768
 
-_BITS = 64
+_BITS, _HALF_BITS = 64, 32
+_HALVES = (0, 1)
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _LEAF_ROWS = 384
@@ -54,12 +59,13 @@ def simhash_groups(
 
     def link_shard(shard: pa.Table) -> pa.Table:
         values = np.sort(shard["node"].to_numpy())
-        roots = close_groups(values.view(np.uint64), max_distance)
+        roots = close_groups(values.view(np.uint64), max_distance, [shard["half"][0].as_py()])
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"node": values[linked], "other": values[roots[linked]]})
 
-    shards = tiles(_shards(nodes.select("node"), max_distance, shard_rows), ["shard"], "node", 2 * shard_rows)
-    links = shards.drop("block").groupBy("shard", "low", "high").applyInArrow(link_shard, "node long, other long")
+    shards = overlapping_shards(nodes.select("node"), max_distance, shard_rows)
+    tiled = tiles(shards, ["half", "shard"], "node", 2 * shard_rows).drop("block")
+    links = tiled.groupBy("half", "shard", "low", "high").applyInArrow(link_shard, "node long, other long")
     components = smallest_reachable(nodes, materialize(links.distinct(), "links"))
 
     groups = nodes.join(components, "node", "left").select(
@@ -85,21 +91,34 @@ def fingerprints(
     return texts.mapInArrow(hash_texts, "doc_id long, fingerprint long")
 
 
-def close_groups(values: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each of some unsigned fingerprints, the first position that a chain of close ones reaches."""
+def overlapping_shards(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
+    """``(node, half, shard)``: the leaves of the upper levels of both trees that each fingerprint ``node`` reaches."""
+    slack = max_distance // 2
+    trees = []
+    for half, levels in zip(_HALVES, _upper_levels(nodes, slack, shard_rows)):
+        routed = nodes.select("node", F.lit(half).alias("half"), F.lit(0).cast("long").alias("shard"))
+        for vantage, radius in levels:
+            distance = _half_distance(half, vantage)
+            first, last = (F.col("shard") * 2 + (distance > bound).cast("long") for bound in (radius + slack, radius))
+            routed = routed.withColumn("shard", F.explode(F.sequence(first, last)))
+        trees.append(routed)
+    return stack(trees)
+
+
+def close_groups(values: np.ndarray, max_distance: int, halves: Sequence[int] = _HALVES) -> np.ndarray:
+    """For each of some unsigned fingerprints, the first position that a chain of close ones reaches.
+
+    Only the trees of ``halves`` are searched. It takes both to find every link.
+    """
     roots = np.arange(len(values))
     random = np.random.default_rng(_SEED)
-    pending = [np.arange(len(values))]
+    pending = [(half, np.arange(len(values))) for half in halves]
     while pending:
-        members = pending.pop()
+        half, members = pending.pop()
         own = values[members]
-        if len(members) > _LEAF_ROWS:
-            distances = np.bitwise_count(own ^ own[random.integers(len(own))])
-            radius, inner, outer = _best_radius(np.bincount(distances, minlength=_BITS + 1), max_distance)
-            # A tight cluster falls into both branches, and splitting it would only add pairs.
-            if inner**2 + outer**2 < 1:
-                pending += [members[distances <= radius + max_distance], members[distances > radius]]
-                continue
+        if len(own) > _LEAF_ROWS and (branches := _branches(own ^ random.choice(own), half, max_distance)):
+            pending += [(half, members[branch]) for branch in branches]
+            continue
         step = max(1, _PAIRS_AT_ONCE // len(own))
         for start in range(0, len(own), step):
             is_close = np.bitwise_count(own[start : start + step, None] ^ own[start:]) <= max_distance
@@ -121,41 +140,59 @@ def _fingerprint(content: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > count).view(np.int64)[0])
 
 
-def _shards(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
-    """Send every fingerprint down the upper levels of the tree, into both branches where it is near a boundary."""
-    routed = nodes.withColumn("shard", F.lit(0).cast("long"))
-    for vantage, radius in _upper_levels(nodes, max_distance, shard_rows):
-        distance = F.bit_count(F.col("node").bitwiseXOR(F.lit(vantage).cast("long")))
-        first, last = ((distance > bound).cast("long") for bound in (radius + max_distance, radius))
-        branches = F.sequence(F.col("shard") * 2 + first, F.col("shard") * 2 + last)
-        routed = routed.select("node", F.explode(branches).alias("shard"))
-    return routed
-
-
-def _upper_levels(nodes: DataFrame, max_distance: int, shard_rows: int) -> list[tuple[int, int]]:
-    """One vantage point and radius per level, from the distances of all fingerprints to a few random ones."""
-    expected = nodes.count()
-    if expected <= shard_rows:
-        return []
-    depth = min(_BITS - 2, 2 * math.ceil(math.log2(expected / shard_rows)) + 2)
-    vantages = [row.node for row in nodes.orderBy(F.xxhash64("node")).take(depth)]
-    distances = F.array(*(F.bit_count(F.col("node").bitwiseXOR(F.lit(v).cast("long"))) for v in vantages))
-    histograms = np.zeros((len(vantages), _BITS + 1), np.int64)
-    for level, distance, count in nodes.select(F.posexplode(distances)).groupBy("pos", "col").count().collect():
-        histograms[level, distance] = count
-
-    levels = []
-    for vantage, histogram in zip(vantages, histograms):
-        radius, inner, outer = _best_radius(histogram, max_distance)
-        if expected > shard_rows and inner**2 + outer**2 < 1:
-            levels.append((vantage, radius))
-            expected *= max(inner, outer)
-    return levels
-
-
-def _best_radius(histogram: np.ndarray, max_distance: int) -> tuple[int, float, float]:
+def _branches(differences: np.ndarray, half: int, max_distance: int) -> list[np.ndarray]:
+    """Who takes the inner and the outer branch, given the bits in which each differs from the vantage point.
+
+    Fingerprints that are alike in the tree's half are split on all bits. A tight cluster falls into both branches
+    either way, so splitting it would only add pairs, and it gets none.
+    """
+    own_half = (differences >> half * _HALF_BITS).astype(np.uint32)
+    for bits, slack in ((own_half, max_distance // 2), (differences, max_distance)):
+        distances = np.bitwise_count(bits)
+        radius, inner, outer = _best_radius(np.bincount(distances, minlength=_BITS + 1), slack)
+        if inner**2 + outer**2 < 1:
+            return [distances <= radius + slack, distances > radius]
+    return []
+
+
+def _upper_levels(nodes: DataFrame, slack: int, shard_rows: int) -> list[list[tuple[int, int]]]:
+    """Per tree, one vantage point and radius per level, from the distances of all fingerprints to that point."""
+    count = nodes.count()
+    if count <= shard_rows:
+        return [[] for _ in _HALVES]
+    vantages = [_vantage(level) for level in range(min(_HALF_BITS, 2 * (count // shard_rows).bit_length() + 2))]
+    distances = F.array(*(_half_distance(half, vantage) for half in _HALVES for vantage in vantages))
+    histograms = np.zeros((len(_HALVES) * len(vantages), _BITS + 1), np.int64)
+    for place, distance, size in nodes.select(F.posexplode(distances)).groupBy("pos", "col").count().collect():
+        histograms[place, distance] = size
+
+    def levels(own_histograms: np.ndarray) -> Iterator[tuple[int, int]]:
+        expected = count
+        for vantage, histogram in zip(vantages, own_histograms):
+            radius, inner, outer = _best_radius(histogram, slack)
+            if expected > shard_rows and inner**2 + outer**2 < 1:
+                yield vantage, radius
+                expected *= max(inner, outer)
+
+    return [list(levels(own)) for own in np.split(histograms, len(_HALVES))]
+
+
+def _vantage(level: int) -> int:
+    """A row of a Hadamard matrix. Distances to these are uncorrelated, so one radius suits all nodes of a level.
+
+    Every other row has a bit flipped. Else the same fingerprints, those of one parity, would lie on every boundary.
+    """
+    return sum((level & bit).bit_count() % 2 << bit for bit in range(_HALF_BITS)) ^ level % 2
+
+
+def _half_distance(half: int, vantage: int) -> Column:
+    bits = F.shiftrightunsigned("node", half * _HALF_BITS).bitwiseAND(2**_HALF_BITS - 1)
+    return F.bit_count(bits.bitwiseXOR(F.lit(vantage).cast("long")))
+
+
+def _best_radius(histogram: np.ndarray, slack: int) -> tuple[int, float, float]:
     """The radius that leaves the fewest pairs to compare, and the shares of the inner and the outer branch."""
     within = np.cumsum(histogram) / histogram.sum()
-    inner, outer = within[np.minimum(np.arange(_BITS + 1) + max_distance, _BITS)], 1 - within
+    inner, outer = within[np.minimum(np.arange(_BITS + 1) + slack, _BITS)], 1 - within
     radius = int((inner**2 + outer**2).argmin())
     return radius, inner[radius], outer[radius]
