@@ -100,4 +100,4 @@ def _rollup(lines: DataFrame) -> Rollup:
     sums = [sums_by_groupings(lines, _GROUPINGS), *(listed_members(named, name) for name in NAME_SECTIONS)]
     groupings = _GROUPINGS | {(name,): DIGEST_MEASURES for name in NAME_SECTIONS}
     sources = {"customers": named, "products": named}
-    return add_distinct_counts(compute_once(stack(sums), "sums"), lines, groupings, sources)
+    return add_distinct_counts(compute_once(stack(sums), "sums"), lines, groupings, sources).computed()

@@ -42,11 +42,15 @@ Groupings = Mapping[tuple[str, ...], Sequence[str]]
 
 @dataclass(frozen=True)
 class Rollup:
-    """A computed ``table`` of totals by many ``groupings``, which every summary accepts in place of the lines."""
+    """A ``table`` of totals by many ``groupings``, which every summary accepts in place of the lines."""
 
     table: DataFrame
     groupings: Groupings
 
+    def computed(self) -> "Rollup":
+        """The same totals computed once, for when many summaries are taken from them."""
+        return Rollup(compute_once(self.table, "rollup"), self.groupings)
+
     def pick(self, groupings: Groupings) -> DataFrame:
         """What ``totals_by_groupings`` gives for some of the groupings and measures."""
         for keys, measures in groupings.items():
@@ -136,7 +140,7 @@ def add_distinct_counts(
         if name in DISTINCT_COUNTS
     ]
     combined = add_up(stack([sums, *run_concurrently(lines.sparkSession, counting)]), ["grouping", *keys], measures)
-    return Rollup(compute_once(combined.where(F.col("line_count") > 0), "rollup"), groupings)
+    return Rollup(combined.where(F.col("line_count") > 0), groupings)
 
 
 def _copy_per_grouping(rows: DataFrame, groupings: Sequence[Sequence[str]], keep: Sequence[str]) -> DataFrame:
