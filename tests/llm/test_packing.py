@@ -13,7 +13,7 @@ from tests.llm.brute_force import best_fit_decreasing
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, read_texts, with_clashes
 from tests.support import assert_same_rows, rows
 from tillsight.llm import packing, queries
-from tillsight.llm.packing_plan import best_configurations, linear_groups, plan_sequences
+from tillsight.llm.packing_plan import best_configurations, linear_groups, plan_sequences, shortest_plan
 from tillsight.llm.pieces import TOKEN, token_pieces
 from tillsight.llm.stages import PACKING_TOKENIZER
 from tillsight.llm.tables import tokenizer_file
@@ -93,6 +93,18 @@ def test_configurations_beat_best_fit_where_it_is_at_its_worst():
     assert sum(pattern.count for pattern in plan_sequences(histogram, 100, groups=5, small_share=0.2)) == 900
 
 
+@pytest.mark.parametrize(
+    ("histogram", "groups", "fewest"),
+    [({51: 600, 27: 600, 26: 600, 23: 1200}, 5, 900), ({70: 300, 30: 300}, 1, 300)],
+    ids=["a low limit is best", "a high limit is best"],
+)
+def test_the_limit_of_small_pieces_follows_the_lengths(histogram, groups, fewest):
+    shares = (0.2, 0.4)
+    plans = [plan_sequences(histogram, 100, groups, share) for share in shares]
+    assert max(sum(pattern.count for pattern in plan) for plan in plans) > fewest
+    assert sum(pattern.count for pattern in shortest_plan(histogram, 100, groups, shares)) == fewest
+
+
 @settings(max_examples=150)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12)), st.integers(1, 12))
 def test_a_plan_places_every_piece_however_many_there_are(histogram, groups):

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import column
 from tillsight.llm.batches import offsets
 from tillsight.llm.expressions import constant
-from tillsight.llm.packing_plan import Pattern, plan_sequences
+from tillsight.llm.packing_plan import Pattern, shortest_plan
 from tillsight.runtime import materialize
 
 GROUPS = 256
-SMALL_SHARE = 0.25
+SMALL_SHARES = (1 / 4, 1 / 3, 2 / 5)
 PIECES_PER_SLICE = 1_000
 
 _MAX_SLICES = 100_000
@@ -30,13 +30,13 @@ def pack_pieces(
     capacity: int,
     keys: Sequence[str] = ("doc_id", "piece"),
     groups: int = GROUPS,
-    small_share: float = SMALL_SHARE,
+    small_shares: Sequence[float] = SMALL_SHARES,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``. Sequences are filled from 0 without gaps.
 
-    Lengths above ``small_share`` of the capacity are rounded up within ``groups`` groups of equal cardinality,
-    the best mix of configurations is found for those few sizes, and the real pieces take the slots. The small
-    pieces, and the few that rounding the mix leaves over, follow by best fit.
+    Large lengths are rounded up within ``groups`` groups of equal cardinality, the best mix of configurations is
+    found for those few sizes, and the real pieces take the slots. The small pieces, and the few that rounding the
+    mix leaves over, follow by best fit. Each of ``small_shares`` of the capacity is tried as the limit of small.
 
     ``keys`` order the pieces of equal length, so the result does not depend on partitioning. Repeated rows each get
     a place of their own. A length that is null, below 1 or above the capacity gets a null place. Other columns
@@ -48,7 +48,7 @@ def pack_pieces(
     rows = materialize(carried.select(F.struct("*").alias("row"), length.alias("size"), key.alias("key")), "pieces")
 
     histogram = dict(rows.groupBy("size").count().collect())
-    patterns = plan_sequences({size: n for size, n in histogram.items() if size}, capacity, groups, small_share)
+    patterns = shortest_plan({size: n for size, n in histogram.items() if size}, capacity, groups, small_shares)
     place = _place(patterns, F.col("size"), F.col("rank"))
     return _ranked(rows, histogram).select("row", place.alias("place")).select("row.*", "place.*")
 

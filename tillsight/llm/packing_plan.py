@@ -6,7 +6,7 @@ therefore depend on the capacity, and not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,18 @@ class Pattern(NamedTuple):
         return self._replace(free=self.free - length * copies, count=count, runs=(*self.runs, (length, copies)))
 
 
+def shortest_plan(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_shares: Sequence[float]
+) -> list[Pattern]:
+    """The plan with the fewest sequences among those for each limit of small pieces, ties to the first.
+
+    A low limit lets the configurations arrange more pieces, but rounds more of them up. The lengths decide which
+    matters more.
+    """
+    plans = (plan_sequences(histogram, capacity, groups, share) for share in small_shares)
+    return min(plans, key=lambda patterns: sum(pattern.count for pattern in patterns))
+
+
 def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Pattern]:
     """Place ``histogram[length]`` pieces of each length. Those up to ``small_share`` of the capacity are small."""
     large = {length: count for length, count in histogram.items() if small_share * capacity < length < capacity}
