@@ -8,7 +8,7 @@ import pytest
 from tests.llm.brute_force import is_usable, largest_products
 from tests.llm.support import read_rows, with_clashes
 from tests.support import assert_same_rows, rows
-from tillsight.llm import queries
+from tillsight.llm import neighbours, queries
 from tillsight.llm.adaptive_scan import ColumnBlocks, DimensionTests, Scan
 from tillsight.llm.neighbours import Indexing, VectorIndex
 from tillsight.runtime import materialize, small_table
@@ -50,6 +50,14 @@ def test_recall_with_shards_unequal_lengths_and_one_vector_in_a_third_of_the_row
     assert index.recall(asked, found, 10) == pytest.approx(recall, abs=0.03)
 
 
+def test_results_do_not_depend_on_how_the_queries_are_cut(spark, monkeypatch):
+    table = small_table(spark, enumerate(np.random.default_rng(0).standard_normal((900, 16)).tolist()), SCHEMA)
+    index, asked = VectorIndex(table, settings=Indexing(shard_rows=100)), table.where("vec_id % 20 = 0")
+    whole = rows(index.search(asked, 5, probes=10))
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 7)
+    assert_same_rows(index.search(asked, 5, probes=10), whole)
+
+
 def test_few_candidates_are_all_returned_with_ties_to_the_smaller_key(spark):
     listed = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [2.0, 5.0]), (4, [2.0]), (6, [-1.0, 0.0]), (6, [-1.0, 0.0])]
     table = with_clashes(small_table(spark, [*listed, (None, [9.0, 9.0]), (20, None)], SCHEMA))

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product: inverted lists, searched by an adaptive dimension scan.
 
 Every vector belongs to the list of its nearest centre, and lists are packed into shards of bounded size. A task
-takes one shard and one bounded block of the queries that probe it. How many lists a query probes is set by
-measuring recall against brute force.
+takes one shard and one bounded block of the queries that probe it. A shard travels once per block, so blocks are as
+large as shards and are scanned a part at a time. How many lists a query probes is set by measuring recall against
+brute force.
 """
 
 import math
@@ -23,7 +24,7 @@ from tillsight.llm.vectors import directions, has_direction, matrix
 from tillsight.runtime import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
-_VECTORS_AT_ONCE = 1024
+_VECTORS_AT_ONCE, _QUERIES_AT_ONCE = 1024, 2048
 _CLUSTERING_ROUNDS = 10
 
 
@@ -34,7 +35,7 @@ class Indexing:
     max_lists: int = 2_048
     sample_rows: int = 32_768
     shard_rows: int = 16_384
-    block_queries: int = 2_048
+    block_queries: int = 16_384
     significance: float = 0.01
     target_recall: float = 0.98
     recall_queries: int = 256
@@ -81,21 +82,25 @@ class VectorIndex:
         count = asked.count()
         plan = _Probing(self._centres, self._sizes, probes or self._probes_needed(asked, count, k), k)
         tests, width, shard_rows = self._tests, self._width, self._settings.shard_rows
-        blocks = max(1, math.ceil(count / self._settings.block_queries))
+        blocks = self._block_count(count)
 
         def send_to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, "vector", _VECTORS_AT_ONCE * width):
                 for shard, visitors in plan.shard_visitors(matrix(batch["vector"], width), shard_rows):
                     yield batch.take(visitors).append_column("shard", pa.array(np.full(len(visitors), shard)))
 
+        def column_blocks(rows: pa.Table) -> ColumnBlocks:
+            return ColumnBlocks(np.asarray(rows["id"]), matrix(rows["vector"], width), tests)
+
         def scan_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            own, candidates = (
-                ColumnBlocks(np.asarray(side["id"]), matrix(side["vector"], width), tests) for side in (block, shard)
-            )
-            scan = Scan(own, candidates, tests, k)
-            for visitors, members in plan.visits(own.originals, np.asarray(shard["list"])):
-                scan.visit(visitors, members)
-            return pa.table(scan.best.entries(own.ids))
+            candidates, found = column_blocks(shard), []
+            for start in range(0, max(block.num_rows, 1), _QUERIES_AT_ONCE):
+                own = column_blocks(block.slice(start, _QUERIES_AT_ONCE))
+                scan = Scan(own, candidates, tests, k)
+                for visitors, members in plan.visits(own.originals, np.asarray(shard["list"])):
+                    scan.visit(visitors, members)
+                found.append(pa.table(scan.best.entries(own.ids)))
+            return pa.concat_tables(found)
 
         blocked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
         routed = blocked.mapInArrow(send_to_shards, blocked.withColumn("shard", F.col("block")).schema)
@@ -120,6 +125,13 @@ class VectorIndex:
     def _sample(self, asked: DataFrame, count: int | None = None) -> pa.Table:
         return bounded_sample(asked, "id", self._settings.recall_queries, count).toArrow().sort_by("id")
 
+    def _block_count(self, queries: int) -> int:
+        """As few blocks as ``block_queries`` allows, unless so few would leave cores idle."""
+        shards = max(1, math.ceil(self._sizes.sum() / self._settings.shard_rows))
+        for_all_cores = math.ceil(self._rows.sparkSession.sparkContext.defaultParallelism / shards)
+        worthwhile = min(for_all_cores, math.ceil(queries / _QUERIES_AT_ONCE))
+        return max(1, worthwhile, math.ceil(queries / self._settings.block_queries))
+
     def _sharded(self) -> DataFrame:
         """Lay the lists end to end and cut them into shards. A row takes a random place within its list."""
         start, size = (constant(n.tolist(), "array<long>")[F.col("list")] for n in (offsets(self._sizes), self._sizes))
