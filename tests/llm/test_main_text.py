@@ -53,6 +53,34 @@ def test_repeats_alone_reveal_the_template_of_a_sharded_host(spark):
     assert_same_rows(found, [(key, article(500 if key is None else key), 3, 0) for key, *_ in listed])
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"shard_pages": 1}, {"shard_pages": 7}, {"shard_pages": 10_000}, {"shard_bytes": 2_000}],
+    ids=str,
+)
+def test_shards_do_not_change_the_texts(spark, limits):
+    sidebar = f"<div class=extra>{prose(-9, 20)}</div>"
+    texts = [article(n) for n in range(150)]
+    pages = [unmarked_page(n, text) + sidebar * (n % 3 == 0) for n, text in enumerate(texts)]
+    # Copies count once wherever they land, or else the box that only they have would look like template.
+    pages += [f"{unmarked_page(900, article(900))}<div class=box>{prose(-8, 20)}<!-- {n} -->" for n in range(90)]
+    texts += [f"{article(900)}\n{prose(-8, 20)}"] * 90
+    pages, texts = [*pages, "", "<p>Short"], [*texts, "", "Short"]
+    whole = main_texts([page_blocks(page) for page in pages])
+    assert [text for text, *_ in whole] == texts
+
+    listed = [(n, f"https://herald.example/{n}", page) for n, page in enumerate(pages)]
+    table = small_table(spark, listed, "page_id long, url string, html string").repartition(3)
+    assert_same_rows(extract_main_text(table, **limits).drop("url"), [(n, *row) for n, row in enumerate(whole)])
+
+
+def test_a_repeat_is_found_among_pages_that_each_fill_a_shard(spark):
+    script = f"<script>{'x' * 50_000}</script>"
+    listed = [(n, f"https://site{n // 2}.example/{n}", script + unmarked_page(3 * n, article(n))) for n in range(6)]
+    found = extract_main_text(small_table(spark, listed, "page_id long, url string, html string"), shard_bytes=1_000)
+    assert_same_rows(found.drop("url"), [(n, article(n), 3, 0) for n in range(6)])
+
+
 def test_other_hosts_are_no_evidence(spark):
     listed = [(n, f"https://site{n}.example/", unmarked_page(n, article(n))) for n in range(4)]
     found = extract_main_text(small_table(spark, listed, "page_id long, url string, html string"))

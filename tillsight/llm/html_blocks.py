@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript script select style svg template textarea title video".split())
@@ -172,14 +174,19 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         child.block = child
         if tag in _CONTAINERS and not words:
             parent.children[tag] = min(parent.children.get(tag, 0) + 1, _COUNTED_SIBLINGS)
-            child.slot = hash((parent.slot, tag, parent.children[tag]))
+            child.slot = _slot(parent, tag, str(parent.children[tag]))
         elif tag in _CONTAINERS or "class" in attributes:
-            child.slot = hash((parent.slot, tag, words))
+            child.slot = _slot(parent, tag, *sorted(words))
     elif child.hints and tag in ("a", "span", "ins"):
         child.unseen = True
     return child
 
 
+def _slot(parent: _Element, *names: str) -> int:
+    """A hash of 63 bits that, unlike Python's own, is the same in every process."""
+    return xxh3_64_intdigest(" ".join([str(parent.slot), *names]).encode(errors="replace")) >> 1
+
+
 def _mark_furniture(elements: list[_Element]) -> None:
     """Follow the hints of each element, unless it turns out to wrap the article, as a ``with-sidebar`` layout does."""
     root, *others = elements

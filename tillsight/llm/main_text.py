@@ -5,25 +5,33 @@ substrings that distinct pages share. What those cover is the site's template an
 Repeats cannot reveal reader comments, or anything on a host with one page, so the markup is checked afterwards.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
-from itertools import count
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from tillsight.functions.columns import column
-from tillsight.llm.batches import offsets, ranges, utf8
+from tillsight.llm import tallies
+from tillsight.llm.batches import bounded, list_array, offsets, ranges, utf8
 from tillsight.llm.html_blocks import Block, page_blocks
 from tillsight.llm.skew import with_part_count
-from tillsight.llm.suffix_array import stream_support
+from tillsight.llm.suffix_array import covering, stream_support, substring_counts
 
 MIN_TOKENS = 8
 SHARD_PAGES, SHARD_BYTES = 128, 8 * 2**20
 
 _SCHEMA = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
+_PARSED_SCHEMA = "page_id long, url string, host string, shards long, shard long, is_counted boolean, blocks binary"
+_SLOT_COUNTS = ("pages", "words", "link_words", "covered")
+_SLOT_SCHEMA = f"slot long, {' long, '.join(_SLOT_COUNTS)} long, reach array<long>, host string, shard long"
+# Sorts before every real slot.
+_WHOLE_PAGE = -1
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A slot of the layout is template if repeats cover this share of its words, and this share of the pages has it.
 _COVERED_SHARE, _SLOT_PAGE_SHARE = 0.6, 0.3
@@ -44,8 +52,9 @@ def extract_main_text(
     """``(page_id, url, text)`` per row, and how many blocks went as repeats and how many more for their markup.
 
     The text is the article's blocks, one per line, with character references decoded and white space collapsed.
-    An article that other pages copy or quote is kept. A host above ``shard_pages`` or ``shard_bytes`` is dealt at
-    random into shards with a suffix array each; template is judged by shares of pages, which every shard reflects.
+    An article that other pages copy or quote is kept. A host above ``shard_pages`` or ``shard_bytes`` is cut into
+    shards with a suffix array each. They are only units of work: their counts of every substring, known by a 64-bit
+    hash, and of every slot are summed over the host before any block is judged.
 
     Null or empty HTML gives an empty text. Pages without an address count as one host, and copies of a page count
     once. Every row comes back, whether its key is null or repeated, and no rows give no rows. Pages of any
@@ -59,16 +68,33 @@ def extract_main_text(
     )
     shard_count = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.length("html")) / shard_bytes))
     large = rows.groupBy("host").agg(shard_count.alias("shards")).where(F.col("shards") > 1)
-    shard = F.pmod(F.xxhash64("page_id", "url"), "shards")
-    sharded = with_part_count(rows, large, ["host"], "shards").withColumn("shard", shard).drop("shards")
+    sized = with_part_count(rows, large, ["host"], "shards")
+    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "shards"))
+    # In a fixed order, a task that is run again sends each copy of a page to the same shard as before.
+    parsed = dealt.sortWithinPartitions("page_id", "url", "html").mapInArrow(_parse, _PARSED_SCHEMA)
+    # All three passes read this one shuffle.
+    shards = parsed.repartition("host", "shard").groupBy("host", "shard")
 
-    def extract_shard(shard: pa.Table) -> pa.Table:
-        parsed = [page_blocks(page.as_py().decode(errors="replace")) for page in shard["html"]]
-        texts, repeated, marked = zip(*main_texts(parsed, min_tokens))
+    def count_substrings(shard: pa.Table) -> pa.Table:
+        host, number, total = _place(shard)
+        if total == 1:
+            return tallies.NO_TALLIES
+        return tallies.tally_rows(host, number, total, *_site_of(shard).substrings(min_tokens))
+
+    def count_slots(shard: pa.Table, repeats: pa.Table) -> pa.Table:
+        (host, number, total), site = _place(shard), _site_of(shard)
+        slots = site.slots(site.own_support(min_tokens) if total == 1 else site.host_support(repeats, min_tokens))
+        return slots.append_column("host", [[host] * len(slots)]).append_column("shard", [[number] * len(slots)])
+
+    def extract_shard(shard: pa.Table, slots: pa.Table) -> pa.Table:
+        texts, repeated, marked = zip(*_site_of(shard).texts(slots))
         found = {"text": pa.array(texts, pa.string()), "n_repeated_blocks": repeated, "n_marked_blocks": marked}
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], **found})
 
-    return sharded.groupBy("host", "shard").applyInArrow(extract_shard, _SCHEMA)
+    repeats = tallies.repeated_keys(shards.applyInArrow(count_substrings, tallies.TALLY_SCHEMA))
+    slots = shards.cogroup(repeats.groupBy("host", "shard")).applyInArrow(count_slots, _SLOT_SCHEMA)
+    summed = slots.withColumns({name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in _SLOT_COUNTS})
+    return shards.cogroup(summed.groupBy("host", "shard")).applyInArrow(extract_shard, _SCHEMA)
 
 
 def host_of(url: Column) -> Column:
@@ -78,78 +104,173 @@ def host_of(url: Column) -> Column:
 
 def main_texts(pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS) -> list[tuple[str, int, int]]:
     """For each page of one host: its text, and the numbers of blocks dropped as repeats and for their markup."""
-    identities = [tuple((block.slot, " ".join(block.words)) for block in page) for page in pages]
-    distinct = {identity: page for identity, page in zip(identities, pages) if page}
-    results = {(): ("", 0, 0)}
-    if distinct:
-        site = _Site(list(distinct.values()))
-        is_template = site.template(min_tokens)
-        is_marked = site.marked() & ~is_template
-        for identity, start, end in zip(distinct, site.page_bounds, site.page_bounds[1:]):
-            repeated, marked = is_template[start:end], is_marked[start:end]
-            text = "\n".join(line for (_, line), goes in zip(identity, repeated | marked) if not goes)
-            results[identity] = text, int(repeated.sum()), int(marked.sum())
-    return [results[identity] for identity in identities]
+    site = _Site([_lines(page) for page in pages], [True] * len(pages))
+    return site.texts(site.slots(site.own_support(min_tokens)))
+
+
+def _lines(page: list[Block]) -> list[tuple]:
+    """The fields of each block, with its words joined into a line."""
+    return [(" ".join(words), *others) for words, *others in page]
+
+
+def _identity(page: list[tuple]) -> str:
+    """What copies of a page have in common."""
+    return "\n".join(f"{slot} {line}" for line, _, slot, *_ in page)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut pages into blocks, and send each to the one shard in which its content is counted.
+
+    A task's further copies of a page stay in the shards they were dealt to, uncounted, so that they crowd none.
+    """
+    seen = set()
+    for batch in bounded(batches, "html"):
+        rows = batch.select(["host", "html", "shards", "shard"]).to_pydict()
+        shards, is_counted, blocks = [], [], []
+        for host, html, total, dealt_to in zip(*rows.values()):
+            page = _lines(page_blocks(html.decode(errors="replace")))
+            digest = xxh3_128_intdigest(f"{host} {_identity(page)}".encode())
+            shards.append(dealt_to if digest in seen else digest % total)
+            is_counted.append(shards[-1] == digest % total)
+            blocks.append(tallies.compress(pickle.dumps(page)))
+            seen.add(digest)
+        kept = {name: batch[name] for name in ("page_id", "url", "host", "shards")}
+        yield pa.RecordBatch.from_pydict({**kept, "shard": shards, "is_counted": is_counted, "blocks": blocks})
+
+
+def _place(shard: pa.Table) -> tuple[str, int, int]:
+    return tuple(shard[name][0].as_py() for name in ("host", "shard", "shards"))
+
+
+def _site_of(shard: pa.Table) -> "_Site":
+    packed = shard["blocks"].to_pylist()
+    pages = {blocks: pickle.loads(tallies.decompress(blocks)) for blocks in set(packed)}
+    return _Site([pages[blocks] for blocks in packed], shard["is_counted"].to_pylist())
 
 
 class _Site:
-    """The blocks of some distinct pages, as arrays with one entry per block."""
-
-    def __init__(self, pages: list[list[Block]]):
-        self._blocks = [block for page in pages for block in page]
-        self._page_count = len(pages)
-        self.page_bounds = offsets([len(page) for page in pages])
-        self._page = np.repeat(np.arange(len(pages)), np.diff(self.page_bounds))
-        self._words = np.array([len(block.words) for block in self._blocks])
-        self._slot = np.unique([block.slot for block in self._blocks], return_inverse=True)[1]
-        self._in_furniture = np.array([block.in_furniture for block in self._blocks])
-        self._in_article = np.array([block.in_article for block in self._blocks]) & ~self._in_furniture
-
-    def template(self, min_tokens: int) -> np.ndarray:
-        """Which blocks the repeats across pages show to be template."""
-        support = self._word_support(min_tokens)
+    """The distinct ones among some pages of a host, as arrays with one entry per block, whatever their order."""
+
+    def __init__(self, pages: list[list[tuple]], is_counted: list[bool]):
+        self._identities = [_identity(page) for page in pages]
+        distinct = {identity: rest for identity, *rest in sorted(zip(self._identities, pages, is_counted)) if identity}
+        blocks = [block for page, _ in distinct.values() for block in page]
+        self._distinct = list(distinct)
+        self._is_counted = np.array([counted for _, counted in distinct.values()], bool)
+        self._page_bounds = offsets([len(page) for page, _ in distinct.values()])
+        self._page = np.repeat(np.arange(len(distinct)), np.diff(self._page_bounds))
+        self._lines, self._tags, slots, *flags = list(zip(*blocks)) or [()] * len(Block._fields)
+        self._words = np.array([line.count(" ") + 1 for line in self._lines], np.int64)
+        self._slots, self._slot = np.unique(np.array(slots, np.int64), return_inverse=True)
+        self._is_link, in_article, self._in_furniture = np.array(flags, bool)
+        self._in_article = in_article & ~self._in_furniture
+        self._starts = offsets(self._words + 4)
+        self._stream_sizes = np.diff(self._starts[self._page_bounds])
+
+    def substrings(self, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every distinct substring of ``min_tokens``, and how many counted pages have it."""
+        if not self._lines:
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        tokens = self._tokens()
+        numbers, counts = substring_counts(tokens.indices.to_numpy(), self._stream_sizes, min_tokens, self._is_counted)
+        starts, hashes = self._hashes(tokens, min_tokens)
+        example = np.full(len(counts), -1)
+        example[numbers[starts]] = np.arange(len(starts))
+        return hashes[example[example >= 0]], counts[example >= 0]
+
+    def own_support(self, min_tokens: int) -> np.ndarray:
+        """For each token, the most of these pages that share a long substring around it."""
+        if not self._lines:
+            return np.empty(0, np.int64)
+        return stream_support(self._tokens().indices.to_numpy(), self._stream_sizes, min_tokens)
+
+    def host_support(self, repeats: pa.Table, min_tokens: int) -> np.ndarray:
+        """The same among all pages of the host, from the sums of its shards' ``substrings``."""
+        starts, hashes = self._hashes(self._tokens(), min_tokens)
+        starting = np.ones(self._starts[-1], np.int64)
+        starting[starts] = tallies.look_up(repeats, hashes)
+        return covering(starting, min_tokens)
+
+    def slots(self, support: np.ndarray) -> pa.Table:
+        """Counts that add up over shards: a row for whole pages, and one per slot with the ``reach`` of its blocks.
 
-        def words_on(page_count: float) -> np.ndarray:
-            return np.add.reduceat(support >= page_count, offsets(self._words)[:-1], dtype=np.int64)
+        A block's reach is the most pages on which enough of its words are repeated for it to count as covered.
+        """
+        support = support[ranges(self._starts[:-1] + 2, self._words)]
+        block = np.repeat(np.arange(len(self._words)), self._words)
+        covered = np.bincount(block[support > 1], minlength=len(self._words))
+        step = support.max(initial=0) + 1
+        enough = np.ceil(_COVERED_SHARE * self._words).astype(np.int64)
+        reach = np.sort(block * step + support)[np.cumsum(self._words) - enough] % step
 
-        covered = words_on(2)
-        slot_pages = np.bincount(np.unique(self._slot * self._page_count + self._page) // self._page_count)
-        is_usual = slot_pages[self._slot] >= _SLOT_PAGE_SHARE * self._page_count
-        in_template_slot = is_usual & (self._slot_share(covered) >= _COVERED_SHARE)
-        is_stock = words_on(max(_STOCK_PAGES, _STOCK_SHARE * self._page_count)) >= _COVERED_SHARE * self._words
+        is_first = np.zeros(len(self._words), bool)
+        is_first[np.unique(self._slot * len(self._distinct) + self._page, return_index=True)[1]] = True
+        table = {"slot": np.append(_WHOLE_PAGE, self._slots)}
+        for name, values in zip(_SLOT_COUNTS, (is_first, self._words, self._words * self._is_link, covered)):
+            sums = np.bincount(self._slot, values * self._is_counted[self._page]).astype(np.int64)
+            table[name] = np.append(self._is_counted.sum() if name == "pages" else sums.sum(), sums)
+        table["reach"] = list_array(reach[self._slot.argsort(kind="stable")], np.append(0, np.bincount(self._slot)))
+        return pa.table(table)
+
+    def texts(self, slots: pa.Table) -> list[tuple[str, int, int]]:
+        """The result for each page, given the rows of ``slots`` with their counts summed over the host."""
+        results = {"": ("", 0, 0)}
+        if self._lines:
+            slots = slots.sort_by("slot")
+            host = {name: slots[name][0].as_py() for name in _SLOT_COUNTS}
+            slot = {name: slots[name].to_numpy()[1:][self._slot] for name in _SLOT_COUNTS}
+            reach = np.empty(len(self._words), np.int64)
+            reach[self._slot.argsort(kind="stable")] = pc.list_flatten(slots["reach"]).to_numpy()
+            is_marked = self._marked(slot)
+            is_template = self._template(host, slot, reach, is_marked)
+            for identity, start, end in zip(self._distinct, self._page_bounds, self._page_bounds[1:]):
+                repeated, marked = is_template[start:end], is_marked[start:end]
+                text = "\n".join(line for line, goes in zip(self._lines[start:end], repeated | marked) if not goes)
+                results[identity] = text, int(repeated.sum()), int((marked & ~repeated).sum())
+        return [results[identity] for identity in self._identities]
+
+    def _template(
+        self, host: Mapping[str, int], slot: Mapping[str, np.ndarray], reach: np.ndarray, is_marked: np.ndarray
+    ) -> np.ndarray:
+        """Which blocks the repeats across pages show to be template."""
+        in_body = self._in_body(host, slot, is_marked)
+        is_usual = slot["pages"] >= _SLOT_PAGE_SHARE * host["pages"]
+        in_template_slot = is_usual & (slot["covered"] / slot["words"] >= _COVERED_SHARE)
+        is_stock = reach >= max(_STOCK_PAGES, _STOCK_SHARE * host["pages"])
 
         # Copied and quoted articles repeat too. Hence a page's body is never template as a whole, and inside a
         # declared article only stock phrases with a slot of their own are.
-        in_body = self._in_body(self._words - covered)
         is_copy = self._per_page(self._words * (in_body & is_stock)) > self._per_page(self._words * in_body) / 2
         outside_article = np.where(in_body, is_stock & ~is_copy, in_template_slot | is_stock)
         return np.where(self._in_article, is_stock & in_template_slot & ~in_body & ~is_copy, outside_article)
 
-    def marked(self) -> np.ndarray:
+    def _marked(self, slot: Mapping[str, np.ndarray]) -> np.ndarray:
         """Which blocks the markup rules out: declared furniture, lists of links, and all beside a declared article."""
-        link_words = self._words * np.array([block.is_link for block in self._blocks])
-        is_aside = (self._per_page(self._in_article) > 0) | (self._slot_share(link_words) >= _MENU_SHARE)
+        is_aside = (self._per_page(self._in_article) > 0) | (slot["link_words"] / slot["words"] >= _MENU_SHARE)
         return self._in_furniture | (is_aside & ~self._in_article)
 
-    def _word_support(self, min_tokens: int) -> np.ndarray:
-        """For each word, the most pages that share a long substring around it."""
-        numbers: defaultdict[object, int] = defaultdict(count().__next__)
-        tokens: list[int] = []
-        for block in self._blocks:
-            stream = [("<", block.slot), ("<", block.tag), *block.words, (">", block.tag), (">", block.slot)]
-            tokens += map(numbers.__getitem__, stream)
-        starts = offsets(self._words + 4)
-        support = stream_support(np.array(tokens), np.diff(starts[self.page_bounds]), min_tokens)
-        return support[ranges(starts[:-1] + 2, self._words)]
-
-    def _in_body(self, unique_words: np.ndarray) -> np.ndarray:
-        """Which blocks lie in that slot of their page in which the site has the most unique words."""
-        weights = np.bincount(self._slot, unique_words + self._words / 2 / self._words.sum())
-        weight = np.where(self.marked(), 0, weights[self._slot])
-        return (weight > 0) & (weight == np.maximum.reduceat(weight, self.page_bounds[:-1])[self._page])
+    def _tokens(self) -> pa.DictionaryArray:
+        """The words of all blocks, each block between marks of its slot and tag. White space sets the marks apart."""
+        blocks = zip(self._slots[self._slot].tolist(), self._tags, self._lines)
+        streams = pa.array([f"\t{slot} \t<{tag} {line} \n<{tag} \n{slot}" for slot, tag, line in blocks], pa.binary())
+        return pc.split_pattern(streams, " ").flatten().dictionary_encode()
+
+    def _hashes(self, tokens: pa.DictionaryArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where a substring of ``length`` tokens starts within a page, and its hash."""
+        names = tokens.dictionary.to_numpy(zero_copy_only=False)
+        values = np.fromiter(map(xxh3_64_intdigest, names), np.uint64, len(names))[tokens.indices.to_numpy()]
+        hashes = values.copy()
+        for shift in range(1, length):
+            hashes ^= hashes >> 29
+            hashes *= _MIXER
+            hashes[:-shift] += values[shift:]
+        starts = ranges(offsets(self._stream_sizes)[:-1], np.maximum(self._stream_sizes - length + 1, 0))
+        return starts, hashes[starts]
 
-    def _slot_share(self, words: np.ndarray) -> np.ndarray:
-        return (np.bincount(self._slot, words) / np.bincount(self._slot, self._words))[self._slot]
+    def _in_body(self, host: Mapping[str, int], slot: Mapping[str, np.ndarray], is_marked: np.ndarray) -> np.ndarray:
+        """Which blocks lie in that slot of their page in which the site has the most unique words."""
+        weight = np.where(is_marked, 0, slot["words"] - slot["covered"] + slot["words"] / 2 / host["words"])
+        return (weight > 0) & (weight == np.maximum.reduceat(weight, self._page_bounds[:-1])[self._page])
 
     def _per_page(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self._page, values)[self._page]

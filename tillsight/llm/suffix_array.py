@@ -27,19 +27,31 @@ def stream_support(tokens: np.ndarray, sizes: np.ndarray, min_tokens: int) -> np
     ``tokens`` are the streams of these ``sizes``, one after another. A longer repeat is a chain of repeats of
     exactly that length, so those are all that need counting.
     """
+    substring, counts = substring_counts(tokens, sizes, min_tokens, np.ones(len(sizes), bool))
+    return covering(counts[substring], min_tokens)
+
+
+def substring_counts(
+    tokens: np.ndarray, sizes: np.ndarray, length: int, is_counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the substring that starts at each token, and for each number how many counted streams have it."""
     # A separator of its own after each stream keeps substrings from running on into the next.
     places = ranges(offsets(sizes + 1)[:-1], sizes)
     stream = np.repeat(np.arange(len(sizes)), sizes + 1)
     text = stream.copy()
     text[places] = tokens + len(sizes)
 
-    suffixes, continues = suffix_array(text, min_tokens)
-    interval = np.cumsum(~continues) - 1
-    is_new_stream = ~continues | (np.diff(stream[suffixes], prepend=-1) != 0)
-    starting = np.empty(len(text), np.int64)
-    starting[suffixes] = np.bincount(interval[is_new_stream])[interval]
+    suffixes, continues = suffix_array(text, length)
+    interval, owner = np.cumsum(~continues) - 1, stream[suffixes]
+    is_new_stream = ~continues | (np.diff(owner, prepend=-1) != 0)
+    substring = np.empty(len(text), np.int64)
+    substring[suffixes] = interval
+    return substring[places], np.bincount(interval[is_new_stream & is_counted[owner]], minlength=interval[-1] + 1)
+
 
-    covering = starting.copy()
-    for shift in range(1, min_tokens):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-    return covering[places]
+def covering(starting: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest count of a substring that covers it, given that of the one starting at each."""
+    highest = starting.copy()
+    for shift in range(1, length):
+        np.maximum(highest[shift:], starting[:-shift], out=highest[shift:])
+    return highest
