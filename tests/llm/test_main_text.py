@@ -81,6 +81,44 @@ def test_a_repeat_is_found_among_pages_that_each_fill_a_shard(spark):
     assert_same_rows(found.drop("url"), [(n, article(n), 3, 0) for n in range(6)])
 
 
+def section_page(section: str, text: str, end: str = "") -> str:
+    paragraphs = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    return f"<div class={section}>{paragraphs}{end}</div>"
+
+
+@pytest.mark.parametrize("tag", ["div", "p"])
+def test_every_section_of_a_large_host_loses_its_own_notice(spark, tag):
+    sections = ["news", "sport", "arts", "travel", "money"] * 80 + ["chess"] * 3
+    listed = []
+    for n, section in enumerate(sections):
+        notice = f"<{tag}>{prose(-5_000 - sections.index(section), 20)}</{tag}>"
+        stamp = f"<div>This copy was printed for visitor {n} by the Upland Herald, which keeps every right</div>"
+        listed.append((n, f"https://herald.example/{n}", section_page(section, article(n), notice) + stamp))
+    found = extract_main_text(small_table(spark, listed, "page_id long, url string, html string"))
+    assert_same_rows(found.drop("url"), [(n, article(n), 2, 0) for n in range(len(sections))])
+
+
+def test_a_section_loses_notices_that_take_turns():
+    pages = [section_page("news", article(n)) for n in range(80)]
+    pages += [section_page("arts", article(n), f"<div>{prose(5_000 + n % 5, 20)}</div>") for n in range(80, 95)]
+    assert texts_of(*pages) == [article(n) for n in range(95)]
+
+
+def test_the_table_of_a_copied_article_stays():
+    pages = [section_page("news", article(n)) for n in range(40)]
+    table = f"<table><tr><td>{prose(5_000, 20)}</table>"
+    pages += [f"<nav>{n}</nav>" + section_page("news", article(99), table) for n in range(4)]
+    assert texts_of(*pages)[40:] == [f"{article(99)}\n{prose(5_000, 20)}"] * 4
+
+
+@pytest.mark.parametrize("size", [3, 10])
+def test_a_section_that_reprints_articles_keeps_them(size):
+    pages = [section_page("news", article(n)) for n in range(60)]
+    for seed, section in ((5_000, "print"), (6_000, "mobile")):
+        pages += [f"<h1>{prose(seed + n, 12)}</h1>" + section_page(section, article(n)) for n in range(size)]
+    assert [text.partition("\n")[2] for text in texts_of(*pages)[60:]] == [article(n) for n in range(size)] * 2
+
+
 def test_other_hosts_are_no_evidence(spark):
     listed = [(n, f"https://site{n}.example/", unmarked_page(n, article(n))) for n in range(4)]
     found = extract_main_text(small_table(spark, listed, "page_id long, url string, html string"))

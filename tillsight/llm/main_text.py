@@ -20,22 +20,24 @@ from tillsight.llm import tallies
 from tillsight.llm.batches import bounded, list_array, offsets, ranges, utf8
 from tillsight.llm.html_blocks import Block, page_blocks
 from tillsight.llm.skew import with_part_count
-from tillsight.llm.suffix_array import covering, stream_support, substring_counts
+from tillsight.llm.suffix_array import covering, substring_counts
 
 MIN_TOKENS = 8
 SHARD_PAGES, SHARD_BYTES = 128, 8 * 2**20
 
 _SCHEMA = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
 _PARSED_SCHEMA = "page_id long, url string, host string, shards long, shard long, is_counted boolean, blocks binary"
-_SLOT_COUNTS = ("pages", "words", "link_words", "covered")
+_SLOT_COUNTS = ("pages", "words", "link_words", "covered", "covered_in_slot")
 _SLOT_SCHEMA = f"slot long, {' long, '.join(_SLOT_COUNTS)} long, reach array<long>, host string, shard long"
 # Sorts before every real slot.
 _WHOLE_PAGE = -1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-# A slot of the layout is template if repeats cover this share of its words, and this share of the pages has it.
-_COVERED_SHARE, _SLOT_PAGE_SHARE = 0.6, 0.3
-# In other slots, a block is template if so many pages, and such a share of all, repeat it.
+# A slot of the layout is template if so many pages have it, and repeats among them cover this share of its words.
+_SLOT_PAGES, _COVERED_SHARE = 3, 0.6
+# For a slot that this share of the host has, fewer pages will do, and so will repeats in other slots.
+_SLOT_PAGE_SHARE = 0.3
+# In other slots, a block is template if so many pages, and such a share of those with its slot, repeat it.
 _STOCK_PAGES, _STOCK_SHARE = 3, 0.5
 _MENU_SHARE = 0.7
 
@@ -54,7 +56,8 @@ def extract_main_text(
     The text is the article's blocks, one per line, with character references decoded and white space collapsed.
     An article that other pages copy or quote is kept. A host above ``shard_pages`` or ``shard_bytes`` is cut into
     shards with a suffix array each. They are only units of work: their counts of every substring, known by a 64-bit
-    hash, and of every slot are summed over the host before any block is judged.
+    hash, and of every slot are summed over the host before any block is judged. A slot is judged among the pages
+    that have it, so three pages reveal the template of a section however large the host is.
 
     Null or empty HTML gives an empty text. Pages without an address count as one host, and copies of a page count
     once. Every row comes back, whether its key is null or repeated, and no rows give no rows. Pages of any
@@ -83,7 +86,8 @@ def extract_main_text(
 
     def count_slots(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         (host, number, total), site = _place(shard), _site_of(shard)
-        slots = site.slots(site.own_support(min_tokens) if total == 1 else site.host_support(repeats, min_tokens))
+        starting = site.own_counts(min_tokens) if total == 1 else site.host_counts(repeats, min_tokens)
+        slots = site.slots(starting, min_tokens)
         return slots.append_column("host", [[host] * len(slots)]).append_column("shard", [[number] * len(slots)])
 
     def extract_shard(shard: pa.Table, slots: pa.Table) -> pa.Table:
@@ -105,7 +109,7 @@ def host_of(url: Column) -> Column:
 def main_texts(pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS) -> list[tuple[str, int, int]]:
     """For each page of one host: its text, and the numbers of blocks dropped as repeats and for their markup."""
     site = _Site([_lines(page) for page in pages], [True] * len(pages))
-    return site.texts(site.slots(site.own_support(min_tokens)))
+    return site.texts(site.slots(site.own_counts(min_tokens), min_tokens))
 
 
 def _lines(page: list[Block]) -> list[tuple]:
@@ -178,35 +182,40 @@ class _Site:
         example[numbers[starts]] = np.arange(len(starts))
         return hashes[example[example >= 0]], counts[example >= 0]
 
-    def own_support(self, min_tokens: int) -> np.ndarray:
-        """For each token, the most of these pages that share a long substring around it."""
+    def own_counts(self, min_tokens: int) -> np.ndarray:
+        """For each token, how many of these pages have the substring that starts there."""
         if not self._lines:
             return np.empty(0, np.int64)
-        return stream_support(self._tokens().indices.to_numpy(), self._stream_sizes, min_tokens)
+        tokens = self._tokens().indices.to_numpy()
+        numbers, counts = substring_counts(tokens, self._stream_sizes, min_tokens, self._is_counted)
+        return counts[numbers]
 
-    def host_support(self, repeats: pa.Table, min_tokens: int) -> np.ndarray:
+    def host_counts(self, repeats: pa.Table, min_tokens: int) -> np.ndarray:
         """The same among all pages of the host, from the sums of its shards' ``substrings``."""
         starts, hashes = self._hashes(self._tokens(), min_tokens)
         starting = np.ones(self._starts[-1], np.int64)
         starting[starts] = tallies.look_up(repeats, hashes)
-        return covering(starting, min_tokens)
+        return starting
 
-    def slots(self, support: np.ndarray) -> pa.Table:
+    def slots(self, starting: np.ndarray, min_tokens: int) -> pa.Table:
         """Counts that add up over shards: a row for whole pages, and one per slot with the ``reach`` of its blocks.
 
         A block's reach is the most pages on which enough of its words are repeated for it to count as covered.
         """
-        support = support[ranges(self._starts[:-1] + 2, self._words)]
+        support = covering(starting, min_tokens)[ranges(self._starts[:-1] + 2, self._words)]
         block = np.repeat(np.arange(len(self._words)), self._words)
         covered = np.bincount(block[support > 1], minlength=len(self._words))
         step = support.max(initial=0) + 1
         enough = np.ceil(_COVERED_SHARE * self._words).astype(np.int64)
         reach = np.sort(block * step + support)[np.cumsum(self._words) - enough] % step
+        # A block's first and last substring hold the mark of its slot, so only pages with that slot can repeat them.
+        in_slot = np.maximum(starting[self._starts[:-1]], starting.take(self._starts[1:] - min_tokens, mode="wrap")) > 1
 
         is_first = np.zeros(len(self._words), bool)
         is_first[np.unique(self._slot * len(self._distinct) + self._page, return_index=True)[1]] = True
         table = {"slot": np.append(_WHOLE_PAGE, self._slots)}
-        for name, values in zip(_SLOT_COUNTS, (is_first, self._words, self._words * self._is_link, covered)):
+        counts = is_first, self._words, self._words * self._is_link, covered, covered * in_slot
+        for name, values in zip(_SLOT_COUNTS, counts):
             sums = np.bincount(self._slot, values * self._is_counted[self._page]).astype(np.int64)
             table[name] = np.append(self._is_counted.sum() if name == "pages" else sums.sum(), sums)
         table["reach"] = list_array(reach[self._slot.argsort(kind="stable")], np.append(0, np.bincount(self._slot)))
@@ -234,9 +243,18 @@ class _Site:
     ) -> np.ndarray:
         """Which blocks the repeats across pages show to be template."""
         in_body = self._in_body(host, slot, is_marked)
+        # The tables and boxes of a copied article repeat with it, but no more often than its body.
+        copies = self._body_reach(reach, in_body)
+        is_carried = ~in_body & (copies > 1) & (reach <= copies)
+        # An article reprinted from another layout has no unique words, so a mere headline can pass for the body.
+        is_borrowed = ~in_body & ~is_marked & (slot["covered_in_slot"] < slot["covered"] / 2)
+        is_reprint = is_borrowed & (self._per_page(self._words * is_borrowed) > self._per_page(self._words * in_body))
+        in_layout = (slot["pages"] >= _SLOT_PAGES) & ~is_carried & ~is_reprint
+
         is_usual = slot["pages"] >= _SLOT_PAGE_SHARE * host["pages"]
-        in_template_slot = is_usual & (slot["covered"] / slot["words"] >= _COVERED_SHARE)
-        is_stock = reach >= max(_STOCK_PAGES, _STOCK_SHARE * host["pages"])
+        covered = np.where(is_usual, slot["covered"], slot["covered_in_slot"])
+        in_template_slot = (in_layout | is_usual) & (covered / slot["words"] >= _COVERED_SHARE)
+        is_stock = reach >= np.maximum(_STOCK_PAGES, _STOCK_SHARE * np.where(in_layout, slot["pages"], host["pages"]))
 
         # Copied and quoted articles repeat too. Hence a page's body is never template as a whole, and inside a
         # declared article only stock phrases with a slot of their own are.
@@ -268,9 +286,20 @@ class _Site:
         return starts, hashes[starts]
 
     def _in_body(self, host: Mapping[str, int], slot: Mapping[str, np.ndarray], is_marked: np.ndarray) -> np.ndarray:
-        """Which blocks lie in that slot of their page in which the site has the most unique words."""
-        weight = np.where(is_marked, 0, slot["words"] - slot["covered"] + slot["words"] / 2 / host["words"])
-        return (weight > 0) & (weight == np.maximum.reduceat(weight, self._page_bounds[:-1])[self._page])
+        """Which blocks lie in that slot of their page in which the site has the most unique words.
+
+        That is in all, or else per page with the slot, as a small section cannot outweigh a slot of the whole host.
+        """
+        total = np.where(is_marked, 0, slot["words"] - slot["covered"] + slot["words"] / 2 / host["words"])
+        weights = np.column_stack([total, total / slot["pages"]])
+        return (total > 0) & (weights == np.maximum.reduceat(weights, self._page_bounds[:-1])[self._page]).any(axis=1)
+
+    def _body_reach(self, reach: np.ndarray, in_body: np.ndarray) -> np.ndarray:
+        """For each block, the median reach over the words of its page's body; 1 if there is no body."""
+        words, order = self._words * in_body, np.lexsort((reach, self._page))
+        sizes = np.bincount(self._page, words)
+        middle = np.searchsorted(np.cumsum(words[order]), np.cumsum(sizes) - sizes / 2)
+        return np.where(sizes > 0, reach[order][middle], 1)[self._page]
 
     def _per_page(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self._page, values)[self._page]
