@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import WORD, kept_words, sha256
 from tests.llm.support import documents, prose, read_texts
 from tests.support import assert_same_rows, rows
-from tillsight.llm import block_index, factoring, queries
+from tillsight.llm import block_index, factoring, queries, substrings
 from tillsight.llm.substrings import remove_repeated_passages
 
 texts_of_few_words = st.lists(st.sampled_from("ab"), max_size=25).map(" ".join)
@@ -50,6 +51,29 @@ def test_the_layout_of_what_stays_and_rows_with_odd_keys(spark):
     assert_same_rows(found, [(*row, "extra") for row in expected])
 
 
+def test_only_documents_that_share_a_phrase_have_their_windows_shuffled(spark, monkeypatch):
+    indexed, earliest_copies = [], block_index._earliest_copies
+
+    def counting(texts, post):
+        indexed.append(texts.count())
+        return earliest_copies(texts, post)
+
+    monkeypatch.setattr(block_index, "_earliest_copies", counting)
+    monkeypatch.setattr(substrings, "_BLOCKS_PER_PART", 2)
+    texts = {key: " ".join(f"w{max(key, 9)}-{n}" for n in range(60)) for key in range(100)}
+    cleaned = remove_repeated_passages(documents(spark, texts.items()))
+    assert {key: text.split() for key, text in rows(cleaned.select("doc_id", "text"))} == kept_words(texts, 50)
+    assert indexed == [100, 10]
+
+
+def test_words_of_any_length_hash_alike_exactly_if_they_are_equal():
+    words = [b"a" * before + odd + b"a" * after for before in range(30) for after in range(9) for odd in (b"\0", b"a")]
+    batch = pa.record_batch({"text": [b" ".join(words), b"", b"\x0b\r".join(words)]})
+    hashes, _, counts = block_index._words_and_windows(batch, 1)
+    assert counts.tolist() == [len(words), 0, len(words)]
+    assert len(set(zip(words * 2, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_a_repeat_across_a_factor_boundary_is_found():
     assert list(factoring.long_factors(b"a b c d e f g".split(), [b"a b c d e", b"c d e f"], 4)) == [(0, 5), (2, 6)]
 

@@ -26,15 +26,20 @@ def bounded(batches: Iterable[pa.RecordBatch], name: str, limit: int = 2 * 2**20
         # Workers are reused, and their allocators would otherwise keep the peak of every earlier task.
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
-        values = batch[name]
-        is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-        sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
-        before = offsets(sizes.fill_null(0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(before, before[start] + limit, side="right")) - 1)
-            yield batch.slice(start, end - start)
-            start = end
+        yield from slices(batch, name, limit)
+
+
+def slices(batch: pa.RecordBatch, name: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Like ``bounded``, for one batch."""
+    values = batch[name]
+    is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
+    sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
+    before = offsets(sizes.fill_null(0).to_numpy())
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(before, before[start] + limit, side="right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -1,28 +1,35 @@
 """The index that tells each document which earlier reference blocks it shares a run of words with.
 
-A window is a run of words, and a block holds the windows that start in one stretch of a document. Every window of
-the corpus is indexed by its hash, in the bucket of its anchor: the smallest hash among its runs of half the length.
+A window is a run of words, and a block holds the windows that start in one stretch of a document. A window is
+indexed by its hash, in the bucket of its anchor: the smallest hash among its runs of half the length.
 Equal windows have equal anchors and neighbouring ones often do, so a repeated passage is reported by few buckets.
+The anchors of all documents meet first, as they are far fewer. A document that shares none shares no window either.
 
 Two things keep buckets even. A repeated window is settled inside its batch where possible, so a passage that most
 documents hold is shuffled once per batch. And windows around a very common phrase go by their own hash instead.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import binary_array, binary_values, bounded, offsets, ranges, run_starts
+from tillsight.llm.batches import binary_array, binary_values, bounded, offsets, ranges, run_starts, slices
 from tillsight.llm.factoring import over_windows, window_hashes, word_hashes
+from tillsight.llm.skew import possibly_in
 from tillsight.runtime import checkpoint
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
+# Hashing makes many passes over its arrays, which stay in the processor's cache at this size.
+_TEXT_BYTES_HASHED_AT_ONCE = 256 * 2**10
+_CHUNK_BYTES, _MAX_CHUNKED_BYTES = 8, 24
+_MIXER = np.uint64(0xD6E8FEB86659FD93)
 # An anchor is crowded if its windows would fill about a tenth of a bucket.
 _BYTES_PER_CROWDED_WINDOW, _SAMPLE, _MAX_CROWDED = 64, 0.002, 100_000
 # Only the windows of one bucket need telling apart, and 48 bits do that however large the corpus is.
@@ -38,16 +45,36 @@ def source_blocks(texts: DataFrame, width: int, block_windows: int, bucket_bytes
     """
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / bucket_bytes))
+    sharing = possibly_in(texts, _sharing_an_anchor(texts, width, total_bytes / bucket_bytes), "doc_id")
     crowded = _crowded_anchors(texts, width, bucket_bytes // _BYTES_PER_CROWDED_WINDOW)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            hashes, anchors, doc_ids, positions = _windows(batch, width)
+            hashes, anchors, doc_ids, positions = _in_slices(_windows, batch, width)
             if len(hashes):
-                routes = np.where(np.isin(anchors, crowded), hashes >> 32, anchors.astype(np.uint32))
-                bucket = (routes * buckets >> 32).astype(np.min_scalar_type(buckets))
-                yield _postings(hashes, doc_ids, (positions // block_windows).astype(np.int32), bucket)
+                is_crowded = pc.is_in(anchors, pa.array(crowded)).to_numpy(zero_copy_only=False)
+                routes = np.where(is_crowded, hashes >> 32, anchors.astype(np.uint32))
+                yield _postings(hashes, doc_ids, (positions // block_windows).astype(np.int32), routes, buckets)
 
+    return _earliest_copies(sharing, post)
+
+
+def _sharing_an_anchor(texts: DataFrame, width: int, window_buckets: float) -> DataFrame:
+    """The ``doc_id`` of every document that has an anchor in common with another, some of them repeatedly."""
+    windows_per_anchor = min(max(1, width // 4), 16)
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(window_buckets / windows_per_anchor))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+            anchors, doc_ids = _in_slices(_anchor_runs, batch, width)
+            if len(anchors):
+                yield _postings(anchors, doc_ids, np.zeros(len(anchors), np.int32), _mixed(anchors) >> 32, buckets)
+
+    return _earliest_copies(texts, post).select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+
+
+def _earliest_copies(texts: DataFrame, post: Callable) -> DataFrame:
+    """``(doc_id, source_id, block)`` for the earliest copy of every hash that ``post`` finds in two documents."""
     postings = texts.mapInArrow(post, "bucket long, hashes binary, doc_ids binary, blocks binary, settled binary")
     found = postings.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, source_id long, block int").distinct()
     sources = checkpoint(found)
@@ -56,15 +83,64 @@ def source_blocks(texts: DataFrame, width: int, block_windows: int, bucket_bytes
     return sources
 
 
+def _in_slices(arrays_of: Callable, batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    parts = (arrays_of(part, width) for part in slices(batch, "text", _TEXT_BYTES_HASHED_AT_ONCE))
+    return [np.concatenate(arrays) for arrays in zip(*parts)]
+
+
 def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     """The hash, anchor, document and position of every window."""
-    words = [word_hashes(content.split()) for content in batch["text"].to_pylist()]
-    word_counts, joined, half = np.array([len(own) for own in words]), np.concatenate(words), (width + 1) // 2
-    counts = np.maximum(word_counts - width + 1, 0)
-    starts = ranges(offsets(word_counts)[:-1], counts)
-    anchors = over_windows(window_hashes(joined, half), width - half + 1, np.minimum)
-    doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-    return window_hashes(joined, width)[starts], anchors[starts], doc_ids, ranges(np.zeros_like(counts), counts)
+    words, starts, counts = _words_and_windows(batch, width)
+    doc_ids, positions = np.repeat(batch["doc_id"].to_numpy(), counts), ranges(np.zeros_like(counts), counts)
+    return window_hashes(words, width)[starts], _anchors(words, width)[starts], doc_ids, positions
+
+
+def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor and document of every run of windows that have the same anchor."""
+    words, starts, counts = _words_and_windows(batch, width)
+    anchors, doc_ids = _anchors(words, width)[starts], np.repeat(batch["doc_id"].to_numpy(), counts)
+    firsts = run_starts(anchors, doc_ids)
+    return anchors[firsts], doc_ids[firsts]
+
+
+def _anchors(words: np.ndarray, width: int) -> np.ndarray:
+    half = (width + 1) // 2
+    return over_windows(window_hashes(words, half), width - half + 1, np.minimum)
+
+
+def _words_and_windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """The hash of every word, the words at which windows start, and the number of windows of each document."""
+    contents = batch["text"].to_pylist()
+    joined = b" ".join([b"", *contents, b" " * _CHUNK_BYTES])
+    octets = np.frombuffer(joined, np.uint8)
+    is_blank = (octets == ord(" ")) | ((octets >= ord("\t")) & (octets <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1).reshape(-1, 2).T.copy()
+    first_words = np.searchsorted(starts, offsets([len(content) + 1 for content in contents]))
+    counts = np.maximum(np.diff(first_words) - width + 1, 0)
+    return _hashes_between(joined, starts, ends), ranges(first_words[:-1], counts), counts
+
+
+def _hashes_between(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word. Those of usual lengths are hashed together, eight bytes at a time."""
+    chunks, lengths = np.ndarray(len(padded) - _CHUNK_BYTES + 1, "<u8", padded, strides=1), ends - starts
+
+    def chunk(words: np.ndarray | slice, offset: int) -> np.ndarray:
+        beyond_the_end = np.maximum(offset + _CHUNK_BYTES - lengths[words], 0)
+        return chunks[starts[words] + offset] << (8 * beyond_the_end).view(np.uint64)
+
+    hashes = _mixed(chunk(slice(None), 0) + lengths.view(np.uint64) * _MIXER)
+    for offset in range(_CHUNK_BYTES, _MAX_CHUNKED_BYTES, _CHUNK_BYTES):
+        longer = np.flatnonzero(lengths > offset)
+        hashes[longer] = _mixed(hashes[longer] + chunk(longer, offset))
+    longest = np.flatnonzero(lengths > _MAX_CHUNKED_BYTES)
+    hashes[longest] = word_hashes([padded[start:end] for start, end in zip(starts[longest], ends[longest])])
+    return hashes
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ (values >> 32)) * _MIXER
+    return values ^ (values >> 32)
 
 
 def _crowded_anchors(texts: DataFrame, width: int, min_windows: int) -> np.ndarray:
@@ -82,8 +158,11 @@ def _crowded_anchors(texts: DataFrame, width: int, min_windows: int) -> np.ndarr
     return most.toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
-def _postings(hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with the earliest copy of each window. The sources found so far ride along."""
+def _postings(
+    hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray, routes: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """One row per bucket of the 32-bit ``routes`` with the earliest copy of each hash. Known sources ride along."""
+    bucket = (routes * buckets >> 32).astype(np.min_scalar_type(buckets))
     earliest, settled = _settle(hashes, doc_ids, blocks)
     earliest.sort()
     earliest = earliest[bucket[earliest].argsort(kind="stable")]

@@ -29,11 +29,12 @@ def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The keys are hashed into a bitmap of 4 MiB at most, which is broadcast. The fuller it is, the more others pass.
     """
-    hashed = F.xxhash64(key)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+    return _join_bitmap(rows, wanted, key, "left_semi")
+
+
+def certainly_not_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that ``possibly_in`` leaves out."""
+    return _join_bitmap(rows, wanted, key, "left_anti")
 
 
 def with_part_count(rows: DataFrame, large: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -54,3 +55,11 @@ def tiles(rows: DataFrame, keys: Sequence[str], member: str, max_rows: int) -> D
     paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return paired.withColumns(ends).drop("blocks", "other")
+
+
+def _join_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), how)

@@ -14,11 +14,14 @@ from tillsight.functions.columns import column
 from tillsight.llm.batches import utf8
 from tillsight.llm.block_index import TEXT_BYTES_PER_BUCKET, source_blocks
 from tillsight.llm.factoring import Span, duplicate_spans
-from tillsight.llm.skew import possibly_in, salted_lookup
+from tillsight.llm.skew import certainly_not_in, possibly_in
+from tillsight.operators.joins import Lookup
+from tillsight.runtime import checkpoint
 
 MIN_WORDS = 50
 BLOCK_WINDOWS = 128
 
+_BLOCKS_PER_PART = 2_000
 _RESULTS = ("n_words", "n_removed", "spans")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CLEANED = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", _SPANS)])
@@ -48,13 +51,15 @@ def remove_repeated_passages(
     texts = docs.select(column(key).cast("long").alias("doc_id"), utf8(text).alias("text")).dropna()
 
     sources = source_blocks(texts, min_words, block_windows, bucket_bytes)
-    blocks = _cut_blocks(texts, sources, min_words, block_windows)
-    delivered = salted_lookup(sources, blocks, ["source_id", "block"], "doc_id")
+    delivered = _delivered_blocks(texts, sources, min_words, block_windows)
     references = delivered.groupBy("doc_id").agg(F.collect_list("words").alias("blocks"))
+    # Only the texts that may have blocks to meet are shuffled.
+    met = possibly_in(rows, sources, "doc_id").join(references.hint("merge"), "doc_id", "left")
+    every_row = met.unionByName(certainly_not_in(rows, sources, "doc_id"), allowMissingColumns=True)
 
     original = F.col("row")[text]
     result = _cleaned(F.coalesce(original, F.lit("")).cast("binary"), F.col("blocks"), min_words)
-    cleaned = rows.join(references, "doc_id", "left").select("row", result.alias("result"))
+    cleaned = every_row.select("row", result.alias("result"))
     values = {name: F.col("row")[name] for name in carried.columns}
     values[text] = F.coalesce(F.col("result.text").cast("string"), original)
     values |= {name: F.col("result")[name] for name in _RESULTS}
@@ -70,8 +75,11 @@ def without_spans(content: bytes, spans: list[Span]) -> bytes:
     return kept.rstrip() if bounds[-2] == len(content) else kept
 
 
-def _cut_blocks(texts: DataFrame, sources: DataFrame, min_words: int, block_windows: int) -> DataFrame:
-    """``(source_id, block, words)`` for each block that some document is to be factored against."""
+def _delivered_blocks(texts: DataFrame, sources: DataFrame, min_words: int, block_windows: int) -> DataFrame:
+    """``(doc_id, words)`` for each block that a document is to be factored against.
+
+    The requests travel to the source text. One that is in great demand is copied, and each copy serves a part of them.
+    """
 
     def blocks(content: bytes, numbers: list[int]) -> list[bytes]:
         words = content.split()
@@ -81,10 +89,17 @@ def _cut_blocks(texts: DataFrame, sources: DataFrame, min_words: int, block_wind
     def cut_blocks(contents: pa.Array, numbers: pa.Array) -> pa.Array:
         return pa.array([blocks(c.as_py(), n.as_py()) for c, n in zip(contents, numbers)], pa.list_(pa.binary()))
 
-    wanted = sources.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("block"))
-    likely = possibly_in(texts, sources.select(F.col("source_id").alias("doc_id")), "doc_id")
-    cut = likely.join(wanted, "doc_id").withColumn("words", cut_blocks("text", "block"))
-    return cut.select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("block", "words")))
+    demand = sources.groupBy("source_id").agg(F.ceil(F.count("*") / _BLOCKS_PER_PART).alias("parts"))
+    popular = Lookup(checkpoint(demand.where(F.col("parts") > 1)), ["source_id"])
+    parts = F.coalesce("parts", F.lit(1))
+    parted = popular.attach(sources).withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+    by_block = parted.groupBy("source_id", "part", "block").agg(F.collect_list("doc_id").alias("readers"))
+    wanted = by_block.groupBy("source_id", "part").agg(F.collect_list(F.struct("block", "readers")).alias("wanted"))
+    likely = possibly_in(texts.withColumnRenamed("doc_id", "source_id"), sources, "source_id")
+    copies = popular.attach(likely).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    served = copies.join(wanted.hint("merge"), ["source_id", "part"])
+    cut = served.select("wanted.readers", cut_blocks("text", "wanted.block").alias("words"))
+    return cut.select(F.inline(F.arrays_zip("readers", "words"))).select(F.explode("readers").alias("doc_id"), "words")
 
 
 def _cleaned(content: Column, blocks: Column, min_words: int) -> Column:
