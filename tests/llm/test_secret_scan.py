@@ -55,6 +55,10 @@ def test_patterns_match_like_plain_regular_expressions(spark, model):
     assert found == [pattern_secrets(text) for text in texts]
 
 
+def test_an_assignment_spans_its_whole_match_but_counts_by_its_value(spark, model):
+    assert spans_of(spark, model, ["é Token = 'abcdefgh'", "password: abcdefg"]) == [[("assign", 2, 19)], []]
+
+
 def test_unseen_keys_look_random_and_unseen_names_do_not(spark, model):
     draw = random.Random(1)
     alphabets = (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF")

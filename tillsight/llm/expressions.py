@@ -39,12 +39,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """``(start, end, value)`` of ``group`` in each leftmost, non-overlapping match, counted in code points.
 
-    The pattern must not match the empty string, and the group must end where the match ends.
+    ``match_start`` is where the whole match starts. The pattern must not match the empty string, and the group must
+    end where the match ends.
     """
 
     def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        starts = (end - F.length(match)).alias("match_start"), (end - F.length(value)).alias("start")
+        return F.struct(*starts, end.alias("end"), value.alias("value"))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
