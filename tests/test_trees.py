@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from tests.support import assert_same_rows
-from tillsight.models import boosting, forest, residuals
+from tillsight.models import blocks, boosting, forest, residuals
 from tillsight.models.binning import split_thresholds
 from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING
 from tillsight.models.features import select_features
@@ -79,6 +80,29 @@ def test_a_forest_splits_indicators_alike_as_numbers_and_as_categories(spark, mo
     pd.testing.assert_frame_equal(rules_of(lines, algorithm), as_numbers)
 
 
+def test_a_boosted_tree_sums_no_node_twice(lines, monkeypatch):
+    measured, measure = [], residuals.Residuals.measure
+
+    def recording(self, paths, salt):
+        measured.extend((salt, path) for path in paths)
+        return measure(self, paths, salt)
+
+    monkeypatch.setattr(residuals.Residuals, "measure", recording)
+    rules_of(lines, replace(STOCHASTIC_BOOSTING, trees=3))
+    assert len(measured) == len(set(measured)) > 3
+
+
+def test_bundled_inputs_give_the_sums_of_each_input():
+    random = np.random.default_rng(0)
+    cells = (random.integers(4, size=(6, 20_000)) + 4 * np.arange(6)[:, None]).astype(np.uint8)
+    block = blocks.Block(blocks._bundled(cells), random.normal(size=20_000))
+    assert len(block.bundles) == 2
+    for rows in (np.arange(0), np.arange(9), np.arange(0, 20_000, 3), np.arange(20_000)):
+        is_in = np.array([(cells[:, rows] == cell).any(axis=0) for cell in range(24)])
+        expected = np.stack([is_in.sum(axis=1), is_in @ block.values[rows]])
+        assert block.sums(rows, (None, block.values[rows]), 24) == pytest.approx(expected)
+
+
 def test_thresholds_part_all_values_or_equal_shares_of_them(spark):
     lines = train_lines(spark, 4000, "if(id = 7, 9D, id % 2) as few", "1e9 + id / 1000 as many")
     few, many = split_thresholds(lines, ["few", "many"], max_bins=8)

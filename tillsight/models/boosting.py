@@ -9,7 +9,6 @@ never changes the tree.
 
 import json
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.models.binning import split_thresholds
-from tillsight.models.residuals import Bins, Path, Residuals, Split, children
+from tillsight.models.residuals import Residuals
+from tillsight.models.splits import Bins, Path, SplitRule, best_cells, children, node_number
 from tillsight.models.trees import LEAF, NODES, Ensemble
 from tillsight.operators.encoding import Encoder
 
 # How many splits of a node are guessed, by its depth below the nodes that are certain, and the most sums in all.
 _GUESSES = (6, 2, 1)
 _MAX_GUESSED_SUMS = 100_000
-_TIE, _NOISE = 1e-9, 1e-12
+# About how often a node's best split is its best again, and how many lines a core sums while a task starts.
+_CHANCE_OF_FAVOURITE, _LINES_PER_START = 0.3, 3_000_000
+# Finding the lines of a node costs about as much as summing this share of all lines.
+_ROUTING_SHARE = 0.03
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class Boosting:
         """Boost on filled lines, which are binned once. Every category, however rare, can be split on."""
         bins = Bins(encoder, split_thresholds(train, list(encoder.fills.medians), self.max_bins))
         start, scale = train.agg(F.avg(label), F.avg(F.abs(label))).first()
-        residuals = Residuals(encoder.compact(train, [label]), label, start, bins, line_count)
-        grower = _Grower(self, bins, residuals, _NOISE * scale)
+        residuals = Residuals(encoder.compact(train, [label]), label, start, bins, line_count, self.line_fraction)
+        grower = _Grower(self, SplitRule(bins, self.min_lines_to_split, self.min_lines_per_leaf, scale), residuals)
         random, names, nodes = np.random.default_rng(self.seed), encoder.feature_names, []
         try:
             for tree in range(1, self.trees + 1):
@@ -64,9 +67,10 @@ class Boosting:
 class _Grower:
     """Grows one tree after another, and remembers the best splits of every node that it has measured."""
 
-    def __init__(self, settings: Boosting, bins: Bins, residuals: Residuals, noise: float):
-        self._settings, self._bins, self._residuals, self._noise = settings, bins, residuals, noise
-        self._favourites: dict[Path, list[int]] = {}
+    def __init__(self, settings: Boosting, rule: SplitRule, residuals: Residuals):
+        self._settings, self._rule, self._bins, self._residuals = settings, rule, rule.bins, residuals
+        # The smaller child of each of a node's best splits, with its number of lines.
+        self._favourites: dict[Path, list[tuple[Path, float]]] = {}
 
     def grow(self, withheld: np.ndarray, salt: int) -> list[dict]:
         """The nodes of the next tree, root first. Its leaf values are taken off the residuals."""
@@ -77,7 +81,7 @@ class _Grower:
         def node(path: Path) -> dict:
             cell, gain = splits.get(path, (0, 0.0))
             return {
-                "node": reduce(lambda number, step: 2 * number + step[1], path, 1),
+                "node": node_number(path),
                 "feature": self._bins.features[cell] if path in splits else LEAF,
                 "threshold": self._bins.thresholds[cell],
                 "line_count": int(totals[path][0]),
@@ -91,14 +95,16 @@ class _Grower:
         """The lines and summed residual of every node, and the cell and gain of those that split, level by level."""
         totals, splits, sums, gains, level = {}, {}, {}, {}, [()]
         while level and len(level[0]) < self._settings.max_depth:
-            if not sums.keys() >= set(level):
-                wanted = [(path, cell) for path, (cell, _) in splits.items()] + self._guesses(level, is_allowed)
-                sums = self._residuals.measure(wanted, self._settings.line_fraction, salt)
-                gains, totals[()] = self._gains(sums), self._bins.totals(sums[()])
+            if missing := [path for path in level if path not in sums]:
+                smaller = [min(pair, key=lambda path: totals[path][0]) for pair in zip(missing[::2], missing[1::2])]
+                guessed = [path for path in self._guesses(level, is_allowed) if path not in sums]
+                measured = self._measure([*(smaller or missing), *guessed], sums, salt)
+                sums, gains = sums | measured, gains | self._gains(measured)
+                totals[()] = self._bins.totals(sums[()])
             parents, level = level, []
             for path in parents:
                 if (offered := gains[path] * is_allowed).any():
-                    cell = int((offered >= offered.max() * (1 - _TIE)).argmax())
+                    cell = int(best_cells(offered))
                     splits[path] = cell, offered[cell]
                     left, right = children(path, cell)
                     totals[right] = self._bins.sums_to_the_right(sums[path])[:, cell]
@@ -106,25 +112,44 @@ class _Grower:
                     level += [left, right]
         return totals, splits
 
-    def _guesses(self, paths: list[Path], is_allowed: np.ndarray) -> list[Split]:
-        """Likely splits at and below some nodes. Those of the last level are not needed to finish a tree."""
-        guesses = []
+    def _measure(self, paths: list[Path], known: dict[Path, np.ndarray], salt: int) -> dict[Path, np.ndarray]:
+        """The sums of some nodes and of their siblings. Their parents are ``known`` or come from earlier nodes."""
+        measured = {}
+        for path, own in zip(paths, self._residuals.measure(paths, salt)):
+            measured[path] = own
+            if path:
+                parent, (cell, is_right) = path[:-1], path[-1]
+                measured[children(parent, cell)[not is_right]] = (known if parent in known else measured)[parent] - own
+        return measured
+
+    def _guesses(self, paths: list[Path], is_allowed: np.ndarray) -> list[Path]:
+        """The smaller children of likely splits at and below some nodes, where the chance to save a pass repays them.
+
+        Those of the last level are not needed to finish a tree.
+        """
+        line_count = self._residuals.line_count
+        pass_cost = 2 * line_count + _LINES_PER_START * self._residuals.cores
+        guesses, chances = [], dict.fromkeys(paths, 1.0)
         for width in _GUESSES[: max(0, self._settings.max_depth - 1 - len(paths[0]))]:
-            liked = ((path, [cell for cell in self._favourites.get(path, ()) if is_allowed[cell]]) for path in paths)
-            splits = [(path, cell) for path, cells in liked for cell in cells[:width]]
-            paths = [child for split in splits for child in children(*split)]
-            guesses += splits
+            parents, chances = chances, {}
+            for path, reached in parents.items():
+                liked = [(child, lines) for child, lines in self._favourites.get(path, ()) if is_allowed[child[-1][0]]]
+                for rank, (child, lines) in enumerate(liked[:width], start=1):
+                    chance = reached * _CHANCE_OF_FAVOURITE / rank
+                    if lines + _ROUTING_SHARE * line_count <= chance * pass_cost:
+                        guesses.append(child)
+                        chances |= dict.fromkeys(children(path, child[-1][0]), chance)
         return guesses[: _MAX_GUESSED_SUMS // len(is_allowed)]
 
     def _gains(self, sums: dict[Path, np.ndarray]) -> dict[Path, np.ndarray]:
-        """The squared error that a split at each cell removes from each node; 0 where it is not permitted."""
+        """The gain of a split at each cell of each node."""
         stacked = np.stack(list(sums.values()), axis=1)
-        count, total = self._bins.totals(stacked)[..., None]
-        right_count, right_total = self._bins.sums_to_the_right(stacked)
-        left_count = count - right_count
-        step = right_total / np.maximum(right_count, 1) - (total - right_total) / np.maximum(left_count, 1)
-        has_lines = np.minimum(left_count, right_count) >= max(1, self._settings.min_lines_per_leaf)
-        is_permitted = has_lines & (count >= self._settings.min_lines_to_split) & (np.abs(step) > self._noise)
-        gains = is_permitted * left_count * right_count / np.maximum(count, 1) * step**2
-        self._favourites.update(zip(sums, (-gains).argsort(axis=1, kind="stable")[:, : 2 * max(_GUESSES)].tolist()))
+        totals, right = self._bins.totals(stacked), self._bins.sums_to_the_right(stacked)
+        gains = self._rule.gains(totals, right)
+        best = (-gains).argsort(axis=1, kind="stable")[:, : 2 * max(_GUESSES)]
+        right_counts = np.take_along_axis(right[0], best, axis=1).tolist()
+        for path, count, cells, own in zip(sums, totals[0].tolist(), best.tolist(), right_counts):
+            self._favourites[path] = [
+                (children(path, cell)[2 * lines < count], min(lines, count - lines)) for cell, lines in zip(cells, own)
+            ]
         return dict(zip(sums, gains))

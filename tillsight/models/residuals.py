@@ -1,112 +1,64 @@
-"""Binned training lines with their residuals, cached on the executors and summed per tree node and bin.
+"""Binned training lines with their residuals, cached on the executors and summed per tree node and bin."""
 
-Boosting makes hundreds of small passes. They run over an RDD of NumPy blocks, because planning and compiling a
-query for each would take longer than the pass itself.
-"""
-
-import pickle
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillsight.operators.encoding import Encoder
-from tillsight.runtime import partition_count, shared_folder
-
-# The way from the root to a node: the cell at which each ancestor splits, and whether it leads to the right.
-Path = tuple[tuple[int, bool], ...]
-Split = tuple[Path, int]
-
-_MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 16_000, 250_000
-_DIRECT_MERGE_TASKS = 64
-_TREES_PER_UPDATE, _UPDATES_PER_CHECKPOINT = 10, 5
-
-
-def children(path: Path, cell: int) -> tuple[Path, Path]:
-    """The left and the right child of a node that splits at ``cell``."""
-    return (*path, (cell, False)), (*path, (cell, True))
-
-
-class Bins:
-    """Gives each bin of a number and each category a cell. A split there sends later bins, or the category, right."""
-
-    def __init__(self, encoder: Encoder, thresholds: Sequence[np.ndarray]):
-        sizes = [len(own) + 1 for own in thresholds]
-        indicators = np.arange(len(sizes), len(encoder.feature_names))
-        self._edges, self._starts = thresholds, np.cumsum([0, *sizes])
-        self.features = np.concatenate([np.repeat(np.arange(len(sizes)), sizes), indicators]).astype(int)
-        self.thresholds = np.concatenate([*(np.append(own, np.inf) for own in thresholds), indicators * 0 + 0.5])
-        self._inputs = np.array(encoder.feature_inputs)[self.features]
 
-    def cells(self, compact: np.ndarray) -> np.ndarray:
-        """The cells of some ``Encoder.compact`` rows, one input after another."""
-        numbers = [start + np.searchsorted(own, x) for start, own, x in zip(self._starts, self._edges, compact.T)]
-        categories = compact.T[len(numbers) :] - len(numbers) + self._starts[-1]
-        return np.array([*numbers, *categories], np.min_scalar_type(len(self.features)))
+from tillsight.models.blocks import Block, Router, binned_blocks
+from tillsight.models.splits import Bins, Path
+from tillsight.runtime import partition_count
 
-    def goes_right(self, cells: np.ndarray, rows: np.ndarray, cell: int) -> np.ndarray:
-        own = cells[self._inputs[cell]][rows]
-        return own > cell if cell < self._starts[-1] else own == cell
-
-    def totals(self, sums: np.ndarray) -> np.ndarray:
-        """From sums per cell along the last axis, those of all the lines. Each is in one cell of the first input."""
-        return sums[..., self._inputs == 0].sum(axis=-1)
-
-    def sums_to_the_right(self, sums: np.ndarray) -> np.ndarray:
-        """From sums per cell along the last axis, those of the lines that a split at each cell sends right."""
-        numeric = self._starts[-1]
-        running = sums[..., :numeric].cumsum(axis=-1)
-        last_cells = self._starts[self._inputs[:numeric] + 1] - 1
-        return np.concatenate([running[..., last_cells] - running, sums[..., numeric:]], axis=-1)
+# Starting a task takes longer than summing fewer lines than this minimum.
+_MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 350_000, 1_500_000
+# Up to this many tasks hand in their sums directly; those of more are merged on the executors.
+_DIRECT_MERGE_TASKS = 4
+_SUMS_PER_MERGE = 128
+_TREES_PER_UPDATE, _UPDATES_PER_CHECKPOINT = 6, 16
 
 
 class Residuals:
-    """What the trees so far leave unexplained. Checkpoints keep a lost executor from costing more than a few rounds."""
+    """What the trees so far leave unexplained. Checkpoints bound the rounds that a lost executor has to redo.
 
-    def __init__(self, compact: DataFrame, label: str, start: float, bins: Bins, line_count: int):
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = bins.cells(batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1))
-                block = cells, batch[label].to_numpy() - start, batch["_hash"].to_numpy().view(np.uint64)
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
+    Each tree sees its own ``fraction`` of the lines.
+    """
 
-        def unpack(rows: Iterable) -> Iterator[tuple]:
-            if parts := [pickle.loads(row.block) for row in rows]:
-                yield tuple(np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-
-        shared_folder(compact.sparkSession)
-        self._tasks = partition_count(compact.sparkSession, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
-        self._bins, self._pending, self._updates, self._cached = bins, [], 0, []
-        hashed = compact.withColumn("_hash", F.xxhash64("features", label)).repartition(self._tasks)
-        self._keep(hashed.mapInArrow(pack, "block binary").rdd.mapPartitions(unpack))
+    def __init__(self, compact: DataFrame, label: str, start: float, bins: Bins, line_count: int, fraction: float):
+        spark = compact.sparkSession
+        self._tasks = partition_count(spark, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
+        self._bins, self._fraction, self._pending, self._updates, self._cached = bins, fraction, [], 0, []
+        self.line_count, self.cores = line_count, min(self._tasks, spark.sparkContext.defaultParallelism)
+        self._keep(binned_blocks(compact, label, bins, self._tasks, start, hashed=fraction < 1))
 
     def subtract(self, leaves: dict[Path, float]) -> None:
         """Take the leaf values of a tree off the residuals."""
         bins, self._pending = self._bins, [*self._pending, leaves]
         if len(trees := self._pending) == _TREES_PER_UPDATE:
-            self._keep(self._cached[-1].map(lambda block: tuple(_Block(*block).without(trees, bins))))
+            self._keep(self._cached[-1].map(lambda block: tuple(_without(trees, Router(Block(*block), bins)))))
             self._pending = []
 
-    def measure(self, splits: Sequence[Split], fraction: float, salt: int) -> dict[Path, np.ndarray]:
-        """The lines and the sum of their residuals in each cell, at the root and on both sides of each split.
-
-        Splits come after those that lead to them. Only the ``fraction`` of the lines that ``salt`` draws count.
-        """
-        bins, trees = self._bins, self._pending
-
-        def sums(block: tuple) -> np.ndarray:
-            return _Block(*block).without(trees, bins).sums(splits, bins, fraction, salt)
-
-        partial = self._cached[-1].map(sums)
-        root, *rights = sum(partial.collect()) if self._tasks <= _DIRECT_MERGE_TASKS else partial.treeReduce(np.add)
+    def measure(self, paths: Sequence[Path], salt: int) -> np.ndarray:
+        """For each of some nodes, the lines that ``salt`` draws and the sum of their residuals in each cell."""
+        bins, trees, fraction = self._bins, self._pending, self._fraction
+
+        def sums(stored: tuple) -> np.ndarray:
+            router = Router(Block(*stored), bins)
+            block = _without(trees, router)
+            members = map(router.reaches, paths)
+            if fraction < 1:
+                is_drawn = (block.hashes * np.uint64(2 * salt + 1) >> 11) < math.ceil(fraction * 2**53)
+                members = (own & is_drawn for own in members)
+            nodes = map(np.flatnonzero, members)
+            return np.stack([block.sums(rows, (None, block.values.take(rows)), len(bins.features)) for rows in nodes])
+
+        partial, tasks = self._cached[-1].map(sums), self._tasks
+        while tasks > max(1, _DIRECT_MERGE_TASKS):
+            tasks = math.ceil(tasks / _SUMS_PER_MERGE)
+            partial = partial.repartition(tasks).mapPartitions(_merged)
+        (measured,) = _merged(partial.collect())
         self.release(keep=1)
-        measured = {(): root}
-        for (path, cell), right in zip(splits, rights):
-            measured.update(zip(children(path, cell), (measured[path] - right, right)))
         return measured
 
     def release(self, keep: int = 0) -> None:
@@ -121,39 +73,17 @@ class Residuals:
         self._updates += 1
 
 
-class _Block(NamedTuple):
-    """The lines of one task."""
-
-    cells: np.ndarray
-    residuals: np.ndarray
-    hashes: np.ndarray
-
-    def without(self, trees: Sequence[dict[Path, float]], bins: Bins) -> "_Block":
-        residuals, members = self.residuals.copy(), {(): np.arange(len(self.residuals))}
-        for leaves in trees:
-            for path, value in leaves.items():
-                residuals[self._members(path, members, bins)] -= value
-        return self._replace(residuals=residuals)
-
-    def sums(self, splits: Sequence[Split], bins: Bins, fraction: float, salt: int) -> np.ndarray:
-        """The sums per cell at the root and right of each split. Only the smaller side of a split is read."""
-
-        def add_up(rows: np.ndarray) -> np.ndarray:
-            cells = self.cells.take(rows, axis=1).ravel().astype(np.intp)
-            weights = (None, np.tile(self.residuals[rows], len(self.cells)))
-            return np.stack([np.bincount(cells, own, len(bins.features)) for own in weights])
-
-        members = {(): np.flatnonzero((self.hashes * np.uint64(2 * salt + 1) >> 11) < fraction * 2**53)}
-        known = {(): add_up(members[()])}
-        for path, cell in splits:
-            smaller, larger = sorted(children(path, cell), key=lambda side: len(self._members(side, members, bins)))
-            known[smaller] = add_up(members[smaller])
-            known[larger] = known[path] - known[smaller]
-        return np.stack([known[()], *(known[children(*split)[1]] for split in splits)])
-
-    def _members(self, path: Path, members: dict[Path, np.ndarray], bins: Bins) -> np.ndarray:
-        if path not in members:
-            rows, (cell, _) = self._members(path[:-1], members, bins), path[-1]
-            right = bins.goes_right(self.cells, rows, cell)
-            members.update(zip(children(path[:-1], cell), (rows[~right], rows[right])))
-        return members[path]
+def _without(trees: Sequence[dict[Path, float]], router: Router) -> Block:
+    residuals = router.block.values.copy()
+    for leaves in trees:
+        reached = np.zeros(len(residuals), np.min_scalar_type(len(leaves)))
+        for number, path in enumerate(list(leaves)[1:], start=1):
+            reached += router.reaches(path).view(np.uint8) * reached.dtype.type(number)
+        residuals -= np.take(list(leaves.values()), reached)
+    return router.block._replace(values=residuals)
+
+
+def _merged(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Their sum, if there are any. It is rounded alike in whatever order they arrive."""
+    if ordered := sorted(parts, key=np.ndarray.tobytes):
+        yield sum(ordered)
