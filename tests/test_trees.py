@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 
 from tests.support import assert_same_rows
-from tillsight.models import blocks, boosting, forest, residuals
+from tillsight.models import blocks, boosting, forest, residuals, trees
 from tillsight.models.binning import split_thresholds
 from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING
 from tillsight.models.features import select_features
@@ -103,6 +103,13 @@ def test_bundled_inputs_give_the_sums_of_each_input():
         assert block.sums(rows, (None, block.values[rows]), 24) == pytest.approx(expected)
 
 
+def test_shallow_trees_predict_alike_by_columns_and_by_lines(lines, monkeypatch):
+    model = LineModel.fit(select_features(lines), replace(BOOSTING, trees=2, max_depth=5))
+    by_columns = model.predict(lines).select("predicted").collect()
+    monkeypatch.setattr(trees, "_SHALLOW_DEPTH", -1)
+    assert sorted(model.predict(lines).select("predicted").collect()) == sorted(by_columns)
+
+
 def test_thresholds_part_all_values_or_equal_shares_of_them(spark):
     lines = train_lines(spark, 4000, "if(id = 7, 9D, id % 2) as few", "1e9 + id / 1000 as many")
     few, many = split_thresholds(lines, ["few", "many"], max_bins=8)

@@ -1,7 +1,8 @@
 """Fitted trees as one table of nodes, which can be applied, stored and audited."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from tillsight.operators.encoding import Encoder
 from tillsight.runtime import small_table
 
 LEAF = -1
+# Up to this depth, asking every line at every split is faster than following each line down its own way.
+_SHALLOW_DEPTH = 5
 
 # Trees count from 1 and their root is node 1. Node n sends lines whose encoded feature is at most the threshold
 # to node 2n, and the others to 2n + 1. Its gain is the squared error that this removes.
@@ -46,20 +49,15 @@ class Ensemble:
 
     def predictions(self, spark: SparkSession, encoder: Encoder, cuts: Sequence[int]) -> Column:
         """An array with the prediction of the first ``n`` trees for each of ``cuts``, from ``Encoder.compact`` rows."""
-        routes, start = spark.sparkContext.broadcast(self._routes(encoder)), self.start
+        routes = spark.sparkContext.broadcast(tuple(self._routes(encoder)))
+        start, width = self.start, len(encoder.inputs)
 
         @F.arrow_udf("array<double>")
         def walk_trees(features: pa.Array) -> pa.Array:
-            roots, depth, inputs, above, up_to, left, values = routes.value
-            cells = features.flatten().to_numpy()
-            rows = np.arange(len(features)) * (len(cells) // max(len(features), 1))
-            total, staged = np.zeros(len(rows)), []
-            for number, root in enumerate(roots[: max(cuts)], start=1):
-                at = np.full(len(rows), root)
-                for _ in range(depth):
-                    own = cells[rows + inputs[at]]
-                    at = left[at] + ((own > above[at]) & (own <= up_to[at]))
-                total += values[at]
+            lines = features.flatten().to_numpy().reshape(len(features), width)
+            total, staged = np.zeros(len(lines)), []
+            for number, values in enumerate(_Routes(*routes.value).leaf_values(lines, max(cuts)), start=1):
+                total += values
                 if number in cuts:
                     staged.append(total / number if start is None else start + total)
             return pa.FixedSizeListArray.from_arrays(np.ravel(staged, "F"), len(staged)).cast(pa.list_(pa.float64()))
@@ -93,8 +91,7 @@ class Ensemble:
     def load(cls, spark: SparkSession, folder: str, start: float | None) -> "Ensemble":
         return cls(spark.read.parquet(folder).toArrow(), start)
 
-    def _routes(self, encoder: Encoder) -> tuple:
-        """Per node: the input to read, the interval that leads right, and the left child. A leaf leads to itself."""
+    def _routes(self, encoder: Encoder) -> "_Routes":
         nodes = self.nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
         tree, node, feature, threshold, value = (
             nodes[name].to_numpy() for name in ("tree", "node", "feature", "threshold", "value")
@@ -105,4 +102,43 @@ class Ensemble:
         up_to = np.where(is_indicator, feature, np.inf).astype(np.float32)
         left = np.searchsorted(keys, np.where(is_leaf, keys, keys + node))
         inputs = np.array(encoder.feature_inputs, np.int32)[feature]
-        return np.flatnonzero(node == 1), int(node.max()).bit_length() - 1, inputs, above, up_to, left, value
+        return _Routes(np.flatnonzero(node == 1), int(node.max()).bit_length() - 1, inputs, above, up_to, left, value)
+
+
+class _Routes(NamedTuple):
+    """Per node: the input to read, the interval that leads right, and the left child. A leaf leads to itself."""
+
+    roots: np.ndarray
+    depth: int
+    inputs: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    left: np.ndarray
+    values: np.ndarray
+
+    def leaf_values(self, lines: np.ndarray, trees: int) -> Iterator[np.ndarray]:
+        """For each of the first ``trees``, the value of the leaf that each of some compact rows reaches."""
+        if self.depth <= _SHALLOW_DEPTH:
+            columns, answers = np.ascontiguousarray(lines.T), {}
+            for root in self.roots[:trees].tolist():
+                leaves = self._leaves(root, root, columns, answers)
+                yield self.values[root:].take(leaves)
+            return
+        cells, rows = lines.ravel(), np.arange(len(lines)) * lines.shape[1]
+        for root in self.roots[:trees]:
+            at = np.full(len(rows), root)
+            for _ in range(self.depth):
+                own = cells[rows + self.inputs[at]]
+                at = self.left[at] + ((own > self.above[at]) & (own <= self.up_to[at]))
+            yield self.values[at]
+
+    def _leaves(self, node: int, root: int, columns: np.ndarray, answers: dict) -> np.ndarray:
+        """The leaf that each line would reach from ``node``, counted from ``root``. Trees share their ``answers``."""
+        left = int(self.left[node])
+        if left == node:
+            return np.int8(node - root)
+        position, above, up_to = question = self.inputs[node], self.above[node], self.up_to[node]
+        if question not in answers:
+            answers[question] = ((columns[position] > above) & (columns[position] <= up_to)).view(np.int8)
+        low, high = self._leaves(left, root, columns, answers), self._leaves(left + 1, root, columns, answers)
+        return low + answers[question] * (high - low)
