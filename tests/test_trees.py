@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 
 from tests.support import assert_same_rows
-from tillsight.models import blocks, boosting, forest, residuals, trees
+from tillsight.models import blocks, boosting, forest, residuals, subtrees, trees
 from tillsight.models.binning import split_thresholds
 from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING
 from tillsight.models.features import select_features
@@ -110,6 +110,15 @@ def test_shallow_trees_predict_alike_by_columns_and_by_lines(lines, monkeypatch)
     assert sorted(model.predict(lines).select("predicted").collect()) == sorted(by_columns)
 
 
+def test_a_forest_grows_alike_in_shared_passes_and_inside_tasks(lines, monkeypatch):
+    algorithm = replace(FOREST, trees=3, max_depth=6)
+    inside_tasks = rules_of(lines, algorithm)
+    monkeypatch.setattr(forest, "_MAX_LINES_SAMPLED", 200)
+    monkeypatch.setattr(subtrees, "_SUMS_AT_ONCE", 1)
+    monkeypatch.setattr(subtrees, "_LINES_AT_ONCE", 7)
+    pd.testing.assert_frame_equal(rules_of(lines, algorithm), inside_tasks)
+
+
 def test_thresholds_part_all_values_or_equal_shares_of_them(spark):
     lines = train_lines(spark, 4000, "if(id = 7, 9D, id % 2) as few", "1e9 + id / 1000 as many")
     few, many = split_thresholds(lines, ["few", "many"], max_bins=8)
