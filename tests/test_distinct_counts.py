@@ -1,11 +1,14 @@
 """Distinct counts by many groupings at once, exact and estimated."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, make_lines
+from tests.support import assert_same_rows, make_lines, physical_plan
 from tillsight.operators.distinct import MAX_GROUPS, count_distinct_in_groups
+from tillsight.reports import totals
 from tillsight.reports.digest import estimated_distinct_counts
 from tillsight.reports.summaries import sales_cube
 from tillsight.sources.tables import order_lines
@@ -60,3 +63,11 @@ def test_large_estimates_do_not_depend_on_repeats_or_partitions(spark):
     lines = spark.range(200_000).withColumns(plain | {"order_id": ids})
     once, twice = (estimated_distinct_counts(table).first() for table in (lines, lines.union(lines).repartition(3)))
     assert once.orders == twice.orders == pytest.approx(200_000, rel=0.05)
+
+
+def test_a_large_cube_copies_its_lines_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(totals, "MAX_GROUPS", 1)
+    monkeypatch.setattr(totals, "_MAX_COPIES_PER_TASK", 16)
+    cube = sales_cube(make_lines(spark, *({"order_id": str(number % 2)} for number in range(5))))
+    assert re.search(r"hashpartitioning\(order_id#\d+, 5\)", physical_plan(cube))
+    assert_same_rows(cube.select("orders", "customers"), [(2, 1)] * 16)

@@ -18,7 +18,7 @@ from tillsight.functions.labels import band
 from tillsight.functions.numbers import nan_to_null, total
 from tillsight.operators.columns import stack
 from tillsight.operators.distinct import MAX_GROUPS, count_distinct_in_groups
-from tillsight.runtime import compute_once, run_concurrently, small_table
+from tillsight.runtime import compute_once, partition_count, run_concurrently, small_table
 
 # Discount bands, each with its upper edge and without its lower one.
 DISCOUNT_EDGES = (-0.001, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
@@ -37,6 +37,8 @@ AMOUNTS = ("sales", "profit", "loss_total")
 # Measures that count the distinct values of a column.
 DISTINCT_COUNTS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
+_MIN_COPIES_PER_TASK, _MAX_COPIES_PER_TASK = 100_000, 2_000_000
+
 Groupings = Mapping[tuple[str, ...], Sequence[str]]
 
 
@@ -163,7 +165,11 @@ def _distinct_count(sums: DataFrame, lines: DataFrame, name: str, groupings: Seq
     members = _members_of(sums, groupings).select("grouping", *keys)
     listed = members.take(MAX_GROUPS + 1)
     if len(listed) > MAX_GROUPS:
-        return aggregate(_copy_per_grouping(keyed, groupings, [identifier]), ["grouping", *keys], [name])
+        # Rows are copied only once all of an id's are in one task, which bounds its memory and shuffles no copy.
+        (copies,) = _members_of(sums, groupings).agg(F.sum("line_count")).first()
+        tasks = partition_count(lines.sparkSession, copies, _MIN_COPIES_PER_TASK, _MAX_COPIES_PER_TASK)
+        by_id = keyed.select(*_unique([[identifier], keys])).distinct().repartition(tasks, identifier)
+        return aggregate(_copy_per_grouping(by_id, groupings, [identifier]), ["grouping", *keys], [name])
 
     groups = [{key: member[key] for key in keys if member[key] is not None} for member in listed]
     rows = ((*member, count) for member, count in zip(listed, count_distinct_in_groups(keyed, identifier, groups)))
