@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import make_lines, physical_plan
+from tillsight.plans.cleaning import clean_order_lines
 from tillsight.queries import customers, features, loading, quality, sales
 
 
@@ -47,3 +48,11 @@ def test_a_busy_customer_is_first_spread_by_order(spark, small_folder):
 def test_finding_copies_does_not_shuffle_long_texts(spark, small_folder):
     (shuffled,) = re.findall(r"Exchange\nInput.*", physical_plan(quality.duplicate_lines(spark, small_folder)))
     assert "product_name" not in shuffled
+
+
+def test_cleaning_compares_only_likely_copies_whole(spark, tmp_path, monkeypatch):
+    lines = make_lines(spark, *({"row_id": max(number, 2)} for number in range(20)))
+    compared, distinct = [], type(lines).distinct
+    monkeypatch.setattr(type(lines), "distinct", lambda table: compared.append(table.count()) or distinct(table))
+    cleaned = clean_order_lines(spark, lines, str(tmp_path))
+    assert (compared, cleaned.kept, cleaned.collapsed) == ([3], 18, 2)

@@ -9,8 +9,9 @@ from tillsight.functions.columns import all_present, column
 from tillsight.functions.dates import elapsed_days, parse_timestamp
 from tillsight.operators.columns import missing_as_null
 from tillsight.operators.dates import coerce_dates
+from tillsight.operators.joins import Lookup
 from tillsight.plans.job_io import Source, load_lines
-from tillsight.runtime import run_concurrently, small_table
+from tillsight.runtime import materialize, run_concurrently, small_table
 from tillsight.schema import DATE_COLUMNS
 from tillsight.sources import files
 from tillsight.sources.csv_table import write_csv
@@ -34,7 +35,7 @@ def clean_order_lines(spark: SparkSession, source: Source, output: str) -> Clean
     with an unreadable date is quarantined as it was, with the columns at fault in ``unreadable_columns``.
     """
     lines = load_lines(spark, source, output, DATE_COLUMNS)
-    distinct = missing_as_null(lines).distinct()
+    distinct = _without_copies(missing_as_null(lines))
 
     calendar = {
         "year": F.year("order_date").cast("bigint"),
@@ -43,7 +44,6 @@ def clean_order_lines(spark: SparkSession, source: Source, output: str) -> Clean
     }
     kept = coerce_dates(distinct, DATE_COLUMNS).where(all_present(DATE_COLUMNS)).withColumns(calendar)
     at_fault = F.concat_ws(",", *(F.when(parse_timestamp(name).isNull(), name) for name in DATE_COLUMNS))
-    # Spark applies this filter before the shuffle, so only the few bad rows are shuffled a second time.
     bad = distinct.withColumn("unreadable_columns", at_fault).where(F.col("unreadable_columns") != "")
 
     def publish(df: DataFrame, name: str, *divided_by: str) -> tuple[DataFrame, int]:
@@ -60,3 +60,12 @@ def clean_order_lines(spark: SparkSession, source: Source, output: str) -> Clean
     counts_table = small_table(spark, [counts], "kept bigint, quarantined bigint, collapsed bigint")
     write_csv(counts_table, files.join(output, "counts"))
     return Cleaned(cleaned, quarantine, *counts)
+
+
+def _without_copies(lines: DataFrame) -> DataFrame:
+    """Like ``distinct``, but only rows whose hash repeats are held in memory and compared whole."""
+    hashed = lines.withColumn("_hash", F.xxhash64(*map(column, lines.columns)))
+    counted = hashed.groupBy("_hash").count()
+    repeated = Lookup(materialize(counted.where(F.col("count") > 1).select("_hash"), "repeated"), ["_hash"])
+    collapsed = materialize(repeated.matching(hashed).distinct(), "collapsed")
+    return repeated.others(hashed).unionByName(collapsed).drop("_hash")
