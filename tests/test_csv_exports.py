@@ -14,6 +14,7 @@ from tillsight.functions.csv_text import BOM
 from tillsight.plans.ingest import ingest_csv
 from tillsight.queries import loading, streams
 from tillsight.runtime import small_table
+from tillsight.sources import export_files
 from tillsight.sources.export_files import delivery_pieces, land_deliveries, read_pieces
 from tillsight.sources.export_records import checked_records, file_audit
 from tillsight.sources.tables import order_files
@@ -133,3 +134,9 @@ def test_one_bad_byte_at_the_end_decides_the_encoding_of_all_pieces(spark):
     deliveries = small_table(spark, [(5, long_export("utf-8", "\n") + b"\n\xff")], "file_id bigint, content binary")
     audit = file_audit(delivery_pieces(deliveries, piece_bytes=1000))
     assert rows(audit.select("file_id", "encoding", "record_count", "short_records")) == [(5, "ISO-8859-1", 121, 1)]
+
+
+def test_small_files_fill_a_task_no_further_than_one_piece(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    small = spark.range(0, 2 * tasks, 1, 2 * tasks).selectExpr("string(id) as source_file", "binary('a') as content")
+    assert export_files._whole_files(small, tasks * export_files.PIECE_BYTES).rdd.getNumPartitions() == tasks

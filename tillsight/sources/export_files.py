@@ -26,7 +26,8 @@ _DELIVERY_NAME = "delivery-%d.csv"
 DELIVERY_ID_PATTERN = r"/delivery-(-?\d+)\.csv\z"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 256 * 2**10, 256 * 2**20
+# Parsed records take many times the bytes of their files, so small files fill a task no further than a piece does.
+_MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 256 * 2**10, PIECE_BYTES
 # Pieces are cut by lines, and stay within the piece size even if lines are this long.
 _LONG_LINE_BYTES = 4 * 2**10
 
