@@ -80,6 +80,14 @@ def test_a_forest_splits_indicators_alike_as_numbers_and_as_categories(spark, mo
     pd.testing.assert_frame_equal(rules_of(lines, algorithm), as_numbers)
 
 
+def test_the_driver_gets_one_set_of_sums_per_pass_from_many_tasks(lines, monkeypatch):
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(rdd.getNumPartitions()) or collect(rdd))
+    monkeypatch.setattr(residuals, "_MAX_LINES_PER_TASK", 200)
+    rules_of(lines, replace(BOOSTING, trees=1))
+    assert set(received) == {1}
+
+
 def test_a_boosted_tree_sums_no_node_twice(lines, monkeypatch):
     measured, measure = [], residuals.Residuals.measure
 
