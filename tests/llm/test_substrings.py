@@ -90,3 +90,28 @@ def test_factors_cover_exactly_the_shared_windows(text, blocks, width):
     spans = factoring.duplicate_spans(text.encode().split(), [block.encode() for block in blocks], width)
     left = [word for place, word in enumerate(words) if not any(start <= place < end for start, end in spans)]
     assert left == kept_words(dict(enumerate([*blocks, text])), width)[len(blocks)]
+
+
+@settings(max_examples=500)
+@given(texts_of_few_words, st.lists(texts_of_few_words, max_size=3), st.integers(1, 10))
+def test_searching_a_reference_covers_the_same_words_as_indexing_it(text, blocks, width):
+    words, blocks = text.encode().split(), [block.encode() for block in blocks]
+    searched = factoring.duplicate_spans(words, blocks, width, factoring.searched_factors)
+    assert searched == factoring.duplicate_spans(words, blocks, width, factoring.long_factors)
+
+
+def test_single_windows_meet_only_at_the_ends_of_a_repeated_passage(spark, monkeypatch):
+    bitmaps, anchor_bitmap = [], block_index._anchor_bitmap
+    monkeypatch.setattr(block_index, "_anchor_bitmap", lambda found: bitmaps.append(anchor_bitmap(found)) or bitmaps[0])
+    passage = " ".join(f"w{n}" for n in range(3000))
+    texts = {key: f"{f'before{key} ' * 30}{passage}{f' after{key}' * 30}" for key in range(5)}
+    cleaned = remove_repeated_passages(documents(spark, texts.items()))
+    assert {key: text.split() for key, text in rows(cleaned.select("doc_id", "text"))} == kept_words(texts, 50)
+    batch = pa.record_batch({"doc_id": [4], "text": [texts[4].encode()]})
+    assert len(block_index._windows(batch, 50, bitmaps[0])[0]) < 150
+
+
+def test_periodic_texts_that_differ_only_in_the_middle(spark):
+    texts = {key: "a a a b " * 9 + f"a a a c{key // 2} " + "a a a b " * 9 for key in range(40)}
+    cleaned = remove_repeated_passages(documents(spark, texts.items()), min_words=12, block_windows=2)
+    assert {key: text.split() for key, text in rows(cleaned.select("doc_id", "text"))} == kept_words(texts, 12)

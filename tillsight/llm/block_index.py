@@ -3,7 +3,10 @@
 A window is a run of words, and a block holds the windows that start in one stretch of a document. A window is
 indexed by its hash, in the bucket of its anchor: the smallest hash among its runs of half the length.
 Equal windows have equal anchors and neighbouring ones often do, so a repeated passage is reported by few buckets.
-The anchors of all documents meet first, as they are far fewer. A document that shares none shares no window either.
+
+Neighbouring windows with the same anchor make a phrase. The phrases of all documents meet first, as they are far
+fewer, and that settles the inside of every repeated passage. Single windows meet only where documents have different
+phrases around one anchor, as they do at the ends of such a passage.
 
 Two things keep buckets even. A repeated window is settled inside its batch where possible, so a passage that most
 documents hold is shuffled once per batch. And windows around a very common phrase go by their own hash instead.
@@ -11,6 +14,7 @@ documents hold is shuffled once per batch. And windows around a very common phra
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,77 +39,121 @@ _BYTES_PER_CROWDED_WINDOW, _SAMPLE, _MAX_CROWDED = 64, 0.002, 100_000
 # Only the windows of one bucket need telling apart, and 48 bits do that however large the corpus is.
 _LOWER_BITS = np.dtype([("low", "<u4"), ("middle", "<u2")])
 _SOURCE = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("block", "<i4")])
+_PHRASE = {"hashes": np.uint64, "anchors": np.uint32, "doc_ids": np.int64, "blocks": np.int32, "spans": np.int32}
+# Disputed anchors are marked in a bitmap of 8 MiB. The fuller it is, the more other windows are indexed as well.
+_BITMAP_WORDS = 2**20
+
+
+class _Meeting(NamedTuple):
+    """How batches of texts become postings with these binary ``fields``, and how a bucket of those is settled."""
+
+    post: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    fields: tuple[str, ...]
+    settle: Callable[[pa.Table], pa.Table]
+    schema: str
 
 
 def source_blocks(texts: DataFrame, width: int, block_windows: int, bucket_bytes: int) -> DataFrame:
     """``(doc_id, source_id, block)``: blocks of earlier documents that together hold every repeated window.
 
     ``texts`` has ``doc_id`` and the binary ``text``. Hashes only propose blocks, so a clash never removes a word.
-    It hides the true source of a repeated window about once in 100 million.
+    It hides the true source of a repeated window about once in 100 million. A row may come twice.
     """
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / bucket_bytes))
-    sharing = possibly_in(texts, _sharing_an_anchor(texts, width, total_bytes / bucket_bytes), "doc_id")
+    phrases = _repeated_phrases(texts, width, block_windows, total_bytes / bucket_bytes)
+    sharing = possibly_in(texts, phrases.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")), "doc_id")
+    disputed = texts.sparkSession.sparkContext.broadcast(_anchor_bitmap(phrases.dropna(subset="anchor")))
     crowded = _crowded_anchors(texts, width, bucket_bytes // _BYTES_PER_CROWDED_WINDOW)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            hashes, anchors, doc_ids, positions = _in_slices(_windows, batch, width)
+            hashes, anchors, doc_ids, positions = _in_slices(_windows, batch, width, disputed.value)
             if len(hashes):
                 is_crowded = pc.is_in(anchors, pa.array(crowded)).to_numpy(zero_copy_only=False)
                 routes = np.where(is_crowded, hashes >> 32, anchors.astype(np.uint32))
                 yield _postings(hashes, doc_ids, (positions // block_windows).astype(np.int32), routes, buckets)
 
-    return _earliest_copies(sharing, post)
+    fields, schema = ("hashes", "doc_ids", "blocks", "settled"), "doc_id long, source_id long, block int"
+    by_window = _earliest_copies(sharing, _Meeting(post, fields, _settle_bucket, schema))
+    disputed.unpersist()
+    return by_window.unionByName(phrases.where(F.col("anchor").isNull()).drop("anchor"))
 
 
-def _sharing_an_anchor(texts: DataFrame, width: int, window_buckets: float) -> DataFrame:
-    """The ``doc_id`` of every document that has an anchor in common with another, some of them repeatedly."""
-    windows_per_anchor = min(max(1, width // 4), 16)
+def _repeated_phrases(texts: DataFrame, width: int, block_windows: int, window_buckets: float) -> DataFrame:
+    """The source blocks of whole phrases, and a row for each document that has a say in a disputed ``anchor``."""
+    windows_per_anchor = min(max(1, width // 8), 8)
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(window_buckets / windows_per_anchor))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            anchors, doc_ids = _in_slices(_anchor_runs, batch, width)
-            if len(anchors):
-                yield _postings(anchors, doc_ids, np.zeros(len(anchors), np.int32), _mixed(anchors) >> 32, buckets)
+            phrases = dict(zip(_PHRASE, _in_slices(_phrases, batch, width, block_windows)))
+            if len(phrases["hashes"]):
+                yield _phrase_postings(phrases, buckets)
 
-    return _earliest_copies(texts, post).select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+    schema = "doc_id long, source_id long, block int, anchor long"
+    return _earliest_copies(texts, _Meeting(post, (*_PHRASE, "settled"), _settle_phrase_bucket, schema))
 
 
-def _earliest_copies(texts: DataFrame, post: Callable) -> DataFrame:
-    """``(doc_id, source_id, block)`` for the earliest copy of every hash that ``post`` finds in two documents."""
-    postings = texts.mapInArrow(post, "bucket long, hashes binary, doc_ids binary, blocks binary, settled binary")
-    found = postings.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, source_id long, block int").distinct()
+def _anchor_bitmap(disputes: DataFrame) -> np.ndarray:
+    word = F.pmod(F.shiftright("anchor", 6), F.lit(_BITMAP_WORDS)).cast("int").alias("word")
+    marked = disputes.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(anchor % 64))) as bits")).toArrow()
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    return bitmap
+
+
+def _earliest_copies(texts: DataFrame, meeting: _Meeting) -> DataFrame:
+    """``(doc_id, source_id, block)`` for the earliest copy of every hash that is posted by two documents."""
+    postings = texts.mapInArrow(meeting.post, "bucket long" + "".join(f", {name} binary" for name in meeting.fields))
+    found = postings.groupBy("bucket").applyInArrow(meeting.settle, meeting.schema).distinct()
     sources = checkpoint(found)
     # The postings are the largest shuffle of the job, and Spark would keep them until a garbage collection.
     found._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return sources
 
 
-def _in_slices(arrays_of: Callable, batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    parts = (arrays_of(part, width) for part in slices(batch, "text", _TEXT_BYTES_HASHED_AT_ONCE))
+def _in_slices(arrays_of: Callable, batch: pa.RecordBatch, *settings) -> list[np.ndarray]:
+    parts = (arrays_of(part, *settings) for part in slices(batch, "text", _TEXT_BYTES_HASHED_AT_ONCE))
     return [np.concatenate(arrays) for arrays in zip(*parts)]
 
 
-def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    """The hash, anchor, document and position of every window."""
+def _windows(batch: pa.RecordBatch, width: int, bitmap: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The hash, anchor, document and position of every window, or of those whose anchor a ``bitmap`` marks."""
+    halves, *windows = _anchored(batch, width)
+    if bitmap is not None:
+        marks = windows[1].view(np.int64) & (64 * len(bitmap) - 1)
+        chosen = np.flatnonzero(bitmap.take(marks >> 6) >> (marks & 63) & 1)
+        windows = [own[chosen] for own in windows]
+    starts, anchors, doc_ids, positions = windows
+    return _whole_windows(halves, starts, width), anchors, doc_ids, positions
+
+
+def _phrases(batch: pa.RecordBatch, width: int, block_windows: int) -> tuple[np.ndarray, ...]:
+    """The hash, anchor and document of every phrase, its first block, and the number of blocks that it spans."""
+    halves, starts, anchors, doc_ids, positions = _anchored(batch, width)
+    firsts = run_starts(anchors, starts - positions)
+    sizes = np.diff(firsts, append=len(starts))
+    lasts = firsts + sizes - 1
+    opening, closing = (_whole_windows(halves, starts[end], width) for end in (firsts, lasts))
+    hashes = _mixed(_mixed(opening + sizes.view(np.uint64)) + closing)
+    # Periodic text keeps its anchor for longer than two windows cover, so such a phrase must equal no other.
+    is_long = sizes > width
+    hashes[is_long] += _mixed(doc_ids[firsts[is_long]].view(np.uint64))
+    first, last = (positions[end] // block_windows for end in (firsts, lasts))
+    return hashes, anchors[firsts], doc_ids[firsts], first, last - first + 1
+
+
+def _anchored(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """The hash of every half window, then the first word, anchor, document and position of every window."""
     words, starts, counts = _words_and_windows(batch, width)
-    doc_ids, positions = np.repeat(batch["doc_id"].to_numpy(), counts), ranges(np.zeros_like(counts), counts)
-    return window_hashes(words, width)[starts], _anchors(words, width)[starts], doc_ids, positions
+    halves = window_hashes(words, (width + 1) // 2)
+    anchors = over_windows(halves, width // 2 + 1, np.minimum)[starts]
+    return halves, starts, anchors, np.repeat(batch["doc_id"].to_numpy(), counts), ranges(np.zeros_like(counts), counts)
 
 
-def _anchor_runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor and document of every run of windows that have the same anchor."""
-    words, starts, counts = _words_and_windows(batch, width)
-    anchors, doc_ids = _anchors(words, width)[starts], np.repeat(batch["doc_id"].to_numpy(), counts)
-    firsts = run_starts(anchors, doc_ids)
-    return anchors[firsts], doc_ids[firsts]
-
-
-def _anchors(words: np.ndarray, width: int) -> np.ndarray:
-    half = (width + 1) // 2
-    return over_windows(window_hashes(words, half), width - half + 1, np.minimum)
+def _whole_windows(halves: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return _mixed(_mixed(halves[starts]) + halves[starts + width // 2])
 
 
 def _words_and_windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
@@ -158,27 +206,64 @@ def _crowded_anchors(texts: DataFrame, width: int, min_windows: int) -> np.ndarr
     return most.toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
+def _phrase_postings(phrases: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row per bucket of the anchors with the earliest copy of each phrase. Known sources ride along."""
+    earliest, settled = _settle_phrases(phrases)
+    order, numbers, bounds = _by_bucket(earliest, _mixed(phrases["anchors"]) >> 32, buckets)
+    fields = {name: binary_array(phrases[name][order].astype(kind), bounds) for name, kind in _PHRASE.items()}
+    shares = np.arange(len(bounds)) * len(settled) // len(numbers)
+    return pa.record_batch({"bucket": numbers, **fields, "settled": binary_array(settled, shares)})
+
+
+def _settle_phrase_bucket(postings: pa.Table) -> pa.Table:
+    phrases = {name: binary_values(postings[name], kind) for name, kind in _PHRASE.items()}
+    earliest, settled = _settle_phrases(phrases)
+    sources = np.concatenate([binary_values(postings["settled"], _SOURCE), settled])
+    # A later copy of a phrase has its source already, and is the earliest holder of no window.
+    earliest = earliest[phrases["anchors"][earliest].argsort()]
+    anchors, doc_ids = phrases["anchors"][earliest].astype(np.int64), phrases["doc_ids"][earliest]
+    starts = run_starts(anchors)
+    is_shared = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts)
+    is_disputed = is_shared.repeat(np.diff(starts, append=len(anchors)))
+    disputes = {"doc_id": doc_ids[is_disputed], "source_id": doc_ids[is_disputed], "anchor": anchors[is_disputed]}
+    copies = {name: np.ascontiguousarray(sources[name]) for name in _SOURCE.names}
+    return pa.concat_tables([pa.table(copies), pa.table(disputes)], promote_options="default").combine_chunks()
+
+
+def _settle_phrases(phrases: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_settle``, with every block that the earliest copy of a phrase spans."""
+    earliest, found = _settle(phrases["hashes"], phrases["doc_ids"], np.arange(len(phrases["hashes"])))
+    spans = phrases["spans"][found.block]
+    fields = (found.doc_id.repeat(spans), found.source_id.repeat(spans), ranges(phrases["blocks"][found.block], spans))
+    distinct = run_starts(*fields)
+    return earliest, np.rec.fromarrays([field[distinct] for field in fields], _SOURCE)
+
+
+def _by_bucket(chosen: np.ndarray, routes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``chosen`` positions by the bucket of their 32-bit route, the buckets that occur, and their bounds."""
+    chosen = np.sort(chosen)
+    bucket = (routes[chosen] * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = bucket.argsort(kind="stable")
+    starts = run_starts(bucket[order])
+    return chosen[order], bucket[order[starts]].astype(np.int64), np.append(starts, len(order))
+
+
 def _postings(
     hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray, routes: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
     """One row per bucket of the 32-bit ``routes`` with the earliest copy of each hash. Known sources ride along."""
-    bucket = (routes * buckets >> 32).astype(np.min_scalar_type(buckets))
     earliest, settled = _settle(hashes, doc_ids, blocks)
-    earliest.sort()
-    earliest = earliest[bucket[earliest].argsort(kind="stable")]
-    bucket = bucket[earliest]
-    starts = run_starts(bucket)
-    bounds = np.append(starts, len(bucket))
+    earliest, numbers, bounds = _by_bucket(earliest, routes, buckets)
 
     lower_bits = np.empty(len(earliest), _LOWER_BITS)
     lower_bits["low"], lower_bits["middle"] = hashes[earliest], hashes[earliest] >> 32
     return pa.record_batch(
         {
-            "bucket": bucket[starts].astype(np.int64),
+            "bucket": numbers,
             "hashes": binary_array(lower_bits, bounds),
             "doc_ids": binary_array(doc_ids[earliest], bounds),
             "blocks": binary_array(blocks[earliest], bounds),
-            "settled": binary_array(settled, np.arange(len(bounds)) * len(settled) // len(starts)),
+            "settled": binary_array(settled, np.arange(len(bounds)) * len(settled) // len(numbers)),
         }
     )
 

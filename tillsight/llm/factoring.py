@@ -3,15 +3,19 @@
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
+from operator import eq
 
 import numpy as np
 import xxhash
 
 Span = tuple[int, int]
+Parser = Callable[[list[bytes], Sequence[bytes], int], Iterator[Span]]
 
 _BLOCK_END = b""
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_COMPARISON = 64
+# Up to this size, searching a reference for each factor is faster than indexing all its runs.
+_MAX_SEARCHED_BYTES = 128 * 2**10
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
@@ -67,10 +71,41 @@ def long_factors(words: list[bytes], blocks: Sequence[bytes], min_words: int) ->
             yield start, end
 
 
-def duplicate_spans(words: list[bytes], blocks: Sequence[bytes], min_words: int) -> list[Span]:
+def searched_factors(words: list[bytes], blocks: Sequence[bytes], min_words: int) -> Iterator[Span]:
+    """Like ``long_factors``, by searching the bytes of ``blocks``, whose words must be joined by single spaces."""
+    reference = b" %b \n" % b" \n ".join(blocks)
+
+    def after(start: int, end: int) -> int:
+        """Where the reference goes on after the first copy of some words; 0 if it has none."""
+        phrase = b" %b " % b" ".join(words[start:end])
+        found = reference.find(phrase)
+        return 0 if found < 0 else found + len(phrase)
+
+    start = 0
+    while (end := start + min_words) <= len(words):
+        if place := after(start, end):
+            rest = reference[place : reference.index(b"\n", place)].split()
+            own = words[end : end + len(rest)]
+            end += len(own) if own == rest[: len(own)] else list(map(eq, own, rest)).index(False)
+            yield start, end
+            start = end - min_words + 1
+        else:
+            # No factor holds an ending of this run that the reference lacks.
+            endings = (length for length in (min_words // 8, min_words // 2, min_words - 4) if length > 0)
+            start = end + 1 - next((length for length in endings if not after(end - length, end)), min_words)
+
+
+def parser_for(blocks: Sequence[bytes]) -> Parser:
+    """The faster way to factor against ``blocks``. Both cover the same words."""
+    return searched_factors if sum(map(len, blocks)) <= _MAX_SEARCHED_BYTES else long_factors
+
+
+def duplicate_spans(
+    words: list[bytes], blocks: Sequence[bytes], min_words: int, factors: Parser = long_factors
+) -> list[Span]:
     """The ranges of words that long factors cover, merged where they touch."""
     spans: list[Span] = []
-    for start, end in long_factors(words, blocks, min_words):
+    for start, end in factors(words, blocks, min_words):
         if spans and start <= spans[-1][1]:
             start = spans.pop()[0]
         spans.append((start, end))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import column
 from tillsight.llm.batches import utf8
 from tillsight.llm.block_index import TEXT_BYTES_PER_BUCKET, source_blocks
-from tillsight.llm.factoring import Span, duplicate_spans
+from tillsight.llm.factoring import Span, duplicate_spans, parser_for
 from tillsight.llm.skew import certainly_not_in, possibly_in
 from tillsight.operators.joins import Lookup
 from tillsight.runtime import checkpoint
@@ -93,7 +93,7 @@ def _delivered_blocks(texts: DataFrame, sources: DataFrame, min_words: int, bloc
     popular = Lookup(checkpoint(demand.where(F.col("parts") > 1)), ["source_id"])
     parts = F.coalesce("parts", F.lit(1))
     parted = popular.attach(sources).withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
-    by_block = parted.groupBy("source_id", "part", "block").agg(F.collect_list("doc_id").alias("readers"))
+    by_block = parted.groupBy("source_id", "part", "block").agg(F.collect_set("doc_id").alias("readers"))
     wanted = by_block.groupBy("source_id", "part").agg(F.collect_list(F.struct("block", "readers")).alias("wanted"))
     likely = possibly_in(texts.withColumnRenamed("doc_id", "source_id"), sources, "source_id")
     copies = popular.attach(likely).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -107,7 +107,7 @@ def _cleaned(content: Column, blocks: Column, min_words: int) -> Column:
 
     def clean(content: bytes, blocks: list[bytes] | None) -> tuple:
         words = content.split()
-        spans = duplicate_spans(words, blocks, min_words) if blocks else []
+        spans = duplicate_spans(words, blocks, min_words, parser_for(blocks)) if blocks else []
         removed = sum(end - start for start, end in spans)
         return without_spans(content, spans) if spans else None, len(words), removed, spans
 
