@@ -26,7 +26,8 @@ MIN_TOKENS = 8
 SHARD_PAGES, SHARD_BYTES = 128, 8 * 2**20
 
 _SCHEMA = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
-_PARSED_SCHEMA = "page_id long, url string, host string, shards long, shard long, is_counted boolean, blocks binary"
+_PARSED_SCHEMA = """page_id long, url string, host string, host_bytes long, shards long, shard long,
+    is_counted boolean, blocks binary"""
 _SLOT_COUNTS = ("pages", "words", "link_words", "covered", "covered_in_slot")
 _SLOT_SCHEMA = f"slot long, {' long, '.join(_SLOT_COUNTS)} long, reach array<long>, host string, shard long"
 # Sorts before every real slot.
@@ -69,25 +70,29 @@ def extract_main_text(
         utf8(html).alias("html"),
         host_of(column(url)).alias("host"),
     )
-    shard_count = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.length("html")) / shard_bytes))
-    large = rows.groupBy("host").agg(shard_count.alias("shards")).where(F.col("shards") > 1)
+    hosts = rows.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.length("html")).alias("host_bytes"))
+    shard_count = F.ceil(F.greatest(F.col("pages") / shard_pages, F.col("host_bytes") / shard_bytes))
+    large = hosts.select("host", "host_bytes", shard_count.alias("shards")).where(F.col("shards") > 1)
     sized = with_part_count(rows, large, ["host"], "shards")
     dealt = sized.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "shards"))
     # In a fixed order, a task that is run again sends each copy of a page to the same shard as before.
     parsed = dealt.sortWithinPartitions("page_id", "url", "html").mapInArrow(_parse, _PARSED_SCHEMA)
-    # All three passes read this one shuffle.
+    # All four passes read this one shuffle.
     shards = parsed.repartition("host", "shard").groupBy("host", "shard")
 
-    def count_substrings(shard: pa.Table) -> pa.Table:
-        host, number, total = _place(shard)
-        if total == 1:
-            return tallies.NO_TALLIES
-        return tallies.tally_rows(host, number, total, *_site_of(shard).substrings(min_tokens))
+    def list_substrings(shard: pa.Table) -> pa.Table:
+        part = _part_of_host(shard, shard_bytes)
+        return part.heads(_site_of(shard).hashes(min_tokens)) if part else tallies.NO_TALLIES
+
+    def count_substrings(shard: pa.Table, shared: pa.Table) -> pa.Table:
+        part = _part_of_host(shard, shard_bytes)
+        return part.tails(*_site_of(shard).substrings(min_tokens), shared) if part else tallies.NO_TALLIES
 
     def count_slots(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        (host, number, total), site = _place(shard), _site_of(shard)
-        starting = site.own_counts(min_tokens) if total == 1 else site.host_counts(repeats, min_tokens)
+        part, site = _part_of_host(shard, shard_bytes), _site_of(shard)
+        starting = site.host_counts(part, repeats, min_tokens) if part else site.own_counts(min_tokens)
         slots = site.slots(starting, min_tokens)
+        host, number = (shard[name][0].as_py() for name in ("host", "shard"))
         return slots.append_column("host", [[host] * len(slots)]).append_column("shard", [[number] * len(slots)])
 
     def extract_shard(shard: pa.Table, slots: pa.Table) -> pa.Table:
@@ -95,7 +100,10 @@ def extract_main_text(
         found = {"text": pa.array(texts, pa.string()), "n_repeated_blocks": repeated, "n_marked_blocks": marked}
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], **found})
 
-    repeats = tallies.repeated_keys(shards.applyInArrow(count_substrings, tallies.TALLY_SCHEMA))
+    heads = tallies.by_bucket(shards.applyInArrow(list_substrings, tallies.TALLY_SCHEMA))
+    shared = tallies.shared_heads(heads).groupBy("host", "shard")
+    tails = tallies.by_bucket(shards.cogroup(shared).applyInArrow(count_substrings, tallies.TALLY_SCHEMA))
+    repeats = tallies.repeated_keys(heads, tails)
     slots = shards.cogroup(repeats.groupBy("host", "shard")).applyInArrow(count_slots, _SLOT_SCHEMA)
     summed = slots.withColumns({name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in _SLOT_COUNTS})
     return shards.cogroup(summed.groupBy("host", "shard")).applyInArrow(extract_shard, _SCHEMA)
@@ -138,12 +146,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_counted.append(shards[-1] == digest % total)
             blocks.append(tallies.compress(pickle.dumps(page)))
             seen.add(digest)
-        kept = {name: batch[name] for name in ("page_id", "url", "host", "shards")}
+        kept = {name: batch[name] for name in ("page_id", "url", "host", "host_bytes", "shards")}
         yield pa.RecordBatch.from_pydict({**kept, "shard": shards, "is_counted": is_counted, "blocks": blocks})
 
 
-def _place(shard: pa.Table) -> tuple[str, int, int]:
-    return tuple(shard[name][0].as_py() for name in ("host", "shard", "shards"))
+def _part_of_host(shard: pa.Table, bucket_bytes: int) -> tallies.Shard | None:
+    """Which part of its host a shard is; ``None`` if it is the whole."""
+    host, number, total, size = (shard[name][0].as_py() for name in ("host", "shard", "shards", "host_bytes"))
+    return tallies.Shard(host, number, size, size // bucket_bytes + 1) if total > 1 else None
 
 
 def _site_of(shard: pa.Table) -> "_Site":
@@ -171,6 +181,10 @@ class _Site:
         self._starts = offsets(self._words + 4)
         self._stream_sizes = np.diff(self._starts[self._page_bounds])
 
+    def hashes(self, min_tokens: int) -> np.ndarray:
+        """The hash of every substring of ``min_tokens``."""
+        return self._hashes(self._tokens(), min_tokens)[1]
+
     def substrings(self, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every distinct substring of ``min_tokens``, and how many counted pages have it."""
         if not self._lines:
@@ -190,11 +204,11 @@ class _Site:
         numbers, counts = substring_counts(tokens, self._stream_sizes, min_tokens, self._is_counted)
         return counts[numbers]
 
-    def host_counts(self, repeats: pa.Table, min_tokens: int) -> np.ndarray:
+    def host_counts(self, part: tallies.Shard, repeats: pa.Table, min_tokens: int) -> np.ndarray:
         """The same among all pages of the host, from the sums of its shards' ``substrings``."""
         starts, hashes = self._hashes(self._tokens(), min_tokens)
         starting = np.ones(self._starts[-1], np.int64)
-        starting[starts] = tallies.look_up(repeats, hashes)
+        starting[starts] = part.look_up(hashes, repeats)
         return starting
 
     def slots(self, starting: np.ndarray, min_tokens: int) -> pa.Table:

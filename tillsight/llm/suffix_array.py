@@ -10,14 +10,15 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
     Returns their starts, ties in text order, and for each whether it shares all those tokens with the one before.
     """
-    keys, compared = tokens.astype(np.int64), 1
+    keys, compared = tokens.astype(np.int64) + 1, 1
     while compared < depth:
         shift = min(compared, depth - compared)
-        ranks = np.unique(keys, return_inverse=True)[1] + 1
-        keys = ranks * (len(ranks) + 1)
+        ranks = _below(keys, 2**31)
+        keys = ranks * (ranks.max(initial=0) + 1)
         keys[:-shift] += ranks[shift:]
         compared += shift
-    suffixes = keys.argsort(kind="stable")
+    # With its start in the low bits of each key, a plain sort is stable.
+    suffixes = np.sort(_below(keys, 2**31) << 32 | np.arange(len(keys))) & (2**32 - 1)
     return suffixes, np.diff(keys[suffixes], prepend=-1) == 0
 
 
@@ -55,3 +56,8 @@ def covering(starting: np.ndarray, length: int) -> np.ndarray:
     for shift in range(1, length):
         np.maximum(highest[shift:], starting[:-shift], out=highest[shift:])
     return highest
+
+
+def _below(keys: np.ndarray, limit: int) -> np.ndarray:
+    """Positive keys in the same order: as they are if all lie below ``limit``, and otherwise their ranks from 1."""
+    return keys if keys.max(initial=0) < limit else np.unique(keys, return_inverse=True)[1] + 1

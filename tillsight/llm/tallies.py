@@ -1,48 +1,103 @@
 """Counts of hashed keys, summed over all shards of a host and handed back to each shard.
 
-Nearly every word of a page starts a key of its own, so keys travel as packed runs and not as a row each.
+Nearly every word of a page starts a key of its own, so keys travel as packed runs and not as a row each. And they
+travel in two steps. Their heads, the leading bits, meet first, which shows most keys to be the only one of their kind.
+Only the others send their tails and counts. Answers name a key by its place in the run.
 """
 
+import math
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 TALLY_SCHEMA = "host string, shard long, bucket long, tally binary"
 _ARROW_SCHEMA = pa.schema({"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "tally": pa.binary()})
 NO_TALLIES = _ARROW_SCHEMA.empty_table()
-_SHARDS_PER_BUCKET = 4
+# With a key for every eight bytes, about one in thirty shares its head by chance.
+_HEADS_PER_BYTE = 4
+
+
+class Shard(NamedTuple):
+    """One shard of a host. The host's size sets the length of a head, and its ``buckets`` are ranges of heads."""
+
+    host: str
+    number: int
+    host_bytes: int
+    buckets: int
+
+    def heads(self, keys: np.ndarray) -> pa.Table:
+        """The heads of this shard's 64-bit keys, as one row per bucket."""
+        ordered = np.sort(keys)
+        heads, _, runs = self._split(np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
+        return self._rows({bucket: _pack(heads[run][:1], np.diff(heads[run])) for bucket, run in runs.items()})
+
+    def tails(self, keys: np.ndarray, counts: np.ndarray, shared: pa.Table) -> pa.Table:
+        """Place, tail and count of every key whose sum can exceed 1, given this shard's rows of ``shared_heads``."""
+        distinct, number = np.unique(keys, return_inverse=True)
+        counts, (_, tails, runs) = np.bincount(number, counts), self._split(distinct)
+        tallies = {}
+        for bucket, (gaps,) in _unpacked(shared, "bucket"):
+            is_wanted = counts[runs[bucket]] > 1
+            is_wanted[gaps.cumsum()] = True
+            wanted = (values[runs[bucket]][is_wanted] for values in (tails, counts))
+            tallies[bucket] = _pack(_gaps(is_wanted), *wanted, [self._tail_bits])
+        return self._rows(tallies)
+
+    def look_up(self, keys: np.ndarray, repeated: pa.Table) -> np.ndarray:
+        """The host's sum for each of this shard's ``keys``, given its rows of ``repeated_keys``."""
+        distinct, number = np.unique(keys, return_inverse=True)
+        sums, (*_, runs) = np.ones(len(distinct), np.int64), self._split(distinct)
+        for bucket, (gaps, own) in _unpacked(repeated, "bucket"):
+            sums[runs[bucket].start + gaps.cumsum()] = own
+        return sums[number]
+
+    @property
+    def _tail_bits(self) -> int:
+        return 64 - round(math.log2(_HEADS_PER_BYTE * max(1, self.host_bytes)))
+
+    def _split(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[int, slice]]:
+        """The heads and tails of ascending keys, and the run of each bucket."""
+        heads, tails = (distinct >> self._tail_bits).view(np.int64), distinct & (2**self._tail_bits - 1)
+        bounds = np.searchsorted(heads, np.arange(self.buckets + 1) * (2 ** (64 - self._tail_bits) // self.buckets + 1))
+        return heads, tails, {n: slice(bounds[n], bounds[n + 1]) for n in np.flatnonzero(np.diff(bounds)).tolist()}
+
+    def _rows(self, tallies: Mapping[int, bytes]) -> pa.Table:
+        place = [self.host] * len(tallies), [self.number] * len(tallies)
+        return pa.table([*place, list(tallies), list(tallies.values())], schema=_ARROW_SCHEMA)
+
+
+def by_bucket(tallies: DataFrame) -> GroupedData:
+    """The rows grouped by host and bucket. All that read the groups share one shuffle."""
+    return tallies.repartition("host", "bucket").groupBy("host", "bucket")
 
 
-def tally_rows(host: str, shard: int, shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Deal the counts of one shard into buckets, which are ranges of the 64-bit keys. Larger hosts get more."""
-    order = keys.argsort()
-    keys, counts = keys[order], counts[order]
-    buckets, starts = np.unique((keys >> 32) * -(-shards // _SHARDS_PER_BUCKET) >> 32, return_index=True)
-    tallies = [_pack(keys[start:end], counts[start:end]) for start, end in zip(starts, [*starts[1:], len(keys)])]
-    return pa.table([[host] * len(tallies), [shard] * len(tallies), buckets.tolist(), tallies], schema=_ARROW_SCHEMA)
+def shared_heads(heads: GroupedData) -> DataFrame:
+    """For each row of ``Shard.heads``, the places of the heads that the host has more than once."""
 
+    def compare(bucket: pa.Table) -> pa.Table:
+        runs = list(_heads(bucket).values())
+        return _answered(bucket, [_pack(_gaps(own > 1)) for own in _sums(runs)])
 
-def repeated_keys(tallies: DataFrame) -> DataFrame:
-    """The same rows with the host's sum for each key. Keys whose sum is 1 are left out."""
+    return heads.applyInArrow(compare, TALLY_SCHEMA)
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        keys, counts = zip(*map(_unpack, bucket["tally"].to_pylist()))
-        number = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        sums = np.split(np.bincount(number, np.concatenate(counts))[number], np.cumsum([len(own) for own in keys]))
-        summed = [_pack(own[total > 1], total[total > 1]) for own, total in zip(keys, sums)]
-        return bucket.drop_columns("tally").append_column("tally", pa.array(summed, pa.binary()))
 
-    return tallies.groupBy("host", "bucket").applyInArrow(add_up, TALLY_SCHEMA)
+def repeated_keys(heads: GroupedData, tails: GroupedData) -> DataFrame:
+    """For each row of ``Shard.tails``, the places of its keys and their sums. Keys whose sum is 1 are left out."""
 
+    def add_up(head_rows: pa.Table, tail_rows: pa.Table) -> pa.Table:
+        known, places, keys, counts = _heads(head_rows), [], [], []
+        for shard, (gaps, own_tails, own_counts, tail_bits) in _unpacked(tail_rows, "shard"):
+            places.append(gaps.cumsum())
+            keys.append(known[shard][places[-1]] << tail_bits | own_tails)
+            counts.append(own_counts)
+        summed = zip(places, _sums(keys, np.concatenate(counts)))
+        return _answered(tail_rows, [_pack(np.diff(own[sums > 1], prepend=0), sums[sums > 1]) for own, sums in summed])
 
-def look_up(repeated: pa.Table, keys: np.ndarray) -> np.ndarray:
-    """The host's sum for each of a shard's ``keys``, given that shard's rows of ``repeated_keys``."""
-    runs = [_unpack(tally) for tally in repeated.sort_by("bucket")["tally"].to_pylist()]
-    if not any(len(known) for known, _ in runs):
-        return np.ones(len(keys), np.int64)
-    known, sums = map(np.concatenate, zip(*runs))
-    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[place] == keys, sums[place], 1)
+    return heads.cogroup(tails).applyInArrow(add_up, TALLY_SCHEMA)
 
 
 def compress(content: bytes) -> bytes:
@@ -53,13 +108,46 @@ def decompress(packed: bytes) -> bytes:
     return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    # The high bytes of counts and of gaps between sorted keys are mostly zero, and cost nothing side by side.
-    pairs = np.column_stack([np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)])
-    return compress(pairs.view(np.uint8).T.tobytes())
+def _sums(runs: Sequence[np.ndarray], counts: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each value of each run, the summed ``counts`` of that value in all runs, or its number of copies."""
+    number = np.unique(np.concatenate(runs), return_inverse=True)[1]
+    return np.split(np.bincount(number, counts)[number], np.cumsum([len(run) for run in runs])[:-1])
+
+
+def _heads(bucket: pa.Table) -> dict[int, np.ndarray]:
+    return {shard: np.concatenate(steps).cumsum() for shard, steps in _unpacked(bucket, "shard")}
+
+
+def _gaps(is_chosen: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(is_chosen), prepend=0)
+
+
+def _answered(rows: pa.Table, tallies: Sequence[bytes]) -> pa.Table:
+    return rows.drop_columns("tally").append_column("tally", pa.array(tallies, pa.binary()))
+
+
+def _unpacked(rows: pa.Table, name: str) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each row's value in column ``name``, with its arrays."""
+    for value, tally in zip(rows[name].to_pylist(), rows["tally"].to_pylist()):
+        yield value, [_decoded(*code) for code in pickle.loads(tally)]
+
+
+def _pack(*arrays: Sequence[int] | np.ndarray) -> bytes:
+    return pickle.dumps([_rice_code(np.ascontiguousarray(values, "<i8")) for values in arrays])
+
+
+def _rice_code(values: np.ndarray) -> tuple[int, bytes, bytes]:
+    """Numbers from 0 up as a width, that many low bits of each, and what is left of each in unary."""
+    width = (int(values.mean()) // 2).bit_length() if len(values) else 0
+    low = np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, 64)[:, :width]
+    ends = np.cumsum((values >> width) + 1)
+    high = np.zeros(ends.max(initial=0), bool)
+    high[ends - 1] = True
+    return width, np.packbits(low).tobytes(), np.packbits(high).tobytes()
 
 
-def _unpack(tally: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(decompress(tally), np.uint8).reshape(16, -1)
-    gaps, counts = np.frombuffer(planes.T.tobytes(), np.uint64).reshape(-1, 2).T
-    return np.cumsum(gaps), counts.astype(np.int64)
+def _decoded(width: int, low: bytes, high: bytes) -> np.ndarray:
+    ends = np.flatnonzero(np.unpackbits(np.frombuffer(high, np.uint8)).view(bool))
+    bits = np.zeros((len(ends), 64), np.uint8)
+    bits[:, :width] = np.unpackbits(np.frombuffer(low, np.uint8))[: len(ends) * width].reshape(len(ends), width)
+    return (np.diff(ends, prepend=-1) - 1) << width | np.packbits(bits, bitorder="little").view("<i8")
