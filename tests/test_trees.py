@@ -2,6 +2,8 @@
 
 import json
 from dataclasses import replace
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -132,3 +134,20 @@ def test_thresholds_part_all_values_or_equal_shares_of_them(spark):
     few, many = split_thresholds(lines, ["few", "many"], max_bins=8)
     assert list(few) == [0.5, 5]
     assert many - 1e9 == pytest.approx(np.arange(1, 8) / 2, abs=0.13)
+
+
+def test_a_tree_asks_each_of_its_splits_once():
+    cells = (np.random.default_rng(0).integers(2, size=(4, 500)) + 2 * np.arange(4)[:, None]).astype(np.uint8)
+    asked = []
+    bins = SimpleNamespace(inputs=np.arange(8) // 2, goes_right=lambda own, cell: asked.append(cell) or own > cell)
+    router = blocks.Router(blocks.Block(blocks._bundled(cells), np.zeros(500)), bins)
+    leaves = [tuple(zip((0, 2, 4, 6), sides)) for sides in product((False, True), repeat=4)]
+    assert list(router.leaf_numbers(leaves)) == list([8, 4, 2, 1] @ (cells % 2))
+    assert len(asked) == 15
+
+
+def test_slices_never_change_a_boosted_tree(lines, monkeypatch):
+    algorithm = replace(STOCHASTIC_BOOSTING, trees=8)
+    whole = rules_of(lines, algorithm)
+    monkeypatch.setattr(blocks, "_LINES_PER_SLICE", 300)
+    pd.testing.assert_frame_equal(rules_of(lines, algorithm), whole)

@@ -14,12 +14,14 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.models.splits import Bins, Path
+from tillsight.models.splits import Bins, Path, children
 from tillsight.runtime import shared_folder
 
 _LINES_PER_COMBINATION, _MAX_COMBINATIONS = 128, 8_192
 _MAX_PAIRS = 2**22
 _PIECES_PER_BATCH = 4
+# Routing makes many passes over its arrays, which stay in the processor's cache at this size.
+_LINES_PER_SLICE = 2**16
 
 
 class Bundle(NamedTuple):
@@ -62,6 +64,13 @@ class Block(NamedTuple):
                 total += np.bincount(cells.ravel(), None if own is None else np.tile(own, len(cells)), cell_count)
         return sums
 
+    def slices(self) -> Iterator[tuple[slice, "Block"]]:
+        """Consecutive ranges of the lines, each with a block that shares their values."""
+        for start in range(0, len(self.values), _LINES_PER_SLICE):
+            rows = slice(start, start + _LINES_PER_SLICE)
+            bundles = [(inputs, cells, codes[rows].astype(np.intp)) for inputs, cells, codes in self.bundles]
+            yield rows, Block(bundles, self.values[rows], None if self.hashes is None else self.hashes[rows])
+
 
 class Router:
     """Finds the lines of a block that reach a node. Each input is decoded once, when it is first needed."""
@@ -76,13 +85,25 @@ class Router:
             self._decoded[position] = np.take(*self._coded[position])
         return self._decoded[position]
 
+    def goes_right(self, cell: int) -> np.ndarray:
+        return self._bins.goes_right(self.cells(self._bins.inputs[cell]), cell)
+
     def reaches(self, path: Path) -> np.ndarray:
         reached = np.ones(len(self.block.values), bool)
         for cell, is_right in path:
-            right = self._bins.goes_right(self.cells(self._bins.inputs[cell]), cell)
+            right = self.goes_right(cell)
             reached &= right if is_right else ~right
         return reached
 
+    def leaf_numbers(self, leaves: Sequence[Path]) -> np.ndarray:
+        """Which of all the leaves of a tree each line reaches. Every split is asked once."""
+        numbers = dict(zip(leaves, np.arange(len(leaves), dtype=np.min_scalar_type(-len(leaves)))))
+        for depth in range(max(map(len, leaves)), 0, -1):
+            for parent, cell in {(path[:-1], path[-1][0]) for path in numbers if len(path) == depth}:
+                low, high = map(numbers.pop, children(parent, cell))
+                numbers[parent] = low + self.goes_right(cell).view(np.int8) * (high - low)
+        return numbers[()]
+
 
 def binned_blocks(
     compact: DataFrame, label: str, bins: Bins, tasks: int, start: float = 0.0, hashed: bool = False

@@ -27,16 +27,18 @@ class Residuals:
 
     def __init__(self, compact: DataFrame, label: str, start: float, bins: Bins, line_count: int, fraction: float):
         spark = compact.sparkSession
-        self._tasks = partition_count(spark, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
+        tasks = partition_count(spark, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
         self._bins, self._fraction, self._pending, self._updates, self._cached = bins, fraction, [], 0, []
-        self.line_count, self.cores = line_count, min(self._tasks, spark.sparkContext.defaultParallelism)
+        self.line_count, self.cores = line_count, min(tasks, spark.sparkContext.defaultParallelism)
+        # Every pass waits for its last task, so tasks come in whole waves.
+        self._tasks = self.cores * round(tasks / self.cores)
         self._keep(binned_blocks(compact, label, bins, self._tasks, start, hashed=fraction < 1))
 
     def subtract(self, leaves: dict[Path, float]) -> None:
         """Take the leaf values of a tree off the residuals."""
         bins, self._pending = self._bins, [*self._pending, leaves]
         if len(trees := self._pending) == _TREES_PER_UPDATE:
-            self._keep(self._cached[-1].map(lambda block: tuple(_without(trees, Router(Block(*block), bins)))))
+            self._keep(self._cached[-1].map(lambda block: tuple(_without(trees, Block(*block), bins))))
             self._pending = []
 
     def measure(self, paths: Sequence[Path], salt: int) -> np.ndarray:
@@ -44,14 +46,17 @@ class Residuals:
         bins, trees, fraction = self._bins, self._pending, self._fraction
 
         def sums(stored: tuple) -> np.ndarray:
-            router = Router(Block(*stored), bins)
-            block = _without(trees, router)
-            members = map(router.reaches, paths)
-            if fraction < 1:
-                is_drawn = (block.hashes * np.uint64(2 * salt + 1) >> 11) < math.ceil(fraction * 2**53)
-                members = (own & is_drawn for own in members)
-            nodes = map(np.flatnonzero, members)
-            return np.stack([block.sums(rows, (None, block.values.take(rows)), len(bins.features)) for rows in nodes])
+            block = Block(*stored)
+            values, members = np.empty_like(block.values), [[] for _ in paths]
+            for rows, part in block.slices():
+                router, is_drawn = Router(part, bins), None
+                values[rows] = _left_by(trees, router)
+                if fraction < 1:
+                    is_drawn = (part.hashes * np.uint64(2 * salt + 1) >> 11) < math.ceil(fraction * 2**53)
+                for own, reached in zip(members, map(router.reaches, paths)):
+                    own.append(np.flatnonzero(reached if is_drawn is None else reached & is_drawn) + rows.start)
+            nodes = map(np.concatenate, members)
+            return np.stack([block.sums(rows, (None, values.take(rows)), len(bins.features)) for rows in nodes])
 
         partial, tasks = self._cached[-1].map(sums), self._tasks
         while tasks > max(1, _DIRECT_MERGE_TASKS):
@@ -73,14 +78,15 @@ class Residuals:
         self._updates += 1
 
 
-def _without(trees: Sequence[dict[Path, float]], router: Router) -> Block:
-    residuals = router.block.values.copy()
+def _without(trees: Sequence[dict[Path, float]], block: Block, bins: Bins) -> Block:
+    return block._replace(values=np.concatenate([_left_by(trees, Router(part, bins)) for _, part in block.slices()]))
+
+
+def _left_by(trees: Sequence[dict[Path, float]], router: Router) -> np.ndarray:
+    residuals = router.block.values
     for leaves in trees:
-        reached = np.zeros(len(residuals), np.min_scalar_type(len(leaves)))
-        for number, path in enumerate(list(leaves)[1:], start=1):
-            reached += router.reaches(path).view(np.uint8) * reached.dtype.type(number)
-        residuals -= np.take(list(leaves.values()), reached)
-    return router.block._replace(values=residuals)
+        residuals = residuals - np.take(list(leaves.values()), router.leaf_numbers(list(leaves)))
+    return residuals
 
 
 def _merged(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
