@@ -13,7 +13,7 @@ from pyspark import RDD
 from tests.support import assert_same_rows
 from tillsight.models import blocks, boosting, forest, residuals, subtrees, trees
 from tillsight.models.binning import split_thresholds
-from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING
+from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING, side_by_side
 from tillsight.models.features import select_features
 from tillsight.models.line_model import LineModel
 
@@ -151,3 +151,12 @@ def test_slices_never_change_a_boosted_tree(lines, monkeypatch):
     whole = rules_of(lines, algorithm)
     monkeypatch.setattr(blocks, "_LINES_PER_SLICE", 300)
     pd.testing.assert_frame_equal(rules_of(lines, algorithm), whole)
+
+
+def test_fits_side_by_side_share_the_cores_and_grow_the_same_trees(spark, lines, monkeypatch):
+    tasks, binned = [], residuals.binned_blocks
+    monkeypatch.setattr(residuals, "binned_blocks", lambda *given, **named: tasks.append(given[3]) or binned(*given))
+    monkeypatch.setattr(residuals, "_MIN_LINES_PER_TASK", 1)
+    algorithm, cores = replace(BOOSTING, trees=2), spark.sparkContext.defaultParallelism
+    pd.testing.assert_frame_equal(rules_of(lines, algorithm), rules_of(lines, *side_by_side([algorithm], 4)))
+    assert tasks == [cores, max(1, cores // 4)]
