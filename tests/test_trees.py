@@ -16,6 +16,7 @@ from tillsight.models.binning import split_thresholds
 from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING, side_by_side
 from tillsight.models.features import select_features
 from tillsight.models.line_model import LineModel
+from tillsight.plans import regression
 
 
 def train_lines(spark, count: int, *columns: str):
@@ -160,3 +161,10 @@ def test_fits_side_by_side_share_the_cores_and_grow_the_same_trees(spark, lines,
     algorithm, cores = replace(BOOSTING, trees=2), spark.sparkContext.defaultParallelism
     pd.testing.assert_frame_equal(rules_of(lines, algorithm), rules_of(lines, *side_by_side([algorithm], 4)))
     assert tasks == [cores, max(1, cores // 4)]
+
+
+def test_compared_models_know_how_many_boosted_fits_run_beside_them(lines, monkeypatch):
+    monkeypatch.setattr(regression.Preparation, "fit", lambda features, capped: capped)
+    monkeypatch.setattr(LineModel, "fit", lambda features, algorithm, preparation: algorithm)
+    expected = [FOREST, replace(BOOSTING, fits_at_once=4), replace(STOCHASTIC_BOOSTING, fits_at_once=4)]
+    assert regression.fit_models(select_features(lines))[::2] == expected
