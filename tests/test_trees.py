@@ -16,7 +16,7 @@ from tillsight.models.binning import split_thresholds
 from tillsight.models.ensembles import BOOSTING, FOREST, STOCHASTIC_BOOSTING, side_by_side
 from tillsight.models.features import select_features
 from tillsight.models.line_model import LineModel
-from tillsight.plans import regression
+from tillsight.plans import regression, study
 
 
 def train_lines(spark, count: int, *columns: str):
@@ -168,3 +168,8 @@ def test_compared_models_know_how_many_boosted_fits_run_beside_them(lines, monke
     monkeypatch.setattr(LineModel, "fit", lambda features, algorithm, preparation: algorithm)
     expected = [FOREST, replace(BOOSTING, fits_at_once=4), replace(STOCHASTIC_BOOSTING, fits_at_once=4)]
     assert regression.fit_models(select_features(lines))[::2] == expected
+
+
+def test_the_boosted_jobs_of_the_study_share_the_cores(monkeypatch):
+    monkeypatch.setattr(study, "run_regression", lambda *given: SimpleNamespace(predictions=given[3]))
+    assert [job(None, None, "").fits_at_once for name, job in study.JOBS.items() if "boosting" in name] == [4] * 4
