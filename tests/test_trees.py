@@ -173,3 +173,10 @@ def test_compared_models_know_how_many_boosted_fits_run_beside_them(lines, monke
 def test_the_boosted_jobs_of_the_study_share_the_cores(monkeypatch):
     monkeypatch.setattr(study, "run_regression", lambda *given: SimpleNamespace(predictions=given[3]))
     assert [job(None, None, "").fits_at_once for name, job in study.JOBS.items() if "boosting" in name] == [4] * 4
+
+
+def test_empty_cells_are_not_sent_to_the_driver():
+    sums = np.zeros((3, 2, 1000))
+    sums[1, :, 7], sums[2, :, 999] = (2**40 + 1, 0.0), (1, -0.1)
+    assert np.array_equal(residuals._unpacked(residuals._packed(sums)), sums)
+    assert len(residuals._packed(sums)) < sums.nbytes / 50

@@ -1,6 +1,7 @@
 """Binned training lines with their residuals, cached on the executors and summed per tree node and bin."""
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -47,7 +48,7 @@ class Residuals:
         """For each of some nodes, the lines that ``salt`` draws and the sum of their residuals in each cell."""
         bins, trees, fraction = self._bins, self._pending, self._fraction
 
-        def sums(stored: tuple) -> np.ndarray:
+        def sums(stored: tuple) -> bytes:
             block = Block(*stored)
             values, members = np.empty_like(block.values), [[] for _ in paths]
             for rows, part in block.slices():
@@ -58,7 +59,7 @@ class Residuals:
                 for own, reached in zip(members, map(router.reaches, paths)):
                     own.append(np.flatnonzero(reached if is_drawn is None else reached & is_drawn) + rows.start)
             nodes = map(np.concatenate, members)
-            return np.stack([block.sums(rows, (None, values.take(rows)), len(bins.features)) for rows in nodes])
+            return _packed(np.stack([block.sums(own, (None, values.take(own)), len(bins.features)) for own in nodes]))
 
         partial, tasks = self._cached[-1].map(sums), self._tasks
         while tasks > max(1, _DIRECT_MERGE_TASKS):
@@ -66,7 +67,7 @@ class Residuals:
             partial = partial.repartition(tasks).mapPartitions(_merged)
         (measured,) = _merged(partial.collect())
         self.release(keep=1)
-        return measured
+        return _unpacked(measured)
 
     def release(self, keep: int = 0) -> None:
         """Drop all but the latest ``keep`` states from the cache."""
@@ -91,7 +92,22 @@ def _left_by(trees: Sequence[dict[Path, float]], router: Router) -> np.ndarray:
     return residuals
 
 
-def _merged(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _merged(parts: Iterable[bytes]) -> Iterator[bytes]:
     """Their sum, if there are any. It is rounded alike in whatever order they arrive."""
-    if ordered := sorted(parts, key=np.ndarray.tobytes):
-        yield sum(ordered)
+    if ordered := sorted(parts):
+        yield ordered[0] if len(ordered) == 1 else _packed(sum(map(_unpacked, ordered)))
+
+
+def _packed(sums: np.ndarray) -> bytes:
+    """The counts and totals of some nodes, without the many cells that hold no line."""
+    counts, totals = sums.swapaxes(0, 1)
+    is_filled = counts > 0
+    whole = counts[is_filled].astype(np.min_scalar_type(int(counts.max())))
+    return pickle.dumps((counts.shape, np.packbits(is_filled), whole, totals[is_filled]))
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    shape, flags, *figures = pickle.loads(packed)
+    sums = np.zeros((2, math.prod(shape)))
+    sums[:, np.flatnonzero(np.unpackbits(flags))] = figures
+    return sums.reshape(2, *shape).swapaxes(0, 1)
