@@ -180,3 +180,12 @@ def test_empty_cells_are_not_sent_to_the_driver():
     sums[1, :, 7], sums[2, :, 999] = (2**40 + 1, 0.0), (1, -0.1)
     assert np.array_equal(residuals._unpacked(residuals._packed(sums)), sums)
     assert len(residuals._packed(sums)) < sums.nbytes / 50
+
+
+def test_many_sums_are_merged_on_the_executors_even_from_few_tasks(lines, monkeypatch):
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(rdd.getNumPartitions()) or collect(rdd))
+    monkeypatch.setattr(residuals, "_MAX_LINES_PER_TASK", 500)
+    monkeypatch.setattr(residuals, "_DIRECT_SUMS", 100)
+    rules_of(lines, replace(BOOSTING, trees=1))
+    assert set(received) == {1}

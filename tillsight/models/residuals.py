@@ -14,8 +14,8 @@ from tillsight.runtime import partition_count
 
 # Starting a task takes longer than summing fewer lines than this minimum.
 _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 350_000, 1_500_000
-# Up to this many tasks hand in their sums directly; those of more are merged on the executors.
-_DIRECT_MERGE_TASKS = 4
+# Up to this many tasks hand in up to this many sums directly; more are merged on the executors.
+_DIRECT_MERGE_TASKS, _DIRECT_SUMS = 4, 50_000
 _SUMS_PER_MERGE = 128
 _TREES_PER_UPDATE, _UPDATES_PER_CHECKPOINT = 6, 16
 
@@ -62,7 +62,7 @@ class Residuals:
             return _packed(np.stack([block.sums(own, (None, values.take(own)), len(bins.features)) for own in nodes]))
 
         partial, tasks = self._cached[-1].map(sums), self._tasks
-        while tasks > max(1, _DIRECT_MERGE_TASKS):
+        while tasks > max(1, min(_DIRECT_MERGE_TASKS, _DIRECT_SUMS // (len(paths) * len(bins.features)))):
             tasks = math.ceil(tasks / _SUMS_PER_MERGE)
             partial = partial.repartition(tasks).mapPartitions(_merged)
         (measured,) = _merged(partial.collect())
