@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, rows
@@ -140,3 +141,14 @@ def test_small_files_fill_a_task_no_further_than_one_piece(spark):
     tasks = 4 * spark.sparkContext.defaultParallelism
     small = spark.range(0, 2 * tasks, 1, 2 * tasks).selectExpr("string(id) as source_file", "binary('a') as content")
     assert export_files._whole_files(small, tasks * export_files.PIECE_BYTES).rdd.getNumPartitions() == tasks
+
+
+def test_the_larger_of_many_small_files_are_spread_over_the_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export_files, "_MAX_BYTES_PER_TASK", 200_000)
+    for number in range(330):
+        (tmp_path / f"{number}.csv").write_bytes(b"a\n" * (50_000 if number < 30 else 5))
+    settings, pieces = spark.conf.getAll, export_files.read_pieces(spark, str(tmp_path))
+    held = [size for _, size in pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))).collect()]
+    assert sum(held) == 3_003_000
+    assert max(held) <= 400_000
+    assert pieces.sparkSession is spark and spark.conf.getAll == settings

@@ -6,7 +6,7 @@ piece size is cut between records, so one very large export is shared by many ta
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -28,6 +28,8 @@ DELIVERY_ID_PATTERN = r"/delivery-(-?\d+)\.csv\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Parsed records take many times the bytes of their files, so small files fill a task no further than a piece does.
 _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 256 * 2**10, PIECE_BYTES
+# Opening a file takes about as long as parsing this many bytes.
+_BYTES_PER_OPENING = 2 * 2**10
 # Pieces are cut by lines, and stay within the piece size even if lines are this long.
 _LONG_LINE_BYTES = 4 * 2**10
 
@@ -97,15 +99,35 @@ def delivery_pieces(deliveries: DataFrame, piece_bytes: int = PIECE_BYTES) -> Da
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's binary file table for one file, or for the ``.csv`` files in and below a folder."""
+    """Spark's binary file table, with ``source_file``, for one file or the ``.csv`` files in and below a folder."""
     if not files.exists(spark, path):
         raise ValueError(f"There is no CSV file or folder at {path}")
-    return _listing(_reader(spark, path), path)
+    return scan_many_files(spark, lambda session: _listing(_reader(session, path), path))
+
+
+def scan_many_files(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table or stream that ``scan`` opens, read by tasks that hold about the same number of bytes.
+
+    Spark orders files by size and by default deals tiny ones out by their number, so the first tasks would get most
+    of the bytes. A scan keeps the settings of the session that opened it, and those of ``spark`` stay as they are.
+    """
+    session, view = spark.newSession(), f"tillsight_scan_{uuid.uuid4().hex}"
+    settings = {
+        "spark.sql.files.maxPartitionBytes": _MAX_BYTES_PER_TASK,
+        "spark.sql.files.openCostInBytes": _BYTES_PER_OPENING,
+    }
+    for name, value in (*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()):
+        session.conf.set(name, value)
+    scan(session).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def empty_pieces(listing: DataFrame) -> DataFrame:
     """One piece for each file of zero bytes, which Spark lists but does not scan."""
-    scanned = listing.select(F.col("_metadata.file_path").alias("source_file"))
+    scanned = listing.select("source_file")
     empty = files.input_file_names(listing).toDF("source_file").join(scanned, "source_file", "left_anti")
     return empty.select("source_file", F.lit(True).alias("is_utf8"), F.lit(b"").alias("content"))
 
@@ -115,12 +137,12 @@ def _reader(spark: SparkSession, path: str) -> DataFrameReader:
 
 
 def _listing(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(files.escape_glob(path))
+    listed = reader.format("binaryFile").schema(_FILE_SCHEMA).load(files.escape_glob(path))
+    return listed.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def _small_files(listing: DataFrame, piece_bytes: int) -> DataFrame:
-    small = listing.where(F.col("length") <= piece_bytes)
-    return small.select(F.col("_metadata.file_path").alias("source_file"), "length", "content")
+    return listing.where(F.col("length") <= piece_bytes).select("source_file", "length", "content")
 
 
 def _large_lines(reader: DataFrameReader | DataStreamReader, path: str, piece_bytes: int) -> DataFrame:
@@ -132,7 +154,7 @@ def _whole_files(small: DataFrame, total_bytes: int | None = None) -> DataFrame:
     whole = small.select("source_file", F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"), "content")
     if total_bytes is None:
         return whole
-    # Spark gives a task only a few dozen tiny files, and each task would write a tiny file in turn.
+    # A task with only a few tiny files would write a tiny file in turn.
     return whole.coalesce(partition_count(small.sparkSession, total_bytes, _MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK))
 
 
