@@ -100,3 +100,16 @@ def test_scores_keep_their_model_across_a_restart(spark, lines, awkward_folder,
     expected = models[0].predict(messages.dropDuplicates(["feed_id"]), keep=["feed_id", "row_id"])
     expected = expected.selectExpr("* except (residual)", "predicted < 0 as likely_loss")
     assert_same_rows(spark.read.parquet(str(tmp_path / scoring.SCORES)), expected.toArrow())
+
+
+def test_a_batch_of_exports_does_not_take_a_task_per_file(spark, tmp_path):
+    file_count, tracker = 40 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    (tmp_path / "in").mkdir()
+    for number in range(file_count):
+        (tmp_path / "in" / f"{number}.csv").write_text("a\n1\n")
+    query = exports.start_csv_ingest(spark, str(tmp_path / "in"), str(tmp_path))
+    query.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < file_count
+    assert Ingested(spark, str(tmp_path)).quarantine().count() == file_count

@@ -115,6 +115,8 @@ def scan_many_files(spark: SparkSession, scan: Callable[[SparkSession], DataFram
     settings = {
         "spark.sql.files.maxPartitionBytes": _MAX_BYTES_PER_TASK,
         "spark.sql.files.openCostInBytes": _BYTES_PER_OPENING,
+        # A stream looks up the files of every batch again, by default with a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
     for name, value in (*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()):
         session.conf.set(name, value)

@@ -6,7 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.columns import stack
 from tillsight.plans.ingest import Ingested
-from tillsight.sources.export_files import CSV_FILES, PIECE_BYTES, ExportFiles, empty_pieces, list_files
+from tillsight.sources import files
+from tillsight.sources.export_files import (
+    CSV_FILES,
+    PIECE_BYTES,
+    ExportFiles,
+    empty_pieces,
+    list_files,
+    scan_many_files,
+)
 from tillsight.streaming.running import start_batches
 
 _EMPTY_FILES_BATCH = -1
@@ -27,10 +35,16 @@ def start_csv_ingest(
     stop replaces its own rows. A file of zero bytes is never part of a batch. Those are looked up in the folder
     and quarantined at the start and after every hundred batches.
     """
-    reader = spark.readStream.options(**CSV_FILES, maxFilesPerTrigger=files_per_batch)
-    watched = ExportFiles.open(reader, csv_folder, piece_bytes)
     ingested = Ingested(spark, output)
 
+    def watch(session: SparkSession) -> DataFrame:
+        if files.as_uri(spark, csv_folder).startswith("file:"):
+            # Looking up a mounted file costs less than sending its status back from a task.
+            session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", files_per_batch)
+        reader = session.readStream.options(**CSV_FILES, maxFilesPerTrigger=files_per_batch)
+        watched = ExportFiles.open(reader, csv_folder, piece_bytes)
+        return stack([watched.small, watched.lines])
+
     def reject_empty_files() -> None:
         ingested.write(empty_pieces(list_files(spark, csv_folder)), _EMPTY_FILES_BATCH)
 
@@ -41,4 +55,4 @@ def start_csv_ingest(
             reject_empty_files()
 
     reject_empty_files()
-    return start_batches(stack([watched.small, watched.lines]), output, handle, interval)
+    return start_batches(scan_many_files(spark, watch), output, handle, interval)
