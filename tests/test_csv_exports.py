@@ -17,7 +17,7 @@ from tillsight.queries import loading, streams
 from tillsight.runtime import small_table
 from tillsight.sources import export_files
 from tillsight.sources.export_files import delivery_pieces, land_deliveries, read_pieces
-from tillsight.sources.export_records import checked_records, file_audit
+from tillsight.sources.export_records import checked_records, file_audit, split_pieces
 from tillsight.sources.tables import order_files
 
 
@@ -152,3 +152,11 @@ def test_the_larger_of_many_small_files_are_spread_over_the_tasks(spark, tmp_pat
     assert sum(held) == 3_003_000
     assert max(held) <= 400_000
     assert pieces.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_headers_are_read_without_splitting_the_records(spark, capsys):
+    pieces = spark.range(1).selectExpr("'' as source_file", "id = 0 as is_utf8", "binary('\\na, b\\n' || id) as content")
+    headers = split_pieces(pieces).select("header")
+    headers.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert headers.first().header == ["a", "b"]

@@ -39,6 +39,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def header_record(text: Column) -> Column:
+    """The first of ``split_records``; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def first_record(text: Column) -> Column:
     """The start of a text up to and including its first line end outside quotes; empty if there is none."""
     return F.regexp_extract(text, rf'\A(?:[^"\n]++|{_SETTLED_QUOTE})*+\n', 0)

@@ -14,6 +14,7 @@ from tillsight.functions.csv_text import (
     LATIN1,
     UTF8,
     header_names,
+    header_record,
     split_fields,
     split_records,
     type_rank,
@@ -113,12 +114,16 @@ def split_pieces(pieces: DataFrame) -> DataFrame:
     has_bom = F.substring(content, 1, len(BOM)) == F.lit(BOM)
     without_bom = F.when(has_bom, F.substring(content, len(BOM) + 1, F.length(content))).otherwise(content)
     text = F.when(F.col("is_utf8"), without_bom.cast("string")).otherwise(F.decode(content, LATIN1))
-    return pieces.select(
+    decoded = pieces.select(
         "source_file",
         F.when(F.col("is_utf8"), UTF8).otherwise(LATIN1).alias("encoding"),
         has_bom.alias("has_bom"),
-        split_records(text).alias("records"),
-    ).withColumns({"header": header_names(F.get("records", 0)), "records": F.slice("records", 2, F.size("records"))})
+        text.alias("text"),
+    )
+    # The header is found on its own, so that a query of headers alone splits no record.
+    split = decoded.withColumns({"records": split_records(F.col("text")), "header": header_record(F.col("text"))})
+    parts = {"header": header_names(F.col("header")), "records": F.slice("records", 2, F.size("records"))}
+    return split.withColumns(parts).drop("text")
 
 
 def _parse(pieces: DataFrame, own_names: bool = False) -> DataFrame:
