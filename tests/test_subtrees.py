@@ -29,3 +29,10 @@ def rows_read(tree: Subtree, field: str, depth: int) -> int:
 
 def test_whole_rows_are_read_only_for_the_root_and_the_smaller_children():
     assert rows_read(subtree(range(96), range(96)), "cells", depth=3) == 96 + 48 + 48
+
+
+def test_only_cells_that_hold_lines_are_tried_as_splits(monkeypatch):
+    tried, gains = [], SplitRule.gains
+    monkeypatch.setattr(SplitRule, "gains", lambda *given: tried.append(given[2][0].size) or gains(*given))
+    nodes = subtree([3, 3, 40, 90], [0, 0, 1, 9]).grow(1, 1)
+    assert (nodes.cells[0], tried) == (40, [3])

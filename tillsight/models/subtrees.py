@@ -69,7 +69,7 @@ class Subtree(NamedTuple):
                 continue
             levels_left = max_depth + 1 - int(numbers[0]).bit_length()
             totals, rights = bins.totals(sums), bins.sums_to_the_right(sums)
-            offered = self.rule.gains(totals, rights)
+            offered = self._gains(sums[0], totals, rights)
             cells, each = best_cells(offered), np.arange(len(numbers))
             # Subtracted sums carry rounding noise, which must not split lines that all have the same label.
             labels, starts = self.labels.take(rows), sizes.cumsum() - sizes
@@ -85,6 +85,13 @@ class Subtree(NamedTuple):
             elif is_split.any():
                 waiting.append(self._children(frontier, is_split, cells, 2 * right[0] < totals[0]))
 
+    def _gains(self, counts: np.ndarray, totals: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The gain at each cell that holds lines. An empty one offers no split that an earlier cell does not."""
+        offered, filled = np.zeros(counts.size), np.flatnonzero(counts > 0)
+        own_totals, own_rights = totals.take(filled // counts.shape[1], 1), rights.reshape(2, -1).take(filled, 1)
+        offered[filled] = self.rule.gains(own_totals, own_rights[..., None]).ravel()
+        return offered.reshape(counts.shape)
+
     def _children(self, parents: _Frontier, is_split: np.ndarray, cells: np.ndarray, minor: np.ndarray) -> _Frontier:
         """The smaller children, whose side is ``minor``, then the larger ones. Only the smaller are summed."""
         (numbers, sizes, rows, sums), bins = parents, self.rule.bins
