@@ -36,3 +36,9 @@ def test_only_cells_that_hold_lines_are_tried_as_splits(monkeypatch):
     monkeypatch.setattr(SplitRule, "gains", lambda *given: tried.append(given[2][0].size) or gains(*given))
     nodes = subtree([3, 3, 40, 90], [0, 0, 1, 9]).grow(1, 1)
     assert (nodes.cells[0], tried) == (40, [3])
+
+
+def test_all_labels_of_a_node_are_compared_only_if_its_first_and_last_are_equal():
+    assert rows_read(subtree(range(96), range(96)), "labels", depth=1) == 96 + 2
+    assert len(subtree(range(3), [0.1, 5, 0.1]).grow(1, 2).numbers) == 5
+    assert subtree(range(3), [0.1] * 3).grow(1, 2).means.tolist() == [0.1]

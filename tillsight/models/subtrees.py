@@ -72,10 +72,9 @@ class Subtree(NamedTuple):
             offered = self._gains(sums[0], totals, rights)
             cells, each = best_cells(offered), np.arange(len(numbers))
             # Subtracted sums carry rounding noise, which must not split lines that all have the same label.
-            labels, starts = self.labels.take(rows), sizes.cumsum() - sizes
-            is_mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+            first_labels, is_mixed = self._compare_labels(rows, sizes)
             gains = np.where(is_mixed & (levels_left > 0), offered[each, cells], 0)
-            yield Nodes(numbers, totals[0], np.where(is_mixed, totals[1] / totals[0], labels[starts]), cells, gains)
+            yield Nodes(numbers, totals[0], np.where(is_mixed, totals[1] / totals[0], first_labels), cells, gains)
 
             is_split, right = gains > 0, rights[:, each, cells]
             if levels_left == 1:
@@ -92,6 +91,17 @@ class Subtree(NamedTuple):
         offered[filled] = self.rule.gains(own_totals, own_rights[..., None]).ravel()
         return offered.reshape(counts.shape)
 
+    def _compare_labels(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's first label, and whether it has any other. Its last label usually tells."""
+        ends = sizes.cumsum()
+        firsts = self.labels.take(rows[ends - sizes])
+        is_mixed = firsts != self.labels.take(rows[ends - 1])
+        if (is_open := ~is_mixed).any():
+            own = sizes[is_open]
+            differs = self.labels.take(rows[is_open.repeat(sizes)]) != firsts[is_open].repeat(own)
+            is_mixed[is_open] = np.logical_or.reduceat(differs, own.cumsum() - own)
+        return firsts, is_mixed
+
     def _children(self, parents: _Frontier, is_split: np.ndarray, cells: np.ndarray, minor: np.ndarray) -> _Frontier:
         """The smaller children, whose side is ``minor``, then the larger ones. Only the smaller are summed."""
         (numbers, sizes, rows, sums), bins = parents, self.rule.bins
