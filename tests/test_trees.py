@@ -166,8 +166,9 @@ def test_fits_side_by_side_share_the_cores_and_grow_the_same_trees(spark, lines,
 def test_compared_models_know_how_many_boosted_fits_run_beside_them(lines, monkeypatch):
     monkeypatch.setattr(regression.Preparation, "fit", lambda features, capped: capped)
     monkeypatch.setattr(LineModel, "fit", lambda features, algorithm, preparation: algorithm)
-    expected = [FOREST, replace(BOOSTING, fits_at_once=4), replace(STOCHASTIC_BOOSTING, fits_at_once=4)]
-    assert regression.fit_models(select_features(lines))[::2] == expected
+    fitted = regression.fit_models(select_features(lines))
+    assert fitted[::2] == [FOREST, BOOSTING, STOCHASTIC_BOOSTING]
+    assert [algorithm.fits_at_once for algorithm in fitted[2:]] == [4] * 4
 
 
 def test_the_boosted_jobs_of_the_study_share_the_cores(monkeypatch):
