@@ -155,7 +155,8 @@ def test_the_larger_of_many_small_files_are_spread_over_the_tasks(spark, tmp_pat
 
 
 def test_headers_are_read_without_splitting_the_records(spark, capsys):
-    pieces = spark.range(1).selectExpr("'' as source_file", "id = 0 as is_utf8", "binary('\\na, b\\n' || id) as content")
+    content = "binary('\\na, b\\n' || id) as content"
+    pieces = spark.range(1).selectExpr("'' as source_file", "id = 0 as is_utf8", content)
     headers = split_pieces(pieces).select("header")
     headers.explain()
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
