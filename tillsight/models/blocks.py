@@ -51,6 +51,18 @@ class Block(NamedTuple):
     values: np.ndarray
     hashes: np.ndarray | None = None
 
+    @classmethod
+    def of_combinations(cls, inputs: tuple[int, ...], cells: np.ndarray) -> "Block":
+        """One line for each combination of a bundle."""
+        return cls([(inputs, cells, np.arange(cells.shape[1]))], np.zeros(cells.shape[1]))
+
+    @classmethod
+    def of_slices(cls, slices: Sequence["Block"]) -> "Block":
+        """The block that has these ``slices``."""
+        bundles, values, hashes = zip(*slices)
+        whole = [(*parts[0][:2], np.concatenate([codes for *_, codes in parts])) for parts in zip(*bundles)]
+        return cls(whole, np.concatenate(values), None if hashes[0] is None else np.concatenate(hashes))
+
     def sums(self, rows: np.ndarray, weights: Sequence[np.ndarray | None], cell_count: int) -> np.ndarray:
         """The sum per cell of each of some ``weights`` of the ascending ``rows``. ``None`` counts the rows."""
         sums = np.zeros((len(weights), cell_count))
@@ -64,32 +76,50 @@ class Block(NamedTuple):
                 total += np.bincount(cells.ravel(), None if own is None else np.tile(own, len(cells)), cell_count)
         return sums
 
-    def slices(self) -> Iterator[tuple[slice, "Block"]]:
-        """Consecutive ranges of the lines, each with a block that shares their values."""
+    def slices(self) -> Iterator["Block"]:
+        """Consecutive ranges of the lines, as blocks that share the combinations of their bundles."""
         for start in range(0, len(self.values), _LINES_PER_SLICE):
             rows = slice(start, start + _LINES_PER_SLICE)
-            bundles = [(inputs, cells, codes[rows].astype(np.intp)) for inputs, cells, codes in self.bundles]
-            yield rows, Block(bundles, self.values[rows], None if self.hashes is None else self.hashes[rows])
+            bundles = [(inputs, cells, codes[rows]) for inputs, cells, codes in self.bundles]
+            yield Block(bundles, self.values[rows], None if self.hashes is None else self.hashes[rows])
+
+    def led_by(self, inputs: tuple[int, ...], combinations: np.ndarray, bins: Bins) -> "Block":
+        """The lines bundled anew, first by the ``combinations`` of a ``leading_bundle`` of all blocks."""
+        cells, count = Router(self, bins).columns(range(bins.input_count)), combinations.shape[1]
+        first = leading_bundle(inputs, np.hstack([combinations, cells[list(inputs)]]), count)
+        bundles = [first._replace(codes=first.codes[count:]), *_bundled(cells, without=inputs)]
+        return self._replace(bundles=list(map(tuple, bundles)))
 
 
 class Router:
-    """Finds the lines of a block that reach a node. Each input is decoded once, when it is first needed."""
+    """Finds the lines of a block, or of some ``rows`` of it, that reach a node.
 
-    def __init__(self, block: Block, bins: Bins):
-        self.block, self._bins, self._decoded = block, bins, {}
+    Each input is decoded once, when it is first needed.
+    """
+
+    def __init__(self, block: Block, bins: Bins, rows: np.ndarray | None = None):
+        self.block, self._bins, self._rows, self._decoded = block, bins, rows, {}
         self._coded = {n: (own, codes) for inputs, cells, codes in block.bundles for n, own in zip(inputs, cells)}
 
     def cells(self, position: int) -> np.ndarray:
         """Every line's cell for one input."""
         if position not in self._decoded:
-            self._decoded[position] = np.take(*self._coded[position])
+            own, codes = self._coded[position]
+            self._decoded[position] = own.take(codes if self._rows is None else codes.take(self._rows), mode="wrap")
         return self._decoded[position]
 
+    def columns(self, inputs: Iterable[int]) -> np.ndarray:
+        return np.stack([self.cells(position) for position in inputs])
+
+    def can_follow(self, cell: int) -> bool:
+        """Whether the block has the input that a split at ``cell`` reads."""
+        return self._bins.inputs[cell] in self._coded
+
     def goes_right(self, cell: int) -> np.ndarray:
         return self._bins.goes_right(self.cells(self._bins.inputs[cell]), cell)
 
     def reaches(self, path: Path) -> np.ndarray:
-        reached = np.ones(len(self.block.values), bool)
+        reached = np.ones(len(self.block.values if self._rows is None else self._rows), bool)
         for cell, is_right in path:
             right = self.goes_right(cell)
             reached &= right if is_right else ~right
@@ -131,12 +161,26 @@ def binned_blocks(
     return lines.mapInArrow(pack, "piece binary").repartition(tasks).rdd.mapPartitions(unpack)
 
 
-def _bundled(cells: np.ndarray) -> list[Bundle]:
+def leading_bundle(inputs: Sequence[int], cells: np.ndarray, limit: int) -> Bundle:
+    """The first of some inputs, with as many of the next as keep it within ``limit`` combinations, which ascend."""
+    singles = map(_alone, inputs, cells)
+    bundle = next(singles)
+    for other in singles:
+        if bundle.size * other.size > _MAX_PAIRS or (joined := bundle.joined(other)).size > limit:
+            break
+        bundle = joined
+    return bundle
+
+
+def _alone(position: int, cells: np.ndarray) -> Bundle:
+    present, codes = _numbered(cells)
+    return Bundle((position,), present[None].astype(cells.dtype), codes)
+
+
+def _bundled(cells: np.ndarray, without: Sequence[int] = ()) -> list[Bundle]:
     """Add each input to the bundle that it enlarges least, as long as that has far fewer combinations than lines."""
     limit, bundles = min(cells.shape[1] // _LINES_PER_COMBINATION, _MAX_COMBINATIONS), []
-    for position, own in enumerate(cells):
-        present, codes = _numbered(own)
-        alone = Bundle((position,), present[None].astype(cells.dtype), codes)
+    for alone in (_alone(position, own) for position, own in enumerate(cells) if position not in without):
         tried = {n: each.joined(alone) for n, each in enumerate(bundles) if each.size * alone.size <= _MAX_PAIRS}
         if fitting := [n for n, joined in tried.items() if joined.size <= limit]:
             best = min(fitting, key=lambda n: tried[n].size / bundles[n].size)

@@ -2,12 +2,15 @@
 
 MLlib's own booster does not shrink its first tree, draws features per split and has no minimum of lines to split.
 
-A tree would take one pass per level. But successive trees resemble each other, so a pass also gathers the sums
-below the splits that looked best last time, and a tree often needs no second one. A wrong guess costs a pass and
-never changes the tree.
+A tree would take one pass per level. But most splits fall on a few inputs, so a pass also sums the residuals per
+combination of those. The next tree is drafted on that outline, and one pass gathers the sums of all its nodes, over
+all lines and inputs. Where drafts often fail, it adds those below the splits that looked best last time. Splits and
+values come from these sums alone: a wrong guess costs a pass and never changes the tree.
 """
 
 import json
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +31,12 @@ _MAX_GUESSED_SUMS = 100_000
 _CHANCE_OF_FAVOURITE, _LINES_PER_START = 0.3, 3_000_000
 # Finding the lines of a node costs about as much as summing this share of all lines.
 _ROUTING_SHARE = 0.03
+# After so many trees, outlines turn to the inputs that have had at least this share of the splits to be guessed.
+_TREES_BEFORE_FOCUS, _MIN_SHARE_OF_SPLITS = (2, 16, 64, 160), 0.02
+# If all trees see the same lines, one outline serves this many of them.
+_TREES_PER_OUTLINE = 8
+# The weight of the latest tree in the running share of splits that drafts miss.
+_RECENCY = 0.2
 
 
 @dataclass(frozen=True)
@@ -55,10 +64,16 @@ class Boosting:
         residuals = Residuals(compact, label, start, bins, line_count, self.line_fraction, self.fits_at_once)
         grower = _Grower(self, SplitRule(bins, self.min_lines_to_split, self.min_lines_per_leaf, scale), residuals)
         random, names, nodes = np.random.default_rng(self.seed), encoder.feature_names, []
+
+        def draw() -> tuple[np.ndarray, int]:
+            features = random.permutation(len(names))[: round((1 - self.feature_fraction) * len(names))]
+            return np.sort(features), int(random.integers(2**63))
+
+        upcoming = draw()
         try:
             for tree in range(1, self.trees + 1):
-                withheld = np.sort(random.permutation(len(names))[: round((1 - self.feature_fraction) * len(names))])
-                root, *others = grower.grow(withheld, salt=int(random.integers(2**63)))
+                (withheld, salt), upcoming = upcoming, draw()
+                root, *others = grower.grow(withheld, salt, next_salt=upcoming[1])
                 if self.feature_fraction < 1:
                     root["withheld"] = json.dumps([names[feature] for feature in withheld], ensure_ascii=False)
                 nodes += [{"tree": tree, **node} for node in (root, *others)]
@@ -74,12 +89,18 @@ class _Grower:
         self._settings, self._rule, self._bins, self._residuals = settings, rule, rule.bins, residuals
         # The smaller child of each of a node's best splits, with its number of lines.
         self._favourites: dict[Path, list[tuple[Path, float]]] = {}
+        self._outline, self._trees, self._uses, self._miss_rate = None, 0, Counter(), 1.0
 
-    def grow(self, withheld: np.ndarray, salt: int) -> list[dict]:
+    def grow(self, withheld: np.ndarray, salt: int, next_salt: int) -> list[dict]:
         """The nodes of the next tree, root first. Its leaf values are taken off the residuals."""
+        self._prepare_outline(next_salt)
         totals, splits = self._choose_splits(~np.isin(self._bins.features, withheld), salt)
         values = {path: self._settings.learning_rate * total / max(count, 1) for path, (count, total) in totals.items()}
-        self._residuals.subtract({path: value for path, value in values.items() if path not in splits})
+        leaves = {path: value for path, value in values.items() if path not in splits}
+        self._residuals.subtract(leaves)
+        self._outline, self._trees = self._residuals.take_outline() or self._outline, self._trees + 1
+        if self._outline:
+            self._outline.subtract(leaves, {path: count for path, (count, _) in totals.items()})
 
         def node(path: Path) -> dict:
             cell, gain = splits.get(path, (0, 0.0))
@@ -94,13 +115,25 @@ class _Grower:
 
         return list(map(node, totals))
 
+    def _prepare_outline(self, next_salt: int) -> None:
+        """See to it that this tree's first pass gathers the outline that the next one needs."""
+        if self._trees in _TREES_BEFORE_FOCUS:
+            least = _MIN_SHARE_OF_SPLITS * self._uses.total()
+            if inputs := [position for position, uses in self._uses.most_common() if uses >= least]:
+                self._residuals.focus(inputs)
+        if self._settings.line_fraction < 1 or not self._outline or self._trees % _TREES_PER_OUTLINE == 0:
+            self._residuals.request_outline(next_salt)
+
     def _choose_splits(self, is_allowed: np.ndarray, salt: int) -> tuple[dict[Path, np.ndarray], dict[Path, tuple]]:
         """The lines and summed residual of every node, and the cell and gain of those that split, level by level."""
-        totals, splits, sums, gains, level = {}, {}, {}, {}, [()]
+        totals, splits, sums, gains, level, drafts = {}, {}, {}, {}, [()], []
         while level and len(level[0]) < self._settings.max_depth:
             if missing := [path for path in level if path not in sums]:
                 smaller = [min(pair, key=lambda path: totals[path][0]) for pair in zip(missing[::2], missing[1::2])]
-                guessed = [path for path in self._guesses(level, is_allowed) if path not in sums]
+                drafts.append([child for path in level for child in self._draft(path, sums, is_allowed)])
+                likely = (path for path in (*drafts[-1], *self._guesses(level, is_allowed)) if path not in sums)
+                guessed = list({_split_above(path): path for path in likely}.values())
+                guessed = guessed[: _MAX_GUESSED_SUMS // len(is_allowed)]
                 measured = self._measure([*(smaller or missing), *guessed], sums, salt)
                 sums, gains = sums | measured, gains | self._gains(measured)
                 totals[()] = self._bins.totals(sums[()])
@@ -113,8 +146,23 @@ class _Grower:
                     totals[right] = self._bins.sums_to_the_right(sums[path])[:, cell]
                     totals[left] = totals[path] - totals[right]
                     level += [left, right]
+        if upper := [(path, cell) for path, (cell, _) in splits.items() if len(path) + 1 < self._settings.max_depth]:
+            missed = set(upper).difference(map(_split_above, drafts[0]))
+            self._miss_rate += _RECENCY * (len(missed) / len(upper) - self._miss_rate)
+            self._uses.update(int(self._bins.inputs[cell]) for _, cell in upper)
         return totals, splits
 
+    def _draft(self, path: Path, known: dict[Path, np.ndarray], is_allowed: np.ndarray) -> Iterator[Path]:
+        """The smaller children of the best splits at and below a node, by ``known`` sums or else by the outline."""
+        if len(path) + 1 < self._settings.max_depth and (path in known or self._outline):
+            totals, sums = (self._bins.totals(known[path]), known[path]) if path in known else self._outline.sums(path)
+            right = self._bins.sums_to_the_right(sums)
+            if (offered := self._rule.gains(totals, right) * is_allowed).any():
+                pair = children(path, cell := int(best_cells(offered)))
+                yield pair[bool(2 * right[0, cell] < totals[0])]
+                for child in pair:
+                    yield from self._draft(child, known, is_allowed)
+
     def _measure(self, paths: list[Path], known: dict[Path, np.ndarray], salt: int) -> dict[Path, np.ndarray]:
         """The sums of some nodes and of their siblings. Their parents are ``known`` or come from earlier nodes."""
         measured = {}
@@ -132,7 +180,7 @@ class _Grower:
         """
         line_count = self._residuals.line_count
         pass_cost = 2 * line_count + _LINES_PER_START * self._residuals.cores
-        guesses, chances = [], dict.fromkeys(paths, 1.0)
+        guesses, chances = [], dict.fromkeys(paths, self._miss_rate)
         for width in _GUESSES[: max(0, self._settings.max_depth - 1 - len(paths[0]))]:
             parents, chances = chances, {}
             for path, reached in parents.items():
@@ -142,7 +190,7 @@ class _Grower:
                     if lines + _ROUTING_SHARE * line_count <= chance * pass_cost:
                         guesses.append(child)
                         chances |= dict.fromkeys(children(path, child[-1][0]), chance)
-        return guesses[: _MAX_GUESSED_SUMS // len(is_allowed)]
+        return guesses
 
     def _gains(self, sums: dict[Path, np.ndarray]) -> dict[Path, np.ndarray]:
         """The gain of a split at each cell of each node."""
@@ -156,3 +204,7 @@ class _Grower:
                 (children(path, cell)[2 * lines < count], min(lines, count - lines)) for cell, lines in zip(cells, own)
             ]
         return dict(zip(sums, gains))
+
+
+def _split_above(path: Path) -> tuple[Path, int]:
+    return path[:-1], path[-1][0]

@@ -26,21 +26,26 @@ _LEAKS = {"profit": "sales", "sales": "profit"}
 class LineFeatures:
     """A ``table`` of ``row_id``, the numeric and the categorical features, and the target.
 
-    Numbers are doubles, with null in place of NaN and the infinities.
+    Numbers are doubles, with null in place of NaN and the infinities. Stored features also have the table as
+    ``sided``, with each line's ``dataset``, unless that is the name of a feature.
     """
 
     table: DataFrame
     numeric: Sequence[str]
     categorical: Sequence[str]
     target: str
+    sided: DataFrame | None = None
 
     def stored(self) -> "LineFeatures":
-        """The same features computed once, so that the many passes of a fit parse no date again."""
-        return replace(self, table=materialize(self.table, "features"))
+        """The same features computed once, so that the many passes of a fit parse no date and draw no side again."""
+        if "dataset" in map(str.lower, self.table.columns):
+            return replace(self, table=materialize(self.table, "features"))
+        sided = materialize(train_test_split(self.table), "features")
+        return replace(self, table=sided.drop("dataset"), sided=sided)
 
     def numbers(self) -> "LineFeatures":
         """The features without the categorical ones."""
-        return replace(self, table=self.table.drop(*self.categorical), categorical=[])
+        return replace(self, table=self.table.drop(*self.categorical), categorical=[], sided=None)
 
     def fit_fences(self, rank_error: float = 0.0) -> Fences:
         """The outlier fences of the numeric features and the target, over all lines."""
@@ -48,7 +53,8 @@ class LineFeatures:
 
     def split(self) -> DataFrame:
         """The lines that have a target, each with its ``dataset``."""
-        return train_test_split(self.table.where(column(self.target).isNotNull()))
+        sided = train_test_split(self.table) if self.sided is None else self.sided
+        return sided.where(column(self.target).isNotNull())
 
     def train(self) -> DataFrame:
         """The lines that models and fill values may learn from."""

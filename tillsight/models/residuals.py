@@ -2,22 +2,30 @@
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import takewhile
+from typing import TypeVar
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-from tillsight.models.blocks import Block, Router, binned_blocks
+from tillsight.models.blocks import Block, Router, binned_blocks, leading_bundle
+from tillsight.models.outline import Outline
 from tillsight.models.splits import Bins, Path
 from tillsight.runtime import partition_count
 
+T = TypeVar("T")
+Leaves = dict[Path, float]
+
 # Starting a task takes longer than summing fewer lines than this minimum.
 _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 350_000, 1_500_000
 # Up to this many tasks hand in up to this many sums directly; more are merged on the executors.
 _DIRECT_MERGE_TASKS, _DIRECT_SUMS = 4, 50_000
 _SUMS_PER_MERGE = 128
 _TREES_PER_UPDATE, _UPDATES_PER_CHECKPOINT = 6, 16
+_LINES_PER_OUTLINED_SUM, _MAX_OUTLINED_SUMS = 32, 2**16
 
 
 class Residuals:
@@ -33,47 +41,80 @@ class Residuals:
         tasks = partition_count(spark, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
         self._bins, self._fraction, self._pending, self._updates, self._cached = bins, fraction, [], 0, []
         self.line_count, self.cores = line_count, min(tasks, max(1, spark.sparkContext.defaultParallelism // fits))
+        self._outlined, self._combinations, self._next_salt, self._outline = (), None, None, None
+        # Pickling the code of a pass takes a good part of a small one, so it is done once.
+        self._summing = cloudpickle.dumps(lambda *request: _task_sums(bins, fraction, *request))
         # Every pass waits for its last task, so tasks come in whole waves.
         self._tasks = self.cores * max(1, round(line_count / _MAX_LINES_PER_TASK / self.cores))
-        self._keep(binned_blocks(compact, label, bins, self._tasks, start, hashed=fraction < 1))
+        blocks = binned_blocks(compact, label, bins, self._tasks, start, hashed=fraction < 1)
+        self._keep(blocks.flatMap(lambda block: _stored(Block(*block).slices())))
 
-    def subtract(self, leaves: dict[Path, float]) -> None:
+    def subtract(self, leaves: Leaves) -> None:
         """Take the leaf values of a tree off the residuals."""
         bins, self._pending = self._bins, [*self._pending, leaves]
         if len(trees := self._pending) == _TREES_PER_UPDATE:
-            self._keep(self._cached[-1].map(lambda block: tuple(_without(trees, Block(*block), bins))))
+            self._keep(self._cached[-1].mapPartitions(lambda own: _stored(_left_by(trees, _restored(own), bins))))
             self._pending = []
 
     def measure(self, paths: Sequence[Path], salt: int) -> np.ndarray:
         """For each of some nodes, the lines that ``salt`` draws and the sum of their residuals in each cell."""
-        bins, trees, fraction = self._bins, self._pending, self._fraction
-
-        def sums(stored: tuple) -> bytes:
-            block = Block(*stored)
-            values, members = np.empty_like(block.values), [[] for _ in paths]
-            for rows, part in block.slices():
-                router, is_drawn = Router(part, bins), None
-                values[rows] = _left_by(trees, router)
-                if fraction < 1:
-                    is_drawn = (part.hashes * np.uint64(2 * salt + 1) >> 11) < math.ceil(fraction * 2**53)
-                for own, reached in zip(members, map(router.reaches, paths)):
-                    own.append(np.flatnonzero(reached if is_drawn is None else reached & is_drawn) + rows.start)
-            nodes = map(np.concatenate, members)
-            return _packed(np.stack([block.sums(own, (None, values.take(own)), len(bins.features)) for own in nodes]))
-
-        partial, tasks = self._cached[-1].map(sums), self._tasks
-        while tasks > max(1, min(_DIRECT_MERGE_TASKS, _DIRECT_SUMS // (len(paths) * len(bins.features)))):
-            tasks = math.ceil(tasks / _SUMS_PER_MERGE)
-            partial = partial.repartition(tasks).mapPartitions(_merged)
-        (measured,) = _merged(partial.collect())
-        self.release(keep=1)
+        summing, request = self._summing, (self._pending, paths, salt, self._next_salt)
+        # The sums of an outline take half the bytes.
+        outlined = 0 if self._next_salt is None else self._combinations.shape[1] // 2
+        size = len(paths) * len(self._bins.features) + outlined
+        measured, *ahead = self._gather(lambda own: pickle.loads(summing)(*request, own), _merged, size)
+        if ahead:
+            self._outline = Outline(self._outlined, self._combinations, _unpacked(*ahead)[0], self._bins)
+            self._next_salt = None
         return _unpacked(measured)
 
+    def focus(self, inputs: Sequence[int]) -> None:
+        """Let later outlines tell apart as many of ``inputs``, from the first on, as have few enough combinations."""
+        bins, limit = self._bins, min(self.line_count // _LINES_PER_OUTLINED_SUM, _MAX_OUTLINED_SUMS)
+
+        def united(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+            if parts := list(parts):
+                width = min(map(len, parts))
+                yield leading_bundle(inputs[:width], np.hstack([own[:width] for own in parts]), limit).cells
+
+        def present(own: Iterable) -> Iterator[np.ndarray]:
+            return united(Router(block, bins).columns(inputs) for block in _restored(own))
+
+        combinations = self._gather(present, united, limit)
+        outlined = tuple(inputs[: len(combinations)])
+
+        def rebundled(own: Iterable) -> Iterator:
+            if parts := list(_restored(own)):
+                yield from _stored(Block.of_slices(parts).led_by(outlined, combinations, bins).slices())
+
+        if set(outlined) != set(self._outlined):
+            self._outlined, self._combinations = outlined, combinations
+            self._keep(self._cached[-1].mapPartitions(rebundled))
+
+    def request_outline(self, salt: int) -> None:
+        """Have the next pass also outline the lines that ``salt`` draws. That needs an earlier ``focus``."""
+        self._next_salt = salt if self._outlined else None
+
+    def take_outline(self) -> Outline | None:
+        """The outline that a pass has gathered since the last call, if any."""
+        outline, self._outline = self._outline, None
+        return outline
+
     def release(self, keep: int = 0) -> None:
         """Drop all but the latest ``keep`` states from the cache."""
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
+    def _gather(self, task: Callable, merge: Callable[[Iterable[T]], Iterator[T]], size: int) -> T:
+        """One pass: the merged results of all tasks, each of which is about ``size`` sums."""
+        partial, tasks = self._cached[-1].mapPartitions(task), self._tasks
+        while tasks > 1 and (tasks > _DIRECT_MERGE_TASKS or tasks * size > _DIRECT_SUMS):
+            tasks = math.ceil(tasks / _SUMS_PER_MERGE)
+            partial = partial.repartition(tasks).mapPartitions(merge)
+        (merged,) = merge(partial.collect())
+        self.release(keep=1)
+        return merged
+
     def _keep(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
@@ -81,21 +122,116 @@ class Residuals:
         self._updates += 1
 
 
-def _without(trees: Sequence[dict[Path, float]], block: Block, bins: Bins) -> Block:
-    return block._replace(values=np.concatenate([_left_by(trees, Router(part, bins)) for _, part in block.slices()]))
-
+def _stored(slices: Iterable[Block]) -> Iterator:
+    """The records of a task: the combinations that its slices share, then the lines of each.
 
-def _left_by(trees: Sequence[dict[Path, float]], router: Router) -> np.ndarray:
-    residuals = router.block.values
+    A task sums one slice while the next arrives, and never holds them all.
+    """
+    for number, (bundles, *others) in enumerate(slices):
+        if not number:
+            yield [(inputs, cells) for inputs, cells, _ in bundles]
+        yield [codes for *_, codes in bundles], *others
+
+
+def _restored(records: Iterable) -> Iterator[Block]:
+    records = iter(records)
+    shared = next(records, None)
+    for codes, *others in records:
+        yield Block([(*combinations, own) for combinations, own in zip(shared, codes)], *others)
+
+
+def _task_sums(
+    bins: Bins,
+    fraction: float,
+    trees: Sequence[Leaves],
+    paths: Sequence[Path],
+    salt: int,
+    next_salt: int | None,
+    records: Iterable,
+) -> Iterator[tuple[bytes, ...]]:
+    """One task's sums of some nodes, and with ``next_salt`` those of its outline."""
+    by_bundle = []
+    for block in _left_by(trees, _restored(records), bins):
+        if not by_bundle:
+            by_bundle = [np.zeros((len(paths), cells.shape[1]), complex) for _, cells, _ in block.bundles]
+            outline = np.zeros_like(by_bundle[0][:1])
+        router, terms = Router(block, bins), _drawn(block, fraction, salt)
+        for number, path in enumerate(paths):
+            rows = np.flatnonzero(router.reaches(path)) if path else None
+            own = terms.take(rows) if path else terms
+            for sums, (*_, codes) in zip(by_bundle, block.bundles):
+                np.add.at(sums[number], codes.take(rows) if path else codes, own)
+        if next_salt is not None:
+            np.add.at(outline[0], block.bundles[0][2], _drawn(block, fraction, next_salt))
+    if by_bundle:
+        found = [_per_cell(by_bundle, block, len(bins.features)), *([] if next_salt is None else [outline])]
+        yield _packed_pass(*(np.stack([own.real, own.imag], axis=1) for own in found))
+
+
+def _drawn(block: Block, fraction: float, salt: int) -> np.ndarray:
+    """Each line's count and residual, or 0 if it is not drawn. As one complex number, both are summed at once."""
+    terms, is_drawn = np.empty(len(block.values), complex), 1
+    if fraction < 1:
+        is_drawn = block.hashes * np.uint64(2 * salt + 1) < np.uint64(math.ceil(fraction * 2**53) << 11)
+    terms.real = is_drawn
+    np.multiply(terms.real, block.values, out=terms.imag)
+    return terms
+
+
+def _per_cell(by_bundle: Sequence[np.ndarray], block: Block, cell_count: int) -> np.ndarray:
+    """From the sums of some nodes per combination of each bundle, those per cell."""
+    by_cell = np.zeros(len(by_bundle[0]) * cell_count, complex)
+    for sums, (_, cells, _) in zip(by_bundle, block.bundles):
+        filled = np.flatnonzero(sums.real > 0)
+        nodes, combinations = np.divmod(filled, cells.shape[1])
+        firsts, terms = nodes * cell_count, sums.take(filled)
+        for own in cells:
+            np.add.at(by_cell, firsts + own.take(combinations), terms)
+    return by_cell.reshape(-1, cell_count)
+
+
+def _left_by(trees: Sequence[Leaves], slices: Iterable[Block], bins: Bins) -> Iterator[Block]:
+    """The slices of a task with the residuals that some more trees leave."""
+    shifts = None
+    for block in slices:
+        inputs, cells, codes = block.bundles[0]
+        if shifts is None:
+            shifts, branches = _by_combination(trees, Router(Block.of_combinations(inputs, cells), bins))
+        codes = codes.astype(np.intp)
+        values = block.values - shifts.take(codes, mode="wrap")
+        for is_reached, leaves in branches:
+            rows = np.flatnonzero(is_reached.take(codes, mode="wrap"))
+            values[rows] -= np.take(list(leaves.values()), Router(block, bins, rows).leaf_numbers(list(leaves)))
+        yield block._replace(values=values)
+
+
+def _by_combination(trees: Sequence[Leaves], router: Router) -> tuple[np.ndarray, list[tuple[np.ndarray, Leaves]]]:
+    """Send combinations down some trees in place of their many lines, as far as their inputs decide the way.
+
+    Returns the summed leaves that each reaches, and every remaining branch with the combinations that reach it.
+    """
+    shifts, branches = np.zeros(len(router.block.values)), []
     for leaves in trees:
-        residuals = residuals - np.take(list(leaves.values()), router.leaf_numbers(list(leaves)))
-    return residuals
+        below = defaultdict(dict)
+        for path, value in leaves.items():
+            decided = tuple(takewhile(lambda step: router.can_follow(step[0]), path))
+            below[decided][path[len(decided) :]] = value
+        reached = np.broadcast_to(router.leaf_numbers(list(below)), shifts.shape)
+        shifts += np.take([rest.get((), 0.0) for rest in below.values()], reached)
+        branches += [(reached == number, rest) for number, rest in enumerate(below.values()) if () not in rest]
+    return shifts, branches
 
 
-def _merged(parts: Iterable[bytes]) -> Iterator[bytes]:
+def _merged(parts: Iterable[tuple[bytes, ...]]) -> Iterator[tuple[bytes, ...]]:
     """Their sum, if there are any. It is rounded alike in whatever order they arrive."""
-    if ordered := sorted(parts):
-        yield ordered[0] if len(ordered) == 1 else _packed(sum(map(_unpacked, ordered)))
+    if len(ordered := sorted(parts)) > 1:
+        ordered = [_packed_pass(*(sum(map(_unpacked, alike)) for alike in zip(*ordered)))]
+    yield from ordered
+
+
+def _packed_pass(nodes: np.ndarray, outline: np.ndarray | None = None) -> tuple[bytes, ...]:
+    """An outline only serves to guess, so single precision will do for it."""
+    return (_packed(nodes),) if outline is None else (_packed(nodes), _packed(outline.astype(np.float32)))
 
 
 def _packed(sums: np.ndarray) -> bytes:
