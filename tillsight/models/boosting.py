@@ -32,7 +32,7 @@ _CHANCE_OF_FAVOURITE, _LINES_PER_START = 0.3, 3_000_000
 # Finding the lines of a node costs about as much as summing this share of all lines.
 _ROUTING_SHARE = 0.03
 # After so many trees, outlines turn to the inputs that have had at least this share of the splits to be guessed.
-_TREES_BEFORE_FOCUS, _MIN_SHARE_OF_SPLITS = (2, 16, 64, 160), 0.02
+_TREES_BEFORE_FOCUS, _MIN_SHARE_OF_SPLITS = (1, 4, 16, 64, 160), 0.02
 # If all trees see the same lines, one outline serves this many of them.
 _TREES_PER_OUTLINE = 8
 # The weight of the latest tree in the running share of splits that drafts miss.
@@ -130,6 +130,7 @@ class _Grower:
         while level and len(level[0]) < self._settings.max_depth:
             if missing := [path for path in level if path not in sums]:
                 smaller = [min(pair, key=lambda path: totals[path][0]) for pair in zip(missing[::2], missing[1::2])]
+                self._outline = self._outline or self._residuals.take_outline()
                 drafts.append([child for path in level for child in self._draft(path, sums, is_allowed)])
                 likely = (path for path in (*drafts[-1], *self._guesses(level, is_allowed)) if path not in sums)
                 guessed = list({_split_above(path): path for path in likely}.values())
