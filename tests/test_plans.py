@@ -7,6 +7,7 @@ import pytest
 from tests.support import make_lines, physical_plan
 from tillsight.plans.cleaning import clean_order_lines
 from tillsight.queries import customers, features, loading, quality, sales
+from tillsight.reports.rankings import listed_members
 
 
 def operators(df) -> list[str]:
@@ -33,6 +34,14 @@ def test_filters_and_projections_reach_the_scan(spark, small_folder):
     assert read in physical_plan(sales.state_summary(spark, small_folder))
 
 
+def test_the_lists_of_a_report_do_not_each_sum_all_names(spark):
+    lines = spark.range(200).selectExpr("string(id % 100) product_name", "double(id % 100) sales", "sales profit")
+    listed = listed_members(lines, "product_name")
+    assert "sum(" not in physical_plan(listed)
+    found = sorted((row.sales, row.product_name, row.line_count) for row in listed.collect())
+    assert found == [(2.0 * n, str(n), 2) for n in (*range(10), *range(90, 100))]
+
+
 def test_top_lists_sort_nothing_whole(spark, small_folder):
     found = operators(sales.product_rankings(spark, small_folder))
     assert found.count("TakeOrderedAndProject") == 3
