@@ -6,12 +6,16 @@ A tree would take one pass per level. But most splits fall on a few inputs, so a
 combination of those. The next tree is drafted on that outline, and one pass gathers the sums of all its nodes, over
 all lines and inputs. Where drafts often fail, it adds those below the splits that looked best last time. Splits and
 values come from these sums alone: a wrong guess costs a pass and never changes the tree.
+
+If all trees see all lines, the outline stays exact as long as they keep to its inputs. Then a whole run of trees is
+drafted, and the executors report after one pass how many of them have the best splits among all inputs.
 """
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillsight.models.binning import split_thresholds
 from tillsight.models.residuals import Residuals
+from tillsight.models.runs import Tree, draft_run
 from tillsight.models.splits import Bins, Path, SplitRule, best_cells, children, node_number
 from tillsight.models.trees import LEAF, NODES, Ensemble
 from tillsight.operators.encoding import Encoder
@@ -37,6 +42,17 @@ _TREES_BEFORE_FOCUS, _MIN_SHARE_OF_SPLITS = (1, 4, 16, 64, 160), 0.02
 _TREES_PER_OUTLINE = 8
 # The weight of the latest tree in the running share of splits that drafts miss.
 _RECENCY = 0.2
+# A pass for a run costs about as much as passes for this many single trees.
+_MIN_TREES_PER_RUN = 3
+# One split outside the outline ends a run, so where there are runs, this many splits earn an input its place.
+_SPLITS_TO_JOIN_RUNS = 2
+
+
+class _Draw(NamedTuple):
+    """The features that a tree is denied, and the salt that draws its lines."""
+
+    withheld: np.ndarray
+    salt: int
 
 
 @dataclass(frozen=True)
@@ -65,15 +81,14 @@ class Boosting:
         grower = _Grower(self, SplitRule(bins, self.min_lines_to_split, self.min_lines_per_leaf, scale), residuals)
         random, names, nodes = np.random.default_rng(self.seed), encoder.feature_names, []
 
-        def draw() -> tuple[np.ndarray, int]:
+        def draw() -> _Draw:
             features = random.permutation(len(names))[: round((1 - self.feature_fraction) * len(names))]
-            return np.sort(features), int(random.integers(2**63))
+            return _Draw(np.sort(features), int(random.integers(2**63)))
 
-        upcoming = draw()
+        draws = [draw() for _ in range(self.trees + 1)]
         try:
-            for tree in range(1, self.trees + 1):
-                (withheld, salt), upcoming = upcoming, draw()
-                root, *others = grower.grow(withheld, salt, next_salt=upcoming[1])
+            for tree, (withheld, _) in enumerate(draws[:-1], start=1):
+                root, *others = grower.grow(draws[tree - 1 : -1], next_salt=draws[tree].salt)
                 if self.feature_fraction < 1:
                     root["withheld"] = json.dumps([names[feature] for feature in withheld], ensure_ascii=False)
                 nodes += [{"tree": tree, **node} for node in (root, *others)]
@@ -90,17 +105,23 @@ class _Grower:
         # The smaller child of each of a node's best splits, with its number of lines.
         self._favourites: dict[Path, list[tuple[Path, float]]] = {}
         self._outline, self._trees, self._uses, self._miss_rate = None, 0, Counter(), 1.0
+        # The confirmed trees of the latest run, with None for one that was refuted, and the length of the next run.
+        self._ahead: deque[Tree | None] = deque()
+        self._run_length, self._offered = 0, set()
 
-    def grow(self, withheld: np.ndarray, salt: int, next_salt: int) -> list[dict]:
-        """The nodes of the next tree, root first. Its leaf values are taken off the residuals."""
+    def grow(self, draws: Sequence[_Draw], next_salt: int) -> list[dict]:
+        """The nodes of the first of the remaining trees, root first. Its leaf values are taken off the residuals."""
         self._prepare_outline(next_salt)
-        totals, splits = self._choose_splits(~np.isin(self._bins.features, withheld), salt)
-        values = {path: self._settings.learning_rate * total / max(count, 1) for path, (count, total) in totals.items()}
-        leaves = {path: value for path, value in values.items() if path not in splits}
+        totals, splits = tree = self._from_run(draws) or self._choose_splits(self._allowed(draws[0]), draws[0].salt)
+        values, leaves = tree.values(self._settings.learning_rate), tree.leaves(self._settings.learning_rate)
         self._residuals.subtract(leaves)
         self._outline, self._trees = self._residuals.take_outline() or self._outline, self._trees + 1
         if self._outline:
-            self._outline.subtract(leaves, {path: count for path, (count, _) in totals.items()})
+            self._outline.subtract(leaves, tree.counts())
+            self._run_length = self._run_length + 1 if self._outline.can_follow(leaves) else self._run_length // 2
+        # Only runs need the splits of the last level guessed too.
+        guessed_levels = self._settings.max_depth - (self._settings.line_fraction < 1)
+        self._uses.update(int(self._bins.inputs[splits[path][0]]) for path in splits if len(path) < guessed_levels)
 
         def node(path: Path) -> dict:
             cell, gain = splits.get(path, (0, 0.0))
@@ -117,15 +138,38 @@ class _Grower:
 
     def _prepare_outline(self, next_salt: int) -> None:
         """See to it that this tree's first pass gathers the outline that the next one needs."""
-        if self._trees in _TREES_BEFORE_FOCUS:
-            least = _MIN_SHARE_OF_SPLITS * self._uses.total()
-            if inputs := [position for position, uses in self._uses.most_common() if uses >= least]:
-                self._residuals.focus(inputs)
-        if self._settings.line_fraction < 1 or not self._outline or self._trees % _TREES_PER_OUTLINE == 0:
+        has_runs = self._settings.line_fraction >= 1 and self._run_length >= _MIN_TREES_PER_RUN
+        least = min(_MIN_SHARE_OF_SPLITS * self._uses.total(), _SPLITS_TO_JOIN_RUNS if has_runs else np.inf)
+        inputs = [position for position, uses in self._uses.most_common() if uses >= least]
+        if inputs and (self._trees in _TREES_BEFORE_FOCUS or (has_runs and not self._offered.issuperset(inputs))):
+            self._residuals.focus(inputs)
+            self._offered.update(inputs)
+        is_due = has_runs or self._trees % _TREES_PER_OUTLINE == 0
+        if self._settings.line_fraction < 1 or not self._outline or (is_due and not self._has_exact_outline()):
             self._residuals.request_outline(next_salt)
 
-    def _choose_splits(self, is_allowed: np.ndarray, salt: int) -> tuple[dict[Path, np.ndarray], dict[Path, tuple]]:
-        """The lines and summed residual of every node, and the cell and gain of those that split, level by level."""
+    def _has_exact_outline(self) -> bool:
+        return bool(self._outline) and self._outline.is_exact and self._outline.inputs == self._residuals.outlined
+
+    def _allowed(self, draw: _Draw) -> np.ndarray:
+        return ~np.isin(self._bins.features, draw.withheld)
+
+    def _from_run(self, draws: Sequence[_Draw]) -> Tree | None:
+        """The next tree, if a run confirms it. A new run starts where recent trees have kept to the outline."""
+        if not self._ahead and self._run_length >= _MIN_TREES_PER_RUN and self._has_exact_outline():
+            depth, rate = self._settings.max_depth, self._settings.learning_rate
+            allowed = map(self._allowed, draws[: self._run_length])
+            trees, run = draft_run(self._outline, self._rule, allowed, depth, rate, _MAX_GUESSED_SUMS)
+            if len(trees) < _MIN_TREES_PER_RUN:
+                self._run_length = 0
+                return None
+            confirmed = self._residuals.confirm(run)
+            self._ahead.extend(trees if confirmed == len(trees) else [*trees[:confirmed], None])
+            self._miss_rate *= (1 - _RECENCY) ** confirmed
+        return self._ahead.popleft() if self._ahead else None
+
+    def _choose_splits(self, is_allowed: np.ndarray, salt: int) -> Tree:
+        """The next tree, level by level, from sums of its own."""
         totals, splits, sums, gains, level, drafts = {}, {}, {}, {}, [()], []
         while level and len(level[0]) < self._settings.max_depth:
             if missing := [path for path in level if path not in sums]:
@@ -150,8 +194,7 @@ class _Grower:
         if upper := [(path, cell) for path, (cell, _) in splits.items() if len(path) + 1 < self._settings.max_depth]:
             missed = set(upper).difference(map(_split_above, drafts[0]))
             self._miss_rate += _RECENCY * (len(missed) / len(upper) - self._miss_rate)
-            self._uses.update(int(self._bins.inputs[cell]) for _, cell in upper)
-        return totals, splits
+        return Tree(totals, splits)
 
     def _draft(self, path: Path, known: dict[Path, np.ndarray], is_allowed: np.ndarray) -> Iterator[Path]:
         """The smaller children of the best splits at and below a node, by ``known`` sums or else by the outline."""

@@ -6,17 +6,30 @@ from collections.abc import Mapping
 import numpy as np
 
 from tillsight.models.blocks import Block, Router
-from tillsight.models.splits import Bins, Path
+from tillsight.models.splits import Bins, Leaves, Path
 
 
 class Outline:
     """The lines and their summed residual for each combination of ``cells`` that a few ``inputs`` have.
 
-    It cannot follow a split on any other input, and takes both sides of such a split to be alike.
+    It cannot follow a split on any other input, and takes both sides of such a split to be alike. It ``is_exact`` if
+    it covers all lines and has never had to do that.
     """
 
-    def __init__(self, inputs: tuple[int, ...], cells: np.ndarray, sums: np.ndarray, bins: Bins):
+    def __init__(self, inputs: tuple[int, ...], cells: np.ndarray, sums: np.ndarray, bins: Bins, is_exact: bool):
         self._router, self._sums, self._bins = Router(Block.of_combinations(inputs, cells), bins), sums, bins
+        self.inputs, self._cells, self.size, self.is_exact = inputs, cells, cells.shape[1], is_exact
+
+    def copy(self) -> "Outline":
+        return Outline(self.inputs, self._cells, self._sums.copy(), self._bins, self.is_exact)
+
+    def can_follow(self, leaves: Leaves) -> bool:
+        """Whether a tree splits on outlined inputs alone."""
+        return all(self._router.can_follow(cell) for path in leaves for cell, _ in path)
+
+    def leaf_numbers(self, leaves: Leaves) -> np.ndarray:
+        """Which leaf of a tree that it can follow each combination reaches."""
+        return self._router.leaf_numbers(list(leaves))
 
     def sums(self, path: Path) -> tuple[np.ndarray, np.ndarray]:
         """The lines and summed residual of a node, in all and per cell."""
@@ -24,9 +37,10 @@ class Outline:
         own = self._sums.take(rows, axis=1)
         return own.sum(axis=1), self._router.block.sums(rows, own, len(self._bins.features))
 
-    def subtract(self, leaves: Mapping[Path, float], counts: Mapping[Path, float]) -> None:
+    def subtract(self, leaves: Leaves, counts: Mapping[Path, float]) -> None:
         """Take the leaf values of a tree off the residuals. ``counts`` has the lines of each of its nodes."""
         lines, residuals = self._sums
+        self.is_exact &= self.can_follow(leaves)
         for path, value in leaves.items():
             unknown = (depth for depth, (cell, _) in enumerate(path) if not self._router.can_follow(cell))
             share, rows = math.prod(counts[path[: n + 1]] / counts[path[:n]] for n in unknown), self._rows(path)

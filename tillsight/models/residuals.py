@@ -9,15 +9,15 @@ from typing import TypeVar
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.models.blocks import Block, Router, binned_blocks, leading_bundle
 from tillsight.models.outline import Outline
-from tillsight.models.splits import Bins, Path
+from tillsight.models.runs import Run
+from tillsight.models.splits import Bins, Leaves, Path
 from tillsight.runtime import partition_count
 
 T = TypeVar("T")
-Leaves = dict[Path, float]
 
 # Starting a task takes longer than summing fewer lines than this minimum.
 _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK = 350_000, 1_500_000
@@ -41,7 +41,7 @@ class Residuals:
         tasks = partition_count(spark, line_count, _MIN_LINES_PER_TASK, _MAX_LINES_PER_TASK)
         self._bins, self._fraction, self._pending, self._updates, self._cached = bins, fraction, [], 0, []
         self.line_count, self.cores = line_count, min(tasks, max(1, spark.sparkContext.defaultParallelism // fits))
-        self._outlined, self._combinations, self._next_salt, self._outline = (), None, None, None
+        self.outlined, self._combinations, self._next_salt, self._outline = (), None, None, None
         # Pickling the code of a pass takes a good part of a small one, so it is done once.
         self._summing = cloudpickle.dumps(lambda *request: _task_sums(bins, fraction, *request))
         # Every pass waits for its last task, so tasks come in whole waves.
@@ -51,23 +51,35 @@ class Residuals:
 
     def subtract(self, leaves: Leaves) -> None:
         """Take the leaf values of a tree off the residuals."""
-        bins, self._pending = self._bins, [*self._pending, leaves]
-        if len(trees := self._pending) == _TREES_PER_UPDATE:
-            self._keep(self._cached[-1].mapPartitions(lambda own: _stored(_left_by(trees, _restored(own), bins))))
-            self._pending = []
+        self._pending = [*self._pending, leaves]
 
     def measure(self, paths: Sequence[Path], salt: int) -> np.ndarray:
         """For each of some nodes, the lines that ``salt`` draws and the sum of their residuals in each cell."""
+        self._update()
         summing, request = self._summing, (self._pending, paths, salt, self._next_salt)
-        # The sums of an outline take half the bytes.
-        outlined = 0 if self._next_salt is None else self._combinations.shape[1] // 2
+        # The sums of an outline that is not exact take half the bytes.
+        is_exact = self._fraction >= 1
+        outlined = 0 if self._next_salt is None else self._combinations.shape[1] // (1 if is_exact else 2)
         size = len(paths) * len(self._bins.features) + outlined
         measured, *ahead = self._gather(lambda own: pickle.loads(summing)(*request, own), _merged, size)
         if ahead:
-            self._outline = Outline(self._outlined, self._combinations, _unpacked(*ahead)[0], self._bins)
+            self._outline = Outline(self.outlined, self._combinations, _unpacked(*ahead)[0], self._bins, is_exact)
             self._next_salt = None
         return _unpacked(measured)
 
+    def confirm(self, run: Run) -> int:
+        """How many trees of a run all lines bear out. Executors merge and judge the sums, and send only this number."""
+        self._update()
+        bins, trees = self._bins, self._pending
+
+        def summed(own: Iterable) -> Iterator[tuple[bytes, ...]]:
+            return ((_packed(sums),) for sums in run.sums(_left_by(trees, _restored(own), bins)))
+
+        merged = self._results(summed, _merged, math.inf)
+        (count,) = merged.map(lambda packed: run.confirmed(_unpacked(*packed))).collect()
+        self.release(keep=1)
+        return count
+
     def focus(self, inputs: Sequence[int]) -> None:
         """Let later outlines tell apart as many of ``inputs``, from the first on, as have few enough combinations."""
         bins, limit = self._bins, min(self.line_count // _LINES_PER_OUTLINED_SUM, _MAX_OUTLINED_SUMS)
@@ -87,13 +99,13 @@ class Residuals:
             if parts := list(_restored(own)):
                 yield from _stored(Block.of_slices(parts).led_by(outlined, combinations, bins).slices())
 
-        if set(outlined) != set(self._outlined):
-            self._outlined, self._combinations = outlined, combinations
+        if set(outlined) != set(self.outlined):
+            self.outlined, self._combinations = outlined, combinations
             self._keep(self._cached[-1].mapPartitions(rebundled))
 
     def request_outline(self, salt: int) -> None:
         """Have the next pass also outline the lines that ``salt`` draws. That needs an earlier ``focus``."""
-        self._next_salt = salt if self._outlined else None
+        self._next_salt = salt if self.outlined else None
 
     def take_outline(self) -> Outline | None:
         """The outline that a pass has gathered since the last call, if any."""
@@ -107,13 +119,23 @@ class Residuals:
 
     def _gather(self, task: Callable, merge: Callable[[Iterable[T]], Iterator[T]], size: int) -> T:
         """One pass: the merged results of all tasks, each of which is about ``size`` sums."""
+        (merged,) = merge(self._results(task, merge, size).collect())
+        self.release(keep=1)
+        return merged
+
+    def _results(self, task: Callable, merge: Callable, size: float) -> RDD:
+        """The results of all tasks, merged on the executors until one is left, or a few small ones."""
         partial, tasks = self._cached[-1].mapPartitions(task), self._tasks
         while tasks > 1 and (tasks > _DIRECT_MERGE_TASKS or tasks * size > _DIRECT_SUMS):
             tasks = math.ceil(tasks / _SUMS_PER_MERGE)
             partial = partial.repartition(tasks).mapPartitions(merge)
-        (merged,) = merge(partial.collect())
-        self.release(keep=1)
-        return merged
+        return partial
+
+    def _update(self) -> None:
+        """Have the next pass store the residuals anew if it would else repeat too many trees."""
+        if len(trees := self._pending) >= _TREES_PER_UPDATE:
+            bins, self._pending = self._bins, []
+            self._keep(self._cached[-1].mapPartitions(lambda own: _stored(_left_by(trees, _restored(own), bins))))
 
     def _keep(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
@@ -164,8 +186,10 @@ def _task_sums(
         if next_salt is not None:
             np.add.at(outline[0], block.bundles[0][2], _drawn(block, fraction, next_salt))
     if by_bundle:
+        # An outline of some of the lines only serves to guess, so single precision will do for it.
+        outline = outline.astype(np.complex64) if fraction < 1 else outline
         found = [_per_cell(by_bundle, block, len(bins.features)), *([] if next_salt is None else [outline])]
-        yield _packed_pass(*(np.stack([own.real, own.imag], axis=1) for own in found))
+        yield tuple(_packed(np.stack([own.real, own.imag], axis=1)) for own in found)
 
 
 def _drawn(block: Block, fraction: float, salt: int) -> np.ndarray:
@@ -225,13 +249,14 @@ def _by_combination(trees: Sequence[Leaves], router: Router) -> tuple[np.ndarray
 def _merged(parts: Iterable[tuple[bytes, ...]]) -> Iterator[tuple[bytes, ...]]:
     """Their sum, if there are any. It is rounded alike in whatever order they arrive."""
     if len(ordered := sorted(parts)) > 1:
-        ordered = [_packed_pass(*(sum(map(_unpacked, alike)) for alike in zip(*ordered)))]
+        ordered = [tuple(map(_added, zip(*ordered)))]
     yield from ordered
 
 
-def _packed_pass(nodes: np.ndarray, outline: np.ndarray | None = None) -> tuple[bytes, ...]:
-    """An outline only serves to guess, so single precision will do for it."""
-    return (_packed(nodes),) if outline is None else (_packed(nodes), _packed(outline.astype(np.float32)))
+def _added(parts: Sequence[bytes]) -> bytes:
+    """The sum of some packed sums, packed in their own precision."""
+    *_, totals = pickle.loads(parts[0])
+    return _packed(sum(map(_unpacked, parts)).astype(totals.dtype, copy=False))
 
 
 def _packed(sums: np.ndarray) -> bytes:
